@@ -1,0 +1,122 @@
+"""Keeping the daily aggregates current from a stream of events, however late they come.
+
+Each batch is appended to the fact table, and the days that it touches are recomputed from there.
+Exact distinct counts under amendments would otherwise need every event in the state store.
+"""
+
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from viewtide.functions.times import on_days
+from viewtide.operators import daily, retention
+from viewtide.operators.summary import metrics_long, published_totals
+from viewtide.operators.versions import current_events, latest_versions
+from viewtide.plans.aggregates import METRIC_INPUTS, rebuild_viewer_days, replace_days
+from viewtide.plans.publishing import upsert_metrics
+from viewtide.session import cached, run_together
+from viewtide.sources.literals import periods_of
+from viewtide.sources.tables import DerivedTable
+from viewtide.sources.warehouse import Warehouse
+from viewtide.streaming.runner import start
+
+
+class Touched(NamedTuple):
+    """What a batch changed: its days, and all rows now stored for them."""
+
+    batch_id: int
+    days: list[date]
+    stored: DataFrame
+    at: datetime
+
+    def replace(self, table: DerivedTable, rows: DataFrame) -> None:
+        replace_days(table, rows, self.days, self.at)
+
+
+Refresher = Callable[[Warehouse, Touched], None]
+
+
+def refresh_totals(warehouse: Warehouse, touched: Touched) -> None:
+    """Active users, watch time and conversion, in their tables and in the mart."""
+    tables = (warehouse.active_users, warehouse.watch_time, warehouse.conversion)
+    with cached(daily.totals(current_events(touched.stored, *METRIC_INPUTS))) as totals:
+        run_together(
+            warehouse.spark,
+            partial(upsert_metrics, warehouse, metrics_long(published_totals(totals)), touched.at),
+            *(partial(touched.replace, table, totals) for table in tables),
+        )
+
+
+def refresh_devices(warehouse: Warehouse, touched: Touched) -> None:
+    """Events per device type."""
+    touched.replace(warehouse.devices, daily.devices(current_events(touched.stored, "device_type")))
+
+
+def refresh_top_movies(warehouse: Warehouse, touched: Touched) -> None:
+    """The whole ranking of each touched day, even where it is now shorter or empty."""
+    events = current_events(touched.stored, "movie_id", "event_type")
+    touched.replace(warehouse.top_movies, daily.top_movies(events))
+
+
+def refresh_retention(warehouse: Warehouse, touched: Touched) -> None:
+    """The cohorts whose week holds a touched day, and those that a user joined or left."""
+    rebuild_viewer_days(warehouse, touched.stored, touched.days)
+    _record_moves(warehouse, touched)
+    moves = warehouse.cohort_moves.read()
+    ends = moves.where(F.col("batch_id") == touched.batch_id).select(
+        F.explode(F.array_compact(F.array("cohort_date", "left_cohort"))).alias("day")
+    )
+    cohorts = _within_week(touched.days, -1).union(periods_of(ends, "day"))
+    members = first_view_days(moves).where(on_days("cohort_date", cohorts))
+    activity = warehouse.viewer_days.read(_within_week(cohorts, +1)).join(members, "user_id")
+    member_days = activity.withColumn("day_number", F.datediff("event_date", "cohort_date"))
+    replace_days(warehouse.retention, retention.retention_table(member_days), cohorts, touched.at)
+
+
+ALL_REFRESHERS = (refresh_totals, refresh_devices, refresh_top_movies, refresh_retention)
+
+
+def stream_events(
+    warehouse: Warehouse,
+    events: DataFrame,
+    interval: str | None = None,
+    refreshers: Sequence[Refresher] = ALL_REFRESHERS,
+) -> StreamingQuery:
+    """Append a stream of events to the fact table and apply ``refreshers`` after each batch."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        warehouse.events.append(batch)
+        if refreshers and (days := periods_of(batch, "event_date")):
+            touched = Touched(batch_id, days, warehouse.events.read(days), datetime.now(UTC))
+            run_together(warehouse.spark, *(partial(f, warehouse, touched) for f in refreshers))
+
+    return start(warehouse, "events", events, handle, interval)
+
+
+def first_view_days(moves: DataFrame) -> DataFrame:
+    """Each user's ``cohort_date`` after their last move; null if all their starts were amended."""
+    return latest_versions(moves.drop("left_cohort"), ["user_id"], ["batch_id"]).select(
+        "user_id", "cohort_date"
+    )
+
+
+def _record_moves(warehouse: Warehouse, touched: Touched) -> None:
+    """Log the users whose first viewing day differs from what it was before this batch.
+
+    Comparing with earlier batches only lets a replayed batch find the same moves again.
+    """
+    earlier = warehouse.cohort_moves.read().where(F.col("batch_id") < touched.batch_id)
+    before = first_view_days(earlier).withColumnRenamed("cohort_date", "left_cohort")
+    starts = warehouse.viewer_days.read().where(F.col("started"))
+    now = starts.groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
+    moves = now.join(before, "user_id", "full").where("NOT cohort_date <=> left_cohort")
+    warehouse.cohort_moves.append(moves.withColumn("batch_id", F.lit(touched.batch_id)))
+
+
+def _within_week(days: Sequence[date] | set[date], direction: int) -> set[date]:
+    return {day + timedelta(direction * n) for day in days for n in retention.DAY_NUMBERS}

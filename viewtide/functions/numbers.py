@@ -30,7 +30,7 @@ def ceil_to(value: Column, step: int) -> Column:
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact for all 64-bit values."""
-    return F.call_function("div", floor_to(value, divisor), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 
 def steps(first: Column, last: Column, step: int) -> Column:

@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.functions import json_objects
 from viewtide.functions.evaluation import once
 from viewtide.functions.ids import stable_uuid
-from viewtide.functions.json_values import json_integer, json_string
 from viewtide.functions.numbers import floor_div
 from viewtide.functions.times import utc_day
 from viewtide.schemas import DEVICE_TYPES, EVENT_TYPES, MAX_TIMESTAMP_MS
 
 TEXT_FIELDS = ("event_id", "user_id", "movie_id", "event_type", "device_type", "session_id")
-INTEGER_FIELDS = ("timestamp", "progress_seconds")
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+PAYLOAD_FIELDS = (*TEXT_FIELDS, "timestamp", "progress_seconds")
+MIN_INT, MAX_INT = -(2**31), 2**31 - 1
 
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
@@ -21,16 +21,16 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     ``errors`` is ``body`` unless the body is exactly one JSON object. Otherwise it lists the
     faulty fields, sorted and comma-joined, and is empty for a valid payload.
     """
-    sent = F.col("sent")
-    parsed = payloads.withColumn("parsed", once(_parse_with_end_mark()))
-    parsed = parsed.withColumn("sent", _sole_object(F.col("parsed")))
-    fields = F.struct(
-        *(json_string(sent[name]).alias(name) for name in TEXT_FIELDS),
-        _integer(sent["timestamp"]).alias("timestamp_ms"),
-        _integer(sent["progress_seconds"]).try_cast("int").alias("progress_seconds"),
-    )
-    typed = parsed.withColumn("fields", once(fields)).select(*payloads.columns, sent, "fields.*")
-    return typed.withColumn("errors", _errors(sent)).drop("sent")
+    members, sent = F.col("members"), F.col("sent")
+    rows = payloads.withColumn("members", once(json_objects.parse(F.col("body"))))
+    rows = rows.withColumn("sent", once(json_objects.pick(members, PAYLOAD_FIELDS)))
+    progress = json_objects.as_integer(sent["progress_seconds"], MIN_INT, MAX_INT)
+    rows = rows.withColumns({
+        **{name: json_objects.as_string(sent[name]) for name in TEXT_FIELDS},
+        "timestamp_ms": json_objects.as_integer(sent["timestamp"], 0, MAX_TIMESTAMP_MS),
+        "progress_seconds": progress.cast("int"),
+    })
+    return rows.withColumn("errors", _errors(members, sent)).drop("members", "sent")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -71,42 +71,18 @@ def payload_facts(checked: DataFrame) -> DataFrame:
     )
 
 
-def _parse_with_end_mark() -> Column:
-    """``[body, end mark]``, parsed.
-
-    Spark's parser stops after the first value and would overlook text that follows it. Inside
-    an array it has to read on to the mark, which holds the body's hash so that no body fakes it.
-    """
-    members = ", ".join(f"`{name}`: variant" for name in TEXT_FIELDS + INTEGER_FIELDS)
-    text = F.concat(
-        F.lit("["), "body", F.lit(',{"end_mark":"'), F.xxhash64("body").cast("string"), F.lit('"}]')
-    )
-    return F.from_json(text, f"array<struct<{members}, end_mark: string>>", STRICT_JSON)
-
-
-def _sole_object(parsed: Column) -> Column:
-    marked = F.get(parsed, 1)["end_mark"] == F.xxhash64("body").cast("string")
-    return F.when(marked, F.get(parsed, 0))
-
-
-def _integer(value: Column) -> Column:
-    digits = F.regexp_extract(json_string(value), r"\A[+-]?[0-9]+\z", 0)
-    return F.coalesce(json_integer(value), digits.try_cast("long"))
-
-
-def _errors(sent: Column) -> Column:
-    progress = sent["progress_seconds"]
+def _errors(members: Column, sent: Column) -> Column:
     sound = {
-        "event_id": sent["event_id"].isNull() | F.col("event_id").isNotNull(),
+        "event_id": F.col("event_id").isNotNull() | ~json_objects.has(members, "event_id"),
         "user_id": F.col("user_id").isNotNull(),
         "movie_id": F.col("movie_id").isNotNull(),
         "event_type": F.col("event_type").isin(*EVENT_TYPES),
-        "timestamp": sent["timestamp"].isNull() | F.col("timestamp_ms").between(0, MAX_TIMESTAMP_MS),
+        "timestamp": F.col("timestamp_ms").isNotNull() | ~json_objects.has(members, "timestamp"),
         "device_type": F.col("device_type").isin(*DEVICE_TYPES),
         "session_id": F.col("session_id").isNotNull(),
         "progress_seconds": (
-            progress.isNull() | F.is_variant_null(progress) | F.col("progress_seconds").isNotNull()
+            F.col("progress_seconds").isNotNull() | sent["progress_seconds"].isNull()
         ),
     }
     faults = [F.when(~sound[name].eqNullSafe(True), name) for name in sorted(sound)]
-    return F.when(sent.isNull(), "body").otherwise(F.concat_ws(",", *faults))
+    return F.when(members.isNull(), "body").otherwise(F.concat_ws(",", *faults))

@@ -21,16 +21,16 @@ OPTIONS = {
 
 
 def parse(text: Column) -> Column:
-    """The members of the object in ``text``; null unless it is one object and nothing more."""
+    """The parser's raw result for ``text``; pass it to ``sole_object``."""
     tagged = F.regexp_replace(text, STRING_TOKEN, f'"{TAG}$1')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":""}]}'))
-    parsed = F.from_json(wrapped, "items array<map<string,string>>, broken string", OPTIONS)
+    return F.from_json(wrapped, "items array<map<string,string>>, broken string", OPTIONS)
 
-    def sole_object(result: Column) -> Column:
-        ends_there = F.map_contains_key(F.get(result["items"], 1), "end")
-        return F.when(result["broken"].isNull() & ends_there, F.get(result["items"], 0))
 
-    return F.transform(F.array(parsed), sole_object)[0]
+def sole_object(parsed: Column) -> Column:
+    """The members of the parsed object; null unless the text was one object and nothing more."""
+    ends_there = F.map_contains_key(F.get(parsed["items"], 1), "end")
+    return F.when(parsed["broken"].isNull() & ends_there, F.get(parsed["items"], 0))
 
 
 def has(members: Column, name: str) -> Column:

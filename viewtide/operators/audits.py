@@ -87,14 +87,16 @@ def reconcile(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     published_s = floor_div(F.col("timestamp_ms"), 1000).cast("decimal(26,6)")
     stored_s = (F.unix_micros("event_ts").cast("decimal(19,0)") / SECOND).cast("decimal(26,6)")
     records = decoded.withColumn("content", F.struct(*fields, published_s.alias("seconds")))
-    facts = stored.withColumn("content", F.struct(*fields, stored_s.alias("seconds")))
-    for keys, name in (([*identity, "content"], "same"), (identity, "known")):
-        found = facts.groupBy(*keys).agg(F.lit(True).alias(name))
-        records = lookup_join(records, found, keys, "left")
+    facts = lookup_join(stored, decoded.select(*identity).distinct(), identity, "left_semi")
+    content = F.struct(*fields, stored_s.alias("seconds")).alias("content")
+    versions = facts.select(*identity, content).distinct()
+    matching = versions.withColumn("same", F.lit(True))
+    records = lookup_join(records, matching, [*identity, "content"], "left")
+    records = lookup_join(records, versions.groupBy(*identity).count(), identity, "left")
     verdict = (
         F.when(~is_readable(), "unreadable")
         .when(F.col("same"), "same")
-        .when(F.col("known"), "different")
+        .when(F.col("count") > 0, "different")
         .otherwise("missing")
     )
     return records.select(*POSITION, *identity, verdict.alias("verdict"))

@@ -12,68 +12,61 @@ DAMPING = 0.85
 STEPS_PER_CHECKPOINT = 6
 MAX_CHECKPOINTS = 60
 
-# The share of its score that the hub hands on in a step. Keeping some back stops the walk from
-# swinging between hub and nodes; it does not change the nodes' scores relative to each other.
-HUB_RELEASE = 0.75
-
 
 def movie_flow_rank(events: DataFrame) -> DataFrame:
     """Each started title's PageRank ``score`` over viewers' moves between titles, and its inflow."""
-    starts = events.where(F.col("event_type") == STARTED).select("user_id", "event_ts", "movie_id")
+    starts = events.where(F.col("event_type") == STARTED)
+    starts = materialize(starts.select("user_id", "event_ts", "movie_id"))
     movies = starts.select(F.col("movie_id").alias("node")).distinct()
     return page_rank(movies, movie_transitions(starts)).withColumnRenamed("node", "movie_id")
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10) -> DataFrame:
-    """The long-run ``score`` of each ``node`` under ``links(source, target, weight)``.
+    """The long-run ``score`` and ``inflow`` of each ``node`` of ``links(source, target, weight)``.
 
-    Random jumps pass through one extra node, the hub, whose id is null. A step is then a single
-    join and sum, with no total to collect in between. The walk stops once a step moves less than
-    ``tolerance`` of the whole score. A node has at most one link to each other node.
+    The score that random jumps hand to each node is renewed only at checkpoints, which leads to
+    the same limit and leaves the steps in between as plain joins and sums. The walk has settled
+    once a step moves less than ``tolerance`` of the total score.
     """
-    spark = nodes.sparkSession
-    shared_folder(spark)
-    walk = materialize(_walk(nodes, links))
-    node, score = F.col("node"), F.col("score")
-    with cached(walk.drop("weight").repartition("source")) as moves:
-        scores = moves.where(F.col("source").isNull()).selectExpr("target AS node", "chance AS score")
+    shared_folder(nodes.sparkSession)
+    score = F.col("score")
+    scores, jump = nodes.withColumn("score", F.lit(1.0)), 1 - DAMPING
+    with cached(_moves(nodes, links)) as moves:
         for _ in range(MAX_CHECKPOINTS):
             for _ in range(STEPS_PER_CHECKPOINT):
-                flows = moves.join(scores, F.col("source").eqNullSafe(node))
-                scores = flows.groupBy(F.col("target").alias("node")).agg(
-                    F.sum(score * F.col("chance")).alias("score"),
-                    F.max(F.when(F.col("source").eqNullSafe(F.col("target")), score)).alias("before"),
-                )
+                scores = _step(moves, scores, jump)
             scores = scores.checkpoint()
-            moved, total = scores.agg(
-                F.sum(F.abs(score - F.col("before"))), F.sum(F.when(node.isNotNull(), score))
+            jumping = F.when(F.col("dead_end"), score).otherwise(score * (1 - DAMPING))
+            jump, total, moved = scores.agg(
+                F.avg(jumping), F.sum(score), F.sum(F.abs(score - F.col("before")))
             ).first()
             if total is None or moved <= tolerance * total:
-                break
-        else:
-            raise RuntimeError(f"the scores did not settle to within {tolerance}")
-    inflows = walk.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("inflow"))
-    return scores.join(inflows, "node").select(node, (score / F.lit(total)).alias("score"), "inflow")
-
-
-def _walk(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``chance`` of each move. A node's move to itself, of chance 0, carries its last score."""
-    node, source, hub = F.col("node"), F.col("source"), F.lit(None)
-    count = nodes.agg(F.count("*")).scalar()
-    jumps = nodes.select(
-        F.stack(F.lit(3), node, hub, hub, node, node, node).alias("source", "target")
-    ).union(nodes.sparkSession.range(1).select(hub, hub))
-    moves = links.unionByName(jumps.withColumn("weight", F.lit(0)))
-    moves = moves.withColumn("outflow", F.sum("weight").over(Window.partitionBy(source)))
-    to_hub, has_links = F.col("target").isNull(), F.col("outflow") > 0
-    chance = (
-        F.when(source.isNull() & to_hub, 1 - HUB_RELEASE)
-        .when(source.isNull(), F.try_divide(F.lit(HUB_RELEASE), count))
-        .when(to_hub, F.when(has_links, 1 - DAMPING).otherwise(1.0))
-        .when(has_links, DAMPING * F.try_divide("weight", "outflow"))
-        .otherwise(0.0)
+                return scores.select("node", (score / F.lit(total)).alias("score"), "inflow")
+    raise RuntimeError(f"the scores did not settle to within {tolerance}")
+
+
+def _moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``chance`` of following each link, partitioned by source for all the steps to come.
+
+    Every node also gets a link to itself of weight 0, which keeps it in the walk when nothing
+    leads to it. A node has at most one link to each other node, however popular it is.
+    """
+    stays = nodes.selectExpr("node AS source", "node AS target", "0 AS weight")
+    outflow = F.sum("weight").over(Window.partitionBy("source"))
+    return links.unionByName(stays).repartition("source").withColumn(
+        "chance", DAMPING * F.try_divide("weight", outflow)
+    )
+
+
+def _step(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
+    stays = F.col("source") == F.col("target")
+    flows = moves.join(scores.hint("shuffle_hash"), F.col("source") == F.col("node"))
+    return flows.groupBy(F.col("target").alias("node")).agg(
+        (F.zeroifnull(F.sum(F.col("score") * F.col("chance"))) + jump).alias("score"),
+        F.max(F.when(stays, F.col("score"))).alias("before"),
+        F.max(stays & F.col("chance").isNull()).alias("dead_end"),
+        F.sum("weight").alias("inflow"),
     )
-    return moves.select(source, "target", "weight", chance.alias("chance"))
 
 
 def linked_viewers(stored: DataFrame) -> DataFrame:

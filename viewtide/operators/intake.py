@@ -22,7 +22,8 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     faulty fields, sorted and comma-joined, and is empty for a valid payload.
     """
     members, sent = F.col("members"), F.col("sent")
-    rows = payloads.withColumn("members", once(json_objects.parse(F.col("body"))))
+    rows = payloads.withColumn("parsed", once(json_objects.parse(F.col("body"))))
+    rows = rows.withColumn("members", json_objects.sole_object(F.col("parsed")))
     rows = rows.withColumn("sent", once(json_objects.pick(members, PAYLOAD_FIELDS)))
     progress = json_objects.as_integer(sent["progress_seconds"], MIN_INT, MAX_INT)
     rows = rows.withColumns({
@@ -30,7 +31,7 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
         "timestamp_ms": json_objects.as_integer(sent["timestamp"], 0, MAX_TIMESTAMP_MS),
         "progress_seconds": progress.cast("int"),
     })
-    return rows.withColumn("errors", _errors(members, sent)).drop("members", "sent")
+    return rows.withColumn("errors", once(_errors(members, sent))).drop("parsed", "members", "sent")
 
 
 def rejected(checked: DataFrame) -> DataFrame:

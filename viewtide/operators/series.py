@@ -3,6 +3,9 @@
 A series is a ``(metric, labels)`` pair, and ticks are multiples of a step since the epoch.
 Ordered work runs per series and block of time, so one long or dense series spreads over many
 tasks; only the samples within one range of a block's end are sent to two blocks.
+
+Parsing labels costs more than all the arithmetic here. Named expressions over the labels can
+therefore be passed as ``tags``: they become columns, but are evaluated only once per block.
 """
 
 from collections.abc import Sequence
@@ -10,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.functions.labels import label, label_columns
+from viewtide.functions.labels import label
 from viewtide.functions.numbers import at_least, ceil_to, floor_to, is_finite, steps
 from viewtide.functions.times import SECOND
 
@@ -53,7 +56,7 @@ def ticks(samples: DataFrame, step_s: int = STEP_S) -> DataFrame:
 
 
 def instant_values(
-    samples: DataFrame, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S
+    samples: DataFrame, *tags: Column, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S
 ) -> DataFrame:
     """At each tick ``ts``, every series' latest finite sample that is at most ``lookback_s`` old.
 
@@ -65,17 +68,20 @@ def instant_values(
         F.max(at).alias("at"), F.max_by("value", at).alias("value")
     )
     blocks = _Blocks(step, lookback)
-    ordered = blocks.spread(newest_per_step).withColumn("next_at", F.lead(at).over(blocks.window))
+    ordered = blocks.ordered(newest_per_step, tags)
     current = blocks.ticks(at, F.least(at + lookback, F.col("next_at") - 1))
     return ordered.withColumn("tick", F.explode(current)).select(
         *SERIES,
         F.timestamp_micros("tick").alias("ts"),
         F.timestamp_micros(at).alias("sample_ts"),
         "value",
+        "tags.*",
     )
 
 
-def counter_rates(samples: DataFrame, range_s: int, step_s: int = STEP_S) -> DataFrame:
+def counter_rates(
+    samples: DataFrame, range_s: int, *tags: Column, step_s: int = STEP_S
+) -> DataFrame:
     """Every counter's per-second rate over ``[ts - range_s, ts]``, where it has two samples.
 
     A drop is a restart and adds the new value. With running totals, a range is described by its
@@ -83,19 +89,10 @@ def counter_rates(samples: DataFrame, range_s: int, step_s: int = STEP_S) -> Dat
     """
     reach, at, value = range_s * SECOND, F.col("at"), F.col("value")
     blocks = _Blocks(step_s * SECOND, reach)
-    points = blocks.spread(finite_samples(samples).withColumn("at", F.unix_micros("ts")))
-    points = points.withColumns({
-        "number": F.row_number().over(blocks.window),
-        "previous": F.lag(value).over(blocks.window),
-        "previous_at": F.lag(at).over(blocks.window),
-        "next_at": F.lead(at).over(blocks.window),
-    })
     restarted = value < F.col("previous")
     gain = F.when(restarted, value).otherwise(value - F.coalesce("previous", value))
-    so_far = blocks.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    points = points.withColumns(
-        {"gained": F.sum(gain).over(so_far), "restarts": F.count_if(restarted).over(so_far)}
-    )
+    points = finite_samples(samples).withColumn("at", F.unix_micros("ts"))
+    points = blocks.ordered(points, tags, gained=F.sum(gain), restarts=F.count_if(restarted))
     opens = blocks.ticks(F.greatest(at, F.col("previous_at") + reach + 1), at + reach)
     closes = blocks.ticks(at, F.least(at + reach, F.col("next_at") - 1))
     ends = points.withColumn("tick", F.explode(F.concat(opens, closes)))
@@ -103,7 +100,7 @@ def counter_rates(samples: DataFrame, range_s: int, step_s: int = STEP_S) -> Dat
     def change(name: str) -> Column:
         return F.max_by(name, at) - F.min_by(name, at)
 
-    ranges = ends.groupBy(*SERIES, "block", "tick").agg(
+    ranges = ends.groupBy(*SERIES, "block", "tick", "tags").agg(
         change("number").alias("gaps"),
         F.when(change("restarts") == 0, change("value")).otherwise(change("gained")).alias("delta"),
         F.min_by(value, at).alias("first_value"),
@@ -112,13 +109,16 @@ def counter_rates(samples: DataFrame, range_s: int, step_s: int = STEP_S) -> Dat
         (F.col("tick") - F.max(at)).cast("double").alias("tail"),
     )
     return ranges.where(F.col("gaps") > 0).select(
-        *SERIES, F.timestamp_micros("tick").alias("ts"), (_increase() / range_s).alias("value")
+        *SERIES,
+        F.timestamp_micros("tick").alias("ts"),
+        (_increase() / range_s).alias("value"),
+        "tags.*",
     )
 
 
-def sum_by(values: DataFrame, *labels: str) -> DataFrame:
-    """At each tick, the summed ``value`` and the ``series_count`` per value of ``labels``."""
-    return values.groupBy("ts", *label_columns(*labels)).agg(
+def sum_by(values: DataFrame, *columns: str) -> DataFrame:
+    """At each tick, the summed ``value`` and the ``series_count`` per value of ``columns``."""
+    return values.groupBy("ts", *columns).agg(
         F.sum("value").alias("value"), F.count("*").alias("series_count")
     )
 
@@ -171,13 +171,22 @@ class _Blocks:
     def __init__(self, step: int, reach: int):
         self.step, self.reach = step, reach
         self.length = step * max(TICKS_PER_BLOCK, 8 * reach // step)
-        self.window = Window.partitionBy(*SERIES, "block").orderBy("at")
 
-    def spread(self, points: DataFrame) -> DataFrame:
-        """Each point once for every ``block`` that it affects."""
+    def ordered(self, points: DataFrame, tags: Sequence[Column], **totals: Column) -> DataFrame:
+        """Each point in every ``block`` it affects, with its neighbours and running ``totals``."""
         at = F.col("at")
         starts = steps(floor_to(at, self.length), at + self.reach, self.length)
-        return points.select(*SERIES, at, "value", F.explode(starts).alias("block"))
+        spread = points.select(*SERIES, at, "value", F.explode(starts).alias("block"))
+        in_time = Window.partitionBy(*SERIES, "block").orderBy(at)
+        linked = spread.withColumns({
+            "number": F.row_number().over(in_time),
+            "previous": F.lag("value").over(in_time),
+            "previous_at": F.lag(at).over(in_time),
+            "next_at": F.lead(at).over(in_time),
+        })
+        totals["tags"] = F.first(F.when(F.col("number") == 1, F.struct(*tags)))
+        so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return linked.withColumns({name: total.over(so_far) for name, total in totals.items()})
 
     def ticks(self, first: Column, last: Column) -> Column:
         """The ticks from ``first`` to ``last`` that belong to the row's own block."""

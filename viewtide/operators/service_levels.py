@@ -40,7 +40,8 @@ class SliLimits(NamedTuple):
 
 def request_rate(samples: DataFrame, range_s: int = SHORT_RANGE_S) -> DataFrame:
     """Requests per second by job and endpoint. Rates are taken first, so restarts do no harm."""
-    rates = counter_rates(samples.where(selector(names.REQUESTS)), range_s)
+    requests = samples.where(selector(names.REQUESTS))
+    rates = counter_rates(requests, range_s, *label_columns("job", "endpoint"))
     return sum_by(rates, "job", "endpoint").select(
         "ts", "job", "endpoint", F.col("value").alias("per_second")
     )
@@ -48,7 +49,8 @@ def request_rate(samples: DataFrame, range_s: int = SHORT_RANGE_S) -> DataFrame:
 
 def published_per_minute(samples: DataFrame) -> DataFrame:
     """Events that the producers published in the minute up to each tick, by event type."""
-    rates = counter_rates(samples.where(selector(names.PUBLISHED, job=names.PRODUCER_JOB)), 60)
+    published = samples.where(selector(names.PUBLISHED, job=names.PRODUCER_JOB))
+    rates = counter_rates(published, 60, *label_columns("event_type"))
     return sum_by(rates, "event_type").select(
         "ts", "event_type", (F.col("value") * 60).alias("events")
     )
@@ -59,8 +61,8 @@ def error_rate(samples: DataFrame, range_s: int = LONG_RANGE_S) -> DataFrame:
 
     An error series begins with the first error, so a job without any has a rate of 0.
     """
-    rates = counter_rates(samples.where(selector(names.REQUESTS, names.ERRORS)), range_s)
-    jobs = rates.groupBy("ts", *label_columns("job")).agg(
+    counters = samples.where(selector(names.REQUESTS, names.ERRORS))
+    jobs = counter_rates(counters, range_s, *label_columns("job")).groupBy("ts", "job").agg(
         F.sum(value_of(names.REQUESTS)).alias("requests"),
         F.coalesce(F.sum(value_of(names.ERRORS)), F.lit(0.0)).alias("errors"),
     )
@@ -72,8 +74,9 @@ def error_rate(samples: DataFrame, range_s: int = LONG_RANGE_S) -> DataFrame:
 
 def error_share_by_type(samples: DataFrame, range_s: int = SHORT_RANGE_S) -> DataFrame:
     """Each error type's share of all the requests of its job."""
-    rates = counter_rates(samples.where(selector(names.REQUESTS, names.ERRORS)), range_s)
-    types = rates.groupBy("ts", *label_columns("job", "error_type")).agg(
+    counters = samples.where(selector(names.REQUESTS, names.ERRORS))
+    rates = counter_rates(counters, range_s, *label_columns("job", "error_type"))
+    types = rates.groupBy("ts", "job", "error_type").agg(
         F.sum(value_of(names.REQUESTS)).alias("requests"),
         F.sum(value_of(names.ERRORS)).alias("errors"),
     )
@@ -89,13 +92,11 @@ def latency_quantiles(
     range_s: int = LONG_RANGE_S,
 ) -> DataFrame:
     """Each job's latency quantiles in seconds, from the rates of its histogram buckets."""
-    rates = counter_rates(samples.where(selector(names.REQUEST_DURATION.bucket)), range_s)
-    bound = F.col("bound")
-    sums = rates.groupBy(
-        "ts", *label_columns("job"), label("le").try_cast("double").alias("bound")
-    ).agg(F.sum("value").alias("rate"))
+    buckets, bound = samples.where(selector(names.REQUEST_DURATION.bucket)), F.col("bound")
+    tags = (*label_columns("job"), label("le").try_cast("double").alias("bound"))
+    sums = sum_by(counter_rates(buckets, range_s, *tags), "job", "bound")
     histograms = sums.where(bound.isNotNull() & ~F.isnan(bound)).groupBy("ts", "job").agg(
-        F.sort_array(F.collect_list(bucket(bound, F.col("rate")))).alias("buckets")
+        F.sort_array(F.collect_list(bucket(bound, F.col("value")))).alias("buckets")
     )
     return histograms.select(
         "ts",
@@ -106,7 +107,8 @@ def latency_quantiles(
 
 def consumer_lag(samples: DataFrame) -> DataFrame:
     """Each consumer group's lag on each topic, summed over partitions."""
-    values = instant_values(samples.where(selector(names.CONSUMER_LAG)))
+    lags = samples.where(selector(names.CONSUMER_LAG))
+    values = instant_values(lags, *label_columns("consumergroup", "topic"))
     return sum_by(values, "consumergroup", "topic").withColumnRenamed("value", "lag")
 
 
@@ -127,14 +129,15 @@ def sli_checks(samples: DataFrame, limits: SliLimits = SliLimits()) -> DataFrame
 
     A number that has no data is 0 and passes; a producer that has no data is down.
     """
-    producer = samples.where(label("job") == names.PRODUCER_JOB)
+    buckets = samples.where(selector(names.REQUEST_DURATION.bucket, job=names.PRODUCER_JOB))
+    counters = samples.where(selector(names.REQUESTS, names.ERRORS, job=names.PRODUCER_JOB))
     gauges = instant_values(samples.where(
         selector(names.UP, job=names.PRODUCER_JOB)
         | selector(names.CONSUMER_LAG, consumergroup=names.INGEST_GROUP)
     ))
     indicators = (
-        latency_quantiles(producer, {"p95": 0.95}).select("ts", "p95"),
-        error_rate(producer).select("ts", "error_rate"),
+        latency_quantiles(buckets, {"p95": 0.95}).select("ts", "p95"),
+        error_rate(counters).select("ts", "error_rate"),
         gauges.groupBy("ts").agg(
             F.sum(value_of(names.CONSUMER_LAG)).alias("lag"),
             F.count_if(value_of(names.UP) == 1).alias("targets_up"),

@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 # A quantile bin spans about 0.07% of its values' size.
 BINS_PER_DOUBLING = 1024
+MORE_PARTITIONS_THAN_ANY_JOB = 2**24
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with an aggregate over the same keys.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from
-    a shuffle. An aggregate would keep its own partitioning and so rule that out; rebalancing
-    it first keeps the split possible. A lookup that measures small is still broadcast.
+    a shuffle. An aggregate would be joined in its own partitions and so rule that out. The
+    ``coalesce`` merges nothing, but makes Spark shuffle the lookup. One that measures small is
+    still broadcast.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    return rows.join(lookup.coalesce(MORE_PARTITIONS_THAN_ANY_JOB), on, how)
 
 
 def number_in_order(
@@ -48,13 +50,15 @@ def neighbours(
     points = rows.select(*keys, *order).distinct()
     points = points.select(*keys, chunk.alias("chunk"), F.struct(*order).alias("later"))
     in_chunk = Window.partitionBy(*keys, "chunk").orderBy("later")
-    linked = points.withColumn("earlier", F.lag("later").over(in_chunk))
-    ends = points.groupBy(*keys, "chunk").agg(
-        F.min("later").alias("later"), F.max("later").alias("final")
-    )
-    across = Window.partitionBy(*keys).orderBy("chunk")
-    bridges = ends.withColumn("earlier", F.lag("final").over(across)).drop("final")
-    pairs = linked.unionByName(bridges).where(F.col("earlier").isNotNull())
+    linked = points.withColumns({
+        "earlier": F.lag("later").over(in_chunk),
+        "is_first": F.lag("chunk").over(in_chunk).isNull(),
+        "is_last": F.lead("chunk").over(in_chunk).isNull(),
+    })
+    ends = linked.where(F.col("is_first") | F.col("is_last"))
+    across = Window.partitionBy(*keys).orderBy("later")
+    bridges = ends.withColumn("earlier", F.lag("later").over(across)).where("is_first")
+    pairs = linked.union(bridges).where(F.col("earlier").isNotNull())
     return pairs.select(*keys, "earlier", "later")
 
 

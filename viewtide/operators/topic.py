@@ -12,6 +12,8 @@ from viewtide.schemas import DEVICE_TYPES, EVENT_TYPES, MAX_TIMESTAMP_MS
 SCHEMA_ID = 1
 FRAME = b"\x00" + SCHEMA_ID.to_bytes(4, "big")
 POSITION = ["partition_no", "record_offset"]
+BLOCK = ["partition_no", "block_no"]
+BAD_TIMESTAMP = "bad_timestamp"
 
 # The fields of a wire event in their Avro order.
 WIRE_LAYOUT = {
@@ -84,7 +86,7 @@ def is_readable() -> Column:
 def check_timestamps(decoded: DataFrame) -> DataFrame:
     """Give the outcome ``bad_timestamp`` to events whose time the fact table cannot hold."""
     unfit = is_readable() & ~F.col("timestamp_ms").between(0, MAX_TIMESTAMP_MS)
-    return decoded.withColumn("outcome", F.when(unfit, "bad_timestamp").otherwise(F.col("outcome")))
+    return decoded.withColumn("outcome", F.when(unfit, BAD_TIMESTAMP).otherwise(F.col("outcome")))
 
 
 def record_facts(decoded: DataFrame) -> DataFrame:

@@ -44,7 +44,10 @@ def current_events(stored: DataFrame, *columns: str) -> DataFrame:
     if needed.issubset(precedence):
         precedence = precedence[: 1 + max(map(precedence.index, needed), default=0)]
         stored = stored.select(*EVENT_KEY, *precedence)
-    return latest_versions(stored, EVENT_KEY, precedence)
+    # The key is never null. Saying so here keeps joins further on from adding that filter to some
+    # branches of a plan only, after which the branches would no longer share this shuffle.
+    keyed = stored.where(" AND ".join(f"{name} IS NOT NULL" for name in EVENT_KEY))
+    return latest_versions(keyed, EVENT_KEY, precedence)
 
 
 def scan_events(

@@ -41,7 +41,8 @@ def publish_payloads(warehouse: Warehouse, payloads: DataFrame) -> PublishReport
             truncated("received_at", MINUTE),
             "user_seq",
         )
-        records = topic.encode_records(numbered).withColumnRenamed("received_at", "record_ts")
+        in_order = numbered.orderBy("user_id", "user_seq")
+        records = topic.encode_records(in_order).withColumnRenamed("received_at", "record_ts")
         _store(warehouse, checked, warehouse.published, records)
         event_type = F.when(F.col("errors") == "", F.col("event_type"))
         counts = dict(checked.groupBy(event_type).count().collect())

@@ -23,16 +23,11 @@ def ingest_records(
 ) -> None:
     """Append the events of ``records`` to the fact table and quarantine the other records.
 
-    With a ``broken_limit``, nothing is written if any block exceeds it.
+    With a ``broken_limit``, nothing is written if a block of these records exceeds it.
     """
     with cached(topic.decode_records(records)) as decoded:
         if broken_limit is not None:
-            refused = topic.block_report(decoded, broken_limit).where(~F.col("accepted")).first()
-            if refused:
-                raise TooManyBrokenMessages(
-                    f"{refused.broken} broken messages in partition {refused.partition_no},"
-                    f" from offset {refused.first_broken_offset}"
-                )
+            _enforce_limit(warehouse, decoded, broken_limit)
         _store(warehouse, decoded, decoded)
 
 
@@ -40,12 +35,11 @@ def ingest_tolerable_blocks(
     warehouse: Warehouse, records: DataFrame, broken_limit: int = topic.BROKEN_LIMIT
 ) -> DataFrame:
     """Ingest the blocks within ``broken_limit``, hold back the others, and report on all."""
-    block = ["partition_no", "block_no"]
     with cached(topic.decode_records(records)) as decoded:
         report = warehouse.publish_report("blocks", topic.block_report(decoded, broken_limit))
-        refused = report.where(~F.col("accepted")).select(*block)
+        refused = report.where(~F.col("accepted")).select(*topic.BLOCK)
         placed = decoded.select("*", topic.block_no())
-        _store(warehouse, decoded, lookup_join(placed, refused, block, "left_anti"))
+        _store(warehouse, decoded, lookup_join(placed, refused, topic.BLOCK, "left_anti"))
     if failures := refused.count():
         log.error("%d blocks were refused: over %d broken messages", failures, broken_limit)
     return report
@@ -55,7 +49,8 @@ def republish_events(warehouse: Warehouse, stored: DataFrame) -> None:
     """Write the current events as records, sorted by user and time; set aside what does not fit."""
     with cached(current_events(stored).withColumn("errors", topic.enum_errors())) as events:
         fits = F.col("errors") == ""
-        wire_events = events.where(fits).withColumn("timestamp_ms", F.unix_millis("event_ts"))
+        in_order = events.where(fits).orderBy("user_id", "event_ts", "event_id")
+        wire_events = in_order.withColumn("timestamp_ms", F.unix_millis("event_ts"))
         records = topic.encode_records(wire_events).withColumnRenamed("event_ts", "record_ts")
         run_together(
             warehouse.spark,
@@ -64,6 +59,19 @@ def republish_events(warehouse: Warehouse, stored: DataFrame) -> None:
         )
 
 
+def _enforce_limit(warehouse: Warehouse, decoded: DataFrame, limit: int) -> None:
+    """A block can span batches, so what it has in quarantine already counts too."""
+    earlier = warehouse.rejected_records.read().where(F.col("outcome") != topic.BAD_TIMESTAMP)
+    broken = decoded.where(~topic.is_readable()).select(*earlier.columns).union(earlier)
+    blocks = decoded.select("partition_no", topic.block_no()).distinct()
+    report = topic.block_report(broken, limit).join(blocks, topic.BLOCK, "left_semi")
+    if refused := report.where(~F.col("accepted")).first():
+        raise TooManyBrokenMessages(
+            f"{refused.broken} broken messages in partition {refused.partition_no},"
+            f" from offset {refused.first_broken_offset}"
+        )
+
+
 def _store(warehouse: Warehouse, decoded: DataFrame, deliverable: DataFrame) -> None:
     facts = topic.record_facts(topic.check_timestamps(deliverable))
     rejects = topic.check_timestamps(decoded).where(~topic.is_readable())

@@ -25,8 +25,8 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instant_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' latest sample at each tick, if it is at most five minutes old."""
-    values = series.instant_values(_samples(spark, data_dir))
-    return values.select("metric", series_name(), "ts", "sample_ts", "value")
+    values = series.instant_values(_samples(spark, data_dir), series_name())
+    return values.select("metric", "series", "ts", "sample_ts", "value")
 
 
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +46,11 @@ def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     is_counter = metric.isin(*names.DATABASE_COUNTERS)
     for suffix in names.COUNTER_SUFFIXES:
         is_counter |= metric.endswith(suffix)
-    rates = series.counter_rates(_samples(spark, data_dir).where(is_counter), SHORT_RANGE_S)
+    counters = _samples(spark, data_dir).where(is_counter)
+    rates = series.counter_rates(counters, SHORT_RANGE_S, series_name())
     rate = F.col("value")
     return rates.select(
-        metric, series_name(), "ts", rate.alias("rate"), (rate * SHORT_RANGE_S).alias("increase")
+        metric, "series", "ts", rate.alias("rate"), (rate * SHORT_RANGE_S).alias("increase")
     )
 
 

@@ -20,8 +20,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# On one machine, small memory pages and in-process file listing save more than they cost.
+# On one machine, small memory pages, small tasks and in-process file listing are faster.
 LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.buffer.pageSize": "2m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

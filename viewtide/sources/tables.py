@@ -71,7 +71,7 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = _conform(rows, self.schema)
         if not self.partition_by:
-            return (rows.orderBy(*self.sort_by) if self.sort_by else rows).write
+            return rows.write
         if self.small:
             rows = rows.repartition(SMALL_TABLE_WRITERS, *self.partition_by)
         else:

@@ -101,13 +101,11 @@ class Warehouse:
             spark,
             f"{root}/outbox/published",
             record(KEYED_RECORDS, user_seq=LONG, payload_id=LONG, id_generated=BOOLEAN),
-            sort_by=("record_key", "user_seq"),
         )
-        self.republished = UniqueLogTable(
+        self.republished = LogTable(
             spark,
             f"{root}/outbox/republished",
             record(KEYED_RECORDS, event_date=DATE, event_id=STRING),
-            sort_by=("record_key", "record_ts", "event_id"),
         )
 
         quarantine = f"{root}/quarantine"

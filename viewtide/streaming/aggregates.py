@@ -108,14 +108,27 @@ def first_view_days(moves: DataFrame) -> DataFrame:
 def _record_moves(warehouse: Warehouse, touched: Touched) -> None:
     """Log the users whose first viewing day differs from what it was before this batch.
 
-    Comparing with earlier batches only lets a replayed batch find the same moves again.
+    The touched days settle that for everyone but a user whose first start was amended away;
+    only then are the other days searched. Comparing with earlier batches alone lets a replayed
+    batch find the same moves again.
     """
+    old, new = F.col("left_cohort"), F.col("cohort_date")
     earlier = warehouse.cohort_moves.read().where(F.col("batch_id") < touched.batch_id)
     before = first_view_days(earlier).withColumnRenamed("cohort_date", "left_cohort")
-    starts = warehouse.viewer_days.read().where(F.col("started"))
-    now = starts.groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
-    moves = now.join(before, "user_id", "full").where("NOT cohort_date <=> left_cohort")
-    warehouse.cohort_moves.append(moves.withColumn("batch_id", F.lit(touched.batch_id)))
+    users = _first_starts(warehouse.viewer_days.read(touched.days)).join(before, "user_id", "full")
+    moved_up = new.isNotNull() & (old.isNull() | (new < old))
+    lost_start = on_days("left_cohort", touched.days) & (new.isNull() | (new > old))
+    with cached(users.where(moved_up | lost_start)) as changed:
+        moves, lost = changed.where(moved_up), changed.where(lost_start).drop("cohort_date")
+        if touched.batch_id > 0 and not lost.isEmpty():
+            history = warehouse.viewer_days.read().join(lost, "user_id", "left_semi")
+            moves = moves.unionByName(lost.join(_first_starts(history), "user_id", "left"))
+        warehouse.cohort_moves.append(moves.withColumn("batch_id", F.lit(touched.batch_id)))
+
+
+def _first_starts(viewer_days: DataFrame) -> DataFrame:
+    starts = viewer_days.where(F.col("started"))
+    return starts.groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
 
 
 def _within_week(days: Sequence[date] | set[date], direction: int) -> set[date]:

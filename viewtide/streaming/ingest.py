@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.plans.intake import ingest_payloads
 from viewtide.plans.topic import ingest_records
+from viewtide.sources.json_lines import as_payloads
 from viewtide.sources.warehouse import Warehouse
 from viewtide.streaming.runner import start
 
@@ -36,3 +37,14 @@ def stream_payloads(
         ingest_payloads(warehouse, batch)
 
     return start(warehouse, "payloads", payloads, handle, interval)
+
+
+def stream_payload_lines(
+    warehouse: Warehouse, lines: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """The same for files of JSON lines, as ``stream_lines`` reads them."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ingest_payloads(warehouse, as_payloads(batch))
+
+    return start(warehouse, "payload_lines", lines, handle, interval)

@@ -13,7 +13,7 @@ from viewtide.operators.summary import daily_summary
 from viewtide.operators.versions import current_events
 from viewtide.schemas import DATE, record
 from viewtide.session import materialize, run_together
-from viewtide.sources.literals import literal_frame, periods_of
+from viewtide.sources.literals import EPOCH, literal_frame, periods_of
 from viewtide.sources.tables import DerivedTable
 from viewtide.sources.warehouse import Warehouse
 
@@ -71,7 +71,8 @@ def _viewer_history(warehouse: Warehouse, stored: DataFrame, days: Collection[da
     Cohorts depend on all history, which is too much to merge again in every run. The fact table
     only grows, so a day is condensed again exactly when its row count has changed.
     """
-    needed = F.col("event_date") <= max(days, default=date.min) + timedelta(retention.LAST_DAY)
+    last_day = max(days, default=EPOCH.date()) + timedelta(retention.LAST_DAY)
+    needed = F.col("event_date") <= last_day
     counted = stored.groupBy("event_date").count().union(
         warehouse.viewer_days.read().select("event_date", -F.col("stored_rows"))
     )

@@ -15,7 +15,7 @@ from viewtide.functions.histograms import INFINITY, REQUEST_BOUNDS, bound_label
 from viewtide.schemas import DEVICE_TYPES, EVENT_TYPES, HISTORY_EVENTS, MAX_TIMESTAMP_MS
 
 # The last two sort one way by UTF-8 bytes and the other way by UTF-16 units.
-ODD_TEXT = ["", "a", "A", "a ", "é", 'q"\\,=', "￮", "\U0001f3ac"]
+ODD_TEXT = ["", "a", "A", "a ", "é", 'q"\\,=', "\uffee", "\U0001f3ac"]
 USERS = ["guest"] * 12 + ODD_TEXT + [f"u{n}" for n in range(40)]
 MOVIES = ODD_TEXT + [f"m{n}" for n in range(8)]
 DAYS = [-40, 0, 1, 2, 3, 5, 6, 9, 12, 16, 17, 18, 19, 20, 23]
@@ -108,10 +108,14 @@ def _records(rng: random.Random, events: list[dict]) -> list[dict]:
         if row["event_type"] in EVENT_TYPES and row["device_type"] in DEVICE_TYPES
     ]
     changes = [{}, {}, {"event_id": "unknown"}, {"progress_seconds": None}, {"movie_id": "other"}]
-    values = [plain.encode_record(rng.choice(sendable[:80]) | rng.choice(changes)) for _ in range(250)]
+    values = [
+        plain.encode_record(rng.choice(sendable[:80]) | rng.choice(changes)) for _ in range(250)
+    ]
     values += [plain.encode_record(rng.choice(sendable), **raw) for raw in raw_fields]
     values += [values[0][:length] for length in range(len(values[0]))]
-    values += [None, b"\x01" + values[0][1:], b"\x00\xff\xff\xff\xff", b"\0\0\0\0\2" + values[0][5:]]
+    values += [
+        None, b"\x01" + values[0][1:], b"\x00\xff\xff\xff\xff", b"\0\0\0\0\2" + values[0][5:]
+    ]
     return [
         {
             "partition_no": rng.choice([0, 0, 0, 1]),
@@ -139,8 +143,9 @@ def _payloads(rng: random.Random) -> list[dict]:
             "session_id": rng.choice(ODD_TEXT),
         } | {name: value for name, value in optional.items() if rng.random() < 0.8}
 
-    members = """null true 5 0 -0.0 -1 12.0 1.5 1e3 1e-3 1e30 1e400 2147483647 2147483648 -2147483648
-        4294967295999 4294967296000 123456789012345678901234567890123456789012 "" "12" "-12" "+7"
+    members = """null true 5 0 -0.0 -1 12.0 1.5 1e3 1e-3 1e30 1e400 2147483647 2147483648
+        -2147483648 4294967295999 4294967296000 123456789012345678901234567890123456789012
+        "" "12" "-12" "+7"
         "000000000000000000000000012" "12.0" "1e3" "12\\n" "\\u002012" "\\u0661" "tv" "TV" "LIKED"
         "null" "true" [] ["TV"] {} {"a":1} {"a":1,"a":2} [{"a":1,"a":2}]""".split()
     fields = [*valid() | dict.fromkeys(["event_id", "timestamp", "progress_seconds", "USER_ID"])]
@@ -152,11 +157,15 @@ def _payloads(rng: random.Random) -> list[dict]:
     good = bodies[0]
     bodies += [None, "", " ", "null", "5", '"x"', "{}", f"[{good}]", f" \n{good}\t\r\n", good[:-1]]
     bodies += [good + tail for tail in ("x", ",", "]", "}", good, f",{good}", f",{good}]", "//")]
-    bodies += [good.replace('"', "'"), "﻿" + good, json.dumps(valid(), indent=2)]
+    bodies += [good.replace('"', "'"), "\ufeff" + good, json.dumps(valid(), indent=2)]
     extras = ["", '"x":NaN', '"x":01', '"x":"\t"', '"x":[1,]', '"end_mark":{}', '"timestamp":[1,]']
     bodies += [f"{good[:-1]},{extra}}}" for extra in extras]
     return [
-        {"payload_id": 7 * index - 50, "received_at": at(rng.choice([0, 0.0015, 61, 9e4])), "body": body}
+        {
+            "payload_id": 7 * index - 50,
+            "received_at": at(rng.choice([0, 0.0015, 61, 9e4])),
+            "body": body,
+        }
         for index, body in enumerate(bodies)
     ]
 
@@ -175,16 +184,23 @@ def _registry(rng: random.Random) -> list[dict]:
 def _purge_requests(rng: random.Random) -> list[dict]:
     keys = [{"event_id": f"e{rng.randrange(330)}"} for _ in range(40)]
     keys += [{"user_id": user} for user in ("", "a", "a", "gone", "nobody")]
-    keys += [{}, {"event_date": day(2)}, {"event_date": day(99)}, {"event_date": day(5), "user_id": "u1"}]
+    keys += [
+        {}, {"event_date": day(2)}, {"event_date": day(99)}, {"event_date": day(5), "user_id": "u1"}
+    ]
     return [{"request_id": index, "requested_at": at()} | key for index, key in enumerate(keys)]
 
 
 def _mart(rng: random.Random) -> list[dict]:
-    values = [0, 31, 12.0, 0.0001, -1.5, 1e30, None, True, "7", 'é "quoted"\n', [], [1], [{}], {"a": 1}]
+    values = [
+        0, 31, 12.0, 0.0001, -1.5, 1e30, None, True, "7", 'é "quoted"\n', [], [1], [{}], {"a": 1}
+    ]
     values += [[{"a": 1, "": "x"}, {"b": None, "c": [2]}], [{"a": 1}, {}], [{"a": 1}, None]]
-    metrics = ["dau", "started", "conversion_rate", "avg_watch_seconds", "retention_d1", "top_movies"]
+    metrics = [
+        "dau", "started", "conversion_rate", "avg_watch_seconds", "retention_d1", "top_movies"
+    ]
     rows = [
-        mart_row(on, name, rng.choice(values)) | {"computed_at": at(rng.choice([0, 0.00025, 7200]), 20)}
+        mart_row(on, name, rng.choice(values))
+        | {"computed_at": at(rng.choice([0, 0.00025, 7200]), 20)}
         for on in range(-3, 21)
         for name in rng.sample([*metrics, "DAU", "note"], 6)
     ]
@@ -273,7 +289,9 @@ def _samples(rng: random.Random) -> list[dict]:
 
 
 def _alerts(rng: random.Random) -> list[dict]:
-    label_sets = [{}, {"job": ""}, {"job": "p"}, {"job": "p", "instance": "é"}, {"job": "p", "instance": "Z"}]
+    label_sets = [
+        {}, {"job": ""}, {"job": "p"}, {"job": "p", "instance": "é"}, {"job": "p", "instance": "Z"}
+    ]
     return [
         {
             "alertname": name,

@@ -55,10 +55,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, json_columns=
         if pa.types.is_integer(ours.type) or pa.types.is_floating(ours.type):
             assert ours.type == theirs.type
     parsed = [tables[0].column_names.index(name) for name in json_columns]
-    found, wanted = (
-        [[[json.loads(v)] if at in parsed else v for at, v in enumerate(row)] for row in rows_of(table)]
-        for table in tables
-    )
+
+    def comparable(row: tuple) -> list:
+        return [[json.loads(value)] if at in parsed else value for at, value in enumerate(row)]
+
+    found, wanted = (list(map(comparable, rows_of(table))) for table in tables)
     assert_rows(in_order(found), wanted)
 
 

@@ -17,7 +17,9 @@ def check_body(body: str | None) -> tuple[str, dict]:
         return "body", {}
     if not isinstance(sent, dict):
         return "body", {}
-    faults = {name for name in ("user_id", "movie_id", "session_id") if type(sent.get(name)) is not str}
+    faults = {
+        name for name in ("user_id", "movie_id", "session_id") if type(sent.get(name)) is not str
+    }
     if type(sent.get("event_id", "")) is not str:
         faults.add("event_id")
     for name, symbols in (("event_type", EVENT_TYPES), ("device_type", DEVICE_TYPES)):

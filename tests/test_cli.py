@@ -26,7 +26,8 @@ def test_from_a_load_to_a_purged_copy(spark, run, warehouse, tmp_path):
     assert run(f"load-history --input {tmp_path} --clock 2026-01-03") == (0, [])
 
     code, reports = run("catch-up")
-    assert (code, [report["target_date"] for report in reports]) == (0, ["2026-01-02", "2026-01-01"])
+    assert code == 0
+    assert [report["target_date"] for report in reports] == ["2026-01-02", "2026-01-01"]
     assert run("catch-up") == (0, [])
 
     run("compact --last 2026-01-01")

@@ -49,8 +49,12 @@ def test_one_day_reaches_every_store_and_a_rerun_changes_nothing(spark, seeded):
             "conversion_rate": 0.6,
             "retention_d1": 0.0,
             "retention_d7": 0.0,
-            "top_movies": [{"metric_date": "2026-01-06", "rank": 1, "movie_id": "m", "view_count": 5}],
-            "device_distribution": [{"metric_date": "2026-01-06", "device_type": "TV", "event_count": 8}],
+            "top_movies": [
+                {"metric_date": "2026-01-06", "rank": 1, "movie_id": "m", "view_count": 5}
+            ],
+            "device_distribution": [
+                {"metric_date": "2026-01-06", "device_type": "TV", "event_count": 8}
+            ],
             "note": "kept",
         }
     for table, values in (
@@ -65,14 +69,17 @@ def test_one_day_reaches_every_store_and_a_rerun_changes_nothing(spark, seeded):
     assert seeded.registry.read().count() == 5
     assert seeded.mart.read().count() == 13
     assert seeded.archive.partitions() == [day(5)]
-    assert rows_of(audits.stale_days(seeded.events.read(), seeded.runs.read()), "state") == [("fresh",)]
+    assert rows_of(audits.stale_days(seeded.events.read(), seeded.runs.read()), "state") == [
+        ("fresh",)
+    ]
 
 
 def test_the_default_day_is_yesterday_and_may_be_empty(warehouse):
     report = daily.run_day(warehouse)
     assert datetime.now(UTC).date() - report.target_date in (timedelta(1), timedelta(2))
     values = [json.loads(value) for (value,) in rows_of(warehouse.archive.read(), "value")]
-    assert (values.count(0), values.count([]), len(values), report.records_processed) == (6, 3, 9, 3)
+    assert (values.count(0), values.count([]), len(values)) == (6, 3, 9)
+    assert report.records_processed == 3
 
 
 def test_late_history_moves_users_and_only_its_day_is_condensed_again(spark, seeded):
@@ -94,8 +101,12 @@ def test_a_backfill_reports_failures_goes_on_and_is_completed_by_a_rerun(seeded,
         return stand_in
 
     with monkeypatch.context() as patch:
-        patch.setattr(aggregates, "refresh_aggregates", failing_on(day(6), aggregates.refresh_aggregates, 2))
-        patch.setattr(publishing, "export_archive", failing_on(day(4), publishing.export_archive, 1))
+        patch.setattr(
+            aggregates, "refresh_aggregates", failing_on(day(6), aggregates.refresh_aggregates, 2)
+        )
+        patch.setattr(
+            publishing, "export_archive", failing_on(day(4), publishing.export_archive, 1)
+        )
         reports = daily.backfill(seeded, day(4), day(6))
     assert [(report.target_date, report.error) for report in reports] == [
         (day(6), "aggregation failed: store is down"),

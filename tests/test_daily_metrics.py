@@ -27,7 +27,9 @@ def test_ratios_take_exact_halves_to_the_even_digit(spark):
 def test_floor_division_is_exact_at_the_ends_of_the_range(spark):
     numbers = [-(2**63), -1001, -1000, -1, 0, 999, 2**63 - 1]
     rows = spark.range(1).select(F.explode(F.lit(numbers)).alias("n"))
-    assert rows_of(rows.select("n", floor_div(F.col("n"), 1000))) == [(n, n // 1000) for n in numbers]
+    assert rows_of(rows.select("n", floor_div(F.col("n"), 1000))) == [
+        (n, n // 1000) for n in numbers
+    ]
 
 
 def test_the_later_arrival_wins_and_then_the_greater_content(events):
@@ -41,7 +43,8 @@ def test_the_later_arrival_wins_and_then_the_greater_content(events):
 
 
 def test_an_id_on_another_day_or_user_is_another_event(events):
-    assert events(event(event_id="a"), event(event_id="a", on=1), event("U", event_id="a")).count() == 3
+    found = events(event(event_id="a"), event(event_id="a", on=1), event("U", event_id="a"))
+    assert found.count() == 3
 
 
 def test_reading_fewer_columns_picks_the_same_version(spark):
@@ -52,12 +55,16 @@ def test_reading_fewer_columns_picks_the_same_version(spark):
 
 def test_any_table_can_be_read_by_its_own_key_and_version(spark):
     ranks = spark.sql("VALUES (1, 'z', 5), (1, 'new', 6), (2, 'only', 1) AS t(rank, movie, run)")
-    assert rows_of(latest_versions(ranks, ["rank"], ["run"])) == [(1, "new", 6, 2), (2, "only", 1, 1)]
+    assert rows_of(latest_versions(ranks, ["rank"], ["run"])) == [
+        (1, "new", 6, 2), (2, "only", 1, 1)
+    ]
 
 
 def test_a_scan_never_shows_a_superseded_version(spark):
     gone, kept = event(), event(event_id="kept")
-    stored = frame(spark, "movie_events", [gone, amended(gone, event_type=LIKED), kept, event(on=1)])
+    stored = frame(
+        spark, "movie_events", [gone, amended(gone, event_type=LIKED), kept, event(on=1)]
+    )
     assert rows_of(scan_events(stored, [day(0)], ["event_id"], [STARTED])) == [("kept",)]
 
 
@@ -88,7 +95,9 @@ def test_only_a_start_opens_a_cohort_but_any_event_is_a_return(events):
 
 def test_heatmap_cells(events):
     last_days = {"a": 0, "b": 2, "c": 5}
-    found = events(*(event(user, on=n) for user, last in last_days.items() for n in range(last + 1)))
+    found = events(
+        *(event(user, on=n) for user, last in last_days.items() for n in range(last + 1))
+    )
     heatmap = panels.retention_heatmap(retention.cohort_retention(retention.viewer_days(found)))
     assert rows_of(heatmap) == [
         ("2026-01-01", "100%", "66.7%", "66.7%", "33.3%", "33.3%", "33.3%", "0%", "0%")

@@ -53,7 +53,9 @@ def test_top_movies(spark, data_dir):
         assert len(listed) == min(10, len(movies))
         assert list(listed) == sorted(listed, key=lambda movie: (-listed[movie], movie))
         assert all(count == near(len(movies[movie])) for movie, count in listed.items())
-        assert all(len(movies[m]) <= min(listed.values()) + 2 for m in movies.keys() - listed.keys())
+        assert all(
+            len(movies[m]) <= min(listed.values()) + 2 for m in movies.keys() - listed.keys()
+        )
 
 
 def test_cohort_retention(spark, data_dir):
@@ -93,7 +95,9 @@ def test_estimates_ignore_copies_order_and_partitioning(spark, audience):
             F.coalesce(user, F.lit("")).alias("user_id"), F.lit(day(0)).alias("event_date")
         )
         days = sketches.user_sketches(stored)
-        [found] = rows_of(sketches.active_users(days).join(sketches.rolling_users(days), "metric_date"))
+        [found] = rows_of(
+            sketches.active_users(days).join(sketches.rolling_users(days), "metric_date")
+        )
         return found[1:]
 
     assert estimate(1, 1) == estimate(3, 7) == (pytest.approx(audience, rel=0.02),) * 3

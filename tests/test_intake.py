@@ -108,7 +108,9 @@ def test_defaults_are_distinct_per_payload_and_stable_across_runs(spark):
 def test_milliseconds_are_cut_not_rounded(spark):
     checked = intake.check_payloads(payloads(spark, BODY | {"timestamp": 1776969932692}))
     moment = datetime(2026, 4, 23, 18, 45, 32, tzinfo=UTC)
-    assert rows_of(intake.payload_facts(checked), "event_ts", "event_date") == [(moment, moment.date())]
+    assert rows_of(intake.payload_facts(checked), "event_ts", "event_date") == [
+        (moment, moment.date())
+    ]
 
 
 def test_normalized_events(spark, data_dir):
@@ -176,6 +178,8 @@ def test_published_counters_count_the_events_received_so_far(spark, awkward_dir)
     events = valid_events(awkward_dir)
     found = rows_of(telemetry.published_event_counters(spark, awkward_dir), "detail", "ts", "value")
     for event_type, ts, value in found:
-        assert value == sum(e["event_type"] == event_type and e["received_at"] <= ts for e in events)
+        assert value == sum(
+            e["event_type"] == event_type and e["received_at"] <= ts for e in events
+        )
     last = max(ts for _, ts, _ in found)
     assert sum(value for _, ts, value in found if ts == last) == pytest.approx(len(events))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import day, event, frame
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 from viewtide.operators import skew
 from viewtide.operators.versions import scan_events
 from viewtide.queries import alerting, facts, product, telemetry
@@ -58,7 +58,8 @@ def test_a_lookup_join_splits_its_hot_partition(spark, final_plan):
 
 def test_numbering_by_chunks_equals_numbering_whole_keys(spark):
     rows = lopsided(spark, 5000)
-    numbered = skew.number_in_order(rows, ["key"], ["id"], F.expr("id div 70"), "n")
+    chunks = [F.expr("id div 900"), F.expr("id div 70")]
+    numbered = skew.number_in_order(rows, ["key"], ["id"], chunks, "n")
     assert_rows(numbered.select("id", "n"), rows.selectExpr(
         "id", "row_number() OVER (PARTITION BY key ORDER BY id)"
     ))
@@ -79,9 +80,13 @@ def test_exact_quantiles_equal_those_of_the_sorted_values(spark):
         "tied": rng.integers(-2, 3, 3000).astype(float),
         "single": np.array([5e-324]),
     }
-    rows = spark.createDataFrame([(key, float(v)) for key in groups for v in groups[key]], "key string, v double")
+    rows = spark.createDataFrame(
+        [(key, float(v)) for key in groups for v in groups[key]], "key string, v double"
+    )
     quantiles = {"low": 0.0, "third": 1 / 3, "median": 0.5, "p99": 0.99, "high": 1.0}
-    expected = [(key, *np.quantile(groups[key], list(quantiles.values())).tolist()) for key in groups]
+    expected = [
+        (key, *np.quantile(groups[key], list(quantiles.values())).tolist()) for key in groups
+    ]
     assert_rows(skew.exact_quantiles(rows, ["key"], F.col("v"), quantiles), expected)
 
 
@@ -114,7 +119,7 @@ def test_a_scan_prunes_partitions(spark, warehouse, final_plan):
     "query", [product.daily_summary, product.viewing_sessions, product.movie_scorecard]
 )
 def test_branches_share_one_shuffle_of_the_events(spark, sample_dir, final_plan, query):
-    assert len(re.findall(r"FileScan parquet \[event_id", final_plan(query(spark, sample_dir)))) == 1
+    assert final_plan(query(spark, sample_dir)).count("FileScan parquet [event_id") == 1
 
 
 @pytest.mark.parametrize(

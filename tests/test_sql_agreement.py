@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,7 +8,11 @@ import pytest
 from tests.compare import assert_matches_sql
 
 MODULES = ("product", "facts", "publishing", "telemetry", "alerting", "streams")
-JSON_COLUMNS = {"upsert_metric_mart": ["metric_value"], "export_daily_archive": ["value"]}
+JSON_COLUMNS = {
+    "metrics_long": ["metric_value"],
+    "upsert_metric_mart": ["metric_value"],
+    "export_daily_archive": ["value"],
+}
 
 
 def stated_queries():
@@ -19,6 +24,21 @@ def stated_queries():
                 yield pytest.param(query, sql, id=name.lower())
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, started a few at a time: on small data Spark is mostly idle."""
+
+    def compare(tables, query, sql):
+        folder = {"sample": sample_dir, "awkward": awkward_dir}[tables]
+        assert_matches_sql(query(spark, folder), sql, folder, JSON_COLUMNS.get(query.__name__, ()))
+
+    pool = ThreadPoolExecutor(4)
+    selected = [item for item in request.session.items if item.module is request.module]
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir, JSON_COLUMNS.get(query.__name__, ()))
+def test_query_matches_its_sql(request, comparisons, tables, query, sql):
+    comparisons[request.node.nodeid].result()

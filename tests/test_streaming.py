@@ -12,12 +12,13 @@ from tests.awkward import awkward_tables
 from tests.builders import amended, at, day, deliver, event, request, sample
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from viewtide.functions.labels import label_columns, series_name
+from viewtide.operators import daily
 from viewtide.operators.versions import current_events
 from viewtide.queries import facts_sql, product_sql, streams, streams_sql
 from viewtide.queries.facts import EVENT_COLUMNS
 from viewtide.schemas import LIKED
 from viewtide.sources.inputs import stream_input
-from viewtide.streaming import aggregates, ingest, runner, telemetry
+from viewtide.streaming import ingest, refreshers, runner, telemetry
 
 
 class Feed:
@@ -33,7 +34,7 @@ class Feed:
         self.job(self.warehouse, stream).awaitTermination()
 
     def push_with_crash(self, rows: list[dict]) -> None:
-        """Three batches of random rows, with a restart after the first and a crash in the second."""
+        """Three shuffled batches, with a restart after the first and a crash in the second."""
         rows = random.Random(0).sample(rows, len(rows))
         self.push(rows[::3])
         with pytest.raises(StreamingQueryException, match="crash for the test"):
@@ -60,16 +61,18 @@ def crashing(monkeypatch):
 
         return runner.start(warehouse, name, stream, handle_then_crash, interval)
 
-    for module in (aggregates, ingest, telemetry):
+    for module in (ingest, telemetry):
         monkeypatch.setattr(module, "start", start)
 
 
 def changes(warehouse, job, subject):
-    return telemetry.alert_changes(warehouse, job).select("alertname", subject, *streams.CHANGE_COLUMNS)
+    return telemetry.alert_changes(warehouse, job).select(
+        "alertname", subject, *streams.CHANGE_COLUMNS
+    )
 
 
 def test_event_stream_keeps_every_aggregate_exact(feed, warehouse, crashing):
-    events = feed("movie_events", aggregates.stream_events)
+    events = feed("movie_events", partial(ingest.stream_events, refreshers=refreshers.ALL))
     events.push_with_crash(awkward_tables()["movie_events"])
     folder = str(events.folder)
     unique = current_events(warehouse.events.read()).select(*EVENT_COLUMNS)
@@ -86,16 +89,19 @@ def test_event_stream_keeps_every_aggregate_exact(feed, warehouse, crashing):
         assert_rows(stored, totals.select(stored.columns))
     in_mart = warehouse.mart.read().where("metric_name = 'dau'")
     assert rows_of(in_mart, "metric_date", "metric_value") == [
-        (metric_date, f'{{"value":{dau}}}') for metric_date, dau in rows_of(totals, "metric_date", "dau")
+        (metric_date, f'{{"value":{dau}}}')
+        for metric_date, dau in rows_of(totals, "metric_date", "dau")
     ]
 
 
 def test_users_move_between_cohorts_and_emptied_days_vanish(feed, warehouse):
-    refreshers = [aggregates.refresh_retention, aggregates.refresh_top_movies]
-    events = feed("movie_events", partial(aggregates.stream_events, refreshers=refreshers))
+    steps = [refreshers.RETENTION, refreshers.TOP_MOVIES]
+    events = feed("movie_events", partial(ingest.stream_events, refreshers=steps))
 
     def cohorts():
-        return rows_of(warehouse.retention.read().where("returned > 0"), "cohort_date", "day_number")
+        return rows_of(
+            warehouse.retention.read().where("returned > 0"), "cohort_date", "day_number"
+        )
 
     events.push([event(on=20)])
     assert cohorts() == [(day(20), 0)]
@@ -125,12 +131,13 @@ def test_payload_stream_doubles_nothing(spark, feed, warehouse, crashing):
 
 
 def test_topic_stream_doubles_nothing(spark, feed, warehouse, crashing):
-    records = feed("topic_records", ingest.stream_topic)
+    records = feed("topic_records", partial(ingest.stream_topic, refreshers=[refreshers.DEVICES]))
     rows = awkward_tables()["topic_records"]
     records.push_with_crash(rows)
     facts = warehouse.events.read()
     at_once = streams.stream_ingest_topic(spark, str(records.folder))
     assert_rows(current_events(facts).select(*EVENT_COLUMNS), at_once)
+    assert_rows(warehouse.devices.read().drop("computed_at"), daily.devices(at_once))
     delivered = facts.select("source_partition", "source_offset").distinct().count()
     positions = {(row["partition_no"], row["record_offset"]) for row in rows}
     assert delivered + warehouse.rejected_records.read().count() == len(positions)
@@ -166,7 +173,9 @@ def test_late_requests_revise_the_alerts(feed, warehouse, crashing):
 def test_late_healthy_requests_take_an_alert_back(feed, warehouse):
     requests = feed("request_log", telemetry.stream_request_alerts)
     requests.push([request(0, status=500, job="other"), request(20, endpoint="/health")])
-    assert rows_of(telemetry.alert_changes(warehouse, telemetry.REQUEST_ALERTS), "state") == [("pending",)]
+    assert rows_of(telemetry.alert_changes(warehouse, telemetry.REQUEST_ALERTS), "state") == [
+        ("pending",)
+    ]
     requests.push([request(0, job="other")] * 19)
     assert telemetry.alert_changes(warehouse, telemetry.REQUEST_ALERTS).isEmpty()
 
@@ -197,5 +206,7 @@ def test_an_alert_is_carried_over_hours_and_resolves_when_its_series_falls_silen
 
     samples.push(down(3300, 3300))
     assert history() == [
-        (at(3300), "pending", at(3300)), (at(3360), "firing", at(3300)), (at(11_385), "resolved", at(3300))
+        (at(3300), "pending", at(3300)),
+        (at(3360), "firing", at(3300)),
+        (at(11_385), "resolved", at(3300)),
     ]

@@ -61,7 +61,9 @@ def test_compaction_sorts_by_key_is_repeatable_and_keeps_its_source(spark, wareh
 
 def test_a_purge_keeps_copies_leaves_no_emptied_day_and_refuses_a_used_target(spark, warehouse):
     kept, by_id = event("kept"), event("other")
-    stored = frame(spark, "movie_events", [kept, kept, by_id, amended(by_id), event("x", on=1), event(on=2)])
+    stored = frame(
+        spark, "movie_events", [kept, kept, by_id, amended(by_id), event("x", on=1), event(on=2)]
+    )
     keys = [{"event_id": by_id["event_id"]}, {"user_id": "x"}, {"event_date": day(2)}, {}]
     tables = (
         frame(spark, "purge_requests", keys),
@@ -110,7 +112,9 @@ def test_stand_in_events_depend_only_on_seed_and_clock(spark):
 
 def test_staged_tables_lie_in_the_shared_folder(spark):
     [file] = materialize(spark.range(0, 1, 1, 1)).inputFiles()
-    assert Path(file.removeprefix("file:")).is_relative_to(shared_folder(spark).removeprefix("file:"))
+    assert Path(file.removeprefix("file:")).is_relative_to(
+        shared_folder(spark).removeprefix("file:")
+    )
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -72,7 +72,8 @@ def test_bucket_quantiles(spark, counts, expected):
 
 def test_an_alert_fires_after_its_hold_and_one_good_tick_resets_it(samples):
     up = samples("up", [(0, 0), (90, 1), (105, 0), (120, 1)])
-    assert rows_of(alerts.alert_states(alerts.gauge_breaches(up)), "ts", "active_since", "state") == [
+    states = alerts.alert_states(alerts.gauge_breaches(up))
+    assert rows_of(states, "ts", "active_since", "state") == [
         *((at(second), at(0), "pending") for second in (0, 15, 30, 45)),
         *((at(second), at(0), "firing") for second in (60, 75)),
         (at(105), at(105), "pending"),
@@ -93,7 +94,8 @@ def written_json(warehouse, report: str) -> list[dict]:
 def test_without_data_only_the_liveness_check_fails(warehouse, samples):
     monitoring.report_service_levels(warehouse, samples("other", [(1, 1), (31, 1)]))
     [verdict] = written_json(warehouse, "sli_verdict")
-    assert (verdict["failed_checks"], verdict["passed"], verdict["p95_ms"]) == (["producer_up"], False, 0)
+    assert verdict["failed_checks"] == ["producer_up"]
+    assert (verdict["passed"], verdict["p95_ms"]) == (False, 0)
 
 
 def test_a_log_of_one_instant_has_no_throughput(spark, warehouse):

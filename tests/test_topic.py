@@ -38,7 +38,9 @@ def decoded(rows: list[dict]) -> list[dict]:
     distinct = {}
     for row in rows:
         outcome, schema_id, fields = plain.decode_record(row["record_value"])
-        found = dict.fromkeys(WIRE_EVENTS.names) | fields | {"outcome": outcome, "schema_id": schema_id}
+        found = dict.fromkeys(WIRE_EVENTS.names) | fields | {
+            "outcome": outcome, "schema_id": schema_id
+        }
         distinct[row["partition_no"], row["record_offset"]] = row | found
     return list(distinct.values())
 
@@ -57,7 +59,9 @@ def test_decoding_survives_randomly_damaged_records(spark):
     rng, rows = random.Random(1), []
     for offset in range(5000):
         # Deliberately corrupted bytes, made up for the test.
-        value = bytearray(readable(user_id="é" * rng.randrange(3), progress_seconds=rng.randrange(999)))
+        value = bytearray(
+            readable(user_id="é" * rng.randrange(3), progress_seconds=rng.randrange(999))
+        )
         for _ in range(rng.randrange(3)):
             cut = rng.randrange(len(value))
             value[cut : cut + rng.randrange(3)] = rng.randbytes(rng.randrange(3))
@@ -77,7 +81,9 @@ def test_encoding_agrees_with_plain_python(spark, data_dir):
         if row["event_type"] in EVENT_TYPES and row["device_type"] in DEVICE_TYPES:
             ms = (row["event_ts"] - EPOCH) // timedelta(milliseconds=1)
             value = plain.encode_record(row | {"timestamp_ms": ms})
-            expected.append(row | {"key_hex": row["user_id"].encode().hex(), "value_hex": value.hex()})
+            expected.append(
+                row | {"key_hex": row["user_id"].encode().hex(), "value_hex": value.hex()}
+            )
     assert_records(ingestion.encode_topic_records(spark, data_dir), expected)
 
 
@@ -86,7 +92,9 @@ def test_republished_files_keep_each_user_together_in_time_order(spark, warehous
     unfit = event(event_type="SHARED", device_type="FRIDGE")
     topic_jobs.republish_events(warehouse, frame(spark, "movie_events", [*rows, unfit]))
     files = sorted(Path(warehouse.republished.path).glob("*.parquet"))
-    written = [(r["record_key"], r["record_ts"]) for f in files for r in pq.read_table(f).to_pylist()]
+    written = [
+        (r["record_key"], r["record_ts"]) for f in files for r in pq.read_table(f).to_pylist()
+    ]
     assert written == sorted(written) and len(written) == 60
     assert rows_of(warehouse.rejected_events.read(), "errors") == [("device_type,event_type",)]
 
@@ -100,7 +108,9 @@ def test_block_report_agrees_with_plain_python(spark, data_dir):
         broken = [row["record_offset"] for row in rows if row["outcome"] != "ok"]
         accepted = len(broken) <= 10
         delivered = len(rows) - len(broken) if accepted else 0
-        expected.append((*block, len(rows), len(broken), min(broken, default=None), accepted, delivered))
+        expected.append(
+            (*block, len(rows), len(broken), min(broken, default=None), accepted, delivered)
+        )
     assert_rows(ingestion.broken_message_blocks(spark, data_dir), expected)
 
 

@@ -22,7 +22,7 @@ from viewtide.sources import json_lines, kafka
 from viewtide.sources.inputs import read_input, stream_input
 from viewtide.sources.literals import periods_of
 from viewtide.sources.warehouse import Warehouse
-from viewtide.streaming import aggregates, ingest, telemetry
+from viewtide.streaming import ingest, refreshers, telemetry
 
 OPTIONS = {
     "input": {"required": True, "help": "folder of the input tables"},
@@ -33,10 +33,11 @@ OPTIONS = {
     "date": {"type": date.fromisoformat, "help": "the day; by default yesterday in UTC"},
     "first": {"type": date.fromisoformat, "help": "first day of the range"},
     "last": {"type": date.fromisoformat, "help": "last day of the range"},
-    "clock": {"type": datetime.fromisoformat, "help": "the time to stamp rows with; by default now"},
+    "clock": {"type": datetime.fromisoformat, "help": "time to stamp rows with; by default now"},
     "count": {"type": int, "default": loading.STAND_IN_EVENTS, "help": "number of events"},
     "seed": {"type": int, "default": 0, "help": "seed of the draws"},
     "interval": {"help": "such as '1 minute', to keep running; by default stop when caught up"},
+    "refresh": {"action": "store_true", "help": "keep the daily aggregates current as well"},
     "broken-limit": {"type": int, "help": "broken messages to tolerate in a block"},
 }
 
@@ -217,36 +218,36 @@ def check_load(call: Call) -> bool:
     return failed > 0
 
 
-@command("input", "interval", "broken-limit")
+@command("input", "interval", "refresh", "broken-limit")
 def stream_topic(call: Call) -> None:
     """Consume files of topic records into the fact table."""
     _consume(call, call.stream("topic_records"))
 
 
-@command("servers", "topic", "interval", "broken-limit")
+@command("servers", "topic", "interval", "refresh", "broken-limit")
 def stream_kafka(call: Call) -> None:
     """Consume the event topic from Kafka into the fact table."""
     spark, options = call.warehouse.spark, call.options
     _consume(call, kafka.stream_records(spark, options.servers, options.topic))
 
 
-@command("lines", "interval")
+@command("lines", "interval", "refresh")
 def stream_lines(call: Call) -> None:
     """Stream arriving files of JSON lines into the fact table."""
     lines = json_lines.stream_lines(call.warehouse.spark, call.options.lines)
-    _follow(call, ingest.stream_payload_lines, lines)
+    _ingest(call, ingest.stream_payload_lines, lines)
 
 
-@command("input", "interval")
+@command("input", "interval", "refresh")
 def stream_payloads(call: Call) -> None:
     """Stream posted payloads into the fact table."""
-    _follow(call, ingest.stream_payloads, call.stream("intake_payloads"))
+    _ingest(call, ingest.stream_payloads, call.stream("intake_payloads"))
 
 
-@command("input", "interval")
+@command("input", "interval", "refresh")
 def stream_events(call: Call) -> None:
-    """Stream normalised events into the fact table and keep the daily aggregates current."""
-    _follow(call, aggregates.stream_events, call.stream("movie_events"))
+    """Stream normalised events into the fact table."""
+    _ingest(call, ingest.stream_events, call.stream("movie_events"))
 
 
 @command("input", "interval")
@@ -293,8 +294,13 @@ def _follow(call: Call, job: Callable, stream: DataFrame, **settings: object) ->
     job(call.warehouse, stream, call.options.interval, **settings).awaitTermination()
 
 
+def _ingest(call: Call, job: Callable, stream: DataFrame, **settings: object) -> None:
+    steps = refreshers.ALL if call.options.refresh else ()
+    _follow(call, job, stream, refreshers=steps, **settings)
+
+
 def _consume(call: Call, records: DataFrame) -> None:
-    _follow(call, ingest.stream_topic, records, broken_limit=call.options.broken_limit)
+    _ingest(call, ingest.stream_topic, records, broken_limit=call.options.broken_limit)
 
 
 def _show(report: dict) -> None:

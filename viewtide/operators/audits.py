@@ -80,7 +80,7 @@ def stale_days(stored: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def reconcile(decoded: DataFrame, stored: DataFrame) -> DataFrame:
-    """Whether each topic record is ``unreadable``, or its fact ``missing``, ``same`` or ``different``."""
+    """Whether each topic record is unreadable, or its fact is missing, the same or different."""
     identity = ["event_id", "user_id"]
     fields = [name for name in EVENT_CONTENT if name != "event_ts"]
     # Decimal seconds hold any published time, and a stored fraction matches none of them.

@@ -119,7 +119,8 @@ def _dau() -> Column:
 def _watch_time() -> list[Column]:
     watched = F.when(F.col("event_type") == FINISHED, F.col("progress_seconds"))
     views = F.count(watched)
-    return [rounded_ratio(F.sum(watched), views, 2).alias("avg_seconds"), views.alias("total_views")]
+    mean = rounded_ratio(F.sum(watched), views, 2)
+    return [mean.alias("avg_seconds"), views.alias("total_views")]
 
 
 def _conversion() -> list[Column]:

@@ -14,7 +14,7 @@ MAX_CHECKPOINTS = 60
 
 
 def movie_flow_rank(events: DataFrame) -> DataFrame:
-    """Each started title's PageRank ``score`` over viewers' moves between titles, and its inflow."""
+    """Each started title's PageRank over viewers' moves between titles, and its inflow."""
     starts = events.where(F.col("event_type") == STARTED)
     starts = materialize(starts.select("user_id", "event_ts", "movie_id"))
     movies = starts.select(F.col("movie_id").alias("node")).distinct()

@@ -100,7 +100,8 @@ def _accumulate(
     """Running totals of ``increments`` at every tick from a series' first to the log's last."""
     tick = F.col("tick")
     slots = observations.groupBy(*target, *split_by, tick).agg(F.array(*increments).alias("added"))
-    details = {name: F.when(F.col("detail_name") == name, F.col("detail")) for name in DETAIL_LABELS}
+    detail_name, detail = F.col("detail_name"), F.col("detail")
+    details = {name: F.when(detail_name == name, detail) for name in DETAIL_LABELS}
     added = slots.select(*target, tick, F.inline("added")).where(F.col("amount").isNotNull())
     added = added.select("metric", label_set(*target, **details).alias("labels"), tick, "amount")
     in_time = Window.partitionBy(*SERIES).orderBy(tick)

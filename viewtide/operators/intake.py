@@ -7,8 +7,9 @@ from viewtide.functions import json_objects
 from viewtide.functions.evaluation import once
 from viewtide.functions.ids import stable_uuid
 from viewtide.functions.numbers import floor_div
-from viewtide.functions.times import utc_day
-from viewtide.schemas import DEVICE_TYPES, EVENT_TYPES, MAX_TIMESTAMP_MS
+from viewtide.functions.times import MINUTE, truncated, utc_day
+from viewtide.operators.skew import number_in_order
+from viewtide.schemas import DEVICE_TYPES, EVENT_TYPES, INTAKE_PAYLOADS, MAX_TIMESTAMP_MS
 
 TEXT_FIELDS = ("event_id", "user_id", "movie_id", "event_type", "device_type", "session_id")
 PAYLOAD_FIELDS = (*TEXT_FIELDS, "timestamp", "progress_seconds")
@@ -36,7 +37,7 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The invalid payloads, with their original body and the reasons."""
-    return checked.where(F.col("errors") != "").select("payload_id", "received_at", "body", "errors")
+    return checked.where(F.col("errors") != "").select(*INTAKE_PAYLOADS.names, "errors")
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -53,6 +54,16 @@ def accepted(checked: DataFrame) -> DataFrame:
     })
 
 
+def with_user_seq(events: DataFrame) -> DataFrame:
+    """Number each user's accepted payloads from 1, in order of arrival.
+
+    A busy user is split by minute, and a bulk upload with a single arrival time by position.
+    """
+    same_instant = F.struct("received_at", F.shiftright("payload_id", 16).alias("stretch"))
+    chunks = [truncated("received_at", MINUTE), same_instant]
+    return number_in_order(events, ["user_id"], ["received_at", "payload_id"], chunks, "user_seq")
+
+
 def sent_event_id() -> Column:
     """The event id as the client sent it; null where a default stands in."""
     return F.when(~F.col("id_generated"), F.col("event_id")).alias("sent_event_id")

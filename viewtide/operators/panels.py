@@ -51,7 +51,7 @@ def device_share(devices: DataFrame) -> DataFrame:
 
 
 def top_movies_overall(top_movies: DataFrame, top_n: int = TOP_MOVIES) -> DataFrame:
-    """The best movies by their summed daily counts. A day on which one is not listed adds nothing."""
+    """The best movies by their counts, summed over only the days on which they are listed."""
     best_first = (F.desc("total_views"), F.asc("movie_id"))
     totals = top_movies.groupBy("movie_id").agg(F.sum("view_count").alias("total_views"))
     best = totals.orderBy(*best_first).limit(top_n)

@@ -35,7 +35,7 @@ def mark_held_out(views: DataFrame, min_titles: int = 3) -> DataFrame:
 
 
 def companion_rules(views: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Rules from a title to a ``companion``, whose ``confidence`` is its share of the companions."""
+    """Rules from a title to a ``companion``; ``confidence`` is its share of all companions."""
     ahead = [F.lead("movie_id", n + 1).over(_viewing_order()) for n in range(COMPANION_DISTANCE)]
     near = views.select("movie_id", F.array(*ahead).alias("ahead"))
     near = near.select("movie_id", F.explode("ahead").alias("other")).dropna()
@@ -59,14 +59,16 @@ def recommend(
     )
     popularity = _popularity(views)
     # However many of them a user has seen, this many popular titles hold top_n unseen ones.
-    depths = views.groupBy("user_id").agg(F.sequence(F.lit(1), F.count("*") + top_n).alias("places"))
-    places = depths.select("user_id", F.explode("places").alias("place"))
+    leading = F.sequence(F.lit(1), F.col("count") + top_n)
+    places = views.groupBy("user_id").count().select("user_id", F.explode(leading).alias("place"))
     popular = lookup_join(places, popularity, "place", "inner").select("user_id", "movie_id")
     seen = views.select("user_id", "movie_id", F.lit(True).alias("seen"))
 
     evidence = by_rule.unionByName(popular, True).unionByName(seen, True)
+    # A decimal sum is the same in any order, so ties rank alike in every run.
+    support = F.sum(F.col("confidence").cast("decimal(8,8)"))
     candidates = evidence.groupBy("user_id", "movie_id").agg(
-        F.sum(F.col("confidence").cast("decimal(8,8)")).alias("support"), F.max("seen").alias("seen")
+        support.alias("support"), F.max("seen").alias("seen")
     )
     unseen = lookup_join(candidates.where(F.col("seen").isNull()), popularity, "movie_id", "inner")
     scored = unseen.withColumn("score", F.zeroifnull("support").cast("double") + F.col("share"))
@@ -81,7 +83,7 @@ def _popularity(views: DataFrame) -> DataFrame:
     titles = views.groupBy("movie_id").count().select(
         "movie_id", (F.col("count") / total).alias("share")
     )
-    return number_in_order(titles, [], ["movie_id"], -F.col("share"), "place")
+    return number_in_order(titles, [], ["movie_id"], [-F.col("share")], "place")
 
 
 def _viewing_order() -> WindowSpec:

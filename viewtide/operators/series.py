@@ -192,4 +192,5 @@ class _Blocks:
         """The ticks from ``first`` to ``last`` that belong to the row's own block."""
         block = F.col("block")
         first = F.greatest(ceil_to(first, self.step), block)
-        return F.coalesce(steps(first, F.least(last, block + self.length - 1), self.step), F.array())
+        last = F.least(last, block + self.length - 1)
+        return F.coalesce(steps(first, last, self.step), F.array())

@@ -29,14 +29,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
 
 
 def number_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: Sequence[Column], name: str
 ) -> DataFrame:
-    """Number each key's rows from 1 by ``order``. ``chunk`` must never fall along that order."""
-    chunked = rows.withColumn("chunk", chunk)
-    offsets = _chunk_offsets(chunked, keys, F.count("*")).select(*keys, "chunk", "before")
-    within = F.row_number().over(Window.partitionBy(*keys, "chunk").orderBy(*order))
-    numbered = chunked.join(offsets, [*keys, "chunk"]).withColumn(name, F.col("before") + within)
-    return numbered.drop("chunk", "before")
+    """Number each key's rows from 1 by ``chunks`` and then ``order``.
+
+    Each of ``chunks`` subdivides the one before it.
+    """
+    levels = {f"chunk_{depth}": chunk for depth, chunk in enumerate(chunks)}
+    sized = rows.withColumns(levels).withColumn("size", F.lit(1))
+    placed = _with_size_before(sized, keys, list(levels), order)
+    return placed.withColumn(name, F.col("before") + 1).drop(*levels, "size", "before")
 
 
 def neighbours(
@@ -71,8 +73,9 @@ def exact_quantiles(
     ``percentile`` would hold all of a key's distinct values in the memory of one task. Here a
     histogram finds the narrow bins that hold the wanted positions, and only those are sorted.
     """
-    counts = rows.groupBy(*keys, value.cast("double").alias("value")).count()
-    counts = counts.where(F.col("value").isNotNull()).withColumn("chunk", _bin(F.col("value")))
+    values = rows.select(*keys, value.cast("double").alias("value")).dropna(subset="value")
+    counts = values.groupBy(*keys, "value").agg(F.count("*").alias("size"))
+    counts = counts.withColumn("bin", _bin(F.col("value")))
     positions = {name: (F.col("total") - 1) * q for name, q in quantiles.items()}
 
     def holds(position: Column) -> Column:
@@ -84,12 +87,13 @@ def exact_quantiles(
         )
         return low + (high - low) * F.max(position - F.floor(position))
 
+    bins = counts.groupBy(*keys, "bin").agg(F.sum("size").alias("size"))
+    bins = _with_size_before(bins, keys, [], ["bin"])
+    bins = bins.withColumn("total", F.sum("size").over(Window.partitionBy(*keys)))
     wanted = reduce(or_, (holds(F.floor(at)) | holds(F.ceil(at)) for at in positions.values()))
-    bins = _chunk_offsets(counts, keys, F.sum("count")).where(wanted)
-    through = F.sum("count").over(Window.partitionBy(*keys, "chunk").orderBy("value"))
-    placed = counts.join(bins, [*keys, "chunk"]).withColumns(
-        {"before": F.col("before") + through - F.col("count"), "size": F.col("count")}
-    )
+    through = F.sum("size").over(Window.partitionBy(*keys, "bin").orderBy("value"))
+    placed = counts.join(bins.where(wanted).drop("size"), [*keys, "bin"])
+    placed = placed.withColumn("before", F.col("before") + through - F.col("size"))
     return placed.groupBy(*keys).agg(
         *(interpolated(position).alias(name) for name, position in positions.items())
     )
@@ -102,12 +106,15 @@ def _bin(value: Column) -> Column:
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
 
 
-def _chunk_offsets(chunked: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
-    """Each chunk's ``size``, the size of its key's chunks ``before`` it, and the key's ``total``."""
-    in_order = Window.partitionBy(*keys).orderBy("chunk")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sizes = chunked.groupBy(*keys, "chunk").agg(size.alias("size"))
-    return sizes.withColumns({
-        "before": F.sum("size").over(in_order) - F.col("size"),
-        "total": F.sum("size").over(whole),
-    })
+def _with_size_before(
+    rows: DataFrame, keys: Sequence[str], chunks: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add ``before``, the summed ``size`` of the key's earlier rows."""
+    group = [*keys, *chunks]
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_chunk = F.zeroifnull(F.sum("size").over(earlier))
+    if not chunks:
+        return rows.withColumn("before", in_chunk)
+    sizes = rows.groupBy(*group).agg(F.sum("size").alias("size"))
+    offsets = _with_size_before(sizes, keys, chunks[:-1], chunks[-1:]).drop("size")
+    return rows.join(offsets, group).withColumn("before", F.col("before") + in_chunk)

@@ -100,7 +100,7 @@ def _refilled(profiles: DataFrame, centres: Centres) -> Centres:
 
 
 def _nearest(centres: Centres) -> Column:
-    """The squared ``distance`` from the ``point`` column to its nearest centre, and that ``cluster``."""
+    """The ``cluster`` nearest to the ``point`` column, and the squared ``distance`` to it."""
     options = []
     for cluster, centre in enumerate(centres):
         squares = (f"pow(point[{axis}] - double('{at!r}'), 2)" for axis, at in enumerate(centre))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.times import SECOND, epoch_hour
+from viewtide.functions.times import MINUTE, SECOND, epoch_hour, truncated
 from viewtide.operators.skew import exact_quantiles, neighbours
 from viewtide.schemas import FINISHED, LIKED, PAUSED, RESUMED, STARTED
 
@@ -52,8 +52,9 @@ def scorecard(events: DataFrame) -> DataFrame:
 
 
 def movie_transitions(starts: DataFrame) -> DataFrame:
-    """How often viewers went from starting a ``source`` title straight to another, the ``target``."""
-    pairs = neighbours(starts, ["user_id"], ["event_ts", "movie_id"], epoch_hour("event_ts"))
+    """How often the next start after a ``source`` title was another title, the ``target``."""
+    minute = truncated("event_ts", MINUTE)
+    pairs = neighbours(starts, ["user_id"], ["event_ts", "movie_id"], minute)
     moves = pairs.select(
         F.col("earlier.movie_id").alias("source"), F.col("later.movie_id").alias("target")
     )

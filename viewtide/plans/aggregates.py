@@ -58,10 +58,10 @@ def replace_days(
     table.replace(of_days.withColumn("computed_at", F.lit(computed_at)), days)
 
 
-def rebuild_viewer_days(warehouse: Warehouse, stored: DataFrame, days: Collection[date]) -> None:
-    """Condense the events of ``days`` to one row per user and day."""
-    events = current_events(stored.where(on_days("event_date", days)), "event_type")
-    condensed = retention.viewer_days(events, F.sum("versions").alias("stored_rows"))
+def rebuild_viewer_days(warehouse: Warehouse, events: DataFrame, days: Collection[date]) -> None:
+    """Condense the current events of ``days`` to one row per user and day."""
+    of_days = events.where(on_days("event_date", days))
+    condensed = retention.viewer_days(of_days, F.sum("versions").alias("stored_rows"))
     warehouse.viewer_days.replace(condensed, days)
 
 
@@ -78,5 +78,5 @@ def _viewer_history(warehouse: Warehouse, stored: DataFrame, days: Collection[da
     )
     balance = counted.where(needed).groupBy("event_date").agg(F.sum("count").alias("new_rows"))
     if changed := periods_of(balance.where(F.col("new_rows") != 0), "event_date"):
-        rebuild_viewer_days(warehouse, stored, changed)
+        rebuild_viewer_days(warehouse, current_events(stored, "event_type"), changed)
     return warehouse.viewer_days.read().where(needed)

@@ -58,7 +58,8 @@ def backfill(
 ) -> list[DayReport]:
     """Run the job for a range of days, by default today in UTC and the seven days before."""
     last = last or datetime.now(UTC).date()
-    return run_days(warehouse, date_range(first or last - timedelta(BACKFILL_DAYS - 1), last), stored)
+    first = first or last - timedelta(BACKFILL_DAYS - 1)
+    return run_days(warehouse, date_range(first, last), stored)
 
 
 def run_days(
@@ -101,7 +102,8 @@ def run_days(
         )
         for offset, day in enumerate(days)
     ]
-    warehouse.runs.append(literal_frame(warehouse.spark, reports, warehouse.runs.schema).coalesce(1))
+    logged = literal_frame(warehouse.spark, reports, warehouse.runs.schema)
+    warehouse.runs.append(logged.coalesce(1))
     return reports
 
 

@@ -75,7 +75,8 @@ def refresh_service_dashboard(warehouse: Warehouse, samples: DataFrame) -> DataF
         panel == "producer_error_rate", service_levels.ERROR_RATE_BANDS.of(value)
     )
     legends = legend(points, SERIES).drop("points", "last_ts")
-    return points.withColumn("band", band).join(legends, SERIES).withColumnRenamed("metric", "panel")
+    described = points.withColumn("band", band).join(legends, SERIES)
+    return described.withColumnRenamed("metric", "panel")
 
 
 def refresh_infrastructure_dashboard(warehouse: Warehouse, samples: DataFrame) -> DataFrame:

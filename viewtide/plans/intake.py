@@ -1,15 +1,14 @@
 """Jobs that take in posted JSON events. Each parses a payload once and quarantines the rejects."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.times import MINUTE, truncated
 from viewtide.operators import intake, topic
-from viewtide.operators.skew import number_in_order
 from viewtide.plans.daily import DayReport, run_days
-from viewtide.session import cached, run_together
+from viewtide.session import cached
 from viewtide.sources.literals import periods_of
 from viewtide.sources.tables import LogTable
 from viewtide.sources.warehouse import Warehouse
@@ -34,14 +33,7 @@ def publish_payloads(warehouse: Warehouse, payloads: DataFrame) -> PublishReport
     ``user_seq`` numbers each user's records within this call.
     """
     with cached(intake.check_payloads(payloads)) as checked:
-        numbered = number_in_order(
-            intake.accepted(checked),
-            ["user_id"],
-            ["received_at", "payload_id"],
-            truncated("received_at", MINUTE),
-            "user_seq",
-        )
-        in_order = numbered.orderBy("user_id", "user_seq")
+        in_order = intake.with_user_seq(intake.accepted(checked)).orderBy("user_id", "user_seq")
         records = topic.encode_records(in_order).withColumnRenamed("received_at", "record_ts")
         _store(warehouse, checked, warehouse.published, records)
         event_type = F.when(F.col("errors") == "", F.col("event_type"))
@@ -49,24 +41,19 @@ def publish_payloads(warehouse: Warehouse, payloads: DataFrame) -> PublishReport
     return PublishReport(rejected=counts.pop(None, 0), published=counts)
 
 
-def ingest_payloads(warehouse: Warehouse, payloads: DataFrame) -> None:
-    """Append the valid payloads to the fact table."""
+def ingest_payloads(warehouse: Warehouse, payloads: DataFrame) -> list[date]:
+    """Append the valid payloads to the fact table, and return the days that they touch."""
     with cached(intake.check_payloads(payloads)) as checked:
-        _store(warehouse, checked, warehouse.events, intake.payload_facts(checked))
+        facts = intake.payload_facts(checked)
+        _store(warehouse, checked, warehouse.events, facts)
+        return periods_of(facts, "event_date")
 
 
 def payloads_to_metrics(warehouse: Warehouse, payloads: DataFrame) -> list[DayReport]:
     """The whole route: ingest the payloads, then run the daily job for every day they touch."""
-    with cached(intake.check_payloads(payloads)) as checked:
-        facts = intake.payload_facts(checked)
-        _store(warehouse, checked, warehouse.events, facts)
-        days = periods_of(facts, "event_date")
-    return run_days(warehouse, days)
+    return run_days(warehouse, ingest_payloads(warehouse, payloads))
 
 
 def _store(warehouse: Warehouse, checked: DataFrame, table: LogTable, rows: DataFrame) -> None:
-    run_together(
-        warehouse.spark,
-        lambda: table.append(rows),
-        lambda: warehouse.rejected_payloads.append(intake.rejected(checked)),
-    )
+    warehouse.rejected_payloads.append(intake.rejected(checked))
+    table.append(rows)

@@ -16,8 +16,8 @@ def instrument_requests(warehouse: Warehouse, requests: DataFrame) -> None:
 
 def evaluate_alerts(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
     """Store the state of all six rules at every tick, and return the notifications they cause."""
-    states = warehouse.publish_report("alert_states", alerts.alert_states(alerts.all_breaches(samples)))
-    return alerts.route_groups(states)
+    states = alerts.alert_states(alerts.all_breaches(samples))
+    return alerts.route_groups(warehouse.publish_report("alert_states", states))
 
 
 def report_service_levels(warehouse: Warehouse, samples: DataFrame) -> tuple[DataFrame, DataFrame]:

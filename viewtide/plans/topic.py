@@ -1,6 +1,7 @@
 """Jobs that consume the event topic, or publish stored events to it again."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from viewtide.operators import topic
 from viewtide.operators.skew import lookup_join
 from viewtide.operators.versions import current_events
-from viewtide.session import cached, run_together
+from viewtide.session import cached
+from viewtide.sources.literals import periods_of
 from viewtide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,15 +22,16 @@ class TooManyBrokenMessages(RuntimeError):
 
 def ingest_records(
     warehouse: Warehouse, records: DataFrame, broken_limit: int | None = None
-) -> None:
-    """Append the events of ``records`` to the fact table and quarantine the other records.
+) -> list[date]:
+    """Append the events of ``records`` to the fact table, and return the days that they touch.
 
-    With a ``broken_limit``, nothing is written if a block of these records exceeds it.
+    The other records are quarantined. With a ``broken_limit``, nothing is written if one of the
+    records' blocks exceeds it.
     """
     with cached(topic.decode_records(records)) as decoded:
         if broken_limit is not None:
             _enforce_limit(warehouse, decoded, broken_limit)
-        _store(warehouse, decoded, decoded)
+        return periods_of(_store(warehouse, decoded, decoded), "event_date")
 
 
 def ingest_tolerable_blocks(
@@ -52,11 +55,8 @@ def republish_events(warehouse: Warehouse, stored: DataFrame) -> None:
         in_order = events.where(fits).orderBy("user_id", "event_ts", "event_id")
         wire_events = in_order.withColumn("timestamp_ms", F.unix_millis("event_ts"))
         records = topic.encode_records(wire_events).withColumnRenamed("event_ts", "record_ts")
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.republished.append(records),
-            lambda: warehouse.rejected_events.append(events.where(~fits)),
-        )
+        warehouse.rejected_events.append(events.where(~fits))
+        warehouse.republished.append(records)
 
 
 def _enforce_limit(warehouse: Warehouse, decoded: DataFrame, limit: int) -> None:
@@ -72,11 +72,8 @@ def _enforce_limit(warehouse: Warehouse, decoded: DataFrame, limit: int) -> None
         )
 
 
-def _store(warehouse: Warehouse, decoded: DataFrame, deliverable: DataFrame) -> None:
+def _store(warehouse: Warehouse, decoded: DataFrame, deliverable: DataFrame) -> DataFrame:
+    warehouse.rejected_records.append(topic.check_timestamps(decoded).where(~topic.is_readable()))
     facts = topic.record_facts(topic.check_timestamps(deliverable))
-    rejects = topic.check_timestamps(decoded).where(~topic.is_readable())
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.events.append(facts),
-        lambda: warehouse.rejected_records.append(rejects),
-    )
+    warehouse.events.append(facts)
+    return facts

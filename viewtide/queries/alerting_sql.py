@@ -16,7 +16,8 @@ runs AS (
     SELECT *, min(tick) OVER (PARTITION BY alertname, subject, island) AS since,
            max(tick) OVER (PARTITION BY alertname, subject, island) AS final_tick
     FROM (
-        SELECT *, tick - 15000000 * row_number() OVER (PARTITION BY alertname, subject ORDER BY tick)
+        SELECT *, tick - 15000000 * row_number()
+            OVER (PARTITION BY alertname, subject ORDER BY tick)
             AS island
         FROM breaches
     )

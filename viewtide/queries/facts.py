@@ -72,7 +72,11 @@ def lookup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the requested keys from three tables, and count each date's rows before and after."""
-    dates = {"movie_events": "event_date", "user_registry": "first_date", "metric_mart": "metric_date"}
+    dates = {
+        "movie_events": "event_date",
+        "user_registry": "first_date",
+        "metric_mart": "metric_date",
+    }
     before = [read_input(spark, data_dir, name) for name in dates]
     target = Warehouse.scratch(spark)
     maintenance.purge(target, read_input(spark, data_dir, "purge_requests"), *before)

@@ -84,7 +84,8 @@ built AS (
          WHERE target_date = b.event_date AND status = 'failure'
            AND coalesce(started_at > last_success, true)) AS failures_since,
         (SELECT count(*) FROM movie_events
-         WHERE event_date = b.event_date AND coalesce(inserted_at > last_success, true)) AS unseen_rows
+         WHERE event_date = b.event_date AND coalesce(inserted_at > last_success, true))
+             AS unseen_rows
     FROM built b
 )""", """
 SELECT *, CASE WHEN last_success IS NULL THEN 'never_built'

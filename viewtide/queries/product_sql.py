@@ -54,7 +54,8 @@ first_devices AS (
     SELECT user_id, first(device_type ORDER BY event_date, event_ts, device_type) AS device_type
     FROM current_events WHERE event_type = 'VIEW_STARTED' GROUP BY ALL
 ), pooled AS (
-    SELECT device_type, day_number, count(*) FILTER (cohort_date + day_number < {TODAY}) AS eligible,
+    SELECT device_type, day_number, count(*) FILTER (cohort_date + day_number < {TODAY})
+        AS eligible,
            count(*) FILTER (cohort_date + day_number < {TODAY} AND active) AS returned
     FROM member_days JOIN first_devices USING (user_id) GROUP BY device_type, day_number
 )""", "SELECT *, returned / nullif(eligible, 0) AS retention_rate FROM pooled")
@@ -94,7 +95,8 @@ FROM retention WHERE day_number IN (1, 7)""")
 
 RETENTION_HEATMAP = statement(AGGREGATES, f"""
 cells AS (
-    SELECT *, printf('%g%%', {rounded_ratio('round(retention_rate * 10000)::BIGINT', '100', 1)}) AS cell
+    SELECT *, printf('%g%%', {rounded_ratio('round(retention_rate * 10000)::BIGINT', '100', 1)})
+        AS cell
     FROM retention
 )""", f"""
 SELECT cohort_date::VARCHAR AS cohort,
@@ -146,3 +148,17 @@ begun AS (
 SELECT movie_id, starters, likers, plays, completed_plays,
        completed_plays / plays AS completion_rate, middle AS median_watch_seconds
 FROM outcomes JOIN reactions USING (movie_id)""")
+
+METRICS_LONG = f"""
+UNPIVOT (
+    SELECT metric_date, CASE WHEN COLUMNS(* EXCLUDE metric_date) IS NOT NULL
+                             THEN json_object('value', COLUMNS(* EXCLUDE metric_date))::VARCHAR END
+    FROM (
+        SELECT * EXCLUDE records_processed REPLACE (
+            [struct_insert(e, metric_date := metric_date) FOR e IN top_movies] AS top_movies,
+            [struct_insert(e, cohort_date := metric_date) FOR e IN retention] AS retention,
+            [struct_insert(e, metric_date := metric_date) FOR e IN device_distribution]
+                AS device_distribution
+        ) FROM ({DAILY_SUMMARY})
+    )
+) ON COLUMNS(* EXCLUDE metric_date) INTO NAME metric_name VALUE metric_value"""

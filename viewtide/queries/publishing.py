@@ -50,7 +50,7 @@ def refresh_product_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewrite_aggregate_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every day's top ten, then replace the days with arrivals this week by their top five."""
+    """Store each day's top ten, then rerun the days with arrivals this week as a top five."""
     table, stored = Warehouse.scratch(spark).top_movies, _stored(spark, data_dir)
     first_run = clock.now(stored)
     second_run = first_run + timedelta(hours=1)
@@ -78,9 +78,10 @@ def upsert_metric_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("written").isNull(), "kept")
         .when(F.col("existed"), "updated")
         .otherwise("inserted")
+        .alias("action")
     )
     number = json_number(mart.mart_value()).alias("number")
-    return merged.select(*mart.MART_KEY, "metric_value", number, "computed_at", action.alias("action"))
+    return merged.select(*mart.MART_KEY, "metric_value", number, "computed_at", action)
 
 
 def export_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:

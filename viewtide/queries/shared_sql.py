@@ -40,7 +40,8 @@ def at_least(value: str, bound: str | float) -> str:
 
 def json_number(value: str) -> str:
     """A JSON value as a double if it is a number."""
-    return f"CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN ({value})::DOUBLE END"
+    is_number = f"json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN ({value})::DOUBLE END"
 
 
 def tick_from(micros: str, step: int = 15_000_000) -> str:
@@ -54,7 +55,8 @@ def rates(range_s: int) -> str:
     return f"""
 members_{range_s} AS (
     SELECT *, lag(value) OVER (PARTITION BY metric, labels, tick ORDER BY us) AS previous
-    FROM (SELECT *, unnest(range({tick_from('us')}, us + {reach} + 1, 15000000)) AS tick FROM points)
+    FROM (SELECT *, unnest(range({tick_from('us')}, us + {reach} + 1, 15000000)) AS tick
+        FROM points)
 ), ranges_{range_s} AS (
     SELECT metric, labels, tick, arg_min(value, us) AS opening,
            sum(CASE WHEN value < previous THEN value ELSE value - previous END) AS delta,
@@ -84,7 +86,9 @@ def bucket_quantile(q: float) -> str:
 
 NEWEST_FIRST = """inserted_at DESC, user_id DESC, movie_id DESC, event_type DESC, event_ts DESC,
     event_date DESC, device_type DESC, session_id DESC, progress_seconds DESC NULLS LAST"""
-IS_NEWEST = f"row_number() OVER (PARTITION BY event_date, user_id, event_id ORDER BY {NEWEST_FIRST}) = 1"
+IS_NEWEST = f"""row_number() OVER (
+    PARTITION BY event_date, user_id, event_id ORDER BY {NEWEST_FIRST}
+) = 1"""
 TODAY = f"(SELECT {utc_day('max(inserted_at)')} FROM movie_events)"
 SERIES = """coalesce(array_to_string(list_transform(
     list_sort(map_entries(labels::JSON::MAP(VARCHAR, VARCHAR))), lambda e: e.key || '=' || e.value
@@ -138,7 +142,8 @@ day_counts AS (
 ), retention AS (
     SELECT *, {rounded_ratio('returned', 'cohort_size', 4)} AS retention_rate
     FROM (
-        SELECT cohort_date, day_number, count(*) AS cohort_size, count(*) FILTER (active) AS returned
+        SELECT cohort_date, day_number, count(*) AS cohort_size, count(*) FILTER (active)
+            AS returned
         FROM member_days GROUP BY ALL
     )
 )"""

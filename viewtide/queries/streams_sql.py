@@ -49,8 +49,7 @@ STREAM_REQUEST_METRICS = statement(_WINDOWED, f"""
 buckets AS (
     SELECT job, range_s, tick, le, count(*) FILTER (duration_s <= le) AS n, count(*) AS total
     FROM (
-        SELECT *, unnest(string_split('0.005 0.01 0.025 0.05 0.1 0.25 0.5 1 2.5 5 inf', ' '))::DOUBLE
-            AS le
+        SELECT *, unnest([0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1, 2.5, 5, 'inf'::DOUBLE]) AS le
         FROM windowed
     ) GROUP BY ALL
 ), latencies AS (

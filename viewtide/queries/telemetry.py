@@ -102,13 +102,15 @@ def broker_status_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sli_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four service-level checks at every tick; the last tick is also stored as JSON."""
-    checks, _ = monitoring.report_service_levels(Warehouse.scratch(spark), _samples(spark, data_dir))
+    samples = _samples(spark, data_dir)
+    checks, _ = monitoring.report_service_levels(Warehouse.scratch(spark), samples)
     return checks
 
 
 def refresh_service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the service dashboard, with its colour and its line's legend values."""
-    points = dashboards.refresh_service_dashboard(Warehouse.scratch(spark), _samples(spark, data_dir))
+    samples = _samples(spark, data_dir)
+    points = dashboards.refresh_service_dashboard(Warehouse.scratch(spark), samples)
     return points.select(
         "panel",
         series_name(),

@@ -56,7 +56,8 @@ FROM rates_60 WHERE metric = 'http_requests_total' GROUP BY ALL""")
 
 PUBLISHED_PER_MINUTE = statement(POINTS, rates(60), f"""
 SELECT {_TS}, {label('event_type')} AS event_type, 60 * sum(value) AS events
-FROM rates_60 WHERE metric = 'events_published_total' AND {label('job')} = 'producer' GROUP BY ALL""")
+FROM rates_60 WHERE metric = 'events_published_total' AND {label('job')} = 'producer'
+    GROUP BY ALL""")
 
 ERROR_RATE_AVAILABILITY = statement(SERVICE_LEVELS, f"""
 SELECT {_TS}, job, error_rate, 1 - error_rate AS availability,
@@ -95,7 +96,8 @@ ticks AS (
     SELECT tick,
         coalesce((SELECT 1000 * p95 FROM latencies WHERE tick = t.tick AND job = 'producer'), 0)
             AS p95_ms,
-        coalesce((SELECT 100 * error_rate FROM error_rates WHERE tick = t.tick AND job = 'producer'), 0)
+        coalesce((SELECT 100 * error_rate FROM error_rates
+            WHERE tick = t.tick AND job = 'producer'), 0)
             AS error_pct,
         coalesce((SELECT sum(lag) FROM lags
                   WHERE tick = t.tick AND consumergroup = 'clickhouse-raw-consumer'), 0) AS lag,
@@ -166,7 +168,8 @@ observed AS (
     UNION ALL
     SELECT * EXCLUDE le, 'http_request_duration_seconds_bucket', le, (duration_s <= le::DOUBLE)::INT
     FROM (
-        SELECT *, unnest(string_split('0.005 0.01 0.025 0.05 0.1 0.25 0.5 1.0 2.5 5.0 +Inf', ' ')) AS le
+        SELECT *, unnest(string_split('0.005 0.01 0.025 0.05 0.1 0.25 0.5 1.0 2.5 5.0 +Inf', ' '))
+            AS le
         FROM measured
     )
 ), per_tick AS (
@@ -184,25 +187,30 @@ SELECT job, instance, method, endpoint, metric, detail, {_TS}, sum(amount) OVER
 FROM grid NATURAL LEFT JOIN per_tick""")
 
 AGGREGATION_RUN_METRICS = statement(f"""
-ended AS (SELECT *, epoch_us(started_at) + round(duration_s * 1e6)::BIGINT AS us FROM aggregation_runs),
+ended AS (SELECT *, epoch_us(started_at) + round(duration_s * 1e6)::BIGINT AS us
+    FROM aggregation_runs),
 ticks AS (
-    SELECT unnest(range({tick_from('min(us)', _HOUR)}, max(us) + {_HOUR}, {_HOUR})) AS tick FROM ended
+    SELECT unnest(range({tick_from('min(us)', _HOUR)}, max(us) + {_HOUR}, {_HOUR})) AS tick
+        FROM ended
 ), covered AS (SELECT *, {_TS} FROM ticks JOIN ended ON us <= tick)""", """
 SELECT 'aggregation_runs_total' AS metric, status AS detail, ts, count(*)::DOUBLE AS value
 FROM covered GROUP BY status, ts
 UNION ALL SELECT 'aggregation_duration_seconds_count', '', ts, count(*) FROM covered GROUP BY ts
-UNION ALL SELECT 'aggregation_duration_seconds_sum', '', ts, sum(duration_s) FROM covered GROUP BY ts
+UNION ALL SELECT 'aggregation_duration_seconds_sum', '', ts, sum(duration_s) FROM covered
+    GROUP BY ts
 UNION ALL
 SELECT 'aggregation_duration_seconds_bucket', le, ts, count(*) FILTER (duration_s <= le::DOUBLE)
 FROM (
-    SELECT *, unnest(string_split('1.0 5.0 10.0 30.0 60.0 120.0 300.0 +Inf', ' ')) AS le FROM covered
+    SELECT *, unnest(string_split('1.0 5.0 10.0 30.0 60.0 120.0 300.0 +Inf', ' ')) AS le
+        FROM covered
 ) GROUP BY le, ts""")
 
 REQUEST_SUMMARY = """
 SELECT *, coalesce(p95_ms < 500 AND failure_rate < 0.01 AND per_second > 5, false) AS passed
 FROM (
     SELECT job, method, endpoint, count(*) AS requests,
-           count(*) / (SELECT nullif(epoch_us(max(ts)) - epoch_us(min(ts)), 0) / 1e6 FROM request_log)
+           count(*) / (SELECT nullif(epoch_us(max(ts)) - epoch_us(min(ts)), 0) / 1e6
+               FROM request_log)
                AS per_second,
            avg((exception IS NOT NULL OR coalesce(status, 400) >= 400)::INT) AS failure_rate,
            avg(ms) AS avg_ms, min(ms) AS min_ms, quantile_cont(ms, 0.5) AS median_ms,
@@ -220,7 +228,8 @@ hourly AS (
 )""", f"""
 SELECT *,
     CASE WHEN NOT {at_least('0.995', 'availability')} THEN 'met'
-         WHEN {at_least('availability', 0.95)} THEN 'missed' ELSE 'failed' END AS availability_verdict,
+         WHEN {at_least('availability', 0.95)} THEN 'missed' ELSE 'failed' END
+             AS availability_verdict,
     CASE WHEN NOT {at_least('p95_s', 0.5)} THEN 'met'
          WHEN {at_least('1', 'p95_s')} THEN 'missed' ELSE 'failed' END AS latency_verdict
 FROM hourly""")

@@ -19,7 +19,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr(*LINE_COLUMNS)
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The same as a stream that takes up files as they arrive."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(path).selectExpr(*LINE_COLUMNS)
@@ -32,6 +34,6 @@ def as_payloads(lines: DataFrame) -> DataFrame:
     splits the file, so a file that is read again yields the same payloads.
     """
     in_read_order = lines.withColumn("read_order", F.monotonically_increasing_id())
-    numbered = number_in_order(in_read_order, ["file"], ["read_order"], F.col("split"), "line")
+    numbered = number_in_order(in_read_order, ["file"], ["read_order"], [F.col("split")], "line")
     payload_id = F.shiftleft(F.xxhash64("file"), 32) + F.col("line")
     return numbered.select(payload_id.alias("payload_id"), "received_at", "body")

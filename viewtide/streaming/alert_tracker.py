@@ -50,9 +50,10 @@ class AlertTracker:
         before = self._time_before(batch_id, default=latest_micros)
         now = max(before, latest_micros)
         by_hour = breaches.withColumn("hour", epoch_hour("ts")).where(F.col("hour").isin(*hours))
+        runs = alerts.unbroken_runs(by_hour, "ts", "ts", "hour")
         run_together(
             self.spark,
-            lambda: self.hourly_runs.replace(alerts.unbroken_runs(by_hour, "ts", "ts", "hour"), hours),
+            lambda: self.hourly_runs.replace(runs, hours),
             lambda: self.clock.replace(literal_frame(self.spark, [(now, batch_id)], CLOCK)),
         )
         self._rejoin_runs(min([*hours, before // HOUR]), now)

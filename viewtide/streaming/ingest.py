@@ -1,16 +1,20 @@
-"""Streams into the fact table.
+"""Streams into the fact table. Each can keep daily aggregates current through ``refreshers``.
 
 There is no watermark, since an event may arrive at any age. Batches are appended as they come,
 and ``current_events`` merges redeliveries, amendments and replayed batches alike on reading.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.plans.intake import ingest_payloads
 from viewtide.plans.topic import ingest_records
 from viewtide.sources.json_lines import as_payloads
+from viewtide.sources.literals import periods_of
 from viewtide.sources.warehouse import Warehouse
+from viewtide.streaming.refreshers import Refresher, refresh_days
 from viewtide.streaming.runner import start
 
 
@@ -18,33 +22,58 @@ def stream_topic(
     warehouse: Warehouse,
     records: DataFrame,
     interval: str | None = None,
+    refreshers: Sequence[Refresher] = (),
     broken_limit: int | None = None,
 ) -> StreamingQuery:
-    """Consume topic records. A batch with a block over ``broken_limit`` stops the stream."""
+    """Consume topic records. A block with over ``broken_limit`` broken ones stops the stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_records(warehouse, batch, broken_limit)
+        days = ingest_records(warehouse, batch, broken_limit)
+        refresh_days(warehouse, refreshers, days, batch_id)
 
     return start(warehouse, "topic", records, handle, interval)
 
 
 def stream_payloads(
-    warehouse: Warehouse, payloads: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    interval: str | None = None,
+    refreshers: Sequence[Refresher] = (),
 ) -> StreamingQuery:
     """Validate posted payloads, fill their defaults and store them as facts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_payloads(warehouse, batch)
+        refresh_days(warehouse, refreshers, ingest_payloads(warehouse, batch), batch_id)
 
     return start(warehouse, "payloads", payloads, handle, interval)
 
 
 def stream_payload_lines(
-    warehouse: Warehouse, lines: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    interval: str | None = None,
+    refreshers: Sequence[Refresher] = (),
 ) -> StreamingQuery:
     """The same for files of JSON lines, as ``stream_lines`` reads them."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_payloads(warehouse, as_payloads(batch))
+        days = ingest_payloads(warehouse, as_payloads(batch))
+        refresh_days(warehouse, refreshers, days, batch_id)
 
     return start(warehouse, "payload_lines", lines, handle, interval)
+
+
+def stream_events(
+    warehouse: Warehouse,
+    events: DataFrame,
+    interval: str | None = None,
+    refreshers: Sequence[Refresher] = (),
+) -> StreamingQuery:
+    """Store events that are normalised already."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        warehouse.events.append(batch)
+        if refreshers:
+            refresh_days(warehouse, refreshers, periods_of(batch, "event_date"), batch_id)
+
+    return start(warehouse, "events", events, handle, interval)

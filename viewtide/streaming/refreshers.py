@@ -1,50 +1,73 @@
-"""Keeping the daily aggregates current from a stream of events, however late they come.
+"""Keeping the daily aggregates current while events stream in, however late they come.
 
-Each batch is appended to the fact table, and the days that it touches are recomputed from there.
-Exact distinct counts under amendments would otherwise need every event in the state store.
+Once a batch is in the fact table, the days that it touches are recomputed from there. Exact
+distinct counts under amendments would otherwise need every event in the state store.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.functions.times import on_days
 from viewtide.operators import daily, retention
 from viewtide.operators.summary import metrics_long, published_totals
 from viewtide.operators.versions import current_events, latest_versions
-from viewtide.plans.aggregates import METRIC_INPUTS, rebuild_viewer_days, replace_days
+from viewtide.plans.aggregates import rebuild_viewer_days, replace_days
 from viewtide.plans.publishing import upsert_metrics
 from viewtide.session import cached, run_together
 from viewtide.sources.literals import periods_of
 from viewtide.sources.tables import DerivedTable
 from viewtide.sources.warehouse import Warehouse
-from viewtide.streaming.runner import start
 
 
 class Touched(NamedTuple):
-    """What a batch changed: its days, and all rows now stored for them."""
+    """What a batch changed: its days, and all the current events of those days."""
 
     batch_id: int
     days: list[date]
-    stored: DataFrame
+    events: DataFrame
     at: datetime
 
     def replace(self, table: DerivedTable, rows: DataFrame) -> None:
         replace_days(table, rows, self.days, self.at)
 
 
-Refresher = Callable[[Warehouse, Touched], None]
+class Refresher(NamedTuple):
+    """A step that follows each batch, and the event columns that it reads."""
 
+    apply: Callable[[Warehouse, Touched], None]
+    columns: Sequence[str]
 
-def refresh_totals(warehouse: Warehouse, touched: Touched) -> None:
+
+def refresh_days(
+    warehouse: Warehouse, refreshers: Sequence[Refresher], days: list[date], batch_id: int
+) -> None:
+    """Apply ``refreshers`` to ``days``. The days' versions are merged once for all of them."""
+    if not refreshers or not days:
+        return
+    columns = {column for refresher in refreshers for column in refresher.columns}
+    merged = current_events(warehouse.events.read(days), *columns)
+    merged = merged.select("event_date", "user_id", "versions", *sorted(columns))
+    with cached(merged) if len(refreshers) > 1 else nullcontext(merged) as events:
+        touched = Touched(batch_id, days, events, datetime.now(UTC))
+        run_together(warehouse.spark, *(partial(r.apply, warehouse, touched) for r in refreshers))
+
+
+def first_view_days(moves: DataFrame) -> DataFrame:
+    """Each user's ``cohort_date`` after their last move; null if all their starts were amended."""
+    newest = latest_versions(moves.drop("left_cohort"), ["user_id"], ["batch_id"])
+    return newest.select("user_id", "cohort_date")
+
+
+def _refresh_totals(warehouse: Warehouse, touched: Touched) -> None:
     """Active users, watch time and conversion, in their tables and in the mart."""
     tables = (warehouse.active_users, warehouse.watch_time, warehouse.conversion)
-    with cached(daily.totals(current_events(touched.stored, *METRIC_INPUTS))) as totals:
+    with cached(daily.totals(touched.events)) as totals:
         run_together(
             warehouse.spark,
             partial(upsert_metrics, warehouse, metrics_long(published_totals(totals)), touched.at),
@@ -52,20 +75,17 @@ def refresh_totals(warehouse: Warehouse, touched: Touched) -> None:
         )
 
 
-def refresh_devices(warehouse: Warehouse, touched: Touched) -> None:
-    """Events per device type."""
-    touched.replace(warehouse.devices, daily.devices(current_events(touched.stored, "device_type")))
+def _refresh_devices(warehouse: Warehouse, touched: Touched) -> None:
+    touched.replace(warehouse.devices, daily.devices(touched.events))
 
 
-def refresh_top_movies(warehouse: Warehouse, touched: Touched) -> None:
-    """The whole ranking of each touched day, even where it is now shorter or empty."""
-    events = current_events(touched.stored, "movie_id", "event_type")
-    touched.replace(warehouse.top_movies, daily.top_movies(events))
+def _refresh_top_movies(warehouse: Warehouse, touched: Touched) -> None:
+    touched.replace(warehouse.top_movies, daily.top_movies(touched.events))
 
 
-def refresh_retention(warehouse: Warehouse, touched: Touched) -> None:
+def _refresh_retention(warehouse: Warehouse, touched: Touched) -> None:
     """The cohorts whose week holds a touched day, and those that a user joined or left."""
-    rebuild_viewer_days(warehouse, touched.stored, touched.days)
+    rebuild_viewer_days(warehouse, touched.events, touched.days)
     _record_moves(warehouse, touched)
     moves = warehouse.cohort_moves.read()
     ends = moves.where(F.col("batch_id") == touched.batch_id).select(
@@ -78,33 +98,6 @@ def refresh_retention(warehouse: Warehouse, touched: Touched) -> None:
     replace_days(warehouse.retention, retention.retention_table(member_days), cohorts, touched.at)
 
 
-ALL_REFRESHERS = (refresh_totals, refresh_devices, refresh_top_movies, refresh_retention)
-
-
-def stream_events(
-    warehouse: Warehouse,
-    events: DataFrame,
-    interval: str | None = None,
-    refreshers: Sequence[Refresher] = ALL_REFRESHERS,
-) -> StreamingQuery:
-    """Append a stream of events to the fact table and apply ``refreshers`` after each batch."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        warehouse.events.append(batch)
-        if refreshers and (days := periods_of(batch, "event_date")):
-            touched = Touched(batch_id, days, warehouse.events.read(days), datetime.now(UTC))
-            run_together(warehouse.spark, *(partial(f, warehouse, touched) for f in refreshers))
-
-    return start(warehouse, "events", events, handle, interval)
-
-
-def first_view_days(moves: DataFrame) -> DataFrame:
-    """Each user's ``cohort_date`` after their last move; null if all their starts were amended."""
-    return latest_versions(moves.drop("left_cohort"), ["user_id"], ["batch_id"]).select(
-        "user_id", "cohort_date"
-    )
-
-
 def _record_moves(warehouse: Warehouse, touched: Touched) -> None:
     """Log the users whose first viewing day differs from what it was before this batch.
 
@@ -120,7 +113,7 @@ def _record_moves(warehouse: Warehouse, touched: Touched) -> None:
     lost_start = on_days("left_cohort", touched.days) & (new.isNull() | (new > old))
     with cached(users.where(moved_up | lost_start)) as changed:
         moves, lost = changed.where(moved_up), changed.where(lost_start).drop("cohort_date")
-        if touched.batch_id > 0 and not lost.isEmpty():
+        if not lost.isEmpty():
             history = warehouse.viewer_days.read().join(lost, "user_id", "left_semi")
             moves = moves.unionByName(lost.join(_first_starts(history), "user_id", "left"))
         warehouse.cohort_moves.append(moves.withColumn("batch_id", F.lit(touched.batch_id)))
@@ -131,5 +124,13 @@ def _first_starts(viewer_days: DataFrame) -> DataFrame:
     return starts.groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
 
 
-def _within_week(days: Sequence[date] | set[date], direction: int) -> set[date]:
+def _within_week(days: Iterable[date], direction: int) -> set[date]:
     return {day + timedelta(direction * n) for day in days for n in retention.DAY_NUMBERS}
+
+
+TOTALS = Refresher(_refresh_totals, ["event_type", "progress_seconds"])
+DEVICES = Refresher(_refresh_devices, ["device_type"])
+TOP_MOVIES = Refresher(_refresh_top_movies, ["event_type", "movie_id"])
+# Cohort moves are numbered by batch, so only one stream of a warehouse may refresh retention.
+RETENTION = Refresher(_refresh_retention, ["event_type"])
+ALL = (TOTALS, DEVICES, TOP_MOVIES, RETENTION)

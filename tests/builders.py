@@ -13,6 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from viewtide.schemas import INPUT_TABLES, STARTED
 
 ORIGIN = datetime(2026, 1, 1, tzinfo=UTC)
+BODY = {
+    "user_id": "u",
+    "movie_id": "m",
+    "event_type": STARTED,
+    "device_type": "TV",
+    "session_id": "s",
+}
 _ids = itertools.count()
 
 

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from viewtide.schemas import INPUT_TABLES
 
+UUID = re.compile("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples. Timestamps are aware, and in UTC."""

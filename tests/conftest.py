@@ -39,3 +39,18 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change Spark settings for the rest of one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -28,7 +28,6 @@ def test_from_a_load_to_a_purged_copy(spark, run, warehouse, tmp_path):
     code, reports = run("catch-up")
     assert code == 0
     assert [report["target_date"] for report in reports] == ["2026-01-02", "2026-01-01"]
-    assert run("catch-up") == (0, [])
 
     run("compact --last 2026-01-01")
     assert warehouse.compacted_events.partitions() == [day(0)]

@@ -91,6 +91,17 @@ def test_late_history_moves_users_and_only_its_day_is_condensed_again(spark, see
     assert condensed < files(seeded.viewer_days.path)
 
 
+def test_catching_up_also_reruns_the_cohorts_that_new_events_changed(spark, seeded):
+    def caught_up():
+        return [report.target_date for report in daily.catch_up(seeded)]
+
+    assert caught_up() == [day(5)]
+    seeded.events.append(frame(spark, "movie_events", [event("u0", on=6)]))
+    assert caught_up() == [day(6), day(5)]
+    assert archived(seeded, 5)["retention_d1"] == 0.2
+    assert caught_up() == []
+
+
 def test_a_backfill_reports_failures_goes_on_and_is_completed_by_a_rerun(seeded, monkeypatch):
     def failing_on(bad_day, function, days_at):
         def stand_in(*arguments):

@@ -1,7 +1,6 @@
 """Posted JSON: validation, defaults, publishing and the route to the daily metrics."""
 
 import json
-import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from fractions import Fraction
@@ -9,8 +8,8 @@ from fractions import Fraction
 import pytest
 
 from tests import plain
-from tests.builders import at, day, frame, read_rows
-from tests.compare import assert_rows, rows_of
+from tests.builders import BODY, at, day, frame, read_rows
+from tests.compare import UUID, assert_rows, rows_of
 from viewtide.operators import intake
 from viewtide.operators.versions import current_events
 from viewtide.plans import intake as intake_jobs
@@ -18,15 +17,6 @@ from viewtide.queries import ingestion, streams, telemetry
 from viewtide.schemas import FINISHED, STARTED
 from viewtide.sources.literals import EPOCH
 
-UUID = re.compile("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
-BODY = {
-    "user_id": "u",
-    "movie_id": "m",
-    "event_type": STARTED,
-    "device_type": "TV",
-    "session_id": "s",
-}
-
 
 def payloads(spark, *bodies):
     texts = [body if isinstance(body, str) else json.dumps(body) for body in bodies]

@@ -1,7 +1,7 @@
 """Hot keys stay exact and spread out, and plans read and shuffle no more than they need."""
 
 import re
-from contextlib import contextmanager
+from datetime import date
 
 import numpy as np
 import pytest
@@ -9,51 +9,71 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, event, frame
 from tests.compare import assert_rows
-from viewtide.operators import skew
+from viewtide.operators import lookups, skew
 from viewtide.operators.versions import scan_events
 from viewtide.queries import alerting, facts, product, telemetry
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 @pytest.fixture
-def final_plan(spark, capsys):
+def final_plan(configure, capsys):
     """The plan as adaptive execution left it, after running the query."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
 
     def run(rows) -> str:
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            rows.toArrow()
-            rows.explain()
+        rows.toArrow()
+        rows.explain()
         return capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
 
     return run
 
 
+@pytest.fixture
+def as_if_large(configure):
+    """Shrink Spark's size thresholds, so that small data takes the paths of large data."""
+    configure({
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    })
+
+
 def lopsided(spark, count: int):
     """Rows of which half share the key 0."""
     return spark.range(0, count, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id % 997) AS key")
 
 
-def test_a_lookup_join_splits_its_hot_partition(spark, final_plan):
-    rows = lopsided(spark, 200_000).withColumn("payload", F.md5(F.col("id").cast("string")))
-    joined = skew.lookup_join(rows, rows.groupBy("key").count(), "key", "inner")
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, as_if_large):
-        assert "skew=true" in final_plan(joined)
+def hot_events(spark):
+    """Events of which half are versions of a single event, and so share a user and a day."""
+    return lopsided(spark, 100_000).selectExpr(
+        "string(key) AS event_id",
+        "string(key) AS user_id",
+        "md5(string(id)) AS movie_id",
+        "'LIKED' AS event_type",
+        "timestamp_seconds(id) AS event_ts",
+        "date_from_unix_date(int(key % 3)) AS event_date",
+        "'TV' AS device_type",
+        "'s' AS session_id",
+        "0 AS progress_seconds",
+        "timestamp_seconds(id) AS inserted_at",
+    )
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [lookups.lookup_events, lambda rows, keys: lookups.without_requested(rows, keys, "user_id")],
+    ids=["lookup", "purge"],
+)
+def test_a_hot_key_is_split_when_requests_are_too_many_to_broadcast(
+    spark, final_plan, as_if_large, operator
+):
+    requests = spark.range(500).selectExpr("string(id) AS event_id", "string(id) AS user_id")
+    assert "skew=true" in final_plan(operator(hot_events(spark), requests))
+
+
+def test_a_hot_day_is_written_by_many_tasks(spark, warehouse, as_if_large):
+    warehouse.events.append(hot_events(spark))
+    assert len(warehouse.events.read([date(1970, 1, 1)]).inputFiles()) >= 8
 
 
 def test_numbering_by_chunks_equals_numbering_whole_keys(spark):

@@ -2,9 +2,8 @@
 
 import json
 
+from tests.builders import BODY
 from tests.compare import rows_of
-from tests.test_intake import BODY
-from tests.test_scaling import settings
 from viewtide.operators.versions import current_events
 from viewtide.plans.intake import ingest_payloads
 from viewtide.schemas import TOPIC_RECORDS
@@ -12,7 +11,7 @@ from viewtide.sources import json_lines, kafka
 from viewtide.streaming.ingest import stream_payload_lines
 
 
-def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
+def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path, configure):
     (tmp_path / "a.jsonl").write_text("".join(f"{n}\n" for n in range(1, 3001)))
 
     def payloads():
@@ -20,8 +19,8 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
         return rows_of(json_lines.as_payloads(lines), "payload_id", "body")
 
     whole = payloads()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert payloads() == whole
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    assert payloads() == whole
     assert [(payload_id % 2**32, int(body)) for payload_id, body in whole] == [
         (n, n) for n in range(1, 3001)
     ]

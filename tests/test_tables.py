@@ -11,8 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.builders import amended, at, day, event, frame, mart_row, read_rows
-from tests.compare import rows_of
-from tests.test_intake import UUID
+from tests.compare import UUID, rows_of
 from viewtide.operators.synthetic import stand_in_events
 from viewtide.operators.versions import current_events
 from viewtide.plans import loading, maintenance

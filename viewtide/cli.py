@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from viewtide.operators import audits
 from viewtide.operators.versions import current_events
 from viewtide.plans import daily, dashboards, intake, loading, maintenance, monitoring, publishing
 from viewtide.plans import topic as topic_jobs
@@ -20,7 +19,6 @@ from viewtide.schemas import STARTED
 from viewtide.session import build_session
 from viewtide.sources import json_lines, kafka
 from viewtide.sources.inputs import read_input, stream_input
-from viewtide.sources.literals import periods_of
 from viewtide.sources.warehouse import Warehouse
 from viewtide.streaming import ingest, refreshers, telemetry
 
@@ -95,10 +93,8 @@ def backfill(call: Call) -> bool:
 
 @command()
 def catch_up(call: Call) -> bool:
-    """Run the daily job for the days that it never built or that got events since."""
-    days = audits.stale_days(call.warehouse.events.read(), call.warehouse.runs.read())
-    behind = periods_of(days.where("state != 'fresh'"), "event_date")
-    return _show_days(daily.run_days(call.warehouse, behind))
+    """Run the daily job for the days and cohorts that are behind the fact table."""
+    return _show_days(daily.catch_up(call.warehouse))
 
 
 @command("first", "last")

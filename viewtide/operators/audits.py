@@ -13,6 +13,7 @@ from viewtide.operators.versions import EVENT_CONTENT, EVENT_KEY
 from viewtide.schemas import FINISHED, PAUSED, RESUMED, STARTED
 
 SUCCESS, FAILURE = "success", "failure"
+NEVER_BUILT, STALE, FRESH = "never_built", "stale", "fresh"
 
 
 def event_quality(stored: DataFrame) -> DataFrame:
@@ -70,9 +71,9 @@ def stale_days(stored: DataFrame, runs: DataFrame) -> DataFrame:
     failures = since_success(runs.where(F.col("status") == FAILURE), "started_at", "failures_since")
     days = since_success(stored, "inserted_at", "unseen_rows")
     state = (
-        F.when(F.col("last_success").isNull(), "never_built")
-        .when(F.col("unseen_rows") > 0, "stale")
-        .otherwise("fresh")
+        F.when(F.col("last_success").isNull(), NEVER_BUILT)
+        .when(F.col("unseen_rows") > 0, STALE)
+        .otherwise(FRESH)
     )
     return days.join(failures.drop("last_success"), "event_date", "left").fillna(0).select(
         "event_date", "last_success", "failures_since", "unseen_rows", state.alias("state")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtide.operators.skew import lookup_join
 from viewtide.operators.viewing import movie_transitions
 from viewtide.schemas import GUEST, STARTED
-from viewtide.session import cached, materialize, shared_folder
+from viewtide.session import materialize, shared_folder
 
 DAMPING = 0.85
 STEPS_PER_CHECKPOINT = 6
@@ -29,38 +29,37 @@ def page_rank(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10) -> D
     once a step moves less than ``tolerance`` of the total score.
     """
     shared_folder(nodes.sparkSession)
-    score = F.col("score")
+    moves, score = materialize(_moves(nodes, links)), F.col("score")
     scores, jump = nodes.withColumn("score", F.lit(1.0)), 1 - DAMPING
-    with cached(_moves(nodes, links)) as moves:
-        for _ in range(MAX_CHECKPOINTS):
-            for _ in range(STEPS_PER_CHECKPOINT):
-                scores = _step(moves, scores, jump)
-            scores = scores.checkpoint()
-            jumping = F.when(F.col("dead_end"), score).otherwise(score * (1 - DAMPING))
-            jump, total, moved = scores.agg(
-                F.avg(jumping), F.sum(score), F.sum(F.abs(score - F.col("before")))
-            ).first()
-            if total is None or moved <= tolerance * total:
-                return scores.select("node", (score / F.lit(total)).alias("score"), "inflow")
+    for _ in range(MAX_CHECKPOINTS):
+        for _ in range(STEPS_PER_CHECKPOINT):
+            scores = _step(moves, scores, jump)
+        scores = scores.checkpoint()
+        jumping = F.when(F.col("dead_end"), score).otherwise(score * (1 - DAMPING))
+        jump, total, moved = scores.agg(
+            F.avg(jumping), F.sum(score), F.sum(F.abs(score - F.col("before")))
+        ).first()
+        if total is None or moved <= tolerance * total:
+            return scores.select("node", (score / F.lit(total)).alias("score"), "inflow")
     raise RuntimeError(f"the scores did not settle to within {tolerance}")
 
 
 def _moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``chance`` of following each link, partitioned by source for all the steps to come.
+    """The ``chance`` of following each link.
 
     Every node also gets a link to itself of weight 0, which keeps it in the walk when nothing
     leads to it. A node has at most one link to each other node, however popular it is.
     """
     stays = nodes.selectExpr("node AS source", "node AS target", "0 AS weight")
     outflow = F.sum("weight").over(Window.partitionBy("source"))
-    return links.unionByName(stays).repartition("source").withColumn(
+    return links.unionByName(stays).withColumn(
         "chance", DAMPING * F.try_divide("weight", outflow)
     )
 
 
 def _step(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
     stays = F.col("source") == F.col("target")
-    flows = moves.join(scores.hint("shuffle_hash"), F.col("source") == F.col("node"))
+    flows = moves.join(scores, F.col("source") == F.col("node"))
     return flows.groupBy(F.col("target").alias("node")).agg(
         (F.zeroifnull(F.sum(F.col("score") * F.col("chance"))) + jump).alias("score"),
         F.max(F.when(stays, F.col("score"))).alias("before"),

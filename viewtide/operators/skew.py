@@ -103,7 +103,7 @@ def _bin(value: Column) -> Column:
     """A logarithmic bin number that never falls as ``value`` rises."""
     smallest_exponent = -1075
     magnitude = F.floor((F.log2(F.abs(value)) - smallest_exponent) * BINS_PER_DOUBLING)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+    return F.coalesce(F.when(value < 0, -magnitude).otherwise(magnitude), F.lit(0))
 
 
 def _with_size_before(

@@ -1,10 +1,10 @@
 """Computing the six daily aggregates for chosen days and storing them."""
 
 from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.times import on_days
@@ -13,7 +13,7 @@ from viewtide.operators.summary import daily_summary
 from viewtide.operators.versions import current_events
 from viewtide.schemas import DATE, record
 from viewtide.session import materialize, run_together
-from viewtide.sources.literals import EPOCH, literal_frame, periods_of
+from viewtide.sources.literals import literal_frame, periods_of
 from viewtide.sources.tables import DerivedTable
 from viewtide.sources.warehouse import Warehouse
 
@@ -27,7 +27,9 @@ def refresh_aggregates(
     spark = warehouse.spark
     calendar = literal_frame(spark, zip(days), record(metric_date=DATE))
     events = current_events(stored.where(on_days("event_date", days)), *METRIC_INPUTS)
-    cohorts = retention.cohort_retention(_viewer_history(warehouse, stored, days))
+    last_return = F.date_add(F.lit(max(days, default=None)), retention.LAST_DAY)
+    history = _viewer_history(warehouse, stored, F.col("event_date") <= last_return)
+    cohorts = retention.cohort_retention(history)
     summary = materialize(daily_summary(
         calendar,
         daily.totals(events),
@@ -65,14 +67,20 @@ def rebuild_viewer_days(warehouse: Warehouse, events: DataFrame, days: Collectio
     warehouse.viewer_days.replace(condensed, days)
 
 
-def _viewer_history(warehouse: Warehouse, stored: DataFrame, days: Collection[date]) -> DataFrame:
-    """Current viewer days, from the beginning until the cohorts of ``days`` have had their week.
+def outdated_cohorts(warehouse: Warehouse, stored: DataFrame) -> list[date]:
+    """The cohorts whose stored retention has been overtaken by returns or by moved users."""
+    actual = retention.cohort_retention(_viewer_history(warehouse, stored, F.lit(True)))
+    published = warehouse.retention.read().drop("computed_at")
+    unmatched = actual.union(published).groupBy(*actual.columns).count().where(F.col("count") == 1)
+    return periods_of(unmatched, "cohort_date")
+
+
+def _viewer_history(warehouse: Warehouse, stored: DataFrame, needed: Column) -> DataFrame:
+    """The viewer days of the ``needed`` event dates, brought up to date.
 
     Cohorts depend on all history, which is too much to merge again in every run. The fact table
     only grows, so a day is condensed again exactly when its row count has changed.
     """
-    last_day = max(days, default=EPOCH.date()) + timedelta(retention.LAST_DAY)
-    needed = F.col("event_date") <= last_day
     counted = stored.groupBy("event_date").count().union(
         warehouse.viewer_days.read().select("event_date", -F.col("stored_rows"))
     )

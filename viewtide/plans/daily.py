@@ -13,11 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.operators.audits import FAILURE, SUCCESS
+from viewtide.operators.audits import FAILURE, FRESH, SUCCESS, stale_days
 from viewtide.operators.summary import metrics_long
 from viewtide.plans import aggregates, publishing
 from viewtide.session import run_together
-from viewtide.sources.literals import literal_frame
+from viewtide.sources.literals import literal_frame, periods_of
 from viewtide.sources.warehouse import Warehouse
 
 BACKFILL_DAYS = 8
@@ -62,6 +62,14 @@ def backfill(
     return run_days(warehouse, date_range(first, last), stored)
 
 
+def catch_up(warehouse: Warehouse) -> list[DayReport]:
+    """Run the job for every day that has unseen events, and every cohort that they changed."""
+    stored = warehouse.events.read()
+    behind = stale_days(stored, warehouse.runs.read()).where(F.col("state") != FRESH)
+    days = {*periods_of(behind, "event_date"), *aggregates.outdated_cohorts(warehouse, stored)}
+    return run_days(warehouse, days)
+
+
 def run_days(
     warehouse: Warehouse, days: Collection[date], stored: DataFrame | None = None
 ) -> list[DayReport]:

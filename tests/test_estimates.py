@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, read_rows
+from tests.builders import day, event, frame, read_rows
 from tests.compare import rows_of
 from viewtide.operators import requests, sketches
 from viewtide.plans.daily import date_range
@@ -42,6 +42,14 @@ def test_rolling_users(spark, data_dir):
     assert rows_of(estimates.approx_rolling_active_users(spark, data_dir)) == expected
 
 
+def test_stored_sketches_answer_any_range_of_days(spark, warehouse):
+    rows = [event("a", on=0), event("b", on=1), event("b", on=40), event("c", on=40)]
+    warehouse.user_sketches.replace(sketches.user_sketches(frame(spark, "movie_events", rows)))
+    for first, last, users in ((1, 40, 2), (2, 39, 0)):
+        found = sketches.users_between(warehouse.user_sketches.read(), day(first), day(last))
+        assert rows_of(found) == [(users,)]
+
+
 def test_top_movies(spark, data_dir):
     starters = defaultdict(lambda: defaultdict(set))
     for row in read_rows(data_dir, "movie_events"):

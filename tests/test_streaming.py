@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import plain
 from tests.awkward import awkward_tables
-from tests.builders import amended, at, day, deliver, event, request, sample
+from tests.builders import amended, at, day, deliver, event, frame, request, sample
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from viewtide.functions.labels import label_columns, series_name
 from viewtide.operators import daily
@@ -75,7 +75,7 @@ def test_event_stream_keeps_every_aggregate_exact(feed, warehouse, crashing):
     events = feed("movie_events", partial(ingest.stream_events, refreshers=refreshers.ALL))
     events.push_with_crash(awkward_tables()["movie_events"])
     folder = str(events.folder)
-    unique = current_events(warehouse.events.read()).select(*EVENT_COLUMNS)
+    unique = warehouse.unique_events().select(*EVENT_COLUMNS)
     assert_matches_sql(unique, facts_sql.COMPACT_EVENT_TABLE, folder)
     for table, sql in (
         (warehouse.top_movies, product_sql.TOP_MOVIES_DAILY),
@@ -117,6 +117,13 @@ def test_users_move_between_cohorts_and_emptied_days_vanish(feed, warehouse):
     assert rows_of(warehouse.top_movies.read()) == untouched
 
 
+def test_a_new_stream_knows_the_cohorts_of_events_stored_before_it(spark, feed, warehouse):
+    warehouse.events.append(frame(spark, "movie_events", [event(on=0)]))
+    job = partial(ingest.stream_events, refreshers=[refreshers.RETENTION])
+    feed("movie_events", job).push([event(on=30)])
+    assert warehouse.retention.partitions() == [day(0)]
+
+
 def test_payload_stream_doubles_nothing(spark, feed, warehouse, crashing):
     payloads = feed("intake_payloads", ingest.stream_payloads)
     rows = awkward_tables()["intake_payloads"]

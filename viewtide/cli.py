@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from viewtide.operators.versions import current_events
 from viewtide.plans import daily, dashboards, intake, loading, maintenance, monitoring, publishing
 from viewtide.plans import topic as topic_jobs
 from viewtide.schemas import STARTED
@@ -165,7 +164,7 @@ def purge(call: Call) -> None:
 @command("target", "clock")
 def merge_registry(call: Call) -> None:
     """Give another warehouse a registry with every viewer's earliest known first day."""
-    events = current_events(call.warehouse.events.read(), "event_type")
+    events = call.warehouse.unique_events("event_type")
     starts = events.where(events.event_type == STARTED)
     publishing.merge_registry(call.target(), call.warehouse.registry.read(), starts, call.clock())
 

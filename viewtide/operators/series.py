@@ -87,27 +87,7 @@ def counter_rates(
     A drop is a restart and adds the new value. With running totals, a range is described by its
     first and last sample alone, so a sample goes to about two ticks however long the range is.
     """
-    reach, at, value = range_s * SECOND, F.col("at"), F.col("value")
-    blocks = _Blocks(step_s * SECOND, reach)
-    restarted = value < F.col("previous")
-    gain = F.when(restarted, value).otherwise(value - F.coalesce("previous", value))
-    points = finite_samples(samples).withColumn("at", F.unix_micros("ts"))
-    points = blocks.ordered(points, tags, gained=F.sum(gain), restarts=F.count_if(restarted))
-    opens = blocks.ticks(F.greatest(at, F.col("previous_at") + reach + 1), at + reach)
-    closes = blocks.ticks(at, F.least(at + reach, F.col("next_at") - 1))
-    ends = points.withColumn("tick", F.explode(F.concat(opens, closes)))
-
-    def change(name: str) -> Column:
-        return F.max_by(name, at) - F.min_by(name, at)
-
-    ranges = ends.groupBy(*SERIES, "block", "tick", "tags").agg(
-        change("number").alias("gaps"),
-        F.when(change("restarts") == 0, change("value")).otherwise(change("gained")).alias("delta"),
-        F.min_by(value, at).alias("first_value"),
-        (F.min(at) - F.col("tick") + reach).cast("double").alias("head"),
-        (F.max(at) - F.min(at)).cast("double").alias("span"),
-        (F.col("tick") - F.max(at)).cast("double").alias("tail"),
-    )
+    ranges = _ranges(finite_samples(samples), _Blocks(step_s * SECOND, range_s * SECOND), tags)
     return ranges.where(F.col("gaps") > 0).select(
         *SERIES,
         F.timestamp_micros("tick").alias("ts"),
@@ -149,22 +129,6 @@ def legend(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _increase() -> Column:
-    """The observed ``delta``, stretched from the samples' span towards the ends of the range.
-
-    A counter is not stretched back below zero, and where samples stop well short of an end the
-    series is taken to begin or finish half a sampling gap beyond them.
-    """
-    delta, span, head = F.col("delta"), F.col("span"), F.col("head")
-    gap = F.try_divide(span, F.col("gaps"))
-    since_zero = F.when(delta > 0, F.try_divide(span * F.col("first_value"), delta))
-    head, tail = (
-        F.when(at_least(edge, 1.1 * gap), gap / 2).otherwise(edge)
-        for edge in (F.least(head, since_zero), F.col("tail"))
-    )
-    return delta * F.try_divide(span + head + tail, span)
-
-
 class _Blocks:
     """Blocks of ticks, for points at time ``at`` that affect the ticks up to ``reach`` later."""
 
@@ -194,3 +158,49 @@ class _Blocks:
         first = F.greatest(ceil_to(first, self.step), block)
         last = F.least(last, block + self.length - 1)
         return F.coalesce(steps(first, last, self.step), F.array())
+
+
+def _ranges(samples: DataFrame, blocks: _Blocks, tags: Sequence[Column]) -> DataFrame:
+    """What each counter did in the range that ends at each ``tick``.
+
+    ``delta`` is its gain from the range's first sample to its last, which lie ``span`` and
+    ``gaps`` samples apart. ``head`` and ``tail`` are their distances to the ends of the range.
+    """
+    reach, at, value = blocks.reach, F.col("at"), F.col("value")
+    restarted = value < F.col("previous")
+    gain = F.when(restarted, value).otherwise(value - F.coalesce("previous", value))
+    points = samples.withColumn("at", F.unix_micros("ts"))
+    points = blocks.ordered(points, tags, gained=F.sum(gain), restarts=F.count_if(restarted))
+    is_first_at = blocks.ticks(F.greatest(at, F.col("previous_at") + reach + 1), at + reach)
+    is_last_at = blocks.ticks(at, F.least(at + reach, F.col("next_at") - 1))
+    ends = points.withColumn("tick", F.explode(F.concat(is_first_at, is_last_at)))
+
+    def change(name: str) -> Column:
+        return F.max_by(name, at) - F.min_by(name, at)
+
+    # Without a restart the plain difference is exact, however large the running total has become.
+    delta = F.when(change("restarts") == 0, change("value")).otherwise(change("gained"))
+    return ends.groupBy(*SERIES, "block", "tick", "tags").agg(
+        delta.alias("delta"),
+        change("number").alias("gaps"),
+        F.min_by(value, at).alias("first_value"),
+        (F.min(at) - F.col("tick") + reach).cast("double").alias("head"),
+        (F.max(at) - F.min(at)).cast("double").alias("span"),
+        (F.col("tick") - F.max(at)).cast("double").alias("tail"),
+    )
+
+
+def _increase() -> Column:
+    """The observed ``delta``, stretched from the samples' span towards the ends of the range.
+
+    A counter is not stretched back below zero, and where samples stop well short of an end the
+    series is taken to begin or finish half a sampling gap beyond them.
+    """
+    delta, span, head = F.col("delta"), F.col("span"), F.col("head")
+    gap = F.try_divide(span, F.col("gaps"))
+    since_zero = F.when(delta > 0, F.try_divide(span * F.col("first_value"), delta))
+    head, tail = (
+        F.when(at_least(edge, 1.1 * gap), gap / 2).otherwise(edge)
+        for edge in (F.least(head, since_zero), F.col("tail"))
+    )
+    return delta * F.try_divide(span + head + tail, span)

@@ -1,6 +1,7 @@
 """Distinct-user estimates from HyperLogLog sketches, which spare the shuffle of the users."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ def active_users(sketches: DataFrame) -> DataFrame:
     return sketches.select("metric_date", F.hll_sketch_estimate("sketch").alias("dau"))
 
 
+def users_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
+    """The estimated ``users`` of any range of days, both ends included."""
+    days = sketches.where(F.col("metric_date").between(first, last))
+    return days.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users"))
+
+
 def rolling_users(sketches: DataFrame, spans: Mapping[str, int] = ROLLING_SPANS) -> DataFrame:
     """For each day and span, the users of that many days up to it."""
     age = F.col("age")

@@ -73,7 +73,7 @@ def exact_quantiles(
     ``percentile`` would hold all of a key's distinct values in the memory of one task. Here a
     histogram finds the narrow bins that hold the wanted positions, and only those are sorted.
     """
-    values = rows.select(*keys, value.cast("double").alias("value")).dropna(subset="value")
+    values = rows.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
     counts = values.groupBy(*keys, "value").agg(F.count("*").alias("size"))
     counts = counts.withColumn("bin", _bin(F.col("value")))
     positions = {name: (F.col("total") - 1) * q for name, q in quantiles.items()}

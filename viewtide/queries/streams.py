@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.functions.labels import label_columns, series_name
 from viewtide.operators.intake import sent_event_id
-from viewtide.operators.versions import EVENT_CONTENT, current_events
+from viewtide.operators.versions import EVENT_CONTENT
 from viewtide.queries.facts import EVENT_COLUMNS
 from viewtide.sources.inputs import stream_input
 from viewtide.sources.warehouse import Warehouse
@@ -21,13 +21,13 @@ CHANGE_COLUMNS = ("ts", "severity", "state", "active_since")
 def stream_ingest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the event topic into an empty fact table, and read its events."""
     warehouse = _caught_up(spark, data_dir, "topic_records", ingest.stream_topic)
-    return current_events(warehouse.events.read(), *EVENT_COLUMNS).select(*EVENT_COLUMNS)
+    return warehouse.unique_events(*EVENT_COLUMNS).select(*EVENT_COLUMNS)
 
 
 def stream_intake_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posted payloads into an empty fact table, and read its events."""
     warehouse = _caught_up(spark, data_dir, "intake_payloads", ingest.stream_payloads)
-    return current_events(warehouse.events.read()).select(
+    return warehouse.unique_events().select(
         F.col("source_offset").alias("payload_id"),
         *("event_date", "user_id", "event_id"),
         sent_event_id(),
@@ -38,7 +38,7 @@ def stream_intake_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream redelivered and amended events into the fact table, and read one row for each."""
     warehouse = _with_events(spark, data_dir)
-    return current_events(warehouse.events.read(), *EVENT_COLUMNS).select(*EVENT_COLUMNS)
+    return warehouse.unique_events(*EVENT_COLUMNS).select(*EVENT_COLUMNS)
 
 
 def stream_refresh_late_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """The tables that the jobs publish, laid out under one root folder."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
 from viewtide import schemas
+from viewtide.operators.versions import current_events
 from viewtide.schemas import BINARY, BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 from viewtide.session import new_folder
 from viewtide.sources.tables import DerivedTable, LogTable, SnapshotTable, UniqueLogTable
@@ -131,6 +135,10 @@ class Warehouse:
         """A new, empty warehouse in the shared checkpoint folder."""
         return cls(spark, new_folder(spark, "warehouse"))
 
+    def unique_events(self, *columns: str, days: Collection[date] | None = None) -> DataFrame:
+        """The fact table as readers want it: one row per event, however often it was stored."""
+        return current_events(self.events.read(days), *columns)
+
     def publish_report(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Store a new version of ``reports/<name>`` and return it as read back."""
         table = SnapshotTable(self.spark, f"{self.root}/reports/{name}", rows.schema, file_format)

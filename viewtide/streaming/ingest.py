@@ -1,7 +1,7 @@
 """Streams into the fact table. Each can keep daily aggregates current through ``refreshers``.
 
 There is no watermark, since an event may arrive at any age. Batches are appended as they come,
-and ``current_events`` merges redeliveries, amendments and replayed batches alike on reading.
+and ``Warehouse.unique_events`` merges redeliveries, amendments and replayed batches alike.
 """
 
 from collections.abc import Sequence

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.times import on_days
 from viewtide.operators import daily, retention
 from viewtide.operators.summary import metrics_long, published_totals
-from viewtide.operators.versions import current_events, latest_versions
+from viewtide.operators.versions import latest_versions
 from viewtide.plans.aggregates import rebuild_viewer_days, replace_days
 from viewtide.plans.publishing import upsert_metrics
 from viewtide.session import cached, run_together
@@ -47,11 +47,16 @@ class Refresher(NamedTuple):
 def refresh_days(
     warehouse: Warehouse, refreshers: Sequence[Refresher], days: list[date], batch_id: int
 ) -> None:
-    """Apply ``refreshers`` to ``days``. The days' versions are merged once for all of them."""
+    """Apply ``refreshers`` to ``days``. The days' versions are merged once for all of them.
+
+    A stream's first batch also takes in whatever the fact table held before.
+    """
+    if refreshers and batch_id == 0:
+        days = warehouse.events.partitions()
     if not refreshers or not days:
         return
     columns = {column for refresher in refreshers for column in refresher.columns}
-    merged = current_events(warehouse.events.read(days), *columns)
+    merged = warehouse.unique_events(*columns, days=days)
     merged = merged.select("event_date", "user_id", "versions", *sorted(columns))
     with cached(merged) if len(refreshers) > 1 else nullcontext(merged) as events:
         touched = Touched(batch_id, days, events, datetime.now(UTC))
@@ -131,6 +136,6 @@ def _within_week(days: Iterable[date], direction: int) -> set[date]:
 TOTALS = Refresher(_refresh_totals, ["event_type", "progress_seconds"])
 DEVICES = Refresher(_refresh_devices, ["device_type"])
 TOP_MOVIES = Refresher(_refresh_top_movies, ["event_type", "movie_id"])
-# Cohort moves are numbered by batch, so only one stream of a warehouse may refresh retention.
+# Cohort moves are logged batch by batch, so this stream has to be the fact table's only writer.
 RETENTION = Refresher(_refresh_retention, ["event_type"])
 ALL = (TOTALS, DEVICES, TOP_MOVIES, RETENTION)

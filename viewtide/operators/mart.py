@@ -83,10 +83,13 @@ def wide_view(mart: DataFrame) -> DataFrame:
 
 def archive_rows(mart: DataFrame) -> DataFrame:
     """Mart rows as the archive's four text columns, with the ``day`` that files them."""
+    # Read as text, a value keeps its key order and its 1.0s, but a string loses its quotes.
+    text = F.from_json("metric_value", "value string")["value"]
+    value = F.when(json_string(mart_value()).isNotNull(), F.to_json(mart_value())).otherwise(text)
     return mart.select(
         F.col("metric_date").cast("string").alias("metric_date"),
         "metric_name",
-        F.coalesce(F.to_json(mart_value()), F.lit("null")).alias("value"),
+        F.coalesce(value, F.lit("null")).alias("value"),
         utc_text("computed_at").alias("computed_at"),
         F.col("metric_date").alias("day"),
     )

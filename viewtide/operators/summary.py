@@ -61,9 +61,9 @@ def daily_summary(
 
 def metrics_long(summary: DataFrame) -> DataFrame:
     """One row per day and metric that ``summary`` has a value for, as ``{"value": ...}``."""
-    names = [name for name in summary.columns if name in (*SCALAR_METRICS, *LIST_METRICS)]
-    wide = summary.select("metric_date", *(_wrapped(name).alias(name) for name in names))
-    metrics = wide.unpivot("metric_date", names, "metric_name", "metric_value")
+    kinds = {n: kind for n, kind in summary.dtypes if n in (*SCALAR_METRICS, *LIST_METRICS)}
+    wide = summary.select("metric_date", *(_wrapped(name, kind) for name, kind in kinds.items()))
+    metrics = wide.unpivot("metric_date", list(kinds), "metric_name", "metric_value")
     return metrics.where(F.col("metric_value").isNotNull())
 
 
@@ -73,9 +73,11 @@ def _as_list(rows: DataFrame, order: Column) -> DataFrame:
     return rows.groupBy("metric_date").agg(ordered["entry"].alias("entries"))
 
 
-def _wrapped(name: str) -> Column:
+def _wrapped(name: str, kind: str) -> Column:
     value = F.col(name)
     if name in LIST_METRICS:
         day = F.col("metric_date")
-        value = F.transform(value, lambda entry: entry.withField(LIST_METRICS[name], day))
-    return F.when(F.col(name).isNotNull(), F.to_json(F.struct(value.alias("value"))))
+        text = F.to_json(F.transform(value, lambda entry: entry.withField(LIST_METRICS[name], day)))
+    else:
+        text = F.expr(f"format_number({name}, '{'0.0###' if kind == 'double' else '0'}')")
+    return F.concat(F.lit('{"value":'), text, F.lit("}")).alias(name)

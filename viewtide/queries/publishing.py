@@ -90,7 +90,7 @@ def export_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.mart.publish(_mart(spark, data_dir))
     publishing.export_archive(warehouse)
     return warehouse.archive.read().drop("day").withColumns(
-        {"number": json_number(F.parse_json("value")), "entries": F.json_array_length("value")}
+        {"number": json_number(F.try_parse_json("value")), "entries": F.json_array_length("value")}
     )
 
 

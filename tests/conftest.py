@@ -9,10 +9,12 @@ from viewtide import Warehouse, build_session
 @pytest.fixture(scope="session")
 def spark():
     """One session for all tests. Its time zone is far from UTC, to expose any reliance on it."""
-    session = build_session(
-        cores=4,
-        settings={"spark.sql.session.timeZone": "Pacific/Chatham", "spark.driver.memory": "4g"},
-    )
+    settings = {
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+    }
+    session = build_session(cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

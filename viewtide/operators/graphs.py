@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtide.operators.skew import lookup_join
 from viewtide.operators.viewing import movie_transitions
 from viewtide.schemas import GUEST, STARTED
-from viewtide.session import materialize, shared_folder
+from viewtide.session import checkpointed, materialize
 
 DAMPING = 0.85
 STEPS_PER_CHECKPOINT = 6
@@ -28,13 +28,12 @@ def page_rank(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10) -> D
     the same limit and leaves the steps in between as plain joins and sums. The walk has settled
     once a step moves less than ``tolerance`` of the total score.
     """
-    shared_folder(nodes.sparkSession)
     moves, score = materialize(_moves(nodes, links)), F.col("score")
     scores, jump = nodes.withColumn("score", F.lit(1.0)), 1 - DAMPING
     for _ in range(MAX_CHECKPOINTS):
         for _ in range(STEPS_PER_CHECKPOINT):
             scores = _step(moves, scores, jump)
-        scores = scores.checkpoint()
+        scores = checkpointed(scores)
         jumping = F.when(F.col("dead_end"), score).otherwise(score * (1 - DAMPING))
         jump, total, moved = scores.agg(
             F.avg(jumping), F.sum(score), F.sum(F.abs(score - F.col("before")))

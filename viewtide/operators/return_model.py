@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.retention import LAST_DAY, viewer_days, with_cohort
 from viewtide.schemas import FINISHED, LIKED, SEARCHED, STARTED
-from viewtide.session import materialize
+from viewtide.session import checkpointed
 
 TRAIN, TEST, OPEN = "train", "test", "open"
 COUNTED_TYPES = {"starts": STARTED, "finishes": FINISHED, "likes": LIKED, "searches": SEARCHED}
@@ -41,7 +41,7 @@ def first_day_profiles(events: DataFrame, today: Column) -> DataFrame:
 
 def predict_return(profiles: DataFrame) -> DataFrame:
     """Every viewer's ``probability`` of returning, from a model of the training viewers alone."""
-    profiles = materialize(profiles)
+    profiles = checkpointed(profiles)
     probability = _fit(profiles.where(F.col("split") == TRAIN))
     return profiles.select(
         "user_id", "cohort_date", "split", "returned", probability.alias("probability")

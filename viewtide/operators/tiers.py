@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.versions import EVENT_KEY
 from viewtide.schemas import GUEST
-from viewtide.session import cached, materialize
+from viewtide.session import checkpointed
 
 TIERS = ("casual", "regular", "core")
 MEASURES = ("active_days", "events", "span_days")
@@ -35,7 +35,7 @@ def viewer_activity(stored: DataFrame) -> DataFrame:
 
 def assign_tiers(activity: DataFrame) -> DataFrame:
     """``viewer_activity`` with each user's ``tier``; tiers rise with their mean active days."""
-    activity = materialize(activity)
+    activity = checkpointed(activity)
     logs = [F.log1p(name) for name in MEASURES]
     means, spreads, cuts = activity.agg(
         F.array(*map(F.avg, logs)),
@@ -49,8 +49,8 @@ def assign_tiers(activity: DataFrame) -> DataFrame:
         for log, mean, spread in zip(logs, means, spreads)
     ))
     third = sum((F.col("events") > cut).cast("int") for cut in cuts)
-    with cached(activity.groupBy(*MEASURES).count().withColumn("point", point)) as profiles:
-        centres, clusters = _cluster(profiles, third)
+    profiles = checkpointed(activity.groupBy(*MEASURES).count().withColumn("point", point))
+    centres, clusters = _cluster(profiles, third)
     rising = sorted(clusters, key=lambda cluster: (cluster.active_days, cluster.mean))
     names = F.map_from_arrays(F.lit([c.cluster for c in rising]), F.lit(list(TIERS[: len(rising)])))
     return activity.withColumn("point", point).select(

@@ -12,7 +12,7 @@ from viewtide.operators import daily, retention
 from viewtide.operators.summary import daily_summary
 from viewtide.operators.versions import current_events
 from viewtide.schemas import DATE, record
-from viewtide.session import materialize, run_together
+from viewtide.session import checkpointed, run_together
 from viewtide.sources.literals import literal_frame, periods_of
 from viewtide.sources.tables import DerivedTable
 from viewtide.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def refresh_aggregates(
     last_return = F.date_add(F.lit(max(days, default=None)), retention.LAST_DAY)
     history = _viewer_history(warehouse, stored, F.col("event_date") <= last_return)
     cohorts = retention.cohort_retention(history)
-    summary = materialize(daily_summary(
+    summary = checkpointed(daily_summary(
         calendar,
         daily.totals(events),
         daily.top_movies(events),

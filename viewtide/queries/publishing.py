@@ -14,7 +14,7 @@ from viewtide.plans import aggregates, dashboards, publishing
 from viewtide.plans.daily import backfill, raise_on_failure, run_day
 from viewtide.queries import clock
 from viewtide.schemas import STARTED
-from viewtide.session import cached, materialize, run_together
+from viewtide.session import checkpointed, run_together
 from viewtide.sources.inputs import read_input
 from viewtide.sources.literals import periods_of
 from viewtide.sources.warehouse import Warehouse
@@ -55,10 +55,10 @@ def rewrite_aggregate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     first_run = clock.now(stored)
     second_run = first_run + timedelta(hours=1)
     recent = stored.where(F.col("inserted_at") > first_run - timedelta(weeks=1))
-    with cached(daily.top_movies(current_events(stored, "movie_id", "event_type"))) as top_ten:
-        aggregates.replace_days(table, top_ten, periods_of(stored, "event_date"), first_run)
-        top_five = top_ten.where(F.col("rank") <= 5)
-        aggregates.replace_days(table, top_five, periods_of(recent, "event_date"), second_run)
+    top_ten = checkpointed(daily.top_movies(current_events(stored, "movie_id", "event_type")))
+    top_five = top_ten.where(F.col("rank") <= 5)
+    aggregates.replace_days(table, top_ten, periods_of(stored, "event_date"), first_run)
+    aggregates.replace_days(table, top_five, periods_of(recent, "event_date"), second_run)
     run_no = F.when(F.col("computed_at") == first_run, 1).otherwise(2)
     return table.read().withColumn("run_no", run_no).drop("computed_at")
 
@@ -68,7 +68,7 @@ def upsert_metric_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, old = _stored(spark, data_dir), _mart(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     now, _ = run_together(spark, lambda: clock.now(stored), lambda: warehouse.mart.publish(old))
-    metrics = materialize(metrics_long(daily.reach(current_events(stored, "event_type"))))
+    metrics = checkpointed(metrics_long(daily.reach(current_events(stored, "event_type"))))
     publishing.upsert_metrics(warehouse, metrics, now)
     merged = warehouse.mart.read()
     for name, rows in (("written", metrics), ("existed", old)):

@@ -19,7 +19,7 @@ from viewtide.operators.summary import metrics_long, published_totals
 from viewtide.operators.versions import latest_versions
 from viewtide.plans.aggregates import rebuild_viewer_days, replace_days
 from viewtide.plans.publishing import upsert_metrics
-from viewtide.session import cached, run_together
+from viewtide.session import cached, checkpointed, run_together
 from viewtide.sources.literals import periods_of
 from viewtide.sources.tables import DerivedTable
 from viewtide.sources.warehouse import Warehouse
@@ -72,12 +72,12 @@ def first_view_days(moves: DataFrame) -> DataFrame:
 def _refresh_totals(warehouse: Warehouse, touched: Touched) -> None:
     """Active users, watch time and conversion, in their tables and in the mart."""
     tables = (warehouse.active_users, warehouse.watch_time, warehouse.conversion)
-    with cached(daily.totals(touched.events)) as totals:
-        run_together(
-            warehouse.spark,
-            partial(upsert_metrics, warehouse, metrics_long(published_totals(totals)), touched.at),
-            *(partial(touched.replace, table, totals) for table in tables),
-        )
+    totals = checkpointed(daily.totals(touched.events))
+    run_together(
+        warehouse.spark,
+        partial(upsert_metrics, warehouse, metrics_long(published_totals(totals)), touched.at),
+        *(partial(touched.replace, table, totals) for table in tables),
+    )
 
 
 def _refresh_devices(warehouse: Warehouse, touched: Touched) -> None:
@@ -116,12 +116,12 @@ def _record_moves(warehouse: Warehouse, touched: Touched) -> None:
     users = _first_starts(warehouse.viewer_days.read(touched.days)).join(before, "user_id", "full")
     moved_up = new.isNotNull() & (old.isNull() | (new < old))
     lost_start = on_days("left_cohort", touched.days) & (new.isNull() | (new > old))
-    with cached(users.where(moved_up | lost_start)) as changed:
-        moves, lost = changed.where(moved_up), changed.where(lost_start).drop("cohort_date")
-        if not lost.isEmpty():
-            history = warehouse.viewer_days.read().join(lost, "user_id", "left_semi")
-            moves = moves.unionByName(lost.join(_first_starts(history), "user_id", "left"))
-        warehouse.cohort_moves.append(moves.withColumn("batch_id", F.lit(touched.batch_id)))
+    changed = checkpointed(users.where(moved_up | lost_start))
+    moves, lost = changed.where(moved_up), changed.where(lost_start).drop("cohort_date")
+    if not lost.isEmpty():
+        history = warehouse.viewer_days.read().join(lost, "user_id", "left_semi")
+        moves = moves.unionByName(lost.join(_first_starts(history), "user_id", "left"))
+    warehouse.cohort_moves.append(moves.withColumn("batch_id", F.lit(touched.batch_id)))
 
 
 def _first_starts(viewer_days: DataFrame) -> DataFrame:

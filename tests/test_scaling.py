@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, event, frame
 from tests.compare import assert_rows
-from viewtide.operators import lookups, skew
+from viewtide.operators import alerts, lookups, skew
 from viewtide.operators.versions import scan_events
 from viewtide.queries import alerting, facts, product, telemetry
 
@@ -71,6 +71,18 @@ def test_a_hot_key_is_split_when_requests_are_too_many_to_broadcast(
     assert "skew=true" in final_plan(operator(hot_events(spark), requests))
 
 
+def test_a_storm_of_alerts_at_one_tick_is_split(spark, final_plan, as_if_large):
+    feed = lopsided(spark, 100_000).selectExpr(
+        "'Down' AS alertname",
+        "if(id % 3 = 0, 'critical', 'warning') AS severity",
+        "to_json(named_struct('site', md5(string(id)))) AS labels",
+        "timestamp_seconds(key * 15) AS ts",
+        "timestamp_seconds(0) AS active_since",
+        "'firing' AS state",
+    )
+    assert "skew=true" in final_plan(alerts.route_groups(feed))
+
+
 def test_a_hot_day_is_written_by_many_tasks(spark, warehouse, as_if_large):
     warehouse.events.append(hot_events(spark))
     assert len(warehouse.events.read([date(1970, 1, 1)]).inputFiles()) >= 8

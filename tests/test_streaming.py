@@ -177,6 +177,18 @@ def test_late_requests_revise_the_alerts(feed, warehouse, crashing):
     assert_matches_sql(found, streams_sql.STREAM_REQUEST_ALERTS, str(requests.folder))
 
 
+def test_alerts_are_right_after_every_batch_of_a_long_stream_with_stragglers(feed, warehouse):
+    rng = random.Random(0)
+    seconds = [rng.randrange(-3000, 15_000) for _ in range(400)]
+    seconds.sort(key=lambda second: second + (5000 if rng.random() < 0.02 else 0))
+    rows = [request(second, status=rng.choice([202, 500])) for second in seconds]
+    requests = feed("request_log", telemetry.stream_request_alerts)
+    for first in range(0, len(rows), 100):
+        requests.push(rows[first : first + 100])
+        found = changes(warehouse, telemetry.REQUEST_ALERTS, *label_columns("job"))
+        assert_matches_sql(found, streams_sql.STREAM_REQUEST_ALERTS, str(requests.folder))
+
+
 def test_late_healthy_requests_take_an_alert_back(feed, warehouse):
     requests = feed("request_log", telemetry.stream_request_alerts)
     requests.push([request(0, status=500, job="other"), request(20, endpoint="/health")])

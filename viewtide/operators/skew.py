@@ -20,12 +20,12 @@ MORE_PARTITIONS_THAN_ANY_JOB = 2**24
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with an aggregate over the same keys.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from
-    a shuffle. An aggregate would be joined in its own partitions and so rule that out. The
-    ``coalesce`` merges nothing, but makes Spark shuffle the lookup. One that measures small is
-    still broadcast.
+    A lookup that measures small is broadcast. Otherwise adaptive execution splits the hot
+    partitions, but only if no aggregate before or after the join shares its partitioning. The
+    two calls of ``coalesce`` merge nothing; they keep Spark from planning such sharing.
     """
-    return rows.join(lookup.coalesce(MORE_PARTITIONS_THAN_ANY_JOB), on, how)
+    joined = rows.join(lookup.coalesce(MORE_PARTITIONS_THAN_ANY_JOB), on, how)
+    return joined.coalesce(MORE_PARTITIONS_THAN_ANY_JOB)
 
 
 def number_in_order(

@@ -44,16 +44,14 @@ def page_rank(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10) -> D
 
 
 def _moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``chance`` of following each link.
+    """The ``chance`` of following each link; null from a dead end, where the walk always jumps.
 
     Every node also gets a link to itself of weight 0, which keeps it in the walk when nothing
     leads to it. A node has at most one link to each other node, however popular it is.
     """
     stays = nodes.selectExpr("node AS source", "node AS target", "0 AS weight")
     outflow = F.sum("weight").over(Window.partitionBy("source"))
-    return links.unionByName(stays).withColumn(
-        "chance", DAMPING * F.try_divide("weight", outflow)
-    )
+    return links.unionByName(stays).withColumn("chance", DAMPING * F.try_divide("weight", outflow))
 
 
 def _step(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:

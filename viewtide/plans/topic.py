@@ -73,6 +73,7 @@ def _enforce_limit(warehouse: Warehouse, decoded: DataFrame, limit: int) -> None
 
 
 def _store(warehouse: Warehouse, decoded: DataFrame, deliverable: DataFrame) -> DataFrame:
+    """Quarantine the bad records of ``decoded``; append and return the facts of ``deliverable``."""
     warehouse.rejected_records.append(topic.check_timestamps(decoded).where(~topic.is_readable()))
     facts = topic.record_facts(topic.check_timestamps(deliverable))
     warehouse.events.append(facts)

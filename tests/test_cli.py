@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from tests.builders import day, deliver, event, request, sample
+from tests.builders import BODY, day, deliver, event, request, sample
+from tests.compare import rows_of
 from viewtide import Warehouse, cli
 
 
@@ -44,6 +45,14 @@ def test_checks_exit_with_one_when_they_fail(run, tmp_path):
     assert run(f"check-load --input {tmp_path}") == (1, [{"failed_endpoints": 1}])
 
 
+def test_streamed_lines_refresh_the_mart_and_can_be_exported(run, warehouse, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "a.jsonl").write_text(json.dumps(BODY | {"timestamp": 1_767_225_600_000}))
+    assert run(f"stream-lines --lines {tmp_path}/lines --refresh") == (0, [])
+    assert run("export --last 2026-01-01") == (0, [])
+    assert ("dau", "1") in rows_of(warehouse.archive.read(), "metric_name", "value")
+
+
 def test_a_missing_option_is_a_usage_error(capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["purge", "--warehouse", "anywhere"])

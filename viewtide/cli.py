@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from viewtide.operators.topic import BLOCK_SIZE
 from viewtide.plans import daily, dashboards, intake, loading, maintenance, monitoring, publishing
 from viewtide.plans import topic as topic_jobs
 from viewtide.schemas import STARTED
@@ -27,6 +28,7 @@ OPTIONS = {
     "target": {"required": True, "help": "root folder of the new warehouse"},
     "servers": {"required": True, "help": "Kafka bootstrap servers"},
     "topic": {"required": True, "help": "name of the event topic"},
+    "batch-size": {"type": int, "default": BLOCK_SIZE, "help": "records in a batch, at most"},
     "date": {"type": date.fromisoformat, "help": "the day; by default yesterday in UTC"},
     "first": {"type": date.fromisoformat, "help": "first day of the range"},
     "last": {"type": date.fromisoformat, "help": "last day of the range"},
@@ -219,11 +221,11 @@ def stream_topic(call: Call) -> None:
     _consume(call, call.stream("topic_records"))
 
 
-@command("servers", "topic", "interval", "refresh", "broken-limit")
+@command("servers", "topic", "batch-size", "interval", "refresh", "broken-limit")
 def stream_kafka(call: Call) -> None:
     """Consume the event topic from Kafka into the fact table."""
     spark, options = call.warehouse.spark, call.options
-    _consume(call, kafka.stream_records(spark, options.servers, options.topic))
+    _consume(call, kafka.stream_records(spark, options.servers, options.topic, options.batch_size))
 
 
 @command("lines", "interval", "refresh")

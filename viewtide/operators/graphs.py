@@ -80,16 +80,24 @@ def linked_viewers(stored: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """The smallest node (``component``) and ``size`` of each ``node``'s connected component.
+def star_edges(edges: DataFrame) -> DataFrame:
+    """Rewire ``edges(high, low)`` until every node points at the smallest one connected to it.
 
-    ``edges(high, low)`` point to the smaller node. They are rewired by alternating large-star and
-    small-star steps (Kiveris et al., 2014) until every component is a star, which takes a
-    logarithmic number of passes even for a long chain and never gathers a node's neighbours.
+    Large-star and small-star steps alternate (Kiveris et al., 2014), which takes a logarithmic
+    number of passes even for a long chain and never gathers a node's neighbours.
     """
     edges = materialize(edges)
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
+    return edges
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node (``component``) and ``size`` of each ``node``'s connected component.
+
+    ``edges(high, low)`` point to the smaller node.
+    """
+    edges = star_edges(edges)
     stars = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
     leaves = lookup_join(edges, stars, "low", "inner").select("high", "low", "size")
     return leaves.union(stars.select("low", "low", "size")).toDF("node", "component", "size")

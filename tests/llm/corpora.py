@@ -36,7 +36,9 @@ def with_odd_rows(texts) -> list[tuple]:
 def prose(seed: int, words: int, vocabulary: int = 1000) -> str:
     """Random words, of which a few are very common."""
     weights = [1 / rank for rank in range(1, vocabulary + 1)]
-    return " ".join(f"w{n}" for n in random.Random(seed).choices(range(vocabulary), weights, k=words))
+    return " ".join(
+        f"w{n}" for n in random.Random(seed).choices(range(vocabulary), weights, k=words)
+    )
 
 
 def stored_rows(folder: str, name: str, *columns: str) -> list[tuple]:

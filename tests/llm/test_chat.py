@@ -32,7 +32,9 @@ def plain_digests(rows):
 
 
 def awkward_turns():
-    draw, roles = random.Random(1), ["user", "assistant", "assistant", None, "a\nb +%", "<|im_end|>"]
+    draw, roles = random.Random(1), [
+        "user", "assistant", "assistant", None, "a\nb +%", "<|im_end|>"
+    ]
     texts = ("".join(draw.choices(FRAGMENTS, k=draw.randint(0, 6))) or None for _ in range(900))
     rows = [
         (draw.choice([None, 1, 1, 1, *range(20)]), draw.choice([None, *range(-3, 300)]),

@@ -36,14 +36,18 @@ def plain_search(rows, items, window):
     return found
 
 
-@pytest.mark.parametrize(("window", "index_bytes"), [(10, 10**6), (4, 10**6), (4, 1200), (1, 10**6)])
+@pytest.mark.parametrize(
+    ("window", "index_bytes"), [(10, 10**6), (4, 10**6), (4, 1200), (1, 10**6)]
+)
 def test_every_occurrence_is_found(spark, window, index_bytes):
     items = [(n, prose(n, n, 6)) for n in range(3, 25)]
     items += [(2, "ÜNÏ"), (30, "Ünï"), (31, None), (32, "?!"), (None, "without an ID"), items[5]]
     texts = [prose(seed, 300, 6) for seed in range(40, 60)] + [prose(7, 150_000, 6)]
     texts += [f"x{n} {text.upper().replace(' ', ' - ')}" for n, text in items[10:15]]
     rows = with_odd_rows(texts)
-    found = find_contamination(documents(spark, rows), table(spark, items, ITEMS), window, index_bytes)
+    found = find_contamination(
+        documents(spark, rows), table(spark, items, ITEMS), window, index_bytes
+    )
     assert_rows(found, plain_search(rows, items, window))
 
 

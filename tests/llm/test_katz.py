@@ -38,7 +38,9 @@ class PlainKatz:
         times = self.times[len(context)]
         try:
             spared = 6 * times[6] / times[1]
-            ratio = ((count + 1) * times[count + 1] / (count * times[count]) - spared) / (1 - spared)
+            ratio = (
+                (count + 1) * times[count + 1] / (count * times[count]) - spared
+            ) / (1 - spared)
         except ZeroDivisionError:
             return count
         return count * ratio if count <= 5 and 0 < ratio <= 1 else count
@@ -77,7 +79,9 @@ def test_scores_do_not_depend_on_how_common_words_are_split(spark, order, shard_
     corpus = word_ids.tokenize(documents(spark, rows), F.col("doc_id") % 7 != 0)
     model = katz.fit(corpus, order, shard_tokens)
     assert model.split_weights.isEmpty() == (shard_tokens > 300)
-    assert_rows(katz.score(model, corpus), [(doc_id, *plain.figures(text)) for doc_id, text in rows])
+    assert_rows(
+        katz.score(model, corpus), [(doc_id, *plain.figures(text)) for doc_id, text in rows]
+    )
 
 
 def test_the_definition_leaves_no_probability_over():

@@ -55,5 +55,7 @@ def test_each_stage_takes_effect(spark, planted_dir):
 
 
 def test_an_empty_corpus(spark, tmp_path, sample_dir):
-    folder = write_inputs(tmp_path, pq.read_table(f"{sample_dir}/documents.parquet")[:0], sample_dir)
+    folder = write_inputs(
+        tmp_path, pq.read_table(f"{sample_dir}/documents.parquet")[:0], sample_dir
+    )
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -12,12 +12,15 @@ from tests.llm.corpora import documents, stored_rows, with_odd_rows
 from viewtide.llm import queries
 from viewtide.llm.secret_scans import COMPLEMENTS, KINDS, redact_secrets, scan_secrets
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 BASE = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
 ACCESS, KEY = "AKIA" + "MADEUP" * 3, "Made/Up+1" * 4 + "Keys"
 FRAGMENTS = [
-    "token", "PassWord", "api_key", "ſecret", "=", " : ", '"', "0123abcd", "0123abc", "AKIA", "XYZ1234",
-    f" {ACCESS} ", f" {KEY} ", "user=bob", "https://db.example:5432", "\n\n", "\n", " ", "😀", "~" * 60,
+    "token", "PassWord", "api_key", "ſecret", "=", " : ", '"', "0123abcd", "0123abc", "AKIA",
+    "XYZ1234", f" {ACCESS} ", f" {KEY} ", "user=bob", "https://db.example:5432", "\n\n", "\n", " ",
+    "😀", "~" * 60,
 ]
 
 
@@ -47,7 +50,9 @@ def all_spans(text, reach):
         )
 
     strong = base_spans(text)
-    return strong + [part for part in weak if any(completes(part, other) for other in strong + weak)]
+    return strong + [
+        part for part in weak if any(completes(part, other) for other in strong + weak)
+    ]
 
 
 def listed(spans):

@@ -60,7 +60,9 @@ def test_the_index_connects_what_all_pairs_connect(spark, distance, page_size):
         bits = 20 if chain % 2 else 64
         value = draw.getrandbits(bits)
         for _ in range(12):
-            prints.add(value := value ^ sum(1 << n for n in draw.sample(range(bits), draw.randint(2, 6))))
+            prints.add(
+                value := value ^ sum(1 << n for n in draw.sample(range(bits), draw.randint(2, 6)))
+            )
     prints = list(map(signed, prints))
     rows = table(spark, zip(prints), "value long").select(F.col("value").alias("fingerprint"))
     found = rows_of(gray_index.links(rows, distance, page_size))

@@ -24,7 +24,9 @@ def plain_removal(rows, window):
         for start, run in enumerate(windows(words)):
             if counts[run] > 1:
                 kept[start:start + window] = [None] * window
-        results.append((doc_id, len(words), kept.count(None), b" ".join(filter(None, kept)).decode()))
+        results.append(
+            (doc_id, len(words), kept.count(None), b" ".join(filter(None, kept)).decode())
+        )
     return results
 
 
@@ -32,7 +34,9 @@ def plain_removal(rows, window):
 def test_the_result_is_exact_even_if_most_hashes_collide(spark, window, key_bits):
     passage = prose(0, 80).split()
     texts = [prose(seed, 150, 8) for seed in range(20)]
-    texts += [f"{prose(n, 30)}\n{' '.join(passage[n:n + 33 + n % 7])} {prose(-n, n)}" for n in range(30)]
+    texts += [
+        f"{prose(n, 30)}\n{' '.join(passage[n:n + 33 + n % 7])} {prose(-n, n)}" for n in range(30)
+    ]
     texts += ["la " * 300, "tick Tock " * 100 + "end", f"{prose(70, 40)} x {prose(70, 40)}"]
     rows = with_odd_rows(texts)
     cleaned = remove_repeats(documents(spark, rows), window, key_bits).drop("kept_spans")
@@ -51,7 +55,9 @@ def test_a_very_long_text(spark):
 
 def test_paths_end_where_the_graph_branches(spark):
     rows = [(0, "a b c d e f g h"), (1, "x a b c d e f y"), (2, "d e f g h")]
-    texts = stored(documents(spark, rows).selectExpr("doc_id AS row", "text").sort("row").coalesce(1))
+    texts = stored(
+        documents(spark, rows).selectExpr("doc_id AS row", "text").sort("row").coalesce(1)
+    )
     occurrences = de_bruijn.path_occurrences(stored(de_bruijn.walks(texts, 2)))
     assert rows_of(occurrences, "home_start", "edges", "row", "start") == [
         (0, 3, 0, 0), (0, 3, 1, 1),

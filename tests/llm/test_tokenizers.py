@@ -113,9 +113,15 @@ def test_long_words_merge_like_short_ones(coders):
 
 def test_odd_and_very_long_texts_survive_encoding_and_decoding(spark):
     path, rows = tokenizer_file("byte_bpe_50k.tiktoken"), with_odd_rows(long_texts())
-    encode, encoded = library_encoder(bpe.read_vocabulary(path)), bpe.encode(documents(spark, rows), path)
-    assert_rows(encoded, [(doc_id, np.array(encode(text), "<u4").tobytes()) for doc_id, text in rows])
-    assert_rows(bpe.decode(encoded, path), [(doc_id, (text or "").encode()) for doc_id, text in rows])
+    encode, encoded = library_encoder(bpe.read_vocabulary(path)), bpe.encode(
+        documents(spark, rows), path
+    )
+    assert_rows(
+        encoded, [(doc_id, np.array(encode(text), "<u4").tobytes()) for doc_id, text in rows]
+    )
+    assert_rows(
+        bpe.decode(encoded, path), [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    )
     first = encoded.where("doc_id = 0").select(bpe.id_array(F.col("ids"))).first()
     assert first[0] == encode(rows[0][1])
     assert bpe.round_trip(documents(spark, []), path).collect() == []

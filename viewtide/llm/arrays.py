@@ -70,7 +70,7 @@ def changes(table: Table) -> np.ndarray:
 
 
 def sort_order(table: Table) -> np.ndarray:
-    """The order that sorts rows of non-negative numbers, with as few sorts as their width allows."""
+    """The order that sorts rows of non-negative numbers, in as few sorts as their width allows."""
     keys = table[0]
     for column in table[1:]:
         base = int(column.max(initial=0)) + 1

@@ -19,7 +19,7 @@ ALPHABET_SIZE = 1 << 16
 
 
 class Level(NamedTuple):
-    """One order: P(c | context) = share(context, c) + leftover(context) * P(c | shorter context)."""
+    """One order: P(c | context) = share(context, c) + leftover(context) * P(c | its tail)."""
 
     grams: np.ndarray
     shares: np.ndarray
@@ -68,7 +68,7 @@ class Reader:
         windows = np.lib.stride_tricks.sliding_window_view(stream, self.order)
         at = np.flatnonzero(counted[kept]) - lead
         numbered = pa.array(_hashes(windows)[at]).dictionary_encode()
-        numbers, examples = numbered.indices.to_numpy(), np.empty(len(numbered.dictionary), np.int64)
+        numbers, examples = numbered.indices.to_numpy(), np.empty(len(numbered.dictionary), int)
         examples[numbers] = at
         return windows[examples], numbers, offsets_of(np.add.reduceat(counted, starts, dtype=int))
 

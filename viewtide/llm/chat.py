@@ -34,12 +34,12 @@ def format_conversations(turns: DataFrame, turns_per_segment: int = TURNS_PER_SE
     role, text = F.url_encode(whole_text("role")), escape(whole_text())
     whole = F.array(_span(F.lit(0), F.length(text)))
     spans = F.filter(whole, lambda _: role == TRAINED_ROLE)
-    order = F.struct(F.isnull("turn"), "turn", whole_text("role"))
+    order = F.struct(F.isnull("turn"), "turn", whole_text("role")).alias("order")
     rows = turns.select(
         # Inside a struct, a null id equals itself in a join.
         F.struct("conv_id").alias("conversation"),
         F.struct(F.isnull("turn"), F.floor(F.col("turn") / turns_per_segment)).alias("segment"),
-        F.struct(order.alias("order"), _piece(role, role, text, spans).alias("piece")).alias("turn"),
+        F.struct(order, _piece(role, role, text, spans).alias("piece")).alias("turn"),
     )
     extents = rows.select("conversation", "segment").distinct().groupBy("conversation").count()
     rows = lookup_join(rows, stored(extents.where("count > 1")), "conversation", "left")

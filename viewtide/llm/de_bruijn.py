@@ -41,6 +41,7 @@ KEY_BITS = 40
 TILE = 64
 # The first occurrence of an edge in a batch of texts is ALONE there, or it has a REPEAT.
 ALONE, REPEATED, REPEAT = range(3)
+WALK = ["row", "start", "edges", "home_row", "home_start"]
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -63,11 +64,11 @@ def walks(texts: DataFrame, k: int, key_bits: int = KEY_BITS) -> DataFrame:
     def trace(batches: Batches) -> Batches:
         for _, portions in parcels.receive(batches):
             columns = _trace(stack(list(portions)))
-            yield pa.record_batch(columns, names=["row", "start", "edges", "home_row", "home_start"])
+            yield pa.record_batch(columns, names=WALK)
 
     edges = routing.deliver(texts.select("row", "text").mapInArrow(send, parcels.SCHEMA))
     repeated = routing.deliver(edges.mapInArrow(match, parcels.SCHEMA))
-    return repeated.mapInArrow(trace, "row long, start long, edges long, home_row long, home_start long")
+    return repeated.mapInArrow(trace, ", ".join(f"{name} long" for name in WALK))
 
 
 def path_occurrences(walks: DataFrame) -> DataFrame:
@@ -77,7 +78,9 @@ def path_occurrences(walks: DataFrame) -> DataFrame:
     onward = F.lead("from").over(Window.partitionBy("home_row").orderBy("from"))
     paths = junctions.withColumns({"to": onward, "tile": F.floor(F.col("from") / TILE)})
     tiles = F.sequence(F.floor(first / TILE), F.floor((last - 1) / TILE))
-    met = lookup_join(walks.withColumn("tile", F.explode(tiles)), paths, ["home_row", "tile"], "inner")
+    met = lookup_join(
+        walks.withColumn("tile", F.explode(tiles)), paths, ["home_row", "tile"], "inner"
+    )
     return met.where((F.col("from") >= first) & (F.col("to") <= last)).select(
         "row",
         (F.col("start") + F.col("from") - first).alias("start"),
@@ -97,8 +100,9 @@ def _edges(texts: pa.RecordBatch, k: int, buckets: int, key_bits: int) -> tuple[
     words = split_words(texts["text"], byte_map())
     coded = words.spaced().cast(pa.large_binary()).dictionary_encode()
     spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[coded.indices.to_numpy()]
-    span = 1
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+    # Each pass joins two runs of words, which doubles the span that a hash covers.
+    hashes, span = hashes[coded.indices.to_numpy()], 1
     while span < k:
         step = min(span, k - span)
         hashes, span = mix(mix(hashes[:-step]) + hashes[step:]), span + step

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.arrays import Table, expand, lists, mix, stack, tally
+from viewtide.llm.arrays import Table, lists, mix, stack, tally
 from viewtide.llm.expressions import let
 from viewtide.llm.staging import stored
 from viewtide.llm.texts import byte_map, per_text, split_words, whole_text
@@ -75,7 +75,8 @@ def _search(
     for number in range(1, indexes):
         found = more = found_by(number)
         for field in "hit_words", "items":
-            found = found.withField(field, F.sort_array(F.array_union(f"found.{field}", more[field])))
+            both = F.sort_array(F.array_union(f"found.{field}", more[field]))
+            found = found.withField(field, both)
         rows = stored(rows).withColumn("found", found)
     return rows
 

@@ -72,11 +72,11 @@ def block_choices(distance: int, size: int) -> list[int]:
 
 def gray_rank(code: Column) -> Column:
     """The place of a code in the reflected Gray sequence, shifted into the signed range."""
-    shifts = F.lit([1, 2, 4, 8, 16, 32])
-    rank = F.aggregate(
-        shifts, code, lambda rank, by: rank.bitwiseXOR(F.call_function("shiftrightunsigned", rank, by))
-    )
-    return rank.bitwiseXOR(-(1 << BITS - 1))
+
+    def fold(bits: Column, shift: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftrightunsigned", bits, shift))
+
+    return F.aggregate(F.lit([1, 2, 4, 8, 16, 32]), code, fold).bitwiseXOR(-(1 << BITS - 1))
 
 
 def _pages(batches: Iterator[pa.RecordBatch], page_size: int) -> Iterator[pa.RecordBatch]:
@@ -99,7 +99,8 @@ def _page_pairs(pages: DataFrame, distance: int) -> DataFrame:
     ends = pages.select("blocks", F.explode("ends").alias("key"), "page", "mask", "pattern")
     others = ends.toDF("blocks", "key", "other", "other_mask", "other_pattern")
     differences = F.expr("bit_count((pattern ^ other_pattern) & mask & other_mask)")
-    pairs = ends.join(others, ["blocks", "key"]).where("page < other").where(differences <= distance)
+    near = (F.col("page") < F.col("other")) & (differences <= distance)
+    pairs = ends.join(others, ["blocks", "key"]).where(near)
     contents = pages.select("page", "fingerprints")
     paired = pairs.join(contents, "page").join(contents.toDF("other", "probes"), "other")
     return paired.repartition("page", "other").select("blocks", "fingerprints", "probes")

@@ -34,7 +34,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class Model(NamedTuple):
-    """``counts`` and ``weights`` have one row per shard, ``split_weights`` one per split context."""
+    """``counts`` and ``weights`` have a row per shard, ``split_weights`` one per split context."""
 
     vocabulary: Vocabulary
     layout: Layout
@@ -53,7 +53,9 @@ def fit(corpus: Corpus, order: int = ORDER, shard_tokens: int = SHARD_TOKENS) ->
     spectra = np.zeros((order - 1) * len(singles))
     for place, total in counts.select(F.posexplode("spectra")).groupBy("pos").sum("col").collect():
         spectra[place] = total
-    discounts = np.array([good_turing(times) for times in (singles, *spectra.reshape(order - 1, -1))])
+    discounts = np.array(
+        [good_turing(times) for times in (singles, *spectra.reshape(order - 1, -1))]
+    )
     weights, split = (stored(step(counts, layout, discounts)) for step in (_weigh, _weigh_split))
     return Model(corpus.vocabulary, layout, discounts, counts, weights, split)
 
@@ -204,7 +206,8 @@ def _evaluate(layout: Layout, discounts: np.ndarray, rows: Iterator[dict]) -> Ba
             used = []
             sums = tally([texts], shard.log_probabilities(ngrams, weights, used))
             blank = [pa.nulls(1, pa.int64())] * (layout.order - 1) + [pa.nulls(1, pa.bool_())]
-            yield pa.record_batch(blank + [lists([0, len(part)], part) for part in sums], names=names)
+            columns = blank + [lists([0, len(part)], part) for part in sums]
+            yield pa.record_batch(columns, names=names)
             *context, _ = ngrams
             for seen in used:
                 *waiting, text = take([*context, seen, texts], layout.is_split(context[0]))

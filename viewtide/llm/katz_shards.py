@@ -106,13 +106,15 @@ class Shard:
     def context_sums(self, length: int) -> tuple[Table, np.ndarray, np.ndarray, np.ndarray]:
         """Each context, its count, the part of it that discounting frees, and the discounted
         count that the words seen after it have after the next shorter context."""
-        (*context, word), counts, starts = self.ngrams[length], self.counts[length], self.starts[length]
+        *context, word = self.ngrams[length]
+        counts, starts = self.counts[length], self.starts[length]
         if length == 1:
             shorter = self.layout.frequencies.of(word)
         else:
             found = find_prefixes(self.ngrams[length - 1], [*context[:-1], word])[-1]
             shorter = self.counts[length - 1][found]
-        terms = counts, counts - self.discounted(length, counts), self.discounted(length - 1, shorter)
+        freed = counts - self.discounted(length, counts)
+        terms = counts, freed, self.discounted(length - 1, shorter)
         return take(context, starts), *(np.add.reduceat(term, starts) for term in terms)
 
     def weights(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:

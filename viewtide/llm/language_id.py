@@ -133,7 +133,7 @@ def _kneser_ney_counts(sample: DataFrame, reader: Reader) -> DataFrame:
                     columns = [pa.repeat(lang, len(grams)), spelled, np.bincount(numbers)]
                     yield pa.record_batch(columns, names=["lang", "gram", "count"])
 
-    partial = sample.select("lang", "text").mapInArrow(count, "lang string, gram string, count long")
+    partial = sample.mapInArrow(count, "lang string, gram string, count long")
     levels = [stored(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))]
     while len(levels) < reader.order:
         levels.append(levels[-1].groupBy("lang", F.substr("gram", F.lit(2)).alias("gram")).count())

@@ -28,7 +28,9 @@ def character_kinds() -> np.ndarray:
     codes = np.delete(np.arange(len(kinds), dtype="<u4"), SURROGATES)
     everything, plain = codes.tobytes().decode("utf-32-le"), {bytes([n]): n for n in range(256)}
     for kind, pattern in (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (BLANK, r"\s+"):
-        sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=plain, special_tokens={})
+        sieve = tiktoken.Encoding(
+            "sieve", pat_str=pattern, mergeable_ranks=plain, special_tokens={}
+        )
         kinds[code_points(bytes(sieve.encode_ordinary(everything)).decode())] = kind
     return kinds
 

@@ -120,7 +120,9 @@ def _matches(text: Column, number: int, kind: Kind) -> Column:
         spans = F.zip_with(ends, sizes, lambda end, size: F.struct(end - size, F.lit(number), end))
         if kind.shortest:
             passed = F.transform(groups(kind.group), lambda size: size >= kind.shortest)
-            spans = F.array_compact(F.zip_with(passed, spans, lambda keep, span: F.when(keep, span)))
+            spans = F.array_compact(
+                F.zip_with(passed, spans, lambda keep, span: F.when(keep, span))
+            )
         return F.when(F.size(sizes) > 0, spans.cast(SPANS)).otherwise(F.array().cast(SPANS))
 
     return let(groups(0), placed)
@@ -139,14 +141,14 @@ def _confirmed(rows: DataFrame, reach: int) -> DataFrame:
 
     parts = rows.select("number", F.inline(_scoped(F.concat("strong", "weak"), F.col("breaks"))))
     start, kind, end = (F.col("span")[field] for field in ("start", "kind", "end"))
-    offered = parts.select(
-        "number", "scope", roles[kind].alias("role"), cells(start, end), F.col("span").alias("other")
-    )
+    offered = parts.select("*", roles[kind].alias("role"), cells(start, end))
+    offered = offered.withColumnRenamed("span", "other")
     weak = parts.where(~F.lit([kind.strong for kind in KINDS])[kind])
     wanted = weak.withColumn("role", F.explode(complements[kind]))
     wanted = wanted.select("*", cells(start - reach, end + reach))
     distance = F.greatest(F.col("other.start") - end, start - F.col("other.end"))
-    near = wanted.join(offered, ["number", "scope", "role", "cell"]).where(distance.between(0, reach))
+    met = wanted.join(offered, ["number", "scope", "role", "cell"])
+    near = met.where(distance.between(0, reach))
     return near.groupBy("number").agg(F.collect_set("span").alias("confirmed"))
 
 
@@ -155,7 +157,9 @@ def _scoped(spans: Column, breaks: Column) -> Column:
 
     def numbered(marks: Column) -> Column:
         scopes = running_totals(F.transform(marks, lambda mark: (mark["kind"] < 0).cast("int")))
-        both = F.zip_with(marks, scopes, lambda mark, n: F.struct(mark.alias("span"), n.alias("scope")))
+        both = F.zip_with(
+            marks, scopes, lambda mark, n: F.struct(mark.alias("span"), n.alias("scope"))
+        )
         return F.filter(both, lambda part: part["span"]["kind"] >= 0)
 
     as_marks = F.transform(breaks, lambda at: F.struct(at, F.lit(-1), at)).cast(SPANS)
@@ -173,6 +177,7 @@ def _without(text: Column, spans: Column) -> Column:
         return (gap["start"] < gap["end"]) | (at == 0) | (at == F.size(spans))
 
     def cut(valid: Column) -> Column:
-        return F.array_join(excerpts(valid, F.filter(gaps(spans, F.length(valid)), shown)), PLACEHOLDER)
+        kept = F.filter(gaps(spans, F.length(valid)), shown)
+        return F.array_join(excerpts(valid, kept), PLACEHOLDER)
 
     return let(text, cut)

@@ -40,7 +40,9 @@ def keep_one_per_group(
     """One unchanged row of each group of near duplicates: one that has the smallest ``doc_id``."""
     identity = F.unhex(F.sha2(F.concat_ws(":", F.isnull("doc_id"), "doc_id", whole_text()), 256))
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", identity.alias("identity"))
-    prints = docs.select(rank.alias("rank"), fingerprint(whole_text(), shingle).alias("fingerprint"))
+    prints = docs.select(
+        rank.alias("rank"), fingerprint(whole_text(), shingle).alias("fingerprint")
+    )
     keepers = _group_firsts(stored(prints), F.col("rank"), distance).select("first.identity")
     # Spark applies this limit before the shuffle too, so a flood of equal rows shrinks in place.
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))

@@ -24,6 +24,7 @@ SCALE = 256
 BLOCK_SIZE = 16
 SEGMENT_SIZE = 8192
 GROUP_SIZE = 4096
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 
 def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -58,8 +59,10 @@ def search(
     """
     queries = stored(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
     groups = ceil(max(queries.count(), 1) / group_size)
-    vectors = stored(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("row")))
-    ranges = vectors.repartitionByRange(ceil(max(vectors.count(), 1) / segment_size), "vec_id", "row")
+    # The row number lets a range boundary fall among rows that share an id.
+    vectors = stored(vectors.withColumn("row", F.monotonically_increasing_id()))
+    segments = ceil(max(vectors.count(), 1) / segment_size)
+    ranges = vectors.repartitionByRange(segments, "vec_id", "row")
     index = stored(ranges.select("vec_id", "vector", F.spark_partition_id().alias("segment")))
     last_segment = index.agg(F.max("segment")).first()[0] or 0
 
@@ -89,7 +92,7 @@ def _search_segment(segment: pa.Table, group: pa.Table, k: int) -> pa.Table:
 
     # Each query's best rows so far, best first; the row after the last stands for none.
     best_rows = np.full((len(terms), k), len(ids))
-    best = np.full((len(terms), k), np.iinfo(np.int64).min)
+    best = np.full((len(terms), k), LOWEST)
     active = np.arange(len(terms))
     for blocks in np.argsort(bounds, axis=1).T[::-1]:
         active = active[bounds[active, blocks[active]] >= best[active, -1]]
@@ -100,9 +103,10 @@ def _search_segment(segment: pa.Table, group: pa.Table, k: int) -> pa.Table:
         query, block = active[rising], blocks[active[rising]]
         eligible = (slots[block] < len(ids)) & (ids[members[block]] != query_ids[query, None])
         rows = np.hstack([best_rows[query], np.where(eligible, slots[block], len(ids))])
-        scores = np.hstack([best[query], np.where(eligible, scores[rising], np.iinfo(np.int64).min)])
+        scores = np.hstack([best[query], np.where(eligible, scores[rising], LOWEST)])
         top = np.lexsort((rows, ~scores), axis=1)[:, :k]
-        best_rows[query], best[query] = (np.take_along_axis(part, top, 1) for part in (rows, scores))
+        best_rows[query] = np.take_along_axis(rows, top, 1)
+        best[query] = np.take_along_axis(scores, top, 1)
 
     query, place = np.nonzero(best_rows < len(ids))
     columns = query_ids[query], ids[best_rows[query, place]], best[query, place]
@@ -125,5 +129,5 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
 
 def _scores(sums: np.ndarray) -> np.ndarray:
     if sums.dtype == object:
-        sums = np.clip(sums, np.iinfo(np.int64).min, np.iinfo(np.int64).max)
+        sums = np.clip(sums, LOWEST, HIGHEST)
     return sums.astype(np.int64)

@@ -78,13 +78,15 @@ def tokenize(
     )
     schema = f"{TEXTS}, tokens binary, block long, word array<string>, count array<long>"
     with staged(texts.mapInArrow(_local_blocks, schema)) as local:
-        vocabulary = vocabulary or _vocabulary(local.select(F.inline(F.arrays_zip("word", "count"))))
+        if vocabulary is None:
+            vocabulary = _vocabulary(local.select(F.inline(F.arrays_zip("word", "count"))))
         words = local.select("block", F.posexplode("word").alias("slot", "word"))
         known = lookup_join(words, vocabulary.ids, "word", "inner").groupBy("block")
         ids = known.agg(F.collect_list("slot").alias("slots"), F.collect_list("id").alias("ids"))
         with staged(ids) as ids:
             paired = local.drop("word", "count").join(ids, "block", "left")
-            return Corpus(stored(paired.mapInArrow(_renumber, f"{TEXTS}, tokens binary")), vocabulary)
+            blocks = stored(paired.mapInArrow(_renumber, f"{TEXTS}, tokens binary"))
+    return Corpus(blocks, vocabulary)
 
 
 def _local_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +121,8 @@ def _vocabulary(partial_counts: DataFrame) -> Vocabulary:
         F.count("*").alias("size"),
         F.count_if(F.col("word") == END_WORD).alias("has_end"),
     )
-    parts, counts, firsts, sizes, has_end = map(np.asarray, steps.toArrow().sort_by("first").columns)
+    steps = steps.toArrow().sort_by("first")
+    parts, counts, firsts, sizes, has_end = map(np.asarray, steps.columns)
     starts = UNKNOWN + 1 + offsets_of(sizes)
     # Places are consecutive within a partition, so one shift for each makes them dense.
     shifts = np.zeros(parts.max(initial=0) + 1, np.int64)

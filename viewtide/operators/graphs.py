@@ -1,6 +1,6 @@
 """Graphs over titles and viewers: where viewing paths lead, and who shares a household."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.skew import lookup_join
@@ -32,7 +32,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10) -> D
     scores, jump = nodes.withColumn("score", F.lit(1.0)), 1 - DAMPING
     for _ in range(MAX_CHECKPOINTS):
         for _ in range(STEPS_PER_CHECKPOINT):
-            scores = _step(moves, scores, jump)
+            scores = walk_one_step(moves, scores, jump)
         scores = checkpointed(scores)
         jumping = F.when(F.col("dead_end"), score).otherwise(score * (1 - DAMPING))
         jump, total, moved = scores.agg(
@@ -47,16 +47,19 @@ def _moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The ``chance`` of following each link; null from a dead end, where the walk always jumps.
 
     Every node also gets a link to itself of weight 0, which keeps it in the walk when nothing
-    leads to it. A node has at most one link to each other node, however popular it is.
+    leads to it.
     """
     stays = nodes.selectExpr("node AS source", "node AS target", "0 AS weight")
-    outflow = F.sum("weight").over(Window.partitionBy("source"))
-    return links.unionByName(stays).withColumn("chance", DAMPING * F.try_divide("weight", outflow))
+    moves = materialize(links.unionByName(stays))
+    outflows = moves.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    chance = DAMPING * F.try_divide("weight", "outflow")
+    return lookup_join(moves, outflows, "source", "inner").withColumn("chance", chance)
 
 
-def _step(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
+def walk_one_step(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
+    """Pass each node's score along its ``moves``. A hub's links can be split over many tasks."""
     stays = F.col("source") == F.col("target")
-    flows = moves.join(scores, F.col("source") == F.col("node"))
+    flows = lookup_join(moves, scores.withColumnRenamed("node", "source"), "source", "inner")
     return flows.groupBy(F.col("target").alias("node")).agg(
         (F.zeroifnull(F.sum(F.col("score") * F.col("chance"))) + jump).alias("score"),
         F.max(F.when(stays, F.col("score"))).alias("before"),

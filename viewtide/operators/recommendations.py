@@ -1,24 +1,25 @@
-"""Title recommendations from association rules over what viewers watch around the same time.
+"""Title recommendations from a few taste groups, learned as a mixture of multinomials.
 
-A title's score for a user is the summed confidence of the rules that lead to it from their own
-titles, plus its share of all views. The top of that ranking is found exactly, but without
-scoring every title for every user: one that no rule reaches can only get there by popularity.
-Windows here run over the distinct titles of one user, which the catalogue bounds.
+A group is a probability for every title. Expectation-maximisation fits the groups to all pairs of
+user and title, and each user is offered the likeliest unseen titles of their own group. The work
+is linear in the pairs: there is no table of title pairs and no score for each user and title.
+Sums shrink a busy user or a hit title before each shuffle, and joins on them can be split.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.operators.skew import lookup_join, number_in_order
+from viewtide.functions.numbers import steps
+from viewtide.operators.skew import logarithmic_bin, lookup_join, number_in_order
 from viewtide.schemas import STARTED
+from viewtide.session import materialize
 
 RECOMMENDATIONS = 10
-# Two titles are companions when a user started them at most this many titles apart.
-COMPANION_DISTANCE = 5
-# Companions added to every title's total, so that a rarely seen title makes only weak rules.
-SHRINKAGE = 50
-# Weaker associations are mostly chance; leaving them out of the model raises held-out hits.
-MIN_CONFIDENCE = 0.01
+GROUPS = 8
+PASSES = 4
+# Each group starts with this many views in proportion to overall popularity.
+PRIOR_VIEWS = 20
+PLACES_PER_PAGE = 1024
 
 
 def first_starts(stored: DataFrame) -> DataFrame:
@@ -29,62 +30,91 @@ def first_starts(stored: DataFrame) -> DataFrame:
 
 def mark_held_out(views: DataFrame, min_titles: int = 3) -> DataFrame:
     """Mark as ``held_out`` the latest title of each user who has at least ``min_titles``."""
-    in_time = _viewing_order()
-    is_last = F.lead("movie_id").over(in_time).isNull()
-    return views.withColumn("held_out", is_last & (F.row_number().over(in_time) >= min_titles))
-
-
-def companion_rules(views: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Rules from a title to a ``companion``; ``confidence`` is its share of all companions."""
-    ahead = [F.lead("movie_id", n + 1).over(_viewing_order()) for n in range(COMPANION_DISTANCE)]
-    near = views.select("movie_id", F.array(*ahead).alias("ahead"))
-    near = near.select("movie_id", F.explode("ahead").alias("other")).dropna()
-    both_ways = near.select(
-        F.stack(F.lit(2), "movie_id", "other", "other", "movie_id").alias("movie_id", "companion")
+    latest = F.when(F.count("*") >= min_titles, F.max(F.struct("event_ts", "movie_id"))["movie_id"])
+    users = views.groupBy("user_id").agg(latest.alias("latest"))
+    marked = lookup_join(views, users, "user_id", "inner")
+    return marked.withColumn("held_out", F.equal_null("movie_id", "latest")).drop("latest")
+
+
+def taste_groups(views: DataFrame, groups: int = GROUPS, passes: int = PASSES) -> DataFrame:
+    """Each title's ``chances``, its probability in each group.
+
+    The groups start as the audiences of the most popular titles, so the result is repeatable.
+    """
+    popular = views.groupBy("movie_id").count().orderBy(F.desc("count"), "movie_id").take(groups)
+    seeds = [F.col("movie_id") == title.movie_id for title in popular] or [F.lit(False)]
+    leanings = F.array(*(F.count_if(seed).cast("double") for seed in seeds)).alias("leanings")
+    users = views.groupBy("user_id").agg(F.count("*").alias("titles"), leanings)
+    titles = _fit_titles(views, users, len(seeds))
+    for _ in range(passes - 1):
+        titles = _fit_titles(views, _fit_users(views, titles, len(seeds)), len(seeds))
+    return titles
+
+
+def recommend(views: DataFrame, top_n: int = RECOMMENDATIONS, groups: int = GROUPS) -> DataFrame:
+    """For each user of ``views``, their group's ``top_n`` likeliest titles that are new to them."""
+    titles = taste_groups(views, groups)
+    group = F.array_position("leanings", F.array_max("leanings")) - 1
+    # However many of them a user has seen, this many leading titles hold top_n unseen ones.
+    users = _fit_users(views, titles, groups).select(
+        "user_id", group.alias("group"), (F.col("titles") + top_n).alias("depth")
     )
-    total = F.sum("count").over(Window.partitionBy("movie_id"))
-    rules = both_ways.groupBy("movie_id", "companion").count().select(
-        "movie_id", "companion", (F.col("count") / (total + SHRINKAGE)).alias("confidence")
+    first, depth = F.col("first"), F.col("depth")
+    pages = users.withColumn("first", F.explode(steps(F.lit(1), depth, PLACES_PER_PAGE)))
+    places = F.explode(steps(first, F.least(first + PLACES_PER_PAGE - 1, depth), 1))
+    offered = lookup_join(
+        pages.withColumn("place", places), _rankings(titles), ["group", "place"], "inner"
+    )
+    unseen = offered.join(views, ["user_id", "movie_id"], "left_anti")
+    # Spark applies the rank limit in every task before the shuffle, so no task sees a whole user.
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place")).alias("rank")
+    return unseen.select("user_id", rank, "movie_id", "score").where(F.col("rank") <= top_n)
+
+
+def _fit_users(views: DataFrame, titles: DataFrame, groups: int) -> DataFrame:
+    """Each user's number of ``titles``, and ``leanings``: each group's relative likelihood."""
+    fits = F.array_compact(_sums(F.transform("chances", lambda chance: F.log(chance)), groups))
+    users = lookup_join(views, titles, "movie_id", "inner").groupBy("user_id")
+    users = users.agg(F.count("*").alias("titles"), fits.alias("fits"))
+    return users.withColumn(
+        "leanings", F.transform("fits", lambda fit: F.exp(fit - F.array_max("fits")))
     )
-    return rules.where(F.col("confidence") >= min_confidence)
 
 
-def recommend(
-    views: DataFrame, top_n: int = RECOMMENDATIONS, min_confidence: float = MIN_CONFIDENCE
-) -> DataFrame:
-    """For each user of ``views``, the ``top_n`` best-scoring titles that they have not started."""
-    rules = companion_rules(views, min_confidence)
-    by_rule = lookup_join(views, rules, "movie_id", "inner").select(
-        "user_id", F.col("companion").alias("movie_id"), "confidence"
+def _fit_titles(views: DataFrame, users: DataFrame, groups: int) -> DataFrame:
+    """Share out every view among the groups. It says less the more titles its user has seen."""
+    total = F.aggregate("leanings", F.lit(0.0), lambda so_far, leaning: so_far + leaning)
+    scale = F.greatest(total, F.lit(1.0)) * F.sqrt("titles")
+    weights = users.select(
+        "user_id", F.transform("leanings", lambda part: part / scale).alias("weights")
+    )
+    titles = lookup_join(views, weights, "user_id", "inner").groupBy("movie_id")
+    titles = materialize(
+        titles.agg(F.count("*").alias("views"), _sums(F.col("weights"), groups).alias("weights"))
     )
-    popularity = _popularity(views)
-    # However many of them a user has seen, this many popular titles hold top_n unseen ones.
-    leading = F.sequence(F.lit(1), F.col("count") + top_n)
-    places = views.groupBy("user_id").count().select("user_id", F.explode(leading).alias("place"))
-    popular = lookup_join(places, popularity, "place", "inner").select("user_id", "movie_id")
-    seen = views.select("user_id", "movie_id", F.lit(True).alias("seen"))
-
-    evidence = by_rule.unionByName(popular, True).unionByName(seen, True)
-    # A decimal sum is the same in any order, so ties rank alike in every run.
-    support = F.sum(F.col("confidence").cast("decimal(8,8)"))
-    candidates = evidence.groupBy("user_id", "movie_id").agg(
-        support.alias("support"), F.max("seen").alias("seen")
+    all_views, sizes = titles.agg(F.sum("views"), _sums(F.col("weights"), groups)).first()
+    prior = PRIOR_VIEWS * F.col("views") / F.lit(all_views)
+    sizes = F.lit(sizes).cast("array<double>")
+    chances = F.zip_with("weights", sizes, lambda own, size: (own + prior) / (size + PRIOR_VIEWS))
+    return titles.select("movie_id", chances.alias("chances"))
+
+
+def _rankings(titles: DataFrame) -> DataFrame:
+    """Every title's ``score`` and ``place`` in each ``group``.
+
+    Scores are rounded, so that the order of summing cannot break a tie. A hash does, and thereby
+    cuts the long tail of equally rare titles into chunks.
+    """
+    scored = titles.select("movie_id", F.posexplode("chances").alias("group", "score"))
+    scored = scored.withColumn("score", F.round("score", 12))
+    falling = -F.col("score")
+    among_equals = F.struct(
+        falling.alias("falling"), F.pmod(F.hash("movie_id"), F.lit(256)).alias("lot")
     )
-    unseen = lookup_join(candidates.where(F.col("seen").isNull()), popularity, "movie_id", "inner")
-    scored = unseen.withColumn("score", F.zeroifnull("support").cast("double") + F.col("share"))
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
-    ranked = scored.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= top_n).select("user_id", "rank", "movie_id", "score")
-
-
-def _popularity(views: DataFrame) -> DataFrame:
-    """Each title's ``share`` of all views and its ``place`` by that share."""
-    total = views.agg(F.count("*")).scalar()
-    titles = views.groupBy("movie_id").count().select(
-        "movie_id", (F.col("count") / total).alias("share")
+    return number_in_order(
+        scored, ["group"], ["movie_id"], [logarithmic_bin(falling), among_equals], "place"
     )
-    return number_in_order(titles, [], ["movie_id"], [-F.col("share")], "place")
 
 
-def _viewing_order() -> WindowSpec:
-    return Window.partitionBy("user_id").orderBy("event_ts", "movie_id")
+def _sums(vectors: Column, length: int) -> Column:
+    return F.array(*(F.sum(F.get(vectors, at)) for at in range(length)))

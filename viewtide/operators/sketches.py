@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.daily import TOP_MOVIES, rank_movies
-from viewtide.operators.retention import DAY_NUMBERS, retention_rows, viewer_days, with_cohort
 from viewtide.schemas import STARTED
 
 # 2^15 registers give a standard error of 0.6% and at most 32 kB per sketch.
@@ -53,23 +52,8 @@ def top_movies(stored: DataFrame, top_n: int = TOP_MOVIES) -> DataFrame:
     return rank_movies(movies.agg(starters.alias("view_count")), top_n)
 
 
-def cohort_retention(stored: DataFrame) -> DataFrame:
-    """Retention with exact cohorts and estimated returns, without merging versions."""
-    day = F.col("day_number")
-    size = F.count_if(day == 0)
-    returns = [
-        F.least(F.hll_sketch_estimate(_sketch_users(day == number)), size)
-        for number in DAY_NUMBERS[1:]
-    ]
-    cohorts = with_cohort(viewer_days(stored)).groupBy("cohort_date").agg(
-        size.alias("cohort_size"), F.array(size, *returns).alias("returns")
-    )
-    return retention_rows(cohorts)
-
-
-def _sketch_users(where: Column | None = None) -> Column:
+def _sketch_users() -> Column:
     # Sketches skip empty strings, but the empty user id is a user, so they are fed its hash.
-    user = F.xxhash64("user_id")
-    sketch = F.hll_sketch_agg(user if where is None else F.when(where, user), SKETCH_BITS)
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS)
     # Until a sketch has been merged once, its estimate depends on the order of its input.
     return F.hll_union(sketch, sketch)

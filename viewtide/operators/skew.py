@@ -75,7 +75,7 @@ def exact_quantiles(
     """
     values = rows.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
     counts = values.groupBy(*keys, "value").agg(F.count("*").alias("size"))
-    counts = counts.withColumn("bin", _bin(F.col("value")))
+    counts = counts.withColumn("bin", logarithmic_bin(F.col("value")))
     positions = {name: (F.col("total") - 1) * q for name, q in quantiles.items()}
 
     def holds(position: Column) -> Column:
@@ -99,7 +99,7 @@ def exact_quantiles(
     )
 
 
-def _bin(value: Column) -> Column:
+def logarithmic_bin(value: Column) -> Column:
     """A logarithmic bin number that never falls as ``value`` rises."""
     smallest_exponent = -1075
     magnitude = F.floor((F.log2(F.abs(value)) - smallest_exponent) * BINS_PER_DOUBLING)

@@ -68,9 +68,9 @@ def _cluster(profiles: DataFrame, start: Column) -> tuple[Centres, list[Row]]:
         regrouped = _describe(profiles, nearest, assigned)
         moved, users = sum(c.moved for c in regrouped), sum(c.users for c in regrouped)
         if centres and len(regrouped) <= len(clusters) and moved <= SETTLED_SHARE * users:
-            break
+            return centres, clusters
         centres, assigned, clusters = means, nearest, regrouped
-    return centres, clusters
+    raise RuntimeError(f"the tiers did not settle in {MAX_PASSES} passes")
 
 
 def _describe(profiles: DataFrame, cluster: Column, previous: Column) -> list[Row]:

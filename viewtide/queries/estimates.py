@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.operators import daily, requests, sketches
+from viewtide.operators import daily, requests, retention, sketches
 from viewtide.sources.inputs import read_input
 from viewtide.sources.warehouse import Warehouse
 
@@ -30,8 +30,12 @@ def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention with exact cohorts and estimated returns, superseded versions included."""
-    return sketches.cohort_retention(read_input(spark, data_dir, "movie_events"))
+    """Retention without the shuffle that merges versions, so superseded ones count too.
+
+    Exact cohorts need one row per user and day anyway; counting those is cheaper than a sketch.
+    """
+    stored = read_input(spark, data_dir, "movie_events")
+    return retention.cohort_retention(retention.viewer_days(stored))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

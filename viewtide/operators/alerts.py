@@ -1,7 +1,6 @@
 """Alert rules, the states they go through, and the muting and grouping of firing alerts.
 
 A *breach* is one row per rule, label set and tick at which the rule's condition holds.
-Breaches are already reduced to ticks, so an alert has at most 5,760 of them in a day.
 """
 
 from collections.abc import Sequence
@@ -11,13 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide import metric_names as names
+from viewtide.functions.histograms import bucket_quantile
 from viewtide.functions.labels import label, label_set
 from viewtide.functions.numbers import above
-from viewtide.functions.times import seconds_after, seconds_between
+from viewtide.functions.times import epoch_hour, seconds_after, seconds_between
 from viewtide.operators import service_levels
 from viewtide.operators.request_windows import BUCKET_COLUMNS
-from viewtide.operators.series import LONG_RANGE_S, STEP_S, instant_values, selector
+from viewtide.operators.series import LONG_RANGE_S, STEP_S, selector, value_of
 from viewtide.operators.skew import lookup_join
+from viewtide.session import checkpointed
 
 WARNING, CRITICAL = "warning", "critical"
 PENDING, FIRING, RESOLVED = "pending", "firing", "resolved"
@@ -50,61 +51,79 @@ ROUTE_BY = ("alertname", "job", "severity")
 
 def error_breaches(samples: DataFrame) -> DataFrame:
     """Breaches of the error-rate and availability rules, from the request counters."""
-    rates = service_levels.error_rate(samples)
-    return _error_rules(rates.where(above(F.col("error_rate"), MAX_ERROR_RATE)))
+    return request_breaches(samples.where(selector(names.REQUESTS, names.ERRORS)))
 
 
 def latency_breaches(samples: DataFrame) -> DataFrame:
     """Breaches of the two latency rules, from the duration histograms."""
-    latencies = service_levels.latency_quantiles(samples, {"p95_s": 0.95})
-    return _latency_rules(latencies.where(above(F.col("p95_s"), MAX_P95_S)))
+    return request_breaches(samples.where(selector(names.REQUEST_DURATION.bucket)))
 
 
-def gauge_breaches(samples: DataFrame) -> DataFrame:
-    """Breaches of the target-down and consumer-lag rules."""
-    down = instant_values(samples.where(selector(names.UP))).where(F.col("value") == 0)
-    behind = service_levels.consumer_lag(samples).where(F.col("lag") > MAX_LAG)
-    return breaches_of(down, F.col("labels"), {SERVICE_DOWN: F.col("value")}).unionByName(
-        breaches_of(behind, label_set("consumergroup", "topic"), {CONSUMER_LAG: F.col("lag")})
+def request_breaches(samples: DataFrame) -> DataFrame:
+    """Breaches of the four error and latency rules; all their counters are rated together."""
+    p95 = bucket_quantile(F.col("buckets"), 0.95)
+    jobs = service_levels.job_health(samples).withColumn("p95_s", p95)
+    return _request_rules(
+        jobs, above(F.col("error_rate"), MAX_ERROR_RATE), above(F.col("p95_s"), MAX_P95_S)
     )
 
 
+def gauge_breaches(samples: DataFrame) -> DataFrame:
+    """Breaches of the target-down and consumer-lag rules; both gauges are aligned together."""
+    lines, value = service_levels.gauge_lines(samples, names.UP, names.CONSUMER_LAG), F.col("value")
+    return breaches_of(lines, F.col("labels"), {
+        SERVICE_DOWN: (value_of(names.UP) == 0, value),
+        CONSUMER_LAG: (value_of(names.CONSUMER_LAG) > MAX_LAG, value),
+    })
+
+
 def all_breaches(samples: DataFrame) -> DataFrame:
     """Breaches of all six rules."""
-    of_requests = error_breaches(samples).unionByName(latency_breaches(samples))
-    return of_requests.unionByName(gauge_breaches(samples))
+    return request_breaches(samples).unionByName(gauge_breaches(samples))
 
 
 def window_breaches(windows: DataFrame) -> DataFrame:
     """Breaches of the four error and latency rules, from exact counts in request windows."""
     ticks = windows.where(F.col("range_s") == LONG_RANGE_S).withColumnRenamed("window_end", "ts")
     fast_share = F.col(BUCKET_COLUMNS[MAX_P95_S]) / F.col("requests")
-    return _error_rules(ticks.where(F.col("error_rate") > MAX_ERROR_RATE)).unionByName(
-        _latency_rules(ticks.where(fast_share < 0.95))
-    )
+    return _request_rules(ticks, F.col("error_rate") > MAX_ERROR_RATE, fast_share < 0.95)
 
 
-def breaches_of(rows: DataFrame, labels: Column, values: dict[Rule, Column]) -> DataFrame:
-    """Make each of ``rows`` a breach of every rule in ``values`` that covers its job."""
+def breaches_of(
+    rows: DataFrame, labels: Column, rules: dict[Rule, tuple[Column, Column]]
+) -> DataFrame:
+    """The breaches among ``rows``, given each rule's condition and the value that it reports."""
     cases = [
         F.struct(
             F.lit(rule.name).alias("alertname"),
             F.lit(rule.severity).alias("severity"),
             F.lit(rule.hold_s).alias("hold_s"),
             value.alias("value"),
-            (F.lit(True) if rule.job is None else F.col("job") == rule.job).alias("covered"),
+            (holds if rule.job is None else holds & (F.col("job") == rule.job)).alias("breached"),
         )
-        for rule, value in values.items()
+        for rule, (holds, value) in rules.items()
     ]
     breaches = rows.select(labels.alias("labels"), "ts", F.inline(F.array(*cases)))
-    return breaches.where("covered").select(*ALERT, "ts", "value")
+    return breaches.where("breached").select(*ALERT, "ts", "value")
 
 
 def alert_states(breaches: DataFrame) -> DataFrame:
-    """Each breach with the start of its unbroken run, and whether it is pending or firing."""
-    runs = _with_active_since(breaches, "ts", "ts")
-    held = seconds_between("active_since", "ts") >= F.col("hold_s")
-    return runs.withColumn("state", F.when(held, FIRING).otherwise(PENDING)).drop("hold_s")
+    """Each breach with the start of its unbroken run, and whether it is pending or firing.
+
+    Runs are found hour by hour. Only those that touch an hour's edge are then joined up, so an
+    alert's history meets in one task as at most two rows an hour.
+    """
+    hourly = _with_active_since(breaches.withColumn("hour", epoch_hour("ts")), "ts", "ts", "hour")
+    hourly = checkpointed(hourly.withColumnRenamed("active_since", "first"))
+    pieces = hourly.groupBy(*ALERT, "first").agg(F.max("ts").alias("last"))
+    before = epoch_hour(seconds_after("first", -STEP_S))
+    after = epoch_hour(seconds_after("last", STEP_S))
+    joined = _with_active_since(pieces.where(before != after), "first", "last")
+    since = F.coalesce("active_since", "first")
+    state = F.when(seconds_between(since, "ts") >= F.col("hold_s"), FIRING).otherwise(PENDING)
+    states = hourly.join(joined.drop("last"), [*ALERT, "first"], "left")
+    states = states.withColumns({"active_since": since, "state": state})
+    return states.drop("hold_s", "hour", "first")
 
 
 def unbroken_runs(pieces: DataFrame, first: str, last: str, *within: str) -> DataFrame:
@@ -170,14 +189,14 @@ def episodes(alerts: DataFrame) -> DataFrame:
     )
 
 
-def _error_rules(rows: DataFrame) -> DataFrame:
-    rate = F.col("error_rate")
-    return breaches_of(rows, label_set("job"), {HIGH_ERROR_RATE: rate, AVAILABILITY_SLO: 1 - rate})
-
-
-def _latency_rules(rows: DataFrame) -> DataFrame:
-    p95 = F.col("p95_s")
-    return breaches_of(rows, label_set("job"), {HIGH_LATENCY: p95, LATENCY_SLO: p95})
+def _request_rules(jobs: DataFrame, failing: Column, slow: Column) -> DataFrame:
+    rate, p95 = F.col("error_rate"), F.col("p95_s")
+    return breaches_of(jobs, label_set("job"), {
+        HIGH_ERROR_RATE: (failing, rate),
+        AVAILABILITY_SLO: (failing, 1 - rate),
+        HIGH_LATENCY: (slow, p95),
+        LATENCY_SLO: (slow, p95),
+    })
 
 
 def _with_active_since(pieces: DataFrame, first: str, last: str, *within: str) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from viewtide import metric_names as names
 from viewtide.functions.histograms import INFINITY, REQUEST_BOUNDS, RUN_BOUNDS, bound_label
 from viewtide.functions.labels import label_set
-from viewtide.functions.numbers import ceil_to, steps
+from viewtide.functions.numbers import ceil_to, floor_to, steps
 from viewtide.functions.times import SECOND
 from viewtide.operators.requests import classify
-from viewtide.operators.series import SERIES, STEP_S
+from viewtide.operators.series import SERIES, STEP_S, TICKS_PER_BLOCK
 
 REQUEST_LABELS = ("job", "instance", "method", "endpoint")
 # The labels that tell apart the series of one metric on one target. A series has at most one.
@@ -24,6 +24,11 @@ DETAIL_LABELS = ("status", "error_type", "event_type", "le")
 
 def request_samples(requests: DataFrame, step_s: int = STEP_S) -> DataFrame:
     """Request counters, error counters and duration histograms for every target and endpoint."""
+    return accumulate(request_increments(requests, step_s), step_s)
+
+
+def request_increments(requests: DataFrame, step_s: int = STEP_S) -> DataFrame:
+    """The ``amount`` that requests add to each of those series at each ``tick``."""
     measured = classify(requests).withColumn("tick", ceil_to(F.unix_micros("ts"), step_s * SECOND))
     increments = [
         _increment(names.REQUESTS, F.count("*"), status=F.col("status")),
@@ -34,7 +39,7 @@ def request_samples(requests: DataFrame, step_s: int = STEP_S) -> DataFrame:
         ),
         *_histogram(names.REQUEST_DURATION, REQUEST_BOUNDS),
     ]
-    return _accumulate(measured, REQUEST_LABELS, ["status", "error_type"], increments, step_s)
+    return _per_tick(measured, REQUEST_LABELS, ["status", "error_type"], increments)
 
 
 def run_samples(runs: DataFrame, step_s: int = 3600) -> DataFrame:
@@ -45,7 +50,7 @@ def run_samples(runs: DataFrame, step_s: int = 3600) -> DataFrame:
         *_histogram(names.RUN_DURATION, RUN_BOUNDS),
     ]
     observed = runs.withColumn("tick", ceil_to(ended, step_s * SECOND))
-    return _accumulate(observed, [], ["status"], increments, step_s)
+    return accumulate(_per_tick(observed, [], ["status"], increments), step_s)
 
 
 def published_samples(accepted: DataFrame, step_s: int = STEP_S) -> DataFrame:
@@ -55,7 +60,35 @@ def published_samples(accepted: DataFrame, step_s: int = STEP_S) -> DataFrame:
         "tick": ceil_to(F.unix_micros("received_at"), step_s * SECOND),
     })
     increments = [_increment(names.PUBLISHED, F.count("*"), event_type=F.col("event_type"))]
-    return _accumulate(observed, ["job"], ["event_type"], increments, step_s)
+    return accumulate(_per_tick(observed, ["job"], ["event_type"], increments), step_s)
+
+
+def accumulate(increments: DataFrame, step_s: int = STEP_S) -> DataFrame:
+    """Running totals of ``increments`` at every tick from a series' first to the last of all.
+
+    Totals run within blocks of time, each of which opens with the sum of the blocks before it, so
+    a long series spreads over many tasks.
+    """
+    step, tick, block = step_s * SECOND, F.col("tick"), F.col("block")
+    length, end = step * TICKS_PER_BLOCK, increments.agg(F.max(tick)).scalar()
+    in_block = Window.partitionBy(*SERIES, block).orderBy(tick)
+    gains = increments.withColumn("block", floor_to(tick, length))
+    gains = gains.select(*SERIES, block, tick, F.sum("amount").over(in_block).alias("gain"))
+
+    in_series = Window.partitionBy(*SERIES).orderBy(block)
+    blocks = gains.groupBy(*SERIES, block).agg(F.max("gain").alias("gain")).withColumns({
+        "carried": F.sum("gain").over(in_series),
+        "until": F.coalesce(F.lead(block).over(in_series), end),
+    })
+    later = F.explode(steps(block + length, F.col("until"), length))
+    openings = blocks.select(*SERIES, "carried", later.alias("block")).withColumn("tick", block)
+
+    totals = gains.unionByName(openings, allowMissingColumns=True).withColumns({
+        "value": sum(F.zeroifnull(F.max(part).over(in_block)) for part in ("carried", "gain")),
+        "until": F.least(F.lead(tick).over(in_block) - 1, block + length - 1, end),
+    })
+    filled = totals.withColumn("at", F.explode(steps(tick, F.col("until"), step)))
+    return filled.select(*SERIES, F.timestamp_micros("at").alias("ts"), "value")
 
 
 def flatten_labels(samples: DataFrame, *target: str) -> DataFrame:
@@ -90,26 +123,16 @@ def _histogram(metrics: names.Histogram, bounds: Sequence[float]) -> list[Column
     ]
 
 
-def _accumulate(
+def _per_tick(
     observations: DataFrame,
     target: Sequence[str],
     split_by: Sequence[str],
     increments: Sequence[Column],
-    step_s: int,
 ) -> DataFrame:
-    """Running totals of ``increments`` at every tick from a series' first to the log's last."""
-    tick = F.col("tick")
-    slots = observations.groupBy(*target, *split_by, tick).agg(F.array(*increments).alias("added"))
+    slots = observations.groupBy(*target, *split_by, "tick").agg(
+        F.array(*increments).alias("added")
+    )
     detail_name, detail = F.col("detail_name"), F.col("detail")
     details = {name: F.when(detail_name == name, detail) for name in DETAIL_LABELS}
-    added = slots.select(*target, tick, F.inline("added")).where(F.col("amount").isNotNull())
-    added = added.select("metric", label_set(*target, **details).alias("labels"), tick, "amount")
-    in_time = Window.partitionBy(*SERIES).orderBy(tick)
-    totals = added.withColumns(
-        {"value": F.sum("amount").over(in_time), "next_tick": F.lead(tick).over(in_time)}
-    )
-    holds_until = F.coalesce(F.col("next_tick") - 1, observations.agg(F.max(tick)).scalar())
-    filled = totals.withColumn("holds_until", holds_until).withColumn(
-        "at", F.explode(steps(tick, F.col("holds_until"), step_s * SECOND))
-    )
-    return filled.select(*SERIES, F.timestamp_micros("at").alias("ts"), "value")
+    added = slots.select(*target, "tick", F.inline("added")).where(F.col("amount").isNotNull())
+    return added.select("metric", label_set(*target, **details).alias("labels"), "tick", "amount")

@@ -8,13 +8,15 @@ Parsing labels costs more than all the arithmetic here. Named expressions over t
 therefore be passed as ``tags``: they become columns, but are evaluated only once per block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.labels import label
-from viewtide.functions.numbers import at_least, ceil_to, floor_to, is_finite, steps
+from viewtide.functions.numbers import at_least, below, ceil_to, floor_to, is_finite, steps
 from viewtide.functions.times import SECOND
 
 SERIES = ["metric", "labels"]
@@ -28,6 +30,32 @@ LONG_RANGE_S = 300
 TICKS_PER_BLOCK = 240
 
 
+class Period(NamedTuple):
+    """The time from ``start`` to ``end``, both included. None leaves an end open."""
+
+    start: datetime | None = None
+    end: datetime | None = None
+
+    def extended_back(self, seconds: int) -> "Period":
+        """The period with its start moved that much earlier."""
+        return Period(self.start and self.start - timedelta(seconds=seconds), self.end)
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``ts`` lies in the period; a scan can skip the others."""
+        rows = rows if self.start is None else rows.where(F.col("ts") >= self.start)
+        return rows if self.end is None else rows.where(F.col("ts") <= self.end)
+
+    def evaluate(
+        self, indicator: Callable[[DataFrame], DataFrame], samples: DataFrame
+    ) -> DataFrame:
+        """An indicator at the period's ticks, from just the samples that they can see."""
+        seen = self.extended_back(max(LONG_RANGE_S, LOOKBACK_S)).within(samples)
+        return self.within(indicator(seen))
+
+
+ALL_TIME = Period()
+
+
 def selector(*metrics: str, **labels: str) -> Column:
     """True for samples of one of ``metrics`` that carry all the given label values."""
     matches = F.col("metric").isin(*metrics)
@@ -42,13 +70,13 @@ def finite_samples(samples: DataFrame) -> DataFrame:
     return finite.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
 
 
-def ticks(samples: DataFrame, step_s: int = STEP_S) -> DataFrame:
-    """Every tick ``ts`` from the first sample to the last."""
+def ticks(samples: DataFrame, period: Period = ALL_TIME, step_s: int = STEP_S) -> DataFrame:
+    """Every tick ``ts`` of a period, whose open ends are at the first and the last sample."""
     step = step_s * SECOND
     block, start, end = step * TICKS_PER_BLOCK, F.col("start"), F.col("end")
-    span = samples.agg(
-        ceil_to(F.unix_micros(F.min("ts")), step).alias("start"),
-        F.unix_micros(F.max("ts")).alias("end"),
+    span = period.within(samples).agg(
+        ceil_to(F.unix_micros(F.coalesce(F.lit(period.start), F.min("ts"))), step).alias("start"),
+        F.unix_micros(F.coalesce(F.lit(period.end), F.max("ts"))).alias("end"),
     )
     blocks = span.select(F.explode(steps(start, end, block)).alias("start"), end)
     each = blocks.select(F.explode(steps(start, F.least(end, start + block - 1), step)).alias("at"))
@@ -84,8 +112,9 @@ def counter_rates(
 ) -> DataFrame:
     """Every counter's per-second rate over ``[ts - range_s, ts]``, where it has two samples.
 
-    A drop is a restart and adds the new value. With running totals, a range is described by its
-    first and last sample alone, so a sample goes to about two ticks however long the range is.
+    A drop beyond floating-point noise is a restart and adds the new value. With running totals, a
+    range is described by its first and last sample alone, so a sample goes to about two ticks
+    however long the range is.
     """
     ranges = _ranges(finite_samples(samples), _Blocks(step_s * SECOND, range_s * SECOND), tags)
     return ranges.where(F.col("gaps") > 0).select(
@@ -167,7 +196,7 @@ def _ranges(samples: DataFrame, blocks: _Blocks, tags: Sequence[Column]) -> Data
     ``gaps`` samples apart. ``head`` and ``tail`` are their distances to the ends of the range.
     """
     reach, at, value = blocks.reach, F.col("at"), F.col("value")
-    restarted = value < F.col("previous")
+    restarted = below(value, F.col("previous"))
     gain = F.when(restarted, value).otherwise(value - F.coalesce("previous", value))
     points = samples.withColumn("at", F.unix_micros("ts"))
     points = blocks.ordered(points, tags, gained=F.sum(gain), restarts=F.count_if(restarted))

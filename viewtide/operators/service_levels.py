@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from viewtide import metric_names as names
 from viewtide.functions.histograms import bucket, bucket_quantile
-from viewtide.functions.labels import label, label_columns
+from viewtide.functions.labels import label, label_columns, label_set
 from viewtide.functions.numbers import Bands, below
 from viewtide.operators.series import (
+    ALL_TIME,
     LONG_RANGE_S,
     SHORT_RANGE_S,
+    Period,
     counter_rates,
     instant_values,
     selector,
@@ -56,19 +58,33 @@ def published_per_minute(samples: DataFrame) -> DataFrame:
     )
 
 
-def error_rate(samples: DataFrame, range_s: int = LONG_RANGE_S) -> DataFrame:
-    """Each job's errors over its requests, and its availability; null while it has no traffic.
+def job_health(samples: DataFrame, range_s: int = LONG_RANGE_S) -> DataFrame:
+    """Each job's rate of ``requests``, its ``error_rate`` and its latency ``buckets``, in one pass.
 
-    An error series begins with the first error, so a job without any has a rate of 0.
+    An error series begins with the first error, so a job without any has an error rate of 0. It is
+    null while the job has no traffic.
     """
-    counters = samples.where(selector(names.REQUESTS, names.ERRORS))
-    jobs = counter_rates(counters, range_s, *label_columns("job")).groupBy("ts", "job").agg(
+    counters = samples.where(selector(names.REQUESTS, names.ERRORS, names.REQUEST_DURATION.bucket))
+    tags = (*label_columns("job"), label("le").try_cast("double").alias("bound"))
+    bound, observed = F.col("bound"), F.col("observed")
+    sums = counter_rates(counters, range_s, *tags).groupBy("ts", "job", bound).agg(
         F.sum(value_of(names.REQUESTS)).alias("requests"),
-        F.coalesce(F.sum(value_of(names.ERRORS)), F.lit(0.0)).alias("errors"),
+        F.sum(value_of(names.ERRORS)).alias("errors"),
+        F.sum(value_of(names.REQUEST_DURATION.bucket)).alias("observed"),
+    )
+    buckets = F.when(~F.isnan(bound) & F.isnotnull(bound + observed), bucket(bound, observed))
+    return sums.groupBy("ts", "job").agg(
+        F.sum("requests").alias("requests"),
+        F.try_divide(F.zeroifnull(F.sum("errors")), F.sum("requests")).alias("error_rate"),
+        F.sort_array(F.collect_list(buckets)).alias("buckets"),
     )
-    share = F.try_divide("errors", "requests")
+
+
+def error_rate(samples: DataFrame, range_s: int = LONG_RANGE_S) -> DataFrame:
+    """Each job's errors over its requests, and its availability; null while it has no traffic."""
+    jobs = job_health(samples.where(selector(names.REQUESTS, names.ERRORS)), range_s)
     return jobs.where(F.col("requests").isNotNull()).select(
-        "ts", "job", share.alias("error_rate"), (1 - share).alias("availability")
+        "ts", "job", "error_rate", (1 - F.col("error_rate")).alias("availability")
     )
 
 
@@ -92,13 +108,8 @@ def latency_quantiles(
     range_s: int = LONG_RANGE_S,
 ) -> DataFrame:
     """Each job's latency quantiles in seconds, from the rates of its histogram buckets."""
-    buckets, bound = samples.where(selector(names.REQUEST_DURATION.bucket)), F.col("bound")
-    tags = (*label_columns("job"), label("le").try_cast("double").alias("bound"))
-    sums = sum_by(counter_rates(buckets, range_s, *tags), "job", "bound")
-    histograms = sums.where(bound.isNotNull() & ~F.isnan(bound)).groupBy("ts", "job").agg(
-        F.sort_array(F.collect_list(bucket(bound, F.col("value")))).alias("buckets")
-    )
-    return histograms.select(
+    jobs = job_health(samples.where(selector(names.REQUEST_DURATION.bucket)), range_s)
+    return jobs.where(F.size("buckets") > 0).select(
         "ts",
         "job",
         *(bucket_quantile(F.col("buckets"), q).alias(name) for name, q in quantiles.items()),
@@ -112,38 +123,48 @@ def consumer_lag(samples: DataFrame) -> DataFrame:
     return sum_by(values, "consumergroup", "topic").withColumnRenamed("value", "lag")
 
 
+def gauge_lines(samples: DataFrame, *metrics: str) -> DataFrame:
+    """The given gauges at each tick, aligned in one pass.
+
+    Lag is summed per consumer group and topic, and partitions overall; other series stay apart.
+    """
+    metric, by_group = F.col("metric"), {name: label(name) for name in ("consumergroup", "topic")}
+    line = F.when(metric == names.CONSUMER_LAG, label_set(**by_group))
+    line = line.when(metric == names.TOPIC_PARTITIONS, "{}").otherwise(F.col("labels"))
+    values = instant_values(samples.where(selector(*metrics)), line.alias("line"))
+    lines = sum_by(values, "metric", "line")
+    return lines.select(metric, F.col("line").alias("labels"), "ts", "value")
+
+
 def broker_status(samples: DataFrame) -> DataFrame:
     """The number of brokers per series, and of partitions overall, each with its colour."""
-    value = F.col("value")
-    brokers = instant_values(samples.where(selector(names.BROKERS))).select(
-        F.lit("brokers").alias("gauge"), "labels", "ts", value, BROKER_BANDS.of(value).alias("band")
-    )
-    partitions = sum_by(instant_values(samples.where(selector(names.TOPIC_PARTITIONS)))).select(
-        F.lit("partitions"), F.lit("{}"), "ts", value, PARTITION_BANDS.of(value)
-    )
-    return brokers.union(partitions)
+    value, brokers = F.col("value"), F.col("metric") == names.BROKERS
+    band = F.when(brokers, BROKER_BANDS.of(value)).otherwise(PARTITION_BANDS.of(value))
+    gauge = F.when(brokers, "brokers").otherwise("partitions")
+    lines = gauge_lines(samples, names.BROKERS, names.TOPIC_PARTITIONS)
+    return lines.select(gauge.alias("gauge"), "labels", "ts", value, band.alias("band"))
 
 
-def sli_checks(samples: DataFrame, limits: SliLimits = SliLimits()) -> DataFrame:
-    """The producer's latency, error, lag and liveness checks at every tick.
+def sli_checks(
+    samples: DataFrame, period: Period = ALL_TIME, limits: SliLimits = SliLimits()
+) -> DataFrame:
+    """The producer's latency, error, lag and liveness checks at every tick of a period.
 
     A number that has no data is 0 and passes; a producer that has no data is down.
     """
-    buckets = samples.where(selector(names.REQUEST_DURATION.bucket, job=names.PRODUCER_JOB))
-    counters = samples.where(selector(names.REQUESTS, names.ERRORS, job=names.PRODUCER_JOB))
-    gauges = instant_values(samples.where(
+    health = period.evaluate(job_health, samples.where(label("job") == names.PRODUCER_JOB))
+    gauges = period.evaluate(instant_values, samples.where(
         selector(names.UP, job=names.PRODUCER_JOB)
         | selector(names.CONSUMER_LAG, consumergroup=names.INGEST_GROUP)
     ))
     indicators = (
-        latency_quantiles(buckets, {"p95": 0.95}).select("ts", "p95"),
-        error_rate(counters).select("ts", "error_rate"),
+        health.select("ts", "error_rate", bucket_quantile(F.col("buckets"), 0.95).alias("p95")),
         gauges.groupBy("ts").agg(
             F.sum(value_of(names.CONSUMER_LAG)).alias("lag"),
             F.count_if(value_of(names.UP) == 1).alias("targets_up"),
         ),
     )
-    report = ticks(samples)
+    report = ticks(samples, period)
     for indicator in indicators:
         report = report.join(indicator, "ts", "left")
     p95_ms, error_pct, lag = F.col("p95") * 1000, F.col("error_rate") * 100, F.col("lag")

@@ -2,25 +2,35 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide import metric_names as names
-from viewtide.functions.labels import label_set
+from viewtide.functions.histograms import bucket_quantile
+from viewtide.functions.labels import label, label_columns, label_set
 from viewtide.operators import panels, service_levels
 from viewtide.operators.retention import DAY_NUMBERS
 from viewtide.operators.series import (
+    ALL_TIME,
     SERIES,
     SHORT_RANGE_S,
+    Period,
     counter_rates,
-    instant_values,
     legend,
     selector,
     sum_by,
+    value_of,
 )
 from viewtide.sources.warehouse import Warehouse
 
-PLAIN_GAUGES = (names.BROKERS, names.MART_CONNECTIONS, names.STORE_MEMORY, names.STORE_QUERIES)
+GAUGES = (
+    names.BROKERS,
+    names.TOPIC_PARTITIONS,
+    names.CONSUMER_LAG,
+    names.MART_CONNECTIONS,
+    names.STORE_MEMORY,
+    names.STORE_QUERIES,
+)
 
 
 def product_panels(warehouse: Warehouse) -> DataFrame:
@@ -40,35 +50,11 @@ def product_panels(warehouse: Warehouse) -> DataFrame:
     ).select("panel", "item", "time", "value")
 
 
-def refresh_service_dashboard(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
+def refresh_service_dashboard(
+    warehouse: Warehouse, samples: DataFrame, period: Period = ALL_TIME
+) -> DataFrame:
     """Store each service panel's lines, and return their points with the lines' legend values."""
-    quantiles = service_levels.latency_quantiles(samples)
-    # The p95 gauge shows a line of the latency panel again, so both come from the same rows.
-    latencies = quantiles.withColumn("gauge", F.when(_is_producer(), F.col("p95"))).unpivot(
-        ["ts", "job"], [*service_levels.LATENCY_QUANTILES, "gauge"], "quantile", "seconds"
-    )
-    is_gauge = F.col("quantile") == "gauge"
-    latency_panel = F.when(is_gauge, "producer_p95").otherwise("latency")
-    latency_labels = label_set("job", quantile=F.when(~is_gauge, F.col("quantile")))
-    lines = _stacked(
-        _lines(
-            service_levels.request_rate(samples),
-            F.lit("request_rate"), label_set("job", "endpoint"), "per_second",
-        ),
-        _lines(
-            service_levels.error_share_by_type(samples),
-            F.lit("error_share"), label_set("job", "error_type"), "share",
-        ),
-        _lines(
-            service_levels.published_per_minute(samples),
-            F.lit("published_per_minute"), label_set("event_type"), "events",
-        ),
-        _lines(
-            service_levels.error_rate(samples).where(_is_producer()),
-            F.lit("producer_error_rate"), label_set("job"), "error_rate",
-        ),
-        _lines(latencies, latency_panel, latency_labels, "seconds"),
-    )
+    lines = _stacked(*(period.evaluate(part, samples) for part in (_traffic_lines, _health_lines)))
     points = warehouse.publish_report("service_lines", lines.dropna(subset="value"))
     panel, value = F.col("metric"), F.col("value")
     band = F.when(panel == "producer_p95", service_levels.P95_BANDS.of(value)).when(
@@ -79,33 +65,60 @@ def refresh_service_dashboard(warehouse: Warehouse, samples: DataFrame) -> DataF
     return described.withColumnRenamed("metric", "panel")
 
 
-def refresh_infrastructure_dashboard(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
+def refresh_infrastructure_dashboard(
+    warehouse: Warehouse, samples: DataFrame, period: Period = ALL_TIME
+) -> DataFrame:
     """Store the broker and database lines per tick, and return each line's legend."""
     counters = selector(names.STORE_ROWS_INSERTED) | selector(
         names.MART_ROWS_FETCHED, names.MART_ROWS_INSERTED, datname=names.MART_DATABASE
     )
-    partitions = sum_by(instant_values(samples.where(selector(names.TOPIC_PARTITIONS))))
-    lines = _stacked(
-        instant_values(samples.where(selector(*PLAIN_GAUGES))).drop("sample_ts"),
-        counter_rates(samples.where(counters), SHORT_RANGE_S),
-        _lines(partitions, F.lit(names.TOPIC_PARTITIONS), F.lit("{}"), "value"),
-        _lines(
-            service_levels.consumer_lag(samples),
-            F.lit(names.CONSUMER_LAG), label_set("consumergroup", "topic"), "lag",
-        ),
-    )
-    return legend(warehouse.publish_report("infrastructure_lines", lines), SERIES)
 
+    def lines(seen: DataFrame) -> DataFrame:
+        rates = counter_rates(seen.where(counters), SHORT_RANGE_S)
+        return _stacked(service_levels.gauge_lines(seen, *GAUGES), rates)
+
+    points = warehouse.publish_report("infrastructure_lines", period.evaluate(lines, samples))
+    return legend(points, SERIES)
+
+
+def _traffic_lines(samples: DataFrame) -> DataFrame:
+    """The three panels over one minute, from a single pass over their counters."""
+    metric, value = F.col("metric"), F.col("value")
 
-def _is_producer() -> Column:
-    return F.col("job") == names.PRODUCER_JOB
+    def per_counter(requests: Column, errors: Column, published: Column) -> Column:
+        chosen = F.when(metric == names.REQUESTS, requests).when(metric == names.ERRORS, errors)
+        return chosen.otherwise(published)
 
+    def kept(*labels: str) -> Column:
+        return label_set(**{name: label(name) for name in labels})
 
-def _lines(rows: DataFrame, metric: Column, labels: Column, value: str) -> DataFrame:
-    """Per-tick results in the shape of samples."""
-    return rows.select(
-        metric.alias("metric"), labels.alias("labels"), "ts", F.col(value).alias("value")
+    published = selector(names.PUBLISHED, job=names.PRODUCER_JOB)
+    counters = samples.where(selector(names.REQUESTS, names.ERRORS) | published)
+    line = per_counter(kept("job", "endpoint"), kept("job", "error_type"), kept("event_type"))
+    rates = counter_rates(counters, SHORT_RANGE_S, *label_columns("job"), line.alias("line"))
+    requests = F.sum(value_of(names.REQUESTS)).over(Window.partitionBy("ts", "job"))
+    panel = per_counter(*map(F.lit, ("request_rate", "error_share", "published_per_minute")))
+    shown = per_counter(value, F.try_divide(value, requests), value * 60)
+    point = _point(panel, F.col("line"), shown).alias("point")
+    return sum_by(rates, "metric", "job", "line").select("ts", point).select("ts", "point.*")
+
+
+def _health_lines(samples: DataFrame) -> DataFrame:
+    """The latency panel and the producer's two gauges, from a single pass over five minutes."""
+    quantiles, producer = service_levels.LATENCY_QUANTILES, F.col("job") == names.PRODUCER_JOB
+    jobs = service_levels.job_health(samples).withColumns(
+        {name: bucket_quantile(F.col("buckets"), q) for name, q in quantiles.items()}
     )
+    return jobs.select("ts", F.inline(F.array(
+        *(_point("latency", label_set("job", quantile=F.lit(q)), F.col(q)) for q in quantiles),
+        _point("producer_p95", label_set("job"), F.when(producer, F.col("p95"))),
+        _point("producer_error_rate", label_set("job"), F.when(producer, F.col("error_rate"))),
+    )))
+
+
+def _point(panel: Column | str, labels: Column, value: Column) -> Column:
+    """A panel's value at one tick, in the shape of a sample."""
+    return F.struct(F.lit(panel).alias("metric"), labels.alias("labels"), value.alias("value"))
 
 
 def _stacked(*parts: DataFrame) -> DataFrame:

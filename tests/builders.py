@@ -75,6 +75,7 @@ def request(second: float, **changes) -> dict:
 
 def mart_row(on: int, name: str, value) -> dict:
     return {
+        "id": next(_ids),
         "metric_date": day(on),
         "metric_name": name,
         "metric_value": json.dumps({"value": value}),

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tests.awkward import write_awkward_tables
+from tests.builders import deliver
 from viewtide import Warehouse, build_session
 
 
@@ -43,6 +44,18 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run a ready-made query on input tables that are given as lists of rows."""
+
+    def run(query, **tables):
+        for name, rows in tables.items():
+            deliver(tmp_path, name, rows)
+        return query(spark, str(tmp_path))
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for the rest of one test."""

@@ -38,8 +38,10 @@ def test_from_a_load_to_a_purged_copy(spark, run, warehouse, tmp_path):
 
 def test_checks_exit_with_one_when_they_fail(run, tmp_path):
     deliver(tmp_path, "metric_samples", [sample("up", 0, 1, job="producer")])
-    code, [verdict] = run(f"check-service-levels --input {tmp_path}")
+    code, [verdict] = run(f"check-service-levels --input {tmp_path} --until 2026-01-01T00:05:14")
     assert (code, verdict["failed_checks"]) == (0, [])
+    code, [verdict] = run(f"check-service-levels --input {tmp_path}")
+    assert (code, verdict["failed_checks"]) == (1, ["producer_up"])
 
     deliver(tmp_path, "request_log", [request(0), request(60)])
     assert run(f"check-load --input {tmp_path}") == (1, [{"failed_endpoints": 1}])
@@ -51,6 +53,9 @@ def test_streamed_lines_refresh_the_mart_and_can_be_exported(run, warehouse, tmp
     assert run(f"stream-lines --lines {tmp_path}/lines --refresh") == (0, [])
     assert run("export --last 2026-01-01") == (0, [])
     assert ("dau", "1") in rows_of(warehouse.archive.read(), "metric_name", "value")
+    code, [month] = run(f"monthly-report --archive {warehouse.archive.path}")
+    assert (code, month["month_start"], month["peak_dau"]) == (0, "2026-01-01", 1)
+    assert run("monthly-report --first 2026-01-02") == (0, [])
 
 
 def test_a_missing_option_is_a_usage_error(capsys):

@@ -7,11 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, day, event, frame, mart_row
+from tests.builders import amended, day, event, frame, mart_row
 from tests.compare import rows_of
 from viewtide.operators import audits
-from viewtide.plans import aggregates, daily, publishing
-from viewtide.schemas import FINISHED
+from viewtide.plans import aggregates, condensing, daily, publishing
+from viewtide.schemas import FINISHED, LIKED
+from viewtide.sources.tables import Progress
 
 
 @pytest.fixture
@@ -38,6 +39,7 @@ def test_one_day_reaches_every_store_and_a_rerun_changes_nothing(spark, seeded):
     for _ in range(2):
         report = daily.run_day(seeded, day(5))
         assert (report.status, report.records_processed, report.error) == ("success", 13, None)
+        assert (report.metrics["dau"], report.metrics["top_movies"][0]["movie_id"]) == (5, "m")
         metrics = archived(seeded, 5)
         assert [entry["returned"] for entry in metrics.pop("retention")] == [5, 0, 0, 0, 0, 0, 0, 0]
         assert metrics == {
@@ -82,15 +84,58 @@ def test_the_default_day_is_yesterday_and_may_be_empty(warehouse):
     assert report.records_processed == 3
 
 
-def test_late_history_moves_users_and_only_its_day_is_condensed_again(spark, seeded):
-    aggregates.refresh_aggregates(seeded, seeded.events.read(), [day(5)], at())
+def test_a_cohort_that_everyone_left_has_no_rates_in_mart_or_archive(spark, seeded):
+    daily.run_day(seeded, day(5))
     condensed = files(seeded.viewer_days.path)
     seeded.events.append(frame(spark, "movie_events", [event(f"u{n}", on=1) for n in range(5)]))
-    aggregates.refresh_aggregates(seeded, seeded.events.read(), [day(5)], at())
+    daily.run_day(seeded, day(5))
     assert seeded.retention.read().isEmpty()
+    assert seeded.mart.read().count() == len(archived(seeded, 5)) == 9
     assert condensed < files(seeded.viewer_days.path)
 
 
+def test_an_amendment_that_keeps_the_row_count_changes_retention(spark, warehouse):
+    start = event()
+    for row, cohorts in ((start, 8), (amended(start, event_type=LIKED), 0)):
+        report = daily.run_day(warehouse, day(0), frame(spark, "movie_events", [row]))
+        assert len(report.metrics["retention"]) == warehouse.retention.read().count() == cohorts
+
+
+def test_a_late_row_merges_only_the_versions_of_its_own_user_and_day(spark, seeded, monkeypatch):
+    merged, current_events = [], condensing.current_events
+
+    def watched(stored, *columns):
+        merged.extend(rows_of(stored, "event_date", "user_id"))
+        return current_events(stored, *columns)
+
+    seeded.events.append(frame(spark, "movie_events", [event("u0", on=6)]))
+    daily.publish_outdated(seeded)
+    monkeypatch.setattr(condensing, "current_events", watched)
+    seeded.events.append(frame(spark, "movie_events", [event("u0", on=5, movie_id="late")]))
+    [report] = daily.publish_outdated(seeded)
+    assert merged == [(day(5), "u0")] * 3
+    assert [report.metrics[name] for name in ("dau", "started", "retention_d1")] == [5, 6, 0.2]
+    assert [entry["view_count"] for entry in report.metrics["top_movies"]] == [5, 1]
+
+
+@pytest.mark.parametrize("failing_save", [1, 2])
+def test_condensing_that_stops_midway_forgets_no_cohort(spark, seeded, monkeypatch, failing_save):
+    saves, save = [], Progress.save
+
+    def failing(*arguments):
+        saves.append(arguments)
+        if len(saves) == failing_save:
+            raise OSError("store is down")
+        save(*arguments)
+
+    condensing.mark_published(seeded, condensing.condense(seeded))
+    seeded.events.append(frame(spark, "movie_events", [event("u0", on=-20)]))
+    monkeypatch.setattr(Progress, "save", failing)
+    with pytest.raises(OSError, match="store is down"):
+        condensing.condense(seeded)
+    assert condensing.condense(seeded) == [day(-20), day(5)]
+
+
 def test_catching_up_also_reruns_the_cohorts_that_new_events_changed(spark, seeded):
     def caught_up():
         return [report.target_date for report in daily.catch_up(seeded)]

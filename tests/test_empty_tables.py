@@ -13,7 +13,10 @@ from viewtide.schemas import INPUT_TABLES
         facts.purge_by_key,
         ingestion.intake_to_daily_metrics,
         learning.movie_flow_rank,
+        learning.recommend_movies,
         learning.viewer_tiers,
+        publishing.archive_monthly_report,
+        publishing.catch_up_stale_days,
         publishing.refresh_product_dashboard,
         streams.stream_cohort_retention,
         streams.stream_gauge_alerts,

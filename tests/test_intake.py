@@ -124,6 +124,15 @@ def test_publishing_reports_counts_and_keeps_rejected_bodies(spark, warehouse):
     assert rows_of(warehouse.rejected_payloads.read(), "body", "errors") == [("{", "body")]
 
 
+def test_a_second_delivery_continues_each_users_sequence(spark, warehouse):
+    posted = payloads(spark, *(BODY | {"user_id": user} for user in "aabac"))
+    [third] = rows_of(posted, "payload_id")[2]
+    for delivery in (f"payload_id <= {third}", f"payload_id >= {third}"):
+        intake_jobs.publish_payloads(warehouse, posted.where(delivery))
+    published = rows_of(warehouse.published.read(), "payload_id", "record_key", "user_seq")
+    assert [row[1:] for row in published] == [(b"a", 1), (b"a", 2), (b"b", 1), (b"a", 3), (b"c", 1)]
+
+
 def test_streamed_payloads_become_one_fact_per_event(spark, data_dir):
     assert_events(streams.stream_intake_to_facts(spark, data_dir), counted_events(data_dir))
 

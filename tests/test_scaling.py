@@ -7,11 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, event, frame
-from tests.compare import assert_rows
-from viewtide.operators import alerts, lookups, skew
+from tests.builders import amended, at, day, event, frame, request
+from tests.compare import assert_rows, rows_of
+from viewtide.operators import alerts, graphs, instruments, lookups, service_levels, skew
+from viewtide.operators.series import Period
 from viewtide.operators.versions import scan_events
+from viewtide.plans import aggregates, condensing, maintenance
 from viewtide.queries import alerting, facts, product, telemetry
+from viewtide.sources.inputs import read_input
 
 
 @pytest.fixture
@@ -88,6 +91,24 @@ def test_a_hot_day_is_written_by_many_tasks(spark, warehouse, as_if_large):
     assert len(warehouse.events.read([date(1970, 1, 1)]).inputFiles()) >= 8
 
 
+def test_the_links_of_a_hub_title_are_split(spark, final_plan, as_if_large):
+    moves = lopsided(spark, 200_000).selectExpr(
+        "key AS source", "id AS target", "rand(1) AS chance", "1 AS weight"
+    )
+    scores = moves.groupBy(F.col("source").alias("node")).agg(F.lit(1.0).alias("score"))
+    assert "skew=true" in final_plan(graphs.walk_one_step(moves, scores, 0.15))
+
+
+def test_a_year_long_sparse_series_spreads_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    log = frame(spark, "request_log", [request(0), request(365 * 86_400)])
+    increments = instruments.request_increments(log).where("metric = 'http_requests_total'")
+    tasks = instruments.accumulate(increments).groupBy(F.spark_partition_id())
+    ticks, totals = zip(*(row[1:] for row in tasks.agg(F.count("*"), F.sum("value")).collect()))
+    assert (sum(ticks), sum(totals)) == (365 * 5760 + 1, 365 * 5760 + 2)
+    assert max(ticks) < 0.3 * sum(ticks)
+
+
 def test_numbering_by_chunks_equals_numbering_whole_keys(spark):
     rows = lopsided(spark, 5000)
     chunks = [F.expr("id div 900"), F.expr("id div 70")]
@@ -140,6 +161,48 @@ def test_the_metric_filter_reaches_the_scan(spark, sample_dir, final_plan):
     assert "EqualTo(metric,http_requests_total)" in plan
 
 
+def test_a_period_reaches_every_scan(spark, sample_dir, capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    samples = read_input(spark, sample_dir, "metric_samples")
+    service_levels.sli_checks(samples, Period(at(), at(60))).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert scans and all("GreaterThanOrEqual(ts" in s and "LessThanOrEqual(ts" in s for s in scans)
+
+
+def test_all_rules_scan_counters_once_and_gauges_once(spark, sample_dir, final_plan):
+    breaches = alerts.all_breaches(read_input(spark, sample_dir, "metric_samples"))
+    assert final_plan(breaches).count("FileScan") == 2
+
+
+def test_a_cohort_is_counted_from_its_own_week_alone(spark, warehouse, final_plan):
+    warehouse.events.append(
+        frame(spark, "movie_events", [event(f"u{on}", on=on) for on in range(20)])
+    )
+    condensing.condense(warehouse)
+    retention = aggregates.figures_from_summaries(warehouse, [day(5)]).retention
+    days = set(re.findall(r"/(\w+)/event_date=([\d-]+)", " ".join(retention.inputFiles())))
+    assert days == {("viewer_days", str(day(on))) for on in range(5, 13)}
+    assert "Window" not in final_plan(retention)
+
+
+def test_a_compacted_day_is_read_without_a_shuffle_until_it_is_amended(
+    spark, warehouse, final_plan
+):
+    first = event()
+    warehouse.events.append(frame(spark, "movie_events", [first, first]))
+    maintenance.compact_events(warehouse)
+    warehouse.events.append(frame(spark, "movie_events", [event(on=1)]))
+    assert "Exchange" not in final_plan(warehouse.unique_events("movie_id", days=[day(0)]))
+    assert rows_of(warehouse.unique_events(), "event_date", "versions") == [
+        (day(0), 2), (day(1), 1)
+    ]
+
+    warehouse.events.append(frame(spark, "movie_events", [amended(first, movie_id="new")]))
+    maintenance.compact_events(warehouse, [day(1)])
+    assert warehouse.compacted_days() == {day(1)}
+    assert rows_of(warehouse.unique_events("movie_id"), "movie_id") == [("m",), ("new",)]
+
+
 def test_a_scan_prunes_partitions(spark, warehouse, final_plan):
     warehouse.events.append(frame(spark, "movie_events", [event(on=on) for on in range(3)]))
     plan = final_plan(scan_events(warehouse.events.read(), [day(1)], ["movie_id"]))

@@ -1,8 +1,9 @@
 """Files of JSON lines, and the Kafka connector's rows."""
 
 import json
+import os
 
-from tests.builders import BODY
+from tests.builders import BODY, at, day
 from tests.compare import rows_of
 from viewtide.operators.versions import current_events
 from viewtide.plans.intake import ingest_payloads
@@ -21,7 +22,7 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path, conf
     whole = payloads()
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     assert payloads() == whole
-    assert [(payload_id % 2**32, int(body)) for payload_id, body in whole] == [
+    assert [(payload_id, int(body)) for payload_id, body in whole] == [
         (n, n) for n in range(1, 3001)
     ]
 
@@ -36,6 +37,25 @@ def test_equal_lines_are_two_events_but_a_file_read_again_adds_none(spark, wareh
     assert rows_of(warehouse.rejected_payloads.read(), "body") == [("not json",)]
 
 
+def test_lines_are_known_by_file_and_number_and_keep_their_fields(spark, warehouse, tmp_path):
+    folder, sent = tmp_path / "lines", BODY | {
+        "timestamp": 1_767_225_601_999, "progress_seconds": 7
+    }
+    folder.mkdir()
+    for name in ("a.jsonl", "b.jsonl"):
+        (folder / name).write_text(f"[]\n{json.dumps(sent)}\n")
+        os.utime(folder / name, (0, 0))
+    ingest_payloads(warehouse, json_lines.as_payloads(json_lines.read_lines(spark, str(folder))))
+    columns = (*BODY, "event_ts", "event_date", "progress_seconds", "source_offset")
+    assert rows_of(warehouse.unique_events(), *columns) == [
+        (*BODY.values(), at(1), day(0), 7, 2)
+    ] * 2
+    rejected = rows_of(warehouse.rejected_payloads.read(), "file", "payload_id")
+    assert [(os.path.basename(file), line) for file, line in rejected] == [
+        ("a.jsonl", 1), ("b.jsonl", 1)
+    ]
+
+
 def test_connector_rows_become_topic_records(spark):
     messages = spark.sql("""
         SELECT X'6B' AS key, X'76' AS value, 'events' AS topic, 2 AS partition, 7L AS offset,

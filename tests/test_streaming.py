@@ -12,13 +12,15 @@ from tests.awkward import awkward_tables
 from tests.builders import amended, at, day, deliver, event, frame, request, sample
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from viewtide.functions.labels import label_columns, series_name
-from viewtide.operators import daily
+from viewtide.functions.times import on_days
+from viewtide.operators import daily, instruments, mart
 from viewtide.operators.versions import current_events
-from viewtide.queries import facts_sql, product_sql, streams, streams_sql
+from viewtide.plans import loading
+from viewtide.queries import facts_sql, product, product_sql, streams, streams_sql, telemetry_sql
 from viewtide.queries.facts import EVENT_COLUMNS
 from viewtide.schemas import LIKED
 from viewtide.sources.inputs import stream_input
-from viewtide.streaming import ingest, refreshers, runner, telemetry
+from viewtide.streaming import ingest, runner, telemetry
 
 
 class Feed:
@@ -72,7 +74,7 @@ def changes(warehouse, job, subject):
 
 
 def test_event_stream_keeps_every_aggregate_exact(feed, warehouse, crashing):
-    events = feed("movie_events", partial(ingest.stream_events, refreshers=refreshers.ALL))
+    events = feed("movie_events", partial(ingest.stream_events, refresh=True))
     events.push_with_crash(awkward_tables()["movie_events"])
     folder = str(events.folder)
     unique = warehouse.unique_events().select(*EVENT_COLUMNS)
@@ -87,16 +89,16 @@ def test_event_stream_keeps_every_aggregate_exact(feed, warehouse, crashing):
     for table in (warehouse.active_users, warehouse.conversion, warehouse.watch_time):
         stored = table.read().drop("computed_at")
         assert_rows(stored, totals.select(stored.columns))
-    in_mart = warehouse.mart.read().where("metric_name = 'dau'")
-    assert rows_of(in_mart, "metric_date", "metric_value") == [
-        (metric_date, f'{{"value":{dau}}}')
-        for metric_date, dau in rows_of(totals, "metric_date", "dau")
-    ]
+    at_once = product.metrics_long(spark, folder).where(
+        on_days("metric_date", warehouse.events.partitions())
+    )
+    assert_rows(warehouse.mart.read().select(*at_once.columns), at_once)
+    archived = mart.archived_items(warehouse.archive.read())
+    assert_rows(archived, mart.metric_items(warehouse.mart.read(), mart.mart_value()))
 
 
 def test_users_move_between_cohorts_and_emptied_days_vanish(feed, warehouse):
-    steps = [refreshers.RETENTION, refreshers.TOP_MOVIES]
-    events = feed("movie_events", partial(ingest.stream_events, refreshers=steps))
+    events = feed("movie_events", partial(ingest.stream_events, refresh=True))
 
     def cohorts():
         return rows_of(
@@ -119,11 +121,34 @@ def test_users_move_between_cohorts_and_emptied_days_vanish(feed, warehouse):
 
 def test_a_new_stream_knows_the_cohorts_of_events_stored_before_it(spark, feed, warehouse):
     warehouse.events.append(frame(spark, "movie_events", [event(on=0)]))
-    job = partial(ingest.stream_events, refreshers=[refreshers.RETENTION])
+    job = partial(ingest.stream_events, refresh=True)
     feed("movie_events", job).push([event(on=30)])
     assert warehouse.retention.partitions() == [day(0)]
 
 
+def test_history_loaded_between_batches_moves_users_to_their_true_cohort(spark, feed, warehouse):
+    events = feed("movie_events", partial(ingest.stream_events, refresh=True))
+    events.push([event("moved", on=20), event("moved", on=21)])
+    history = frame(spark, "history_events", [event("moved", on=1), event("loaded", on=1)])
+    loading.load_history(warehouse, history, at(days=30))
+    events.push([event("loaded", on=22)])
+    assert set(rows_of(warehouse.retention.read(), "cohort_date", "cohort_size")) == {(day(1), 2)}
+    rates = warehouse.archive.read().where("metric_name IN ('retention_d1', 'retention_d7')")
+    assert rows_of(rates, "day") == [(day(1),), (day(1),)]
+
+
+def test_counters_are_carried_over_deliveries_and_corrected_by_late_requests(
+    feed, warehouse, crashing
+):
+    requests = feed("request_log", telemetry.stream_request_counters)
+    requests.push_with_crash(awkward_tables()["request_log"])
+    first_hour = warehouse.samples.read(warehouse.samples.partitions()[:1]).inputFiles()
+    requests.push([request(20_000, endpoint="/new")], [request(0, endpoint="/health")])
+    assert set(first_hour) <= set(warehouse.samples.read().inputFiles())
+    stored = instruments.flatten_labels(warehouse.samples.read(), *instruments.REQUEST_LABELS)
+    assert_matches_sql(stored, telemetry_sql.INSTRUMENT_REQUESTS, str(requests.folder))
+
+
 def test_payload_stream_doubles_nothing(spark, feed, warehouse, crashing):
     payloads = feed("intake_payloads", ingest.stream_payloads)
     rows = awkward_tables()["intake_payloads"]
@@ -138,7 +163,7 @@ def test_payload_stream_doubles_nothing(spark, feed, warehouse, crashing):
 
 
 def test_topic_stream_doubles_nothing(spark, feed, warehouse, crashing):
-    records = feed("topic_records", partial(ingest.stream_topic, refreshers=[refreshers.DEVICES]))
+    records = feed("topic_records", partial(ingest.stream_topic, refresh=True))
     rows = awkward_tables()["topic_records"]
     records.push_with_crash(rows)
     facts = warehouse.events.read()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from operator import itemgetter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,10 +15,11 @@ from tests.builders import amended, at, day, event, frame, mart_row, read_rows
 from tests.compare import UUID, rows_of
 from viewtide.operators.synthetic import stand_in_events
 from viewtide.operators.versions import current_events
-from viewtide.plans import loading, maintenance
+from viewtide.plans import loading, maintenance, publishing
 from viewtide.queries import facts
 from viewtide.schemas import HISTORY_EVENTS
 from viewtide.session import materialize, shared_folder
+from viewtide.sources.inputs import read_input
 
 
 def test_replacing_days_empties_those_without_rows_and_leaves_the_others(spark, warehouse):
@@ -50,7 +52,7 @@ def test_compaction_sorts_by_key_is_repeatable_and_keeps_its_source(spark, wareh
     stored = rows + [amended(row, movie_id="new") for row in rows]
     warehouse.events.append(frame(spark, "movie_events", stored))
     for _ in range(2):
-        maintenance.compact_events(warehouse, warehouse.events.read(), [day(1)])
+        maintenance.compact_events(warehouse, [day(1)])
     [file] = Path(warehouse.compacted_events.path).rglob("*.parquet")
     written = [(row["user_id"], row["movie_id"]) for row in pq.read_table(file).to_pylist()]
     assert file.parent.name == "event_date=2026-01-02"
@@ -79,6 +81,28 @@ def test_a_purge_keeps_copies_leaves_no_emptied_day_and_refuses_a_used_target(sp
     assert rows_of(warehouse.mart.read(), "metric_date") == [(day(1),)]
 
 
+def test_a_purge_leaves_kept_mart_rows_as_they_were(spark, warehouse, sample_dir):
+    names = ("purge_requests", "movie_events", "user_registry", "metric_mart")
+    maintenance.purge(warehouse, *(read_input(spark, sample_dir, name) for name in names))
+    purged = {request["event_date"] for request in read_rows(sample_dir, "purge_requests")}
+    kept = [row for row in read_rows(sample_dir, "metric_mart") if row["metric_date"] not in purged]
+    assert warehouse.mart.read().orderBy("id").toArrow().to_pylist() == sorted(
+        kept, key=itemgetter("id")
+    )
+
+
+def test_an_upsert_keeps_ids_and_numbers_new_rows_after_the_greatest(spark, warehouse, sample_dir):
+    updated, withdrawn, *kept = sorted(read_rows(sample_dir, "metric_mart"), key=itemgetter("id"))
+    changes = [updated | {"metric_value": "{}"}, mart_row(900, "a", 1), mart_row(900, "b", 2)]
+    metrics = frame(spark, "metric_mart", [*changes, withdrawn | {"metric_value": None}]).drop("id")
+    warehouse.mart.publish(read_input(spark, sample_dir, "metric_mart"))
+    for _ in range(2):
+        publishing.upsert_metrics(warehouse, metrics, at())
+    updated, *added = (row | {"computed_at": at()} for row in changes)
+    added = [row | {"id": number} for number, row in enumerate(added, kept[-1]["id"] + 1)]
+    assert warehouse.mart.read().orderBy("id").toArrow().to_pylist() == [updated, *kept, *added]
+
+
 def test_loading_history_twice_adds_no_events_and_names_missing_values(spark, warehouse):
     rows = [event(progress_seconds=None, event_type="odd"), event(None, session_id=None)]
     for second in (0, 1):

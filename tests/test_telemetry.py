@@ -1,6 +1,7 @@
 """Rates, quantiles, checks and alert states on samples worked out by hand."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,10 @@ from tests.compare import assert_rows, rows_of
 from viewtide.functions.histograms import INFINITY, bucket, bucket_quantile
 from viewtide.functions.labels import series_name
 from viewtide.operators import alerts, instruments, series, service_levels
-from viewtide.plans import monitoring
+from viewtide.operators.series import Period
+from viewtide.plans import dashboards, monitoring
+from viewtide.sources.inputs import read_input
+from viewtide.sources.literals import latest_time
 
 
 @pytest.fixture
@@ -25,8 +29,13 @@ def samples(spark):
 
 @pytest.mark.parametrize(
     ("values", "increase"),
-    [([100, 130, 10, 40], 70 * 60 / 45), ([0, 30, 60, 90], 110), ([7, 7, 7, 7], 0)],
-    ids=["restart", "not below zero", "idle"],
+    [
+        ([100, 130, 10, 40], 70 * 60 / 45),
+        ([0, 30, 60, 90], 110),
+        ([7, 7, 7, 7], 0),
+        ([1000, 1000, 1000 - 1e-10, 1000], 0),
+    ],
+    ids=["restart", "not below zero", "idle", "noise is no restart"],
 )
 def test_increase_over_a_minute(samples, values, increase):
     rates = series.counter_rates(samples("c", zip([5, 20, 35, 50], values)), 60)
@@ -86,6 +95,41 @@ def test_instrumented_requests_give_back_their_error_rate(spark):
     assert dict(rows_of(rates, "ts", "error_rate"))[at(900)] == pytest.approx(0.2)
 
 
+def test_two_deliveries_give_the_counters_of_one_and_a_rerun_adds_nothing(spark, warehouse):
+    first, second = [request(1), request(2)], [request(602)]
+    for rows in (first, second, first):
+        monitoring.instrument_requests(warehouse, frame(spark, "request_log", rows))
+    at_once = instruments.request_samples(frame(spark, "request_log", first + second))
+    assert_rows(warehouse.samples.read().drop("hour"), at_once)
+
+
+def test_an_alert_that_began_long_before_a_period_keeps_its_start(samples):
+    down = samples("up", [(second, 0) for second in range(30, 40_000, 300)])
+    states = monitoring.alert_states(down, Period(at(36_001), at(36_030)))
+    assert rows_of(states, "ts", "active_since", "state") == [
+        (at(36_015), at(30), "firing"), (at(36_030), at(30), "firing")
+    ]
+
+
+@pytest.mark.parametrize("report", ["checks", "alerts", "dashboard"])
+def test_a_period_gives_that_slice_of_a_full_run(spark, warehouse, sample_dir, report):
+    stored = read_input(spark, sample_dir, "metric_samples")
+
+    def run(period):
+        if report == "dashboard":
+            points = dashboards.refresh_service_dashboard(warehouse, stored, period)
+            return points.select("panel", "labels", "ts", "value")
+        return (
+            service_levels.sli_checks if report == "checks" else monitoring.alert_states
+        )(stored, period)
+
+    end = latest_time(stored, "ts") - timedelta(seconds=40)
+    period = Period(end - timedelta(seconds=100), end)
+    expected = rows_of(period.within(run(Period())))
+    assert expected
+    assert_rows(run(period), expected)
+
+
 def written_json(warehouse, report: str) -> list[dict]:
     files = Path(warehouse.root, "reports", report).rglob("*.json")
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from viewtide.operators.series import STEP_S, Period
 from viewtide.operators.topic import BLOCK_SIZE
 from viewtide.plans import daily, dashboards, intake, loading, maintenance, monitoring, publishing
 from viewtide.plans import topic as topic_jobs
@@ -19,8 +20,8 @@ from viewtide.schemas import STARTED
 from viewtide.session import build_session
 from viewtide.sources import json_lines, kafka
 from viewtide.sources.inputs import read_input, stream_input
-from viewtide.sources.warehouse import Warehouse
-from viewtide.streaming import ingest, refreshers, telemetry
+from viewtide.sources.warehouse import Warehouse, archive_table
+from viewtide.streaming import ingest, telemetry
 
 OPTIONS = {
     "input": {"required": True, "help": "folder of the input tables"},
@@ -33,10 +34,14 @@ OPTIONS = {
     "first": {"type": date.fromisoformat, "help": "first day of the range"},
     "last": {"type": date.fromisoformat, "help": "last day of the range"},
     "clock": {"type": datetime.fromisoformat, "help": "time to stamp rows with; by default now"},
+    "until": {"type": datetime.fromisoformat, "help": "end of the period; by default now"},
+    "minutes": {"type": float, "default": 60, "help": "length of the period"},
+    "archive": {"help": "folder of the archive; by default the warehouse's own"},
+    "delivery": {"help": "name of this part of the log; by default a checksum of it"},
     "count": {"type": int, "default": loading.STAND_IN_EVENTS, "help": "number of events"},
     "seed": {"type": int, "default": 0, "help": "seed of the draws"},
     "interval": {"help": "such as '1 minute', to keep running; by default stop when caught up"},
-    "refresh": {"action": "store_true", "help": "keep the daily aggregates current as well"},
+    "refresh": {"action": "store_true", "help": "keep all daily metrics published as well"},
     "broken-limit": {"type": int, "help": "broken messages to tolerate in a block"},
 }
 
@@ -54,8 +59,11 @@ class Call(NamedTuple):
         return stream_input(self.warehouse.spark, self.options.input, table)
 
     def clock(self) -> datetime:
-        clock = self.options.clock or datetime.now(UTC)
-        return clock if clock.tzinfo else clock.replace(tzinfo=UTC)
+        return _instant(self.options.clock)
+
+    def period(self, length: timedelta | None = None) -> Period:
+        end = _instant(self.options.until)
+        return Period(end - (length or timedelta(minutes=self.options.minutes)), end)
 
     def days(self) -> list[date]:
         last = self.options.last or datetime.now(UTC).date() - timedelta(1)
@@ -104,6 +112,16 @@ def export(call: Call) -> None:
     publishing.export_archive(call.warehouse, call.days())
 
 
+@command("archive", "first", "last")
+def monthly_report(call: Call) -> None:
+    """Report each month's figures from the archive, by default over all its days."""
+    options, warehouse = call.options, call.warehouse
+    archive = archive_table(warehouse.spark, options.archive or warehouse.archive.path)
+    months = publishing.monthly_report(archive, options.first or date.min, options.last or date.max)
+    for month in months.orderBy("month_start").collect():
+        _show(month.asDict())
+
+
 @command("input")
 def publish(call: Call) -> None:
     """Validate posted payloads and write them as keyed Avro records."""
@@ -153,7 +171,7 @@ def load_stand_ins(call: Call) -> None:
 @command("first", "last")
 def compact(call: Call) -> None:
     """Write the newest version of each event of some days, by default yesterday."""
-    maintenance.compact_events(call.warehouse, call.warehouse.events.read(), call.days())
+    maintenance.compact_events(call.warehouse, call.days())
 
 
 @command("input", "target")
@@ -171,36 +189,38 @@ def merge_registry(call: Call) -> None:
     publishing.merge_registry(call.target(), call.warehouse.registry.read(), starts, call.clock())
 
 
-@command("input")
+@command("input", "until", "minutes")
 def refresh_dashboards(call: Call) -> None:
     """Store the values of the product, service and infrastructure dashboards as reports."""
-    warehouse, samples = call.warehouse, call.read("metric_samples")
+    warehouse = call.warehouse
+    sampled = (warehouse, call.read("metric_samples"), call.period())
     results = {
         "product_panels": dashboards.product_panels(warehouse),
-        "service_panels": dashboards.refresh_service_dashboard(warehouse, samples),
-        "infrastructure_legends": dashboards.refresh_infrastructure_dashboard(warehouse, samples),
+        "service_panels": dashboards.refresh_service_dashboard(*sampled),
+        "infrastructure_legends": dashboards.refresh_infrastructure_dashboard(*sampled),
     }
     for name, rows in results.items():
         warehouse.publish_report(name, rows)
 
 
-@command("input")
+@command("input", "delivery")
 def instrument(call: Call) -> None:
-    """Turn the request log into counter and histogram samples."""
-    monitoring.instrument_requests(call.warehouse, call.read("request_log"))
+    """Add a delivery of the request log to the counter and histogram samples."""
+    monitoring.instrument_requests(call.warehouse, call.read("request_log"), call.options.delivery)
 
 
-@command("input")
+@command("input", "until", "minutes")
 def evaluate_alerts(call: Call) -> None:
-    """Store the alert states and the notifications that the samples cause."""
-    groups = monitoring.evaluate_alerts(call.warehouse, call.read("metric_samples"))
+    """Store the alert states and notifications of a period, by default the last hour."""
+    groups = monitoring.evaluate_alerts(call.warehouse, call.read("metric_samples"), call.period())
     call.warehouse.publish_report("notifications", groups)
 
 
-@command("input")
+@command("input", "until")
 def check_service_levels(call: Call) -> bool:
-    """Check latency, errors, lag and liveness at the last tick of the samples."""
-    _, verdict = monitoring.report_service_levels(call.warehouse, call.read("metric_samples"))
+    """Check latency, errors, lag and liveness at one tick, by default the present one."""
+    samples, period = call.read("metric_samples"), call.period(timedelta(seconds=STEP_S))
+    _, verdict = monitoring.report_service_levels(call.warehouse, samples, period)
     last_tick = verdict.toArrow().to_pylist() or [{"passed": False}]
     _show(last_tick[0])
     return not last_tick[0]["passed"]
@@ -253,6 +273,12 @@ def stream_request_metrics(call: Call) -> None:
     _follow(call, telemetry.stream_request_metrics, call.stream("request_log"))
 
 
+@command("input", "interval")
+def stream_request_counters(call: Call) -> None:
+    """Keep the cumulative request counters and histograms current."""
+    _follow(call, telemetry.stream_request_counters, call.stream("request_log"))
+
+
 @command("input", "interval")
 def stream_request_alerts(call: Call) -> None:
     """Raise and resolve the error and latency alerts."""
@@ -287,13 +313,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _instant(given: datetime | None) -> datetime:
+    """A time from the command line: now if none was given, and UTC if it names no zone."""
+    instant = given or datetime.now(UTC)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _follow(call: Call, job: Callable, stream: DataFrame, **settings: object) -> None:
     job(call.warehouse, stream, call.options.interval, **settings).awaitTermination()
 
 
 def _ingest(call: Call, job: Callable, stream: DataFrame, **settings: object) -> None:
-    steps = refreshers.ALL if call.options.refresh else ()
-    _follow(call, job, stream, refreshers=steps, **settings)
+    _follow(call, job, stream, refresh=call.options.refresh, **settings)
 
 
 def _consume(call: Call, records: DataFrame) -> None:

@@ -12,6 +12,8 @@ from viewtide.operators.versions import EVENT_KEY
 from viewtide.schemas import FINISHED, STARTED
 
 TOP_MOVIES = 10
+# The event columns that the metrics read beside the key.
+METRIC_INPUTS = ("movie_id", "event_type", "device_type", "progress_seconds")
 
 
 def calendar(stored: DataFrame) -> DataFrame:
@@ -32,22 +34,22 @@ def active_users(stored: DataFrame) -> DataFrame:
 
 def watch_time(events: DataFrame) -> DataFrame:
     """Mean playback position and number of the finished views that report one."""
-    return _per_day(events, *_watch_time())
+    return _per_day(events, *_watch_time(_event_sums()))
 
 
 def conversion(events: DataFrame) -> DataFrame:
     """Finished views over started views. Sessions are not matched, so the rate can exceed 1."""
-    return _per_day(events, *_conversion())
+    return _per_day(events, *_conversion(_event_sums()))
 
 
 def reach(events: DataFrame) -> DataFrame:
     """Active users and conversion from a single pass; these need only the event type."""
-    return _per_day(events, _dau(), *_conversion())
+    return _per_day(events, _dau(), *_conversion(_event_sums()))
 
 
 def totals(events: DataFrame) -> DataFrame:
     """Active users, watch time and conversion from a single pass."""
-    return _per_day(events, _dau(), *_conversion(), *_watch_time())
+    return _per_day(events, _dau(), *_conversion(_event_sums()), *_watch_time(_event_sums()))
 
 
 def devices(events: DataFrame) -> DataFrame:
@@ -74,6 +76,44 @@ def rank_movies(view_counts: DataFrame, top_n: int) -> DataFrame:
     )
 
 
+def user_days(events: DataFrame) -> DataFrame:
+    """One row per user and day, with what they add to the day's totals and device counts."""
+    sums, keys = _event_sums(), ["event_date", "user_id"]
+    by_device = events.groupBy(*keys, "device_type").agg(
+        F.count("*").alias("event_count"), *(total.alias(name) for name, total in sums.items())
+    )
+    return by_device.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in sums),
+        F.collect_list(F.struct("device_type", "event_count")).alias("devices"),
+    )
+
+
+def user_titles(events: DataFrame) -> DataFrame:
+    """One row per user, day and started title. Other events leave a row without a title."""
+    title = F.when(F.col("event_type") == STARTED, F.col("movie_id")).alias("movie_id")
+    return events.select("event_date", "user_id", title).distinct()
+
+
+def totals_of_user_days(summaries: DataFrame) -> DataFrame:
+    """``totals`` from ``user_days``: plain sums, with no shuffle of the users."""
+    sums = {name: F.sum(name) for name in _event_sums()}
+    return _per_day(summaries, F.count("*").alias("dau"), *_conversion(sums), *_watch_time(sums))
+
+
+def devices_of_user_days(summaries: DataFrame) -> DataFrame:
+    """``devices`` from ``user_days``."""
+    counts = summaries.select(_metric_date(), F.inline("devices"))
+    return counts.groupBy("metric_date", "device_type").agg(
+        F.sum("event_count").alias("event_count")
+    )
+
+
+def top_of_user_titles(summaries: DataFrame, top_n: int = TOP_MOVIES) -> DataFrame:
+    """``top_movies`` from ``user_titles``."""
+    titles = summaries.dropna(subset="movie_id").groupBy(_metric_date(), "movie_id")
+    return rank_movies(titles.agg(F.count("*").alias("view_count")), top_n)
+
+
 def volume(stored: DataFrame) -> DataFrame:
     """Distinct events and users of each day that has any."""
     return stored.select(*EVENT_KEY).distinct().groupBy("event_date").agg(
@@ -116,17 +156,22 @@ def _dau() -> Column:
     return F.count_distinct("user_id").alias("dau")
 
 
-def _watch_time() -> list[Column]:
-    watched = F.when(F.col("event_type") == FINISHED, F.col("progress_seconds"))
-    views = F.count(watched)
-    mean = rounded_ratio(F.sum(watched), views, 2)
-    return [mean.alias("avg_seconds"), views.alias("total_views")]
+def _event_sums() -> dict[str, Column]:
+    kind = F.col("event_type")
+    watched = F.when(kind == FINISHED, F.col("progress_seconds"))
+    return {
+        "started": F.count_if(kind == STARTED),
+        "finished": F.count_if(kind == FINISHED),
+        "total_views": F.count(watched),
+        "watched": F.sum(watched),
+    }
+
+
+def _watch_time(sums: dict[str, Column]) -> list[Column]:
+    mean = rounded_ratio(sums["watched"], sums["total_views"], 2)
+    return [mean.alias("avg_seconds"), sums["total_views"].alias("total_views")]
 
 
-def _conversion() -> list[Column]:
-    started, finished = (F.count_if(F.col("event_type") == kind) for kind in (STARTED, FINISHED))
-    return [
-        started.alias("started"),
-        finished.alias("finished"),
-        rounded_ratio(finished, started, 4).alias("conversion_rate"),
-    ]
+def _conversion(sums: dict[str, Column]) -> list[Column]:
+    rate = rounded_ratio(sums["finished"], sums["started"], 4).alias("conversion_rate")
+    return [sums["started"].alias("started"), sums["finished"].alias("finished"), rate]

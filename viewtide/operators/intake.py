@@ -8,7 +8,7 @@ from viewtide.functions.evaluation import once
 from viewtide.functions.ids import stable_uuid
 from viewtide.functions.numbers import floor_div
 from viewtide.functions.times import MINUTE, truncated, utc_day
-from viewtide.operators.skew import number_in_order
+from viewtide.operators.skew import lookup_join, number_in_order
 from viewtide.schemas import DEVICE_TYPES, EVENT_TYPES, INTAKE_PAYLOADS, MAX_TIMESTAMP_MS
 
 TEXT_FIELDS = ("event_id", "user_id", "movie_id", "event_type", "device_type", "session_id")
@@ -20,8 +20,11 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     """Each payload with the wire fields that it sent and its ``errors``.
 
     ``errors`` is ``body`` unless the body is exactly one JSON object. Otherwise it lists the
-    faulty fields, sorted and comma-joined, and is empty for a valid payload.
+    faulty fields, sorted and comma-joined, and is empty for a valid payload. ``file`` is empty for
+    payloads from the intake log.
     """
+    if "file" not in payloads.columns:
+        payloads = payloads.withColumn("file", F.lit(""))
     members, sent = F.col("members"), F.col("sent")
     rows = payloads.withColumn("parsed", once(json_objects.parse(F.col("body"))))
     rows = rows.withColumn("members", json_objects.sole_object(F.col("parsed")))
@@ -37,16 +40,17 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The invalid payloads, with their original body and the reasons."""
-    return checked.where(F.col("errors") != "").select(*INTAKE_PAYLOADS.names, "errors")
+    return checked.where(F.col("errors") != "").select(*INTAKE_PAYLOADS.names, "file", "errors")
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The valid payloads as wire events, with defaults for an absent id and timestamp.
 
-    A default id is derived from the payload's place in the intake log, so a replayed payload
+    A default id is derived from the payload's place in its log or file, so a replayed payload
     becomes a copy of the same event and not a second one.
     """
-    default_id = stable_uuid(F.lit("payload"), F.col("payload_id"), F.unix_micros("received_at"))
+    origin = F.concat(F.lit("payload"), "file")
+    default_id = stable_uuid(origin, F.col("payload_id"), F.unix_micros("received_at"))
     return checked.where(F.col("errors") == "").drop("body", "errors").withColumns({
         "id_generated": F.col("event_id").isNull(),
         "event_id": F.coalesce("event_id", default_id),
@@ -64,6 +68,16 @@ def with_user_seq(events: DataFrame) -> DataFrame:
     return number_in_order(events, ["user_id"], ["received_at", "payload_id"], chunks, "user_seq")
 
 
+def continuing(events: DataFrame, published: DataFrame) -> DataFrame:
+    """The accepted payloads that are not yet ``published``, numbered on from each user's last."""
+    last = F.max("user_seq").alias("last_seq")
+    users = published.groupBy(F.col("record_key").cast("string").alias("user_id")).agg(last)
+    positions = published.select("payload_id", "file", F.col("record_ts").alias("received_at"))
+    numbered = with_user_seq(events.join(positions, positions.columns, "left_anti"))
+    continued = F.col("user_seq") + F.zeroifnull("last_seq")
+    return lookup_join(numbered, users, "user_id", "left").withColumn("user_seq", continued)
+
+
 def sent_event_id() -> Column:
     """The event id as the client sent it; null where a default stands in."""
     return F.when(~F.col("id_generated"), F.col("event_id")).alias("sent_event_id")

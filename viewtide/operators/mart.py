@@ -22,8 +22,18 @@ def mart_value() -> Column:
 
 
 def upsert(mart: DataFrame, metrics: DataFrame) -> DataFrame:
-    """The mart with ``metrics`` in place of its rows of the same day and name."""
-    return mart.join(metrics, MART_KEY, "left_anti").unionByName(metrics)
+    """The mart with ``metrics`` in place of its rows of the same day and name.
+
+    A metric without a value withdraws its row. An updated row keeps its ``id``, and new rows are
+    numbered after the greatest.
+    """
+    ids = mart.select(*MART_KEY, "id")
+    written = metrics.dropna(subset="metric_value").join(ids, MART_KEY, "left")
+    # A few rows per day are written, so the calendar bounds this window.
+    new_so_far = F.count_if(F.isnull("id")).over(Window.orderBy(*MART_KEY))
+    new_id = F.zeroifnull(mart.agg(F.max("id")).scalar()) + new_so_far
+    kept = mart.join(metrics, MART_KEY, "left_anti")
+    return kept.unionByName(written.withColumn("id", F.coalesce("id", new_id)))
 
 
 def unwrap_values(mart: DataFrame) -> DataFrame:
@@ -64,6 +74,11 @@ def metric_items(rows: DataFrame, value: Column) -> DataFrame:
     return exploded.select(*MART_KEY, item.alias("item"), number.alias("value"))
 
 
+def archived_items(archive: DataFrame) -> DataFrame:
+    """The ``metric_items`` of archived rows."""
+    return metric_items(archive.withColumn("metric_date", F.col("day")), F.parse_json("value"))
+
+
 def wide_view(mart: DataFrame) -> DataFrame:
     """Three headline metrics per day; ``recency`` numbers the days from the newest."""
 
@@ -93,3 +108,52 @@ def archive_rows(mart: DataFrame) -> DataFrame:
         utc_text("computed_at").alias("computed_at"),
         F.col("metric_date").alias("day"),
     )
+
+
+def monthly_report(archive: DataFrame) -> DataFrame:
+    """Audience, conversion, watch time and retention for each month of archived rows.
+
+    Rates are taken from the month's sums, not averaged over its days. A value that is not a JSON
+    number is absent, and a ratio uses only the days or entries that have both of its parts.
+    """
+    value = F.try_parse_json("value")
+
+    def of_metric(name: str, figure: Column) -> Column:
+        return F.max(F.when(F.col("metric_name") == name, figure)).alias(name)
+
+    def counted(entry: Column) -> Column:
+        members = ("day_number", "returned", "cohort_size")
+        return F.struct(*(
+            json_number(F.try_variant_get(entry, f"$.{name}", "variant")).alias(name)
+            for name in members
+        ))
+
+    def ratio(top: Column, bottom: Column) -> Column:
+        both = top.isNotNull() & bottom.isNotNull()
+        return F.try_divide(F.sum(F.when(both, top)), F.sum(F.when(both, bottom)))
+
+    def retained(day: int) -> Column:
+        def usable(entry: Column) -> Column:
+            return (entry.day_number == day) & F.isnotnull(entry.returned + entry.cohort_size)
+
+        def summed(member: str) -> Column:
+            parts = F.filter("retention", usable)[member]
+            return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+
+        return ratio(summed("returned"), summed("cohort_size")).alias(f"retention_d{day}")
+
+    scalars = ("dau", "started", "finished", "avg_watch_seconds", "total_finished_views")
+    entries = F.transform(F.try_variant_get(value, "$", "array<variant>"), counted)
+    days = archive.groupBy("day").agg(
+        *(of_metric(name, json_number(value)) for name in scalars), of_metric("retention", entries)
+    )
+    views = F.col("total_finished_views")
+    return days.groupBy(F.trunc("day", "month").alias("month_start")).agg(
+        F.count("*").cast("int").alias("days"),
+        F.avg("dau").alias("mean_dau"),
+        F.max("dau").alias("peak_dau"),
+        ratio(F.col("finished"), F.col("started")).alias("conversion_rate"),
+        ratio(F.col("avg_watch_seconds") * views, views).alias("avg_watch_seconds"),
+        retained(1),
+        retained(7),
+    )

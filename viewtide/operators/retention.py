@@ -4,6 +4,9 @@ Events are reduced to one row per user and day before anything is done per user,
 user costs no more than the calendar is long.
 """
 
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +42,17 @@ def cohort_retention(days: DataFrame) -> DataFrame:
     return retention_table(with_cohort(days))
 
 
+def return_days(cohorts: Iterable[date]) -> set[date]:
+    """The days on which members of ``cohorts`` are counted."""
+    return {cohort + timedelta(number) for cohort in cohorts for number in DAY_NUMBERS}
+
+
+def of_members(members: DataFrame, visits: DataFrame) -> DataFrame:
+    """Retention of ``members(user_id, cohort_date)``, given one row per user and active day."""
+    theirs = visits.select("user_id", "event_date").join(members, "user_id")
+    return retention_table(theirs.withColumn("day_number", F.datediff("event_date", "cohort_date")))
+
+
 def retention_table(member_days: DataFrame) -> DataFrame:
     """Eight rows per cohort, from one row per member and ``day_number`` of activity."""
     returns = F.array(*(F.count_if(F.col("day_number") == day) for day in DAY_NUMBERS))

@@ -61,10 +61,14 @@ def daily_summary(
 
 def metrics_long(summary: DataFrame) -> DataFrame:
     """One row per day and metric that ``summary`` has a value for, as ``{"value": ...}``."""
+    return metric_slots(summary).where(F.col("metric_value").isNotNull())
+
+
+def metric_slots(summary: DataFrame) -> DataFrame:
+    """Like ``metrics_long``, but a metric that a day lacks has a row too, with a null value."""
     kinds = {n: kind for n, kind in summary.dtypes if n in (*SCALAR_METRICS, *LIST_METRICS)}
     wide = summary.select("metric_date", *(_wrapped(name, kind) for name, kind in kinds.items()))
-    metrics = wide.unpivot("metric_date", list(kinds), "metric_name", "metric_value")
-    return metrics.where(F.col("metric_value").isNotNull())
+    return wide.unpivot("metric_date", list(kinds), "metric_name", "metric_value")
 
 
 def _as_list(rows: DataFrame, order: Column) -> DataFrame:

@@ -3,39 +3,75 @@
 from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.times import on_days
 from viewtide.operators import daily, retention
+from viewtide.operators.skew import lookup_join
 from viewtide.operators.summary import daily_summary
 from viewtide.operators.versions import current_events
-from viewtide.schemas import DATE, record
-from viewtide.session import checkpointed, run_together
-from viewtide.sources.literals import literal_frame, periods_of
+from viewtide.schemas import DATE, STARTED, record
+from viewtide.session import checkpointed, materialize, run_together
+from viewtide.sources.literals import literal_frame
 from viewtide.sources.tables import DerivedTable
 from viewtide.sources.warehouse import Warehouse
 
-METRIC_INPUTS = ("movie_id", "event_type", "device_type", "progress_seconds")
+
+class Figures(NamedTuple):
+    """The metrics of some days, and ``starts(user_id, event_date)`` for the user registry."""
+
+    totals: DataFrame
+    top_movies: DataFrame
+    retention: DataFrame
+    devices: DataFrame
+    starts: DataFrame
+
+
+def figures_from_summaries(warehouse: Warehouse, days: Collection[date]) -> Figures:
+    """From the warehouse's condensed tables. Only ``days`` and the week after each are read."""
+    user_days = warehouse.viewer_days.read(days)
+    members = warehouse.first_views.read().where(on_days("cohort_date", days))
+    return Figures(
+        daily.totals_of_user_days(user_days),
+        daily.top_of_user_titles(warehouse.viewer_titles.read(days)),
+        retention.of_members(members, warehouse.viewer_days.read(retention.return_days(days))),
+        daily.devices_of_user_days(user_days),
+        user_days.where(F.col("started") > 0),
+    )
+
+
+def figures_from_events(stored: DataFrame, days: Collection[date]) -> Figures:
+    """From any table of events, of which nothing is remembered between runs.
+
+    Of the other days' history, only the rows of those who start a view on ``days`` are merged.
+    """
+    wanted = on_days("event_date", days)
+    events = current_events(stored.where(wanted), *daily.METRIC_INPUTS)
+    starts = events.where(F.col("event_type") == STARTED)
+    starters = materialize(retention.first_views(starts))
+    earlier = stored.where(~wanted & (F.col("event_date") < F.lit(max(days, default=None))))
+    theirs = current_events(lookup_join(earlier, starters, "user_id", "left_semi"), "event_type")
+    firsts = starters.union(retention.first_views(theirs)).groupBy("user_id")
+    firsts = firsts.agg(F.min("cohort_date").alias("cohort_date"))
+    members = firsts.where(on_days("cohort_date", days))
+    visits = stored.where(on_days("event_date", retention.return_days(days)))
+    cohorts = retention.of_members(members, visits.select("user_id", "event_date").distinct())
+    return Figures(
+        daily.totals(events), daily.top_movies(events), cohorts, daily.devices(events), starts
+    )
 
 
 def refresh_aggregates(
-    warehouse: Warehouse, stored: DataFrame, days: Collection[date], computed_at: datetime
+    warehouse: Warehouse, figures: Figures, days: Collection[date], computed_at: datetime
 ) -> DataFrame:
     """Replace ``days`` in the six aggregate tables, and return their ``daily_summary``."""
     spark = warehouse.spark
     calendar = literal_frame(spark, zip(days), record(metric_date=DATE))
-    events = current_events(stored.where(on_days("event_date", days)), *METRIC_INPUTS)
-    last_return = F.date_add(F.lit(max(days, default=None)), retention.LAST_DAY)
-    history = _viewer_history(warehouse, stored, F.col("event_date") <= last_return)
-    cohorts = retention.cohort_retention(history)
     summary = checkpointed(daily_summary(
-        calendar,
-        daily.totals(events),
-        daily.top_movies(events),
-        cohorts.where(on_days("cohort_date", days)),
-        daily.devices(events),
+        calendar, figures.totals, figures.top_movies, figures.retention, figures.devices
     ))
     day = F.col("metric_date")
     contents = [
@@ -58,33 +94,3 @@ def replace_days(
     """Make ``rows`` the whole content of ``days``; rows of other days are not written."""
     of_days = rows.where(on_days(table.partition_by[0], days))
     table.replace(of_days.withColumn("computed_at", F.lit(computed_at)), days)
-
-
-def rebuild_viewer_days(warehouse: Warehouse, events: DataFrame, days: Collection[date]) -> None:
-    """Condense the current events of ``days`` to one row per user and day."""
-    of_days = events.where(on_days("event_date", days))
-    condensed = retention.viewer_days(of_days, F.sum("versions").alias("stored_rows"))
-    warehouse.viewer_days.replace(condensed, days)
-
-
-def outdated_cohorts(warehouse: Warehouse, stored: DataFrame) -> list[date]:
-    """The cohorts whose stored retention has been overtaken by returns or by moved users."""
-    actual = retention.cohort_retention(_viewer_history(warehouse, stored, F.lit(True)))
-    published = warehouse.retention.read().drop("computed_at")
-    unmatched = actual.union(published).groupBy(*actual.columns).count().where(F.col("count") == 1)
-    return periods_of(unmatched, "cohort_date")
-
-
-def _viewer_history(warehouse: Warehouse, stored: DataFrame, needed: Column) -> DataFrame:
-    """The viewer days of the ``needed`` event dates, brought up to date.
-
-    Cohorts depend on all history, which is too much to merge again in every run. The fact table
-    only grows, so a day is condensed again exactly when its row count has changed.
-    """
-    counted = stored.groupBy("event_date").count().union(
-        warehouse.viewer_days.read().select("event_date", -F.col("stored_rows"))
-    )
-    balance = counted.where(needed).groupBy("event_date").agg(F.sum("count").alias("new_rows"))
-    if changed := periods_of(balance.where(F.col("new_rows") != 0), "event_date"):
-        rebuild_viewer_days(warehouse, current_events(stored, "event_type"), changed)
-    return warehouse.viewer_days.read().where(needed)

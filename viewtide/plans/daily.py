@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.audits import FAILURE, FRESH, SUCCESS, stale_days
-from viewtide.operators.summary import metrics_long
-from viewtide.plans import aggregates, publishing
+from viewtide.operators.summary import metric_slots
+from viewtide.plans import aggregates, condensing, publishing
 from viewtide.session import run_together
 from viewtide.sources.literals import literal_frame, periods_of
 from viewtide.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 
 class DayReport(NamedTuple):
-    """How one day of a run went. These are also the rows of the warehouse's run log."""
+    """How one day of a run went, and its ``metrics``. The rest is a row of the run log."""
 
     run_id: int
     target_date: date
@@ -35,6 +35,7 @@ class DayReport(NamedTuple):
     status: str
     records_processed: int | None
     error: str | None
+    metrics: dict | None
 
 
 def date_range(first: date, last: date) -> list[date]:
@@ -62,12 +63,20 @@ def backfill(
     return run_days(warehouse, date_range(first, last), stored)
 
 
-def catch_up(warehouse: Warehouse) -> list[DayReport]:
-    """Run the job for every day that has unseen events, and every cohort that they changed."""
-    stored = warehouse.events.read()
-    behind = stale_days(stored, warehouse.runs.read()).where(F.col("state") != FRESH)
-    days = {*periods_of(behind, "event_date"), *aggregates.outdated_cohorts(warehouse, stored)}
-    return run_days(warehouse, days)
+def publish_outdated(warehouse: Warehouse) -> list[DayReport]:
+    """Run the job for every day and cohort that appends to the fact table have changed."""
+    return run_days(warehouse, condensing.condense(warehouse))
+
+
+def catch_up(warehouse: Warehouse, stored: DataFrame | None = None) -> list[DayReport]:
+    """Run the job for every day that was never built or got rows after its last successful run.
+
+    For the warehouse's own fact table, the cohorts that those rows changed are run too.
+    """
+    events = warehouse.events.read() if stored is None else stored
+    behind = stale_days(events, warehouse.runs.read()).where(F.col("state") != FRESH)
+    outdated = condensing.condense(warehouse) if stored is None else []
+    return run_days(warehouse, {*periods_of(behind, "event_date"), *outdated}, stored)
 
 
 def run_days(
@@ -78,24 +87,29 @@ def run_days(
     All days share one plan. A day or an export that fails is reported, and the rest go on.
     """
     started_at, run_id, stopwatch = datetime.now(UTC), time.time_ns(), time.perf_counter()
-    events = warehouse.events.read() if stored is None else stored
     days = sorted(set(days), reverse=True)
-    records: dict[date, int] = {}
+    metrics: dict[date, dict] = {}
 
     def publish(some_days: list[date]) -> None:
-        summary = aggregates.refresh_aggregates(warehouse, events, some_days, started_at)
-        starts = warehouse.viewer_days.read(some_days).where(F.col("started"))
-        counts, *_ = run_together(
+        if stored is None:
+            condensing.condense(warehouse)
+            figures = aggregates.figures_from_summaries(warehouse, some_days)
+        else:
+            figures = aggregates.figures_from_events(stored, some_days)
+        summary = aggregates.refresh_aggregates(warehouse, figures, some_days, started_at)
+        rows, *_ = run_together(
             warehouse.spark,
-            summary.select("metric_date", "records_processed").collect,
-            lambda: publishing.register_viewers(warehouse, starts, started_at),
-            lambda: publishing.upsert_metrics(warehouse, metrics_long(summary), started_at),
+            summary.collect,
+            lambda: publishing.register_viewers(warehouse, figures.starts, started_at),
+            lambda: publishing.upsert_metrics(warehouse, metric_slots(summary), started_at),
         )
-        records.update(counts)
+        metrics.update({row.metric_date: row.asDict(recursive=True) for row in rows})
 
     errors = _attempt("aggregation", publish, days)
     published = [day for day in days if day not in errors]
     errors |= _attempt("export", lambda some: publishing.export_archive(warehouse, some), published)
+    if stored is None:
+        condensing.mark_published(warehouse, set(days).difference(errors))
 
     duration_s = time.perf_counter() - stopwatch
     reports = [
@@ -105,13 +119,17 @@ def run_days(
             started_at,
             duration_s,
             FAILURE if day in errors else SUCCESS,
-            records.get(day),
+            metrics.get(day, {}).get("records_processed"),
             errors.get(day),
+            metrics.get(day),
         )
         for offset, day in enumerate(days)
     ]
-    logged = literal_frame(warehouse.spark, reports, warehouse.runs.schema)
-    warehouse.runs.append(logged.coalesce(1))
+    if reports:
+        logged = [report[:-1] for report in reports]
+        warehouse.runs.append(
+            literal_frame(warehouse.spark, logged, warehouse.runs.schema).coalesce(1)
+        )
     return reports
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from viewtide.operators import intake, topic
 from viewtide.plans.daily import DayReport, run_days
 from viewtide.session import cached
-from viewtide.sources.literals import periods_of
 from viewtide.sources.tables import LogTable
 from viewtide.sources.warehouse import Warehouse
 
@@ -30,10 +29,12 @@ def split_payloads(warehouse: Warehouse, payloads: DataFrame) -> None:
 def publish_payloads(warehouse: Warehouse, payloads: DataFrame) -> PublishReport:
     """Publish the valid payloads as framed Avro records, keyed by user and in order of arrival.
 
-    ``user_seq`` numbers each user's records within this call.
+    ``user_seq`` goes on from each user's last record. Payloads that were published before are not
+    written again, though the report counts them.
     """
     with cached(intake.check_payloads(payloads)) as checked:
-        in_order = intake.with_user_seq(intake.accepted(checked)).orderBy("user_id", "user_seq")
+        fresh = intake.continuing(intake.accepted(checked), warehouse.published.read())
+        in_order = fresh.orderBy("user_id", "user_seq")
         records = topic.encode_records(in_order).withColumnRenamed("received_at", "record_ts")
         _store(warehouse, checked, warehouse.published, records)
         event_type = F.when(F.col("errors") == "", F.col("event_type"))
@@ -44,9 +45,8 @@ def publish_payloads(warehouse: Warehouse, payloads: DataFrame) -> PublishReport
 def ingest_payloads(warehouse: Warehouse, payloads: DataFrame) -> list[date]:
     """Append the valid payloads to the fact table, and return the days that they touch."""
     with cached(intake.check_payloads(payloads)) as checked:
-        facts = intake.payload_facts(checked)
-        _store(warehouse, checked, warehouse.events, facts)
-        return periods_of(facts, "event_date")
+        warehouse.rejected_payloads.append(intake.rejected(checked))
+        return warehouse.events.append(intake.payload_facts(checked))
 
 
 def payloads_to_metrics(warehouse: Warehouse, payloads: DataFrame) -> list[DayReport]:

@@ -13,12 +13,19 @@ from viewtide.sources.literals import periods_of
 from viewtide.sources.warehouse import Warehouse
 
 
-def compact_events(
-    warehouse: Warehouse, stored: DataFrame, days: Collection[date] | None = None
-) -> None:
-    """Replace ``days`` (by default all) of the compacted table by each event's newest version."""
-    if days is not None:
-        stored = stored.where(on_days("event_date", days))
+def compact_events(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
+    """Store each event's newest version for ``days`` (by default all), for readers to use.
+
+    Days that are compacted already are skipped. Readers switch over only once all is written.
+    """
+    position, current = warehouse.events.position(), warehouse.compacted_days()
+    if due := set(warehouse.events.partitions() if days is None else days) - current:
+        write_compacted(warehouse, warehouse.events.read(due))
+    warehouse.compacted.save(position, current | due)
+
+
+def write_compacted(warehouse: Warehouse, stored: DataFrame) -> None:
+    """Replace the days of ``stored`` in the compacted table by each event's newest version."""
     warehouse.compacted_events.replace(current_events(stored))
 
 

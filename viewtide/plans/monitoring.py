@@ -1,28 +1,74 @@
 """Batch jobs over the request log and the scraped samples."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from viewtide.functions.times import epoch_hour
+from viewtide.functions.numbers import floor_div
+from viewtide.functions.times import HOUR, SECOND, epoch_hour
 from viewtide.operators import alerts, instruments, service_levels
 from viewtide.operators.requests import load_summary
+from viewtide.operators.series import ALL_TIME, SERIES, STEP_S, Period
+from viewtide.session import cached, checkpointed
 from viewtide.sources.warehouse import Warehouse
 
+ALERT_HISTORY_S = 3600
 
-def instrument_requests(warehouse: Warehouse, requests: DataFrame) -> None:
-    """Store the counters and histograms of a request log as samples, replacing their hours."""
-    samples = instruments.request_samples(requests)
+
+def instrument_requests(
+    warehouse: Warehouse, requests: DataFrame, delivery: str | None = None
+) -> None:
+    """Add one delivery of the request log to the stored counter and histogram samples.
+
+    Requests have no id, so a delivery replaces whatever was stored under its name. By default
+    that is a checksum of its content, which makes a rerun harmless. Totals are carried into the
+    last hour before the delivery's first request, and only the ticks from there on are rewritten.
+    """
+    hour = floor_div(F.col("tick"), HOUR)
+    with cached(instruments.request_increments(requests).withColumn("hour", hour)) as added:
+        if (first_hour := added.agg(F.min("hour")).first()[0]) is None:
+            return
+        name = F.lit(delivery or _checksum(requests))
+        warehouse.increments.replace(added.withColumn("delivery", name))
+    hours = warehouse.increments.partitions()
+    start = max((hour for hour in hours if hour < first_hour), default=first_hour)
+    next_tick = F.unix_micros("ts") + STEP_S * SECOND
+    before = warehouse.samples.read([start - 1]).withColumn("tick", next_tick)
+    carried = before.where(F.col("tick") == start * HOUR).select(*SERIES, "tick", "value")
+    onward = warehouse.increments.read([hour for hour in hours if hour >= start])
+    samples = instruments.accumulate(onward.select(*SERIES, "tick", "amount").union(carried))
     warehouse.samples.replace(samples.withColumn("hour", epoch_hour("ts")))
 
 
-def evaluate_alerts(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
-    """Store the state of all six rules at every tick, and return the notifications they cause."""
-    states = alerts.alert_states(alerts.all_breaches(samples))
-    return alerts.route_groups(warehouse.publish_report("alert_states", states))
+def evaluate_alerts(
+    warehouse: Warehouse, samples: DataFrame, period: Period = ALL_TIME
+) -> DataFrame:
+    """Store the state of all six rules at the period's ticks, and return their notifications."""
+    states = warehouse.publish_report("alert_states", alert_states(samples, period))
+    return alerts.route_groups(states)
+
+
+def alert_states(samples: DataFrame, period: Period, history_s: int = ALERT_HISTORY_S) -> DataFrame:
+    """The alert states at the period's ticks, exactly as a run over all time would give them.
 
+    The rules are also evaluated for ``history_s`` before the period, and further back only if an
+    alert has been active for all of that time.
+    """
+    wider = period.extended_back(history_s)
+    states = period.within(alerts.alert_states(wider.evaluate(alerts.all_breaches, samples)))
+    if wider.start is None:
+        return states
+    states = checkpointed(states)
+    began_unseen = F.col("active_since") < wider.extended_back(-STEP_S).start
+    if states.where(began_unseen).isEmpty():
+        return states
+    return alert_states(samples, period, 8 * history_s)
 
-def report_service_levels(warehouse: Warehouse, samples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store and return the checks at every tick, and the last tick's verdict, which is JSON."""
-    checks = warehouse.publish_report("sli_checks", service_levels.sli_checks(samples))
+
+def report_service_levels(
+    warehouse: Warehouse, samples: DataFrame, period: Period = ALL_TIME
+) -> tuple[DataFrame, DataFrame]:
+    """Store and return the checks at the period's ticks, and the last one's verdict as JSON."""
+    checks = warehouse.publish_report("sli_checks", service_levels.sli_checks(samples, period))
     verdict = warehouse.publish_report("sli_verdict", service_levels.sli_verdict(checks), "json")
     return checks, verdict
 
@@ -30,3 +76,8 @@ def report_service_levels(warehouse: Warehouse, samples: DataFrame) -> tuple[Dat
 def report_load(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Store the load summary of a request log as JSON, and return it."""
     return warehouse.publish_report("load_summary", load_summary(requests), "json")
+
+
+def _checksum(rows: DataFrame) -> str:
+    """A digest of ``rows`` that does not depend on their order."""
+    return f"content{rows.agg(F.sum(F.xxhash64(*rows.columns).cast('decimal(38,0)'))).first()[0]}"

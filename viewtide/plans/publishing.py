@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.times import on_days
 from viewtide.operators import mart, registry
+from viewtide.sources.tables import DerivedTable
 from viewtide.sources.warehouse import Warehouse
 
 
@@ -25,6 +26,14 @@ def export_archive(warehouse: Warehouse, days: Collection[date] | None = None) -
     warehouse.archive.replace(mart.archive_rows(rows))
 
 
+def monthly_report(
+    archive: DerivedTable, first: date = date.min, last: date = date.max
+) -> DataFrame:
+    """The monthly figures of an archive's days from ``first`` to ``last``; no others are read."""
+    days = [day for day in archive.partitions() if first <= day <= last]
+    return mart.monthly_report(archive.read(days))
+
+
 def register_viewers(warehouse: Warehouse, starts: DataFrame, computed_at: datetime) -> None:
     """Append the users of ``starts`` whom the registry lacks. A rerun finds nobody to add."""
     newcomers = registry.unregistered(starts, warehouse.registry.read())

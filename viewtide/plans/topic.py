@@ -10,7 +10,6 @@ from viewtide.operators import topic
 from viewtide.operators.skew import lookup_join
 from viewtide.operators.versions import current_events
 from viewtide.session import cached
-from viewtide.sources.literals import periods_of
 from viewtide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,7 +30,7 @@ def ingest_records(
     with cached(topic.decode_records(records)) as decoded:
         if broken_limit is not None:
             _enforce_limit(warehouse, decoded, broken_limit)
-        return periods_of(_store(warehouse, decoded, decoded), "event_date")
+        return _store(warehouse, decoded, decoded)
 
 
 def ingest_tolerable_blocks(
@@ -72,9 +71,7 @@ def _enforce_limit(warehouse: Warehouse, decoded: DataFrame, limit: int) -> None
         )
 
 
-def _store(warehouse: Warehouse, decoded: DataFrame, deliverable: DataFrame) -> DataFrame:
-    """Quarantine the bad records of ``decoded``; append and return the facts of ``deliverable``."""
+def _store(warehouse: Warehouse, decoded: DataFrame, deliverable: DataFrame) -> list[date]:
+    """Quarantine the bad records of ``decoded``; append ``deliverable`` and return its days."""
     warehouse.rejected_records.append(topic.check_timestamps(decoded).where(~topic.is_readable()))
-    facts = topic.record_facts(topic.check_timestamps(deliverable))
-    warehouse.events.append(facts)
-    return facts
+    return warehouse.events.append(topic.record_facts(topic.check_timestamps(deliverable)))

@@ -47,7 +47,7 @@ def synthetic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the fact table with only the newest version of each event, and read it back."""
     warehouse = Warehouse.scratch(spark)
-    maintenance.compact_events(warehouse, _stored(spark, data_dir))
+    maintenance.write_compacted(warehouse, _stored(spark, data_dir))
     return warehouse.compacted_events.read().select(*EVENT_COLUMNS)
 
 

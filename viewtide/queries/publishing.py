@@ -11,7 +11,7 @@ from viewtide.operators import audits, daily, mart, panels, registry
 from viewtide.operators.summary import metrics_long
 from viewtide.operators.versions import current_events
 from viewtide.plans import aggregates, dashboards, publishing
-from viewtide.plans.daily import backfill, raise_on_failure, run_day
+from viewtide.plans.daily import DayReport, backfill, catch_up, raise_on_failure, run_day
 from viewtide.queries import clock
 from viewtide.schemas import STARTED
 from viewtide.session import checkpointed, run_together
@@ -23,11 +23,7 @@ from viewtide.sources.warehouse import Warehouse
 def run_daily_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for yesterday, and read the metrics it wrote from the archive."""
     warehouse, stored, today = _deployment(spark, data_dir)
-    report = run_day(warehouse, today - timedelta(1), stored)
-    raise_on_failure([report])
-    archived = warehouse.archive.read([report.target_date]).withColumn("metric_date", F.col("day"))
-    written = archived.where(F.col("computed_at") == utc_text(F.lit(report.started_at)))
-    return mart.metric_items(written, F.parse_json("value"))
+    return _archived_by(warehouse, [run_day(warehouse, today - timedelta(1), stored)])
 
 
 def backfill_recent_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +35,22 @@ def backfill_recent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.metric_items(written, mart.mart_value())
 
 
+def catch_up_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rerun the days that the run log shows as unbuilt or overtaken, and read their archive."""
+    warehouse, stored, _ = _deployment(spark, data_dir)
+    warehouse.runs.create(read_input(spark, data_dir, "aggregation_runs"))
+    return _archived_by(warehouse, catch_up(warehouse, stored))
+
+
 def refresh_product_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the aggregate tables for every day with events, and answer all panels from them."""
     warehouse, stored = Warehouse.scratch(spark), _stored(spark, data_dir)
     days, now = run_together(
         spark, lambda: periods_of(stored, "event_date"), lambda: clock.now(stored)
     )
-    aggregates.refresh_aggregates(warehouse, stored, days, now)
+    aggregates.refresh_aggregates(
+        warehouse, aggregates.figures_from_events(stored, days), days, now
+    )
     return dashboards.product_panels(warehouse)
 
 
@@ -94,6 +99,14 @@ def export_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every day of the mart, and report on each month from the archive alone."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.mart.publish(_mart(spark, data_dir))
+    publishing.export_archive(warehouse)
+    return publishing.monthly_report(warehouse.archive)
+
+
 def read_mart_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's JSON values, lists included, as typed rows."""
     return mart.unwrap_values(_mart(spark, data_dir))
@@ -160,6 +173,14 @@ def _starts(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.where(F.col("event_type") == STARTED)
 
 
+def _archived_by(warehouse: Warehouse, reports: list[DayReport]) -> DataFrame:
+    """The metrics that one run of the daily job wrote, as read from the archive."""
+    raise_on_failure(reports)
+    archived = warehouse.archive.read([report.target_date for report in reports])
+    stamps = [utc_text(F.lit(report.started_at)) for report in reports[:1]]
+    return mart.archived_items(archived.where(F.col("computed_at").isin(stamps)))
+
+
 def _deployment(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame, date]:
     """A warehouse with the registry and mart that earlier runs left, the events, and today."""
     warehouse, stored = Warehouse.scratch(spark), _stored(spark, data_dir)

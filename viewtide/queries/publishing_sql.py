@@ -4,7 +4,7 @@ from viewtide.queries.shared_sql import AGGREGATES, TODAY, instant, json_number,
 
 _MART_VALUE = "(metric_value -> '$.value')"
 
-_PUBLISHED_ITEMS = """
+PUBLISHED_ITEMS = """
 items AS (
     SELECT metric_date,
            unnest(['dau', 'started', 'finished', 'conversion_rate', 'total_finished_views',
@@ -20,12 +20,51 @@ items AS (
     FROM retention WHERE day_number IN (1, 7)
 )"""
 
-RUN_DAILY_AGGREGATION = statement(AGGREGATES, _PUBLISHED_ITEMS, f"""
+RUN_DAILY_AGGREGATION = statement(AGGREGATES, PUBLISHED_ITEMS, f"""
 SELECT * FROM items WHERE metric_date = {TODAY} - 1""")
 
-BACKFILL_RECENT_DAYS = statement(AGGREGATES, _PUBLISHED_ITEMS, f"""
+BACKFILL_RECENT_DAYS = statement(AGGREGATES, PUBLISHED_ITEMS, f"""
 SELECT * FROM items WHERE metric_date BETWEEN {TODAY} - 7 AND {TODAY}""")
 
+CATCH_UP_STALE_DAYS = statement(AGGREGATES, PUBLISHED_ITEMS, """
+SELECT * FROM items WHERE metric_date IN (
+    SELECT event_date
+    FROM (SELECT event_date, max(inserted_at) AS arrived FROM movie_events GROUP BY ALL)
+    ANTI JOIN aggregation_runs
+        ON target_date = event_date AND status = 'success' AND started_at >= arrived
+)""")
+
+ARCHIVE_MONTHLY_REPORT = statement(f"""
+days AS (
+    PIVOT (SELECT metric_date, metric_name, {json_number(_MART_VALUE)} AS n FROM metric_mart)
+    ON metric_name IN ('dau', 'started', 'finished', 'avg_watch_seconds', 'total_finished_views')
+    USING max(n) GROUP BY metric_date
+), entries AS (
+    SELECT date_trunc('month', metric_date) AS month,
+           {json_number("(entry -> '$.day_number')")} AS day_number,
+           {json_number("(entry -> '$.returned')")} AS returned,
+           {json_number("(entry -> '$.cohort_size')")} AS cohort_size
+    FROM (
+        SELECT metric_date, unnest(metric_value -> '$.value[*]') AS entry
+        FROM metric_mart WHERE metric_name = 'retention'
+    )
+), rates AS (
+    SELECT month, day_number, sum(returned) / nullif(sum(cohort_size), 0) AS rate
+    FROM entries WHERE returned + cohort_size IS NOT NULL GROUP BY ALL
+), months AS (
+    SELECT date_trunc('month', metric_date)::DATE AS month_start, count(*)::INT AS days,
+           avg(dau) AS mean_dau, max(dau) AS peak_dau,
+           sum(finished) FILTER (started IS NOT NULL)
+               / nullif(sum(started) FILTER (finished IS NOT NULL), 0) AS conversion_rate,
+           sum(avg_watch_seconds * total_finished_views)
+               / nullif(sum(total_finished_views) FILTER (avg_watch_seconds IS NOT NULL), 0)
+               AS avg_watch_seconds
+    FROM days GROUP BY 1
+)""", """
+SELECT *, (SELECT rate FROM rates WHERE month = month_start AND day_number = 1) AS retention_d1,
+       (SELECT rate FROM rates WHERE month = month_start AND day_number = 7) AS retention_d7
+FROM months""")
+
 REFRESH_PRODUCT_DASHBOARD = statement(AGGREGATES, """
 dated AS (
     SELECT unnest(['dau', 'conversion_rate', 'avg_watch_seconds']) AS panel, metric_date,

@@ -13,7 +13,7 @@ from viewtide.operators.versions import EVENT_CONTENT
 from viewtide.queries.facts import EVENT_COLUMNS
 from viewtide.sources.inputs import stream_input
 from viewtide.sources.warehouse import Warehouse
-from viewtide.streaming import ingest, refreshers, telemetry
+from viewtide.streaming import ingest, telemetry
 
 CHANGE_COLUMNS = ("ts", "severity", "state", "active_since")
 
@@ -42,8 +42,8 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_refresh_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily totals current from the event stream, and read them from their tables."""
-    warehouse = _with_events(spark, data_dir, refreshers.TOTALS)
+    """Keep the daily metrics current from the event stream, and read the totals' tables."""
+    warehouse = _with_events(spark, data_dir, refresh=True)
     users, conversion, watch_time = (
         table.read().drop("computed_at")
         for table in (warehouse.active_users, warehouse.conversion, warehouse.watch_time)
@@ -55,13 +55,13 @@ def stream_refresh_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every day's top ten current from the event stream, and read the table."""
-    warehouse = _with_events(spark, data_dir, refreshers.TOP_MOVIES)
+    warehouse = _with_events(spark, data_dir, refresh=True)
     return warehouse.top_movies.read().drop("computed_at")
 
 
 def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep cohort retention current from the event stream, and read the table."""
-    warehouse = _with_events(spark, data_dir, refreshers.RETENTION)
+    warehouse = _with_events(spark, data_dir, refresh=True)
     return warehouse.retention.read().drop("computed_at")
 
 
@@ -96,6 +96,6 @@ def _caught_up(
     return warehouse
 
 
-def _with_events(spark: SparkSession, data_dir: str, *steps: refreshers.Refresher) -> Warehouse:
-    job = partial(ingest.stream_events, refreshers=steps)
+def _with_events(spark: SparkSession, data_dir: str, refresh: bool = False) -> Warehouse:
+    job = partial(ingest.stream_events, refresh=refresh)
     return _caught_up(spark, data_dir, "movie_events", job)

@@ -70,7 +70,7 @@ PURGE_REQUESTS = record(
     request_id=LONG, event_id=STRING, user_id=STRING, event_date=DATE, requested_at=TIMESTAMP
 )
 METRIC_MART = record(
-    metric_date=DATE, metric_name=STRING, metric_value=STRING, computed_at=TIMESTAMP
+    id=LONG, metric_date=DATE, metric_name=STRING, metric_value=STRING, computed_at=TIMESTAMP
 )
 AGGREGATION_RUNS = record(
     run_id=LONG, target_date=DATE, started_at=TIMESTAMP, duration_s=DOUBLE, status=STRING

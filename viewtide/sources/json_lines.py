@@ -30,10 +30,9 @@ def stream_lines(
 def as_payloads(lines: DataFrame) -> DataFrame:
     """Freshly read lines in the shape of the intake log, received when their file was written.
 
-    A payload's id is its line number below a hash of its file. It does not depend on how Spark
-    splits the file, so a file that is read again yields the same payloads.
+    A payload is known by its ``file`` and its line number, ``payload_id``. That does not depend on
+    how Spark splits the file, so a file that is read again yields the same payloads.
     """
     in_read_order = lines.withColumn("read_order", F.monotonically_increasing_id())
     numbered = number_in_order(in_read_order, ["file"], ["read_order"], [F.col("split")], "line")
-    payload_id = F.shiftleft(F.xxhash64("file"), 32) + F.col("line")
-    return numbered.select(payload_id.alias("payload_id"), "received_at", "body")
+    return numbered.select("file", F.col("line").alias("payload_id"), "received_at", "body")

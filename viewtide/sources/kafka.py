@@ -17,6 +17,8 @@ def stream_records(
         "subscribe": topic,
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": records_per_batch,
+        # The topic has few partitions; this lets all cores decode them.
+        "minPartitions": spark.sparkContext.defaultParallelism,
     }
     return as_records(spark.readStream.format("kafka").options(**options).load())
 

@@ -1,21 +1,25 @@
-"""Three ways to keep a table as plain Parquet on any Hadoop file system.
+"""A few ways to keep a table as plain Parquet on any Hadoop file system.
 
 Each table has one writer at a time. None of them deletes a path: old data only ever gives way
 to Spark's overwrite of the very partitions that a job recomputed.
 """
 
+import time
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import ArrayType, DateType, StructType
 
+from viewtide.schemas import DATE, LONG, record
 from viewtide.session import cached
 from viewtide.sources.literals import literal_frame, periods_of
 
 SMALL_TABLE_WRITERS = 8
+JOURNAL = record(load_id=LONG, day=DATE)
 
 
 def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -91,11 +95,17 @@ class LogTable(Table):
         self._writer(rows).mode("errorifexists").parquet(self.path)
 
 
+@dataclass(frozen=True)
 class UniqueLogTable(LogTable):
-    """A log whose rows name their own source position, so equal rows are replays."""
+    """A log whose rows name their source position, so rows equal in ``position`` are replays.
+
+    By default the position is the whole row.
+    """
+
+    position: tuple[str, ...] | None = None
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        return super().read(partitions).distinct()
+        return super().read(partitions).dropDuplicates(list(self.position or self.schema.names))
 
 
 class DerivedTable(Table):
@@ -138,12 +148,19 @@ class SnapshotTable:
     schema: StructType
     file_format: str = "parquet"
 
-    def read(self) -> DataFrame:
+    def versions(self) -> dict[int, str]:
+        """The folder of each complete version."""
         markers = _matching_paths(self.spark, f"{self.path}/version=*/_SUCCESS")
-        if not markers:
+        folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
+        return {int(folder.rpartition("=")[2]): folder for folder in folders}
+
+    def read(self, folders: list[str] | None = None) -> DataFrame:
+        """The current rows, or those of the given ``versions`` folders."""
+        if folders is None:
+            folders = sorted(self.versions().values())[-1:]
+        if not folders:
             return literal_frame(self.spark, [], self.schema)
-        folder = max(markers).removesuffix("/_SUCCESS")
-        return self.spark.read.schema(self.schema).format(self.file_format).load(folder)
+        return self.spark.read.schema(self.schema).format(self.file_format).load(folders)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back."""
@@ -153,3 +170,66 @@ class SnapshotTable:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/version={version:010d}")
         return self.read()
+
+
+class Appended(NamedTuple):
+    """The ``rows`` that a table has gained up to a ``position`` of its journal, and their days."""
+
+    position: int
+    days: list[date]
+    rows: DataFrame
+
+
+class JournaledTable(LogTable):
+    """A log by day that stamps each write with a ``load_id`` and notes the days that it touched.
+
+    The note follows the rows, so a write that failed has to be repeated before it is noticed.
+    """
+
+    def append(self, rows: DataFrame) -> list[date]:
+        """Add ``rows``, and return their days."""
+        load_id = time.time_ns()
+        super().append(rows.withColumn("load_id", F.lit(load_id)))
+        return self._note(load_id, periods_of(rows, self.partition_by[0]))
+
+    def create(self, rows: DataFrame) -> None:
+        load_id = time.time_ns()
+        super().create(rows.withColumn("load_id", F.lit(load_id)))
+        self._note(load_id, self.partitions())
+
+    def position(self) -> int:
+        """The number of the journal's last entry; 0 before the first."""
+        return max(self._journal.versions(), default=0)
+
+    def appended_since(self, position: int) -> Appended:
+        """What was written after ``position``. Parquet statistics skip the files of other loads."""
+        entries = {at: folder for at, folder in self._journal.versions().items() if at > position}
+        notes = self._journal.read(list(entries.values()))
+        days, first_load = notes.agg(F.collect_set("day"), F.min("load_id")).first()
+        rows = self.read(days).where(F.col("load_id") >= F.lit(first_load))
+        return Appended(max(entries, default=position), sorted(days), rows)
+
+    @property
+    def _journal(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}_journal", JOURNAL)
+
+    def _note(self, load_id: int, days: list[date]) -> list[date]:
+        if days:
+            notes = literal_frame(self.spark, [(load_id, day) for day in days], JOURNAL)
+            self._journal.publish(notes.coalesce(1))
+        return days
+
+
+class Progress:
+    """What a job that follows a journal remembers: a position in it, and a set of days."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = SnapshotTable(spark, path, record(position=LONG, days=ArrayType(DATE)))
+
+    def read(self) -> tuple[int, set[date]]:
+        position, days = self.table.read().first() or (0, [])
+        return position, set(days)
+
+    def save(self, position: int, days: Collection[date]) -> None:
+        table = self.table
+        table.publish(literal_frame(table.spark, [(position, sorted(days))], table.schema))

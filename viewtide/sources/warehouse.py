@@ -4,13 +4,20 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from viewtide import schemas
 from viewtide.operators.versions import current_events
 from viewtide.schemas import BINARY, BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 from viewtide.session import new_folder
-from viewtide.sources.tables import DerivedTable, LogTable, SnapshotTable, UniqueLogTable
+from viewtide.sources.tables import (
+    DerivedTable,
+    JournaledTable,
+    LogTable,
+    Progress,
+    SnapshotTable,
+    UniqueLogTable,
+)
 
 # Beside the event itself, a fact names the route it came by and its position on that route.
 FACTS = record(
@@ -19,10 +26,30 @@ FACTS = record(
     source_partition=INT,
     source_offset=LONG,
     id_generated=BOOLEAN,
+    load_id=LONG,
+)
+USER_DAYS = record(
+    event_date=DATE,
+    user_id=STRING,
+    started=LONG,
+    finished=LONG,
+    total_views=LONG,
+    watched=LONG,
+    devices=ArrayType(record(device_type=STRING, event_count=LONG)),
 )
+# A payload is known by its position in the intake log, or by its file and line.
+PAYLOAD_POSITION = ("payload_id", "file", "received_at")
 KEYED_RECORDS = record(record_key=BINARY, record_value=BINARY, record_ts=TIMESTAMP)
 
 
+def archive_table(spark: SparkSession, folder: str) -> DerivedTable:
+    """The mart's long-term archive in ``folder``: four text columns, filed by day."""
+    text = record(metric_date=STRING, metric_name=STRING, value=STRING, computed_at=STRING)
+    return DerivedTable(
+        spark, folder, record(text, day=DATE), ("day",), ("metric_name",), small=True
+    )
+
+
 class Warehouse:
     """All stores of one deployment. Nothing is read or written until a table is used."""
 
@@ -31,22 +58,29 @@ class Warehouse:
         self.root = root = root.rstrip("/")
         by_event_key = {"partition_by": ("event_date",), "sort_by": ("user_id", "event_id")}
 
-        self.events = LogTable(spark, f"{root}/events", FACTS, **by_event_key)
+        self.events = JournaledTable(spark, f"{root}/events", FACTS, **by_event_key)
         self.compacted_events = DerivedTable(
-            spark, f"{root}/compacted_events", FACTS, **by_event_key
-        )
-        self.viewer_days = DerivedTable(
+            spark, f"{root}/compacted_events", record(FACTS, versions=LONG), **by_event_key
+        )
+        # The days whose compacted form was complete at a position of the fact table's journal.
+        self.compacted = Progress(spark, f"{root}/progress/compacted")
+        # How far the three summaries have followed that journal, and the days left to publish.
+        self.condensed = Progress(spark, f"{root}/progress/condensed")
+        self.viewer_days = DerivedTable(spark, f"{root}/viewer_days", USER_DAYS, ("event_date",))
+        self.viewer_titles = DerivedTable(
             spark,
-            f"{root}/viewer_days",
-            record(event_date=DATE, user_id=STRING, started=BOOLEAN, stored_rows=LONG),
+            f"{root}/viewer_titles",
+            record(event_date=DATE, user_id=STRING, movie_id=STRING),
             partition_by=("event_date",),
         )
-        self.registry = LogTable(spark, f"{root}/user_registry", schemas.USER_REGISTRY)
-        self.cohort_moves = LogTable(
+        self.first_views = DerivedTable(
             spark,
-            f"{root}/cohort_moves",
-            record(user_id=STRING, cohort_date=DATE, left_cohort=DATE, batch_id=LONG),
+            f"{root}/first_views",
+            record(user_id=STRING, cohort_date=DATE, bucket=LONG),
+            partition_by=("bucket",),
+            sort_by=("cohort_date",),
         )
+        self.registry = LogTable(spark, f"{root}/user_registry", schemas.USER_REGISTRY)
 
         self.active_users = self._aggregate("active_users", "metric_date", dau=LONG)
         self.watch_time = self._aggregate(
@@ -78,16 +112,7 @@ class Warehouse:
         )
 
         self.mart = SnapshotTable(spark, f"{root}/mart", schemas.METRIC_MART)
-        self.archive = DerivedTable(
-            spark,
-            f"{root}/archive",
-            record(
-                metric_date=STRING, metric_name=STRING, value=STRING, computed_at=STRING, day=DATE
-            ),
-            partition_by=("day",),
-            sort_by=("metric_name",),
-            small=True,
-        )
+        self.archive = archive_table(spark, f"{root}/archive")
         self.runs = LogTable(
             spark,
             f"{root}/runs",
@@ -98,13 +123,20 @@ class Warehouse:
             spark,
             f"{root}/accepted_payloads",
             record(
-                schemas.WIRE_EVENTS, payload_id=LONG, received_at=TIMESTAMP, id_generated=BOOLEAN
+                schemas.WIRE_EVENTS,
+                payload_id=LONG,
+                file=STRING,
+                received_at=TIMESTAMP,
+                id_generated=BOOLEAN,
             ),
+            position=PAYLOAD_POSITION,
         )
         self.published = UniqueLogTable(
             spark,
             f"{root}/outbox/published",
-            record(KEYED_RECORDS, user_seq=LONG, payload_id=LONG, id_generated=BOOLEAN),
+            record(
+                KEYED_RECORDS, user_seq=LONG, payload_id=LONG, file=STRING, id_generated=BOOLEAN
+            ),
         )
         self.republished = LogTable(
             spark,
@@ -114,7 +146,10 @@ class Warehouse:
 
         quarantine = f"{root}/quarantine"
         self.rejected_payloads = UniqueLogTable(
-            spark, f"{quarantine}/payloads", record(schemas.INTAKE_PAYLOADS, errors=STRING)
+            spark,
+            f"{quarantine}/payloads",
+            record(schemas.INTAKE_PAYLOADS, file=STRING, errors=STRING),
+            position=PAYLOAD_POSITION,
         )
         self.rejected_records = UniqueLogTable(
             spark, f"{quarantine}/records", record(schemas.TOPIC_RECORDS, outcome=STRING)
@@ -123,6 +158,14 @@ class Warehouse:
             spark, f"{quarantine}/events", record(schemas.MOVIE_EVENTS, errors=STRING)
         )
 
+        self.increments = DerivedTable(
+            spark,
+            f"{root}/increments",
+            record(
+                metric=STRING, labels=STRING, tick=LONG, amount=DOUBLE, hour=LONG, delivery=STRING
+            ),
+            partition_by=("hour", "delivery"),
+        )
         self.samples = DerivedTable(
             spark,
             f"{root}/samples",
@@ -136,8 +179,21 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"))
 
     def unique_events(self, *columns: str, days: Collection[date] | None = None) -> DataFrame:
-        """The fact table as readers want it: one row per event, however often it was stored."""
-        return current_events(self.events.read(days), *columns)
+        """The fact table as readers want it: one row per event, however often it was stored.
+
+        Compacted days are read as they are; only the others have their versions merged.
+        """
+        days = set(self.events.partitions() if days is None else days)
+        compacted = days & self.compacted_days()
+        merged = current_events(self.events.read(days - compacted), *columns)
+        return merged.union(self.compacted_events.read(compacted).select(*merged.columns))
+
+    def compacted_days(self) -> set[date]:
+        """The days that were compacted and have not been appended to since."""
+        position, days = self.compacted.read()
+        if days := days.intersection(self.compacted_events.partitions()):
+            days.difference_update(self.events.appended_since(position).days)
+        return days
 
     def publish_report(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Store a new version of ``reports/<name>`` and return it as read back."""

@@ -1,20 +1,21 @@
-"""Streams into the fact table. Each can keep daily aggregates current through ``refreshers``.
+"""Streams into the fact table. With ``refresh``, each keeps all daily metrics published.
 
 There is no watermark, since an event may arrive at any age. Batches are appended as they come,
-and ``Warehouse.unique_events`` merges redeliveries, amendments and replayed batches alike.
+and ``Warehouse.unique_events`` merges redeliveries, amendments and replayed batches alike. A
+refresh follows the fact table's journal, so it also takes in what other jobs appended meanwhile.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from viewtide.plans.daily import publish_outdated, raise_on_failure
 from viewtide.plans.intake import ingest_payloads
 from viewtide.plans.topic import ingest_records
 from viewtide.sources.json_lines import as_payloads
-from viewtide.sources.literals import periods_of
 from viewtide.sources.warehouse import Warehouse
-from viewtide.streaming.refreshers import Refresher, refresh_days
 from viewtide.streaming.runner import start
 
 
@@ -22,58 +23,51 @@ def stream_topic(
     warehouse: Warehouse,
     records: DataFrame,
     interval: str | None = None,
-    refreshers: Sequence[Refresher] = (),
+    refresh: bool = False,
     broken_limit: int | None = None,
 ) -> StreamingQuery:
     """Consume topic records. A block with over ``broken_limit`` broken ones stops the stream."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        days = ingest_records(warehouse, batch, broken_limit)
-        refresh_days(warehouse, refreshers, days, batch_id)
-
-    return start(warehouse, "topic", records, handle, interval)
+    store = partial(ingest_records, warehouse, broken_limit=broken_limit)
+    return _start(warehouse, "topic", records, store, interval, refresh)
 
 
 def stream_payloads(
-    warehouse: Warehouse,
-    payloads: DataFrame,
-    interval: str | None = None,
-    refreshers: Sequence[Refresher] = (),
+    warehouse: Warehouse, payloads: DataFrame, interval: str | None = None, refresh: bool = False
 ) -> StreamingQuery:
     """Validate posted payloads, fill their defaults and store them as facts."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_days(warehouse, refreshers, ingest_payloads(warehouse, batch), batch_id)
-
-    return start(warehouse, "payloads", payloads, handle, interval)
+    store = partial(ingest_payloads, warehouse)
+    return _start(warehouse, "payloads", payloads, store, interval, refresh)
 
 
 def stream_payload_lines(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    interval: str | None = None,
-    refreshers: Sequence[Refresher] = (),
+    warehouse: Warehouse, lines: DataFrame, interval: str | None = None, refresh: bool = False
 ) -> StreamingQuery:
     """The same for files of JSON lines, as ``stream_lines`` reads them."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        days = ingest_payloads(warehouse, as_payloads(batch))
-        refresh_days(warehouse, refreshers, days, batch_id)
+    def store(batch: DataFrame) -> None:
+        ingest_payloads(warehouse, as_payloads(batch))
 
-    return start(warehouse, "payload_lines", lines, handle, interval)
+    return _start(warehouse, "payload_lines", lines, store, interval, refresh)
 
 
 def stream_events(
-    warehouse: Warehouse,
-    events: DataFrame,
-    interval: str | None = None,
-    refreshers: Sequence[Refresher] = (),
+    warehouse: Warehouse, events: DataFrame, interval: str | None = None, refresh: bool = False
 ) -> StreamingQuery:
     """Store events that are normalised already."""
+    return _start(warehouse, "events", events, warehouse.events.append, interval, refresh)
+
 
+def _start(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    store: Callable[[DataFrame], object],
+    interval: str | None,
+    refresh: bool,
+) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        warehouse.events.append(batch)
-        if refreshers:
-            refresh_days(warehouse, refreshers, periods_of(batch, "event_date"), batch_id)
+        store(batch)
+        if refresh:
+            raise_on_failure(publish_outdated(warehouse))
 
-    return start(warehouse, "events", events, handle, interval)
+    return start(warehouse, name, stream, handle, interval)

@@ -1,4 +1,4 @@
-"""Request windows and alerts from streams of requests and samples, however late rows come.
+"""Counters, windows and alerts from streams of requests and samples, however late rows come.
 
 A batch is stored by hour, and only the hours whose ticks it can affect are computed again.
 """
@@ -12,6 +12,7 @@ from viewtide.functions.times import HOUR, SECOND, epoch_hour
 from viewtide.operators import alerts
 from viewtide.operators.request_windows import TOTALS, request_slots, sliding_windows
 from viewtide.operators.series import LONG_RANGE_S, LOOKBACK_S, selector
+from viewtide.plans.monitoring import instrument_requests
 from viewtide.schemas import DOUBLE, INT, LONG, METRIC_SAMPLES, STRING, TIMESTAMP, record
 from viewtide.sources.tables import DerivedTable, LogTable
 from viewtide.sources.warehouse import Warehouse
@@ -103,6 +104,17 @@ def stream_gauge_alerts(
     return start(warehouse, GAUGE_ALERTS, samples, handle, interval)
 
 
+def stream_request_counters(
+    warehouse: Warehouse, requests: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the services' cumulative counters and histograms current in ``warehouse.samples``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        instrument_requests(warehouse, batch, f"batch{batch_id}")
+
+    return start(warehouse, "request_counters", requests, handle, interval)
+
+
 def request_windows(warehouse: Warehouse) -> DataFrame:
     """The windows that ``stream_request_metrics`` maintains."""
     return RequestWindows(warehouse.spark, stream_folder(warehouse, REQUEST_METRICS)).windows.read()

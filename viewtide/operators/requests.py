@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.numbers import above, below
 from viewtide.functions.times import HOUR, seconds_between, truncated
-from viewtide.operators.skew import exact_quantiles
+from viewtide.operators.skew import exact_quantiles, quantiles_of_counts
+from viewtide.session import materialize
 
 # Paths that the services serve without measuring them.
 HOUSEKEEPING_PATHS = ("/metrics", "/health", "/docs", "/openapi.json")
@@ -46,18 +47,25 @@ def classify(requests: DataFrame) -> DataFrame:
 def load_summary(requests: DataFrame, limits: LoadThresholds = LoadThresholds()) -> DataFrame:
     """Throughput, failures and exact latency quantiles per endpoint, as a client sees them."""
     keys = ["job", "method", "endpoint"]
-    ms = F.col("duration_s") * 1000
+    ms, size = F.col("value"), F.col("size")
     failed = F.col("exception").isNotNull() | F.col("status").isNull() | (F.col("status") >= 400)
-    totals = requests.groupBy(*keys).agg(
-        F.count("*").alias("requests"),
-        (F.count_if(failed) / F.count("*")).alias("failure_rate"),
-        F.avg(ms).alias("avg_ms"),
+    # The log is scanned once; everything else follows from its distinct durations.
+    counts = materialize(requests.groupBy(*keys, (F.col("duration_s") * 1000).alias("value")).agg(
+        F.count("*").alias("size"),
+        F.count_if(failed).alias("failures"),
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
+    ))
+    totals = counts.groupBy(*keys).agg(
+        F.sum(size).alias("requests"),
+        (F.sum("failures") / F.sum(size)).alias("failure_rate"),
+        (F.sum(ms * size) / F.sum(size)).alias("avg_ms"),
         F.min(ms).alias("min_ms"),
         F.max(ms).alias("max_ms"),
     )
     quantiles = {"median_ms": 0.5, "p90_ms": 0.9, "p95_ms": 0.95}
-    elapsed = requests.agg(seconds_between(F.min("ts"), F.max("ts"))).scalar()
-    summary = totals.join(exact_quantiles(requests, keys, ms, quantiles), keys)
+    elapsed = counts.agg(seconds_between(F.min("first"), F.max("last"))).scalar()
+    summary = totals.join(quantiles_of_counts(counts, keys, quantiles), keys)
     passed = (
         (F.col("p95_ms") < limits.max_p95_ms)
         & (F.col("failure_rate") < limits.max_failure_rate)

@@ -75,7 +75,14 @@ def exact_quantiles(
     """
     values = rows.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
     counts = values.groupBy(*keys, "value").agg(F.count("*").alias("size"))
-    counts = counts.withColumn("bin", logarithmic_bin(F.col("value")))
+    return quantiles_of_counts(counts, keys, quantiles)
+
+
+def quantiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """``exact_quantiles`` from one row per key and ``value``, with its count as ``size``."""
+    counts = counts.select(*keys, "value", "size", logarithmic_bin(F.col("value")).alias("bin"))
     positions = {name: (F.col("total") - 1) * q for name, q in quantiles.items()}
 
     def holds(position: Column) -> Column:

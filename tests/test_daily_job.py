@@ -128,12 +128,12 @@ def test_condensing_that_stops_midway_forgets_no_cohort(spark, seeded, monkeypat
             raise OSError("store is down")
         save(*arguments)
 
-    condensing.mark_published(seeded, condensing.condense(seeded))
+    condensing.mark_published(seeded, *condensing.condense(seeded))
     seeded.events.append(frame(spark, "movie_events", [event("u0", on=-20)]))
     monkeypatch.setattr(Progress, "save", failing)
     with pytest.raises(OSError, match="store is down"):
         condensing.condense(seeded)
-    assert condensing.condense(seeded) == [day(-20), day(5)]
+    assert condensing.condense(seeded) == ({day(-20)}, {day(-20), day(5)})
 
 
 def test_catching_up_also_reruns_the_cohorts_that_new_events_changed(spark, seeded):

@@ -73,7 +73,7 @@ def changes(warehouse, job, subject):
     )
 
 
-def test_event_stream_keeps_every_aggregate_exact(feed, warehouse, crashing):
+def test_event_stream_keeps_every_aggregate_exact(spark, feed, warehouse, crashing):
     events = feed("movie_events", partial(ingest.stream_events, refresh=True))
     events.push_with_crash(awkward_tables()["movie_events"])
     folder = str(events.folder)
@@ -89,9 +89,8 @@ def test_event_stream_keeps_every_aggregate_exact(feed, warehouse, crashing):
     for table in (warehouse.active_users, warehouse.conversion, warehouse.watch_time):
         stored = table.read().drop("computed_at")
         assert_rows(stored, totals.select(stored.columns))
-    at_once = product.metrics_long(spark, folder).where(
-        on_days("metric_date", warehouse.events.partitions())
-    )
+    stored_days = on_days("metric_date", warehouse.events.partitions())
+    at_once = product.metrics_long(spark, folder).where(stored_days)
     assert_rows(warehouse.mart.read().select(*at_once.columns), at_once)
     archived = mart.archived_items(warehouse.archive.read())
     assert_rows(archived, mart.metric_items(warehouse.mart.read(), mart.mart_value()))

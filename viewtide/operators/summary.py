@@ -41,22 +41,19 @@ def daily_summary(
     devices: DataFrame,
 ) -> DataFrame:
     """One row for each of ``days``. Lists are empty, and totals zero, where a day has no data."""
+    summary = with_retention(published_totals(on_calendar(totals, days)), retention)
+    summary = _with_list(summary, "top_movies", top_movies, F.col("rank"))
+    summary = _with_list(summary, "device_distribution", devices, -F.col("event_count"))
+    records = sum(map(F.size, LIST_METRICS), F.lit(SINGLE_ROW_TABLES)).alias("records_processed")
+    return summary.select("metric_date", *SCALAR_METRICS, *LIST_METRICS, records)
+
+
+def with_retention(days: DataFrame, retention: DataFrame) -> DataFrame:
+    """Each of ``days`` with the ``retention`` list of its cohort, and the rates of days 1 and 7."""
     cohorts = retention.withColumnRenamed("cohort_date", "metric_date")
-    lists = {
-        "top_movies": _as_list(top_movies, F.col("rank")),
-        "retention": _as_list(cohorts, F.col("day_number")),
-        "device_distribution": _as_list(devices, -F.col("event_count")),
-    }
-    summary = published_totals(on_calendar(totals, days))
-    for name, entries in lists.items():
-        summary = summary.join(entries, "metric_date", "left")
-        summary = summary.withColumn(name, F.coalesce("entries", F.array())).drop("entries")
-    summary = summary.withColumns({
-        "retention_d1": F.get("retention", 1)["retention_rate"],
-        "retention_d7": F.get("retention", 7)["retention_rate"],
-        "records_processed": sum(map(F.size, lists), F.lit(SINGLE_ROW_TABLES)),
-    })
-    return summary.select("metric_date", *SCALAR_METRICS, *lists, "records_processed")
+    return _with_list(days, "retention", cohorts, F.col("day_number")).withColumns(
+        {f"retention_d{day}": F.get("retention", day)["retention_rate"] for day in (1, 7)}
+    )
 
 
 def metrics_long(summary: DataFrame) -> DataFrame:
@@ -71,10 +68,11 @@ def metric_slots(summary: DataFrame) -> DataFrame:
     return wide.unpivot("metric_date", list(kinds), "metric_name", "metric_value")
 
 
-def _as_list(rows: DataFrame, order: Column) -> DataFrame:
-    entry = F.struct(*(name for name in rows.columns if name != "metric_date"))
+def _with_list(days: DataFrame, name: str, rows: DataFrame, order: Column) -> DataFrame:
+    entry = F.struct(*(column for column in rows.columns if column != "metric_date"))
     ordered = F.sort_array(F.collect_list(F.struct(order.alias("order"), entry.alias("entry"))))
-    return rows.groupBy("metric_date").agg(ordered["entry"].alias("entries"))
+    lists = rows.groupBy("metric_date").agg(ordered["entry"].alias(name))
+    return days.join(lists, "metric_date", "left").withColumn(name, F.coalesce(name, F.array()))
 
 
 def _wrapped(name: str, kind: str) -> Column:

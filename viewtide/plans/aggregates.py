@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.times import on_days
 from viewtide.operators import daily, retention
 from viewtide.operators.skew import lookup_join
-from viewtide.operators.summary import daily_summary
+from viewtide.operators.summary import daily_summary, with_retention
 from viewtide.operators.versions import current_events
 from viewtide.schemas import DATE, STARTED, record
 from viewtide.session import checkpointed, materialize, run_together
@@ -19,6 +19,8 @@ from viewtide.sources.literals import literal_frame
 from viewtide.sources.tables import DerivedTable
 from viewtide.sources.warehouse import Warehouse
 
+CALENDAR = record(metric_date=DATE)
+
 
 class Figures(NamedTuple):
     """The metrics of some days, and ``starts(user_id, event_date)`` for the user registry."""
@@ -33,11 +35,10 @@ class Figures(NamedTuple):
 def figures_from_summaries(warehouse: Warehouse, days: Collection[date]) -> Figures:
     """From the warehouse's condensed tables. Only ``days`` and the week after each are read."""
     user_days = warehouse.viewer_days.read(days)
-    members = warehouse.first_views.read().where(on_days("cohort_date", days))
     return Figures(
         daily.totals_of_user_days(user_days),
         daily.top_of_user_titles(warehouse.viewer_titles.read(days)),
-        retention.of_members(members, warehouse.viewer_days.read(retention.return_days(days))),
+        _stored_cohorts(warehouse, days),
         daily.devices_of_user_days(user_days),
         user_days.where(F.col("started") > 0),
     )
@@ -69,7 +70,7 @@ def refresh_aggregates(
 ) -> DataFrame:
     """Replace ``days`` in the six aggregate tables, and return their ``daily_summary``."""
     spark = warehouse.spark
-    calendar = literal_frame(spark, zip(days), record(metric_date=DATE))
+    calendar = literal_frame(spark, zip(days), CALENDAR)
     summary = checkpointed(daily_summary(
         calendar, figures.totals, figures.top_movies, figures.retention, figures.devices
     ))
@@ -88,9 +89,23 @@ def refresh_aggregates(
     return summary
 
 
+def refresh_cohorts(
+    warehouse: Warehouse, cohorts: Collection[date], computed_at: datetime
+) -> DataFrame:
+    """Replace just the retention of ``cohorts``, and return that part of their days' summary."""
+    rates = checkpointed(_stored_cohorts(warehouse, cohorts))
+    replace_days(warehouse.retention, rates, cohorts, computed_at)
+    return with_retention(literal_frame(warehouse.spark, zip(cohorts), CALENDAR), rates)
+
+
 def replace_days(
     table: DerivedTable, rows: DataFrame, days: Collection[date], computed_at: datetime
 ) -> None:
     """Make ``rows`` the whole content of ``days``; rows of other days are not written."""
     of_days = rows.where(on_days(table.partition_by[0], days))
     table.replace(of_days.withColumn("computed_at", F.lit(computed_at)), days)
+
+
+def _stored_cohorts(warehouse: Warehouse, cohorts: Collection[date]) -> DataFrame:
+    members = warehouse.first_views.read().where(on_days("cohort_date", cohorts))
+    return retention.of_members(members, warehouse.viewer_days.read(retention.return_days(cohorts)))

@@ -8,6 +8,7 @@ can be repeated, and the journal position moves last, so an interrupted run is s
 from collections.abc import Collection
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +25,16 @@ USER_DAY = ["event_date", "user_id"]
 USER_BUCKETS = 16
 
 
-def condense(warehouse: Warehouse) -> list[date]:
-    """Take in the appends since the last call, and return the days whose metrics are outdated.
+class Outdated(NamedTuple):
+    """The ``days`` with new rows, and the ``cohorts`` that a user joined, left or returned to."""
 
-    Those are the days with new rows, and the cohorts that a user joined, left or returned to.
-    """
-    position, outdated = warehouse.condensed.read()
+    days: set[date]
+    cohorts: set[date]
+
+
+def condense(warehouse: Warehouse) -> Outdated:
+    """Take in the appends since the last call, and return all that is left to publish."""
+    position, days, cohorts = warehouse.condensed.read()
     appended = warehouse.events.appended_since(position)
     if appended.days:
         touched = materialize(appended.rows.select(*USER_DAY).distinct())
@@ -37,21 +42,23 @@ def condense(warehouse: Warehouse) -> list[date]:
         buckets = periods_of(touched, _bucket())
         known = _first_views(warehouse, buckets)
         moves = _moves(warehouse, touched, appended.days, known)
-        outdated |= {*appended.days, *_affected_cohorts(moves)}
+        days.update(appended.days)
+        cohorts.update(_affected_cohorts(moves))
         # The cohorts that users left are noted first, as the next write forgets them.
-        warehouse.condensed.save(position, outdated)
+        warehouse.condensed.save(position, days, cohorts)
         kept = known.join(moves, "user_id", "left_anti")
         first_views = kept.union(moves.select("user_id", "cohort_date").dropna())
         warehouse.first_views.replace(first_views.withColumn("bucket", _bucket()), buckets)
-        warehouse.condensed.save(appended.position, outdated)
-    return sorted(outdated)
+        warehouse.condensed.save(appended.position, days, cohorts)
+    return Outdated(days, cohorts)
 
 
-def mark_published(warehouse: Warehouse, days: Collection[date]) -> None:
-    """Note that the metrics of ``days`` are no longer outdated."""
-    position, outdated = warehouse.condensed.read()
-    if not outdated.isdisjoint(days):
-        warehouse.condensed.save(position, outdated.difference(days))
+def mark_published(warehouse: Warehouse, days: Collection[date], cohorts: Collection[date]) -> None:
+    """Note that ``days`` and ``cohorts`` are no longer outdated."""
+    position, *outdated = warehouse.condensed.read()
+    remaining = [left.difference(done) for left, done in zip(outdated, (days, cohorts))]
+    if remaining != outdated:
+        warehouse.condensed.save(position, *remaining)
 
 
 def _update_summaries(warehouse: Warehouse, touched: DataFrame, days: list[date]) -> None:

@@ -64,8 +64,15 @@ def backfill(
 
 
 def publish_outdated(warehouse: Warehouse) -> list[DayReport]:
-    """Run the job for every day and cohort that appends to the fact table have changed."""
-    return run_days(warehouse, condensing.condense(warehouse))
+    """Run the job for the days that got rows. Of other days, only changed retention is renewed."""
+    days, cohorts = condensing.condense(warehouse)
+    if cohorts := cohorts - days:
+        now = datetime.now(UTC)
+        summary = aggregates.refresh_cohorts(warehouse, cohorts, now)
+        publishing.upsert_metrics(warehouse, metric_slots(summary), now)
+        publishing.export_archive(warehouse, cohorts)
+        condensing.mark_published(warehouse, (), cohorts)
+    return run_days(warehouse, days)
 
 
 def catch_up(warehouse: Warehouse, stored: DataFrame | None = None) -> list[DayReport]:
@@ -75,8 +82,8 @@ def catch_up(warehouse: Warehouse, stored: DataFrame | None = None) -> list[DayR
     """
     events = warehouse.events.read() if stored is None else stored
     behind = stale_days(events, warehouse.runs.read()).where(F.col("state") != FRESH)
-    outdated = condensing.condense(warehouse) if stored is None else []
-    return run_days(warehouse, {*periods_of(behind, "event_date"), *outdated}, stored)
+    outdated = condensing.condense(warehouse) if stored is None else ()
+    return run_days(warehouse, set(periods_of(behind, "event_date")).union(*outdated), stored)
 
 
 def run_days(
@@ -109,7 +116,8 @@ def run_days(
     published = [day for day in days if day not in errors]
     errors |= _attempt("export", lambda some: publishing.export_archive(warehouse, some), published)
     if stored is None:
-        condensing.mark_published(warehouse, set(days).difference(errors))
+        done = set(days).difference(errors)
+        condensing.mark_published(warehouse, done, done)
 
     duration_s = time.perf_counter() - stopwatch
     reports = [

@@ -204,10 +204,12 @@ class JournaledTable(LogTable):
     def appended_since(self, position: int) -> Appended:
         """What was written after ``position``. Parquet statistics skip the files of other loads."""
         entries = {at: folder for at, folder in self._journal.versions().items() if at > position}
+        if not entries:
+            return Appended(position, [], self.read([]))
         notes = self._journal.read(list(entries.values()))
         days, first_load = notes.agg(F.collect_set("day"), F.min("load_id")).first()
-        rows = self.read(days).where(F.col("load_id") >= F.lit(first_load))
-        return Appended(max(entries, default=position), sorted(days), rows)
+        rows = self.read(days).where(F.col("load_id") >= first_load)
+        return Appended(max(entries), sorted(days), rows)
 
     @property
     def _journal(self) -> SnapshotTable:
@@ -221,15 +223,17 @@ class JournaledTable(LogTable):
 
 
 class Progress:
-    """What a job that follows a journal remembers: a position in it, and a set of days."""
+    """What a job that follows a journal remembers: a position in it, and named sets of days."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, record(position=LONG, days=ArrayType(DATE)))
+    def __init__(self, spark: SparkSession, path: str, *sets: str):
+        schema = record(position=LONG, **dict.fromkeys(sets, ArrayType(DATE)))
+        self.table = SnapshotTable(spark, path, schema)
 
-    def read(self) -> tuple[int, set[date]]:
-        position, days = self.table.read().first() or (0, [])
-        return position, set(days)
+    def read(self) -> tuple:
+        """The position, followed by the sets."""
+        position, *sets = self.table.read().first() or (0, *([] for _ in self.table.schema[1:]))
+        return position, *map(set, sets)
 
-    def save(self, position: int, days: Collection[date]) -> None:
+    def save(self, position: int, *sets: Collection[date]) -> None:
         table = self.table
-        table.publish(literal_frame(table.spark, [(position, sorted(days))], table.schema))
+        table.publish(literal_frame(table.spark, [(position, *map(sorted, sets))], table.schema))

@@ -63,9 +63,9 @@ class Warehouse:
             spark, f"{root}/compacted_events", record(FACTS, versions=LONG), **by_event_key
         )
         # The days whose compacted form was complete at a position of the fact table's journal.
-        self.compacted = Progress(spark, f"{root}/progress/compacted")
-        # How far the three summaries have followed that journal, and the days left to publish.
-        self.condensed = Progress(spark, f"{root}/progress/condensed")
+        self.compacted = Progress(spark, f"{root}/progress/compacted", "days")
+        # How far the three summaries have followed that journal, and what is left to publish.
+        self.condensed = Progress(spark, f"{root}/progress/condensed", "days", "cohorts")
         self.viewer_days = DerivedTable(spark, f"{root}/viewer_days", USER_DAYS, ("event_date",))
         self.viewer_titles = DerivedTable(
             spark,

@@ -66,6 +66,15 @@ def test_segments_leave_no_trace(spark, turns_per_segment):
     assert_rows(chat.format_conversations(turns, turns_per_segment), whole)
 
 
+def test_segments_can_stay_rows_of_their_own(spark):
+    rows = [
+        (1, turn, "assistant", text) for turn, text in [(0, "a"), (1, "b"), (2, "c"), (None, "d")]
+    ]
+    segments = chat.format_segments(table(spark, rows, TURNS), turns_per_segment=2)
+    trained = chat.read_loss_text(F.col("formatted"), F.col("loss_spans"))
+    assert rows_of(segments.select("segment", trained)) == [(None, "d"), (0, "ab"), (1, "c")]
+
+
 def test_a_very_long_conversation(spark):
     role = F.when(F.col("id") % 3 == 0, "user").otherwise("assistant")
     turns = spark.range(60_000).select(F.lit(1), "id", role, F.lit("abc"))

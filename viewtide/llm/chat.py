@@ -31,26 +31,23 @@ def format_conversations(turns: DataFrame, turns_per_segment: int = TURNS_PER_SE
     A long conversation is sorted and formatted in segments by many tasks; only the finished
     segments meet, to become its one row.
     """
-    role, text = F.url_encode(whole_text("role")), escape(whole_text())
-    whole = F.array(_span(F.lit(0), F.length(text)))
-    spans = F.filter(whole, lambda _: role == TRAINED_ROLE)
-    order = F.struct(F.isnull("turn"), "turn", whole_text("role")).alias("order")
-    rows = turns.select(
-        # Inside a struct, a null id equals itself in a join.
-        F.struct("conv_id").alias("conversation"),
-        F.struct(F.isnull("turn"), F.floor(F.col("turn") / turns_per_segment)).alias("segment"),
-        F.struct(order, _piece(role, role, text, spans).alias("piece")).alias("turn"),
-    )
+    rows = _turn_pieces(turns, turns_per_segment)
     extents = rows.select("conversation", "segment").distinct().groupBy("conversation").count()
     rows = lookup_join(rows, stored(extents.where("count > 1")), "conversation", "left")
     short = _join_pieces(rows.where("count IS NULL"), F.col("turn"), "conversation")
     segments = _join_pieces(rows.where("count > 1"), F.col("turn"), "conversation", "segment")
     long = _join_pieces(segments, F.struct("segment", "piece"), "conversation")
-    header = _header(F.col("piece.first_role"))
-    return short.unionByName(long).select(
-        "conversation.conv_id",
-        F.concat(header, "piece.body", F.lit(END)).alias("formatted"),
-        _shifted(F.col("piece.spans"), F.length(header)).alias("loss_spans"),
+    return short.unionByName(long).select("conversation.conv_id", *_closed(F.col("piece")))
+
+
+def format_segments(turns: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) -> DataFrame:
+    """Like ``format_conversations``, for conversations too long to be one row.
+
+    Each ``segment`` of turn numbers is formatted on its own; turns without a number have none.
+    """
+    rows = _turn_pieces(turns, turns_per_segment)
+    return _join_pieces(rows, F.col("turn"), "conversation", "segment").select(
+        "conversation.conv_id", F.col("segment.number").alias("segment"), *_closed(F.col("piece"))
     )
 
 
@@ -85,6 +82,29 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(excerpts(formatted, loss_spans), unescape), "")
 
 
+def _turn_pieces(turns: DataFrame, turns_per_segment: int) -> DataFrame:
+    """Each ``turn`` as a piece behind its sort key, with its ``conversation`` and ``segment``."""
+    role, text = F.url_encode(whole_text("role")), escape(whole_text())
+    spans = F.filter(F.array(_span(F.lit(0), F.length(text))), lambda _: role == TRAINED_ROLE)
+    order = F.struct(F.isnull("turn"), "turn", whole_text("role")).alias("order")
+    number = F.floor(F.col("turn") / turns_per_segment).alias("number")
+    return turns.select(
+        # Inside a struct, a null id equals itself in a join.
+        F.struct("conv_id").alias("conversation"),
+        F.struct(F.isnull("turn"), number).alias("segment"),
+        F.struct(order, _piece(role, role, text, spans).alias("piece")).alias("turn"),
+    )
+
+
+def _closed(piece: Column) -> list[Column]:
+    """A piece's ``formatted`` text and ``loss_spans``, once it has its outer markers."""
+    header = _header(piece["first_role"])
+    return [
+        F.concat(header, piece["body"], F.lit(END)).alias("formatted"),
+        _shifted(piece["spans"], F.length(header)).alias("loss_spans"),
+    ]
+
+
 def _join_pieces(rows: DataFrame, ordered_piece: Column, *keys: str) -> DataFrame:
     """Sort each group's pieces and make them one ``piece``."""
 

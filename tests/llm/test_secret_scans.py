@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpora import documents, stored_rows, with_odd_rows
+from tests.llm.corpora import documents, stored_rows, table, with_odd_rows
 from viewtide.llm import queries
 from viewtide.llm.secret_scans import COMPLEMENTS, KINDS, redact_secrets, scan_secrets
 
@@ -100,6 +100,13 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
     assert_rows(redact_secrets(before), after)
 
 
+def test_only_the_length_of_a_changed_text_is_renewed(spark):
+    docs = table(spark, [(ACCESS, 22), ("clean", None), (None, 3)], "text string, size long")
+    redacted = redact_secrets(docs, length_column="size")
+    assert redacted.dtypes == docs.dtypes
+    assert rows_of(redacted, "text", "size") == [(None, 3), ("[REDACTED]", 10), ("clean", None)]
+
+
 def test_a_text_full_of_credentials(spark):
     docs = documents(spark, [(1, "user=bob password=hunter2\n" * 20_000)])
     assert rows_of(scan_secrets(docs).select(F.size("spans"))) == [(40_000,)]

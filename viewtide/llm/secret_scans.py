@@ -68,15 +68,23 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return _scan(docs, ["doc_id"], reach).select("row.doc_id", spans.alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, reach: int = REACH, length_column: str | None = None
+) -> DataFrame:
     """All rows of ``docs``, with each run of overlapping spans in ``text`` as one placeholder.
 
-    A text without spans stays as it is, null included, and so do all other columns.
+    A changed text's ``length_column``, if one is named, is brought up to date. A row without
+    spans stays as it is, null text included, and so do all other columns.
     """
     text = F.col("row.text")
     redacted = let(_merged(F.col("spans")), lambda spans: _without(F.make_valid_utf8(text), spans))
-    cleaned = F.col("row").withField("text", F.when(F.size("spans") > 0, redacted).otherwise(text))
-    return _scan(docs, ["*"], reach).select(cleaned.alias("row")).select("row.*")
+
+    def changed(new_text: Column) -> Column:
+        row = F.col("row").withField("text", new_text)
+        return row.withField(length_column, F.length(new_text)) if length_column else row
+
+    cleaned = F.when(F.size("spans") > 0, let(redacted, changed)).otherwise(F.col("row"))
+    return _scan(docs, ["*"], reach).select(F.inline(F.array(cleaned)))
 
 
 def _scan(docs: DataFrame, carried: list[str], reach: int) -> DataFrame:

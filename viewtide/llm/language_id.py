@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 ORDER = 4
 SAMPLE_ROWS = 2000
 SAMPLE_BYTES = 8 << 20
+MAX_NGRAMS = 20_000_000
 CALIBRATION_EVERY = 5
 FALSE_REJECTIONS = 0.001
 
@@ -64,7 +65,8 @@ def fit(
     """Learn from the rows of ``labelled(text, lang)`` that have a language and a letter.
 
     Of each language, at most ``sample_rows`` distinct whole texts are drawn by hash, and no more
-    once ``sample_bytes`` are reached. That bounds the models, which go to every task.
+    once ``sample_bytes`` are reached. The models go to every task, so a sample that yields over
+    ``MAX_NGRAMS`` n-grams across all languages is refused.
     """
     reader, sample = Reader(order), stored(_sample(labelled, sample_rows, sample_bytes))
     counts = _kneser_ney_counts(sample.where("NOT calibrates"), reader).toArrow()
@@ -135,6 +137,8 @@ def _kneser_ney_counts(sample: DataFrame, reader: Reader) -> DataFrame:
 
     partial = sample.mapInArrow(count, "lang string, gram string, count long")
     levels = [stored(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))]
+    if levels[0].count() > MAX_NGRAMS:
+        raise ValueError("the models would be too large for a task; lower sample_bytes or order")
     while len(levels) < reader.order:
         levels.append(levels[-1].groupBy("lang", F.substr("gram", F.lit(2)).alias("gram")).count())
     return reduce(DataFrame.union, levels)

@@ -1,39 +1,48 @@
 """From raw documents to token ids for training, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, extra ones included. No stage needs
+ids to be unique or present, and each turns an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from viewtide import build_session
 from viewtide.llm import decontamination, language_id, secret_scans, simhash
 from viewtide.llm.queries import encode_documents, learn_languages, read_table
 from viewtide.llm.staging import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages learned from the labelled ones."""
+    """Drop the documents that are in none of the languages learned from the labelled ones.
+
+    Null and letterless texts go too. A null ``lang`` only keeps a document out of the learning.
+    """
     return language_id.drop_rejected(docs, learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of repeated rows one stays, and so does one of all the null and empty texts.
+    """
     return simhash.keep_one_per_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a placeholder, and keep ``n_chars`` true."""
-    return secret_scans.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials with a placeholder, and keep ``n_chars`` true. Every row stays."""
+    return secret_scans.redact_secrets(docs, length_column="n_chars")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed token ids, with a digest of what they decode to."""
+    """Each row's packed token ids, none for a null text, and a digest of their decoding."""
     return encode_documents(docs)
 
 
@@ -52,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--input", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    parser.add_argument("--cores", type=int, help="run locally on this many threads")
+    options = parser.parse_args()
+    run(build_session(options.cores), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

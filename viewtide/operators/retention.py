@@ -47,9 +47,15 @@ def return_days(cohorts: Iterable[date]) -> set[date]:
     return {cohort + timedelta(number) for cohort in cohorts for number in DAY_NUMBERS}
 
 
-def of_members(members: DataFrame, visits: DataFrame) -> DataFrame:
-    """Retention of ``members(user_id, cohort_date)``, given one row per user and active day."""
-    theirs = visits.select("user_id", "event_date").join(members, "user_id")
+def members(memberships: DataFrame) -> DataFrame:
+    """Who is in which cohort, from a log of ``member`` flags of which the latest counts."""
+    latest = F.max_by("member", "position").alias("member")
+    return memberships.groupBy("user_id", "cohort_date").agg(latest).where("member").drop("member")
+
+
+def of_members(cohorts: DataFrame, visits: DataFrame) -> DataFrame:
+    """Retention of ``cohorts(user_id, cohort_date)``, given one row per user and active day."""
+    theirs = visits.select("user_id", "event_date").join(cohorts, "user_id")
     return retention_table(theirs.withColumn("day_number", F.datediff("event_date", "cohort_date")))
 
 

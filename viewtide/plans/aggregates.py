@@ -107,5 +107,5 @@ def replace_days(
 
 
 def _stored_cohorts(warehouse: Warehouse, cohorts: Collection[date]) -> DataFrame:
-    members = warehouse.first_views.read().where(on_days("cohort_date", cohorts))
+    members = retention.members(warehouse.memberships.read(cohorts))
     return retention.of_members(members, warehouse.viewer_days.read(retention.return_days(cohorts)))

@@ -22,7 +22,6 @@ from viewtide.sources.tables import DerivedTable
 from viewtide.sources.warehouse import Warehouse
 
 USER_DAY = ["event_date", "user_id"]
-USER_BUCKETS = 16
 
 
 class Outdated(NamedTuple):
@@ -39,16 +38,12 @@ def condense(warehouse: Warehouse) -> Outdated:
     if appended.days:
         touched = materialize(appended.rows.select(*USER_DAY).distinct())
         _update_summaries(warehouse, touched, appended.days)
-        buckets = periods_of(touched, _bucket())
-        known = _first_views(warehouse, buckets)
-        moves = _moves(warehouse, touched, appended.days, known)
+        moves = _moves(warehouse, touched, appended.days)
         days.update(appended.days)
         cohorts.update(_affected_cohorts(moves))
-        # The cohorts that users left are noted first, as the next write forgets them.
+        # The cohorts that users left are noted first, as a rerun would no longer see them leave.
         warehouse.condensed.save(position, days, cohorts)
-        kept = known.join(moves, "user_id", "left_anti")
-        first_views = kept.union(moves.select("user_id", "cohort_date").dropna())
-        warehouse.first_views.replace(first_views.withColumn("bucket", _bucket()), buckets)
+        _record(warehouse, moves, appended.position)
         warehouse.condensed.save(appended.position, days, cohorts)
     return Outdated(days, cohorts)
 
@@ -77,51 +72,52 @@ def _update_summaries(warehouse: Warehouse, touched: DataFrame, days: list[date]
         run_together(warehouse.spark, *(partial(update, table, events) for table in tables))
 
 
-def _first_views(warehouse: Warehouse, buckets: list[int]) -> DataFrame:
-    """The recorded first viewing days in ``buckets``. A missing bucket is built afresh."""
-    lacking = set(buckets).difference(warehouse.first_views.partitions())
-    recorded = warehouse.first_views.read(buckets).select("user_id", "cohort_date")
-    if not lacking:
-        return recorded
-    history = warehouse.viewer_days.read().where(_bucket().isin(*lacking))
-    return recorded.union(_first_starts(history))
-
-
-def _moves(
-    warehouse: Warehouse, touched: DataFrame, days: list[date], known: DataFrame
-) -> DataFrame:
-    """Each touched user's ``days``, and their first viewing day before (``left_cohort``) and now.
+def _moves(warehouse: Warehouse, touched: DataFrame, days: list[date]) -> DataFrame:
+    """Each touched user's ``days``, their ``cohort_date`` now, and the cohorts they ``were_in``.
 
     The touched days settle that for everyone but a user whose first start was amended away; only
-    then are the other days searched.
+    then are the days after it searched.
     """
-    old, new = F.col("left_cohort"), F.col("cohort_date")
     fresh = warehouse.viewer_days.read(days).join(touched, USER_DAY, "left_semi").groupBy("user_id")
     fresh = fresh.agg(_first_start(), F.collect_list("event_date").alias("days"))
-    users = materialize(fresh.join(known.toDF("user_id", "left_cohort"), "user_id", "left"))
+    known = retention.members(warehouse.memberships.read().join(touched, "user_id", "left_semi"))
+    known = known.groupBy("user_id").agg(F.collect_list("cohort_date").alias("were_in"))
+    users = fresh.join(known, "user_id", "left")
+    users = materialize(users.withColumn("were_in", F.coalesce("were_in", F.array())))
+
+    old, new = F.array_min("were_in"), F.col("cohort_date")
     lost_start = F.array_contains("days", old).eqNullSafe(True) & (new.isNull() | (new > old))
     moves = users.where(~lost_start).withColumn("cohort_date", F.least(old, new))
     lost = users.where(lost_start).drop("cohort_date")
-    if lost.isEmpty():
+    if (earliest := lost.agg(F.min(old)).first()[0]) is None:
         return moves
-    history = warehouse.viewer_days.read().join(lost, "user_id", "left_semi")
-    return moves.unionByName(materialize(lost.join(_first_starts(history), "user_id", "left")))
+    later = warehouse.viewer_days.read().where(F.col("event_date") > earliest)
+    starts = later.join(lost, "user_id", "left_semi").groupBy("user_id").agg(_first_start())
+    return moves.unionByName(materialize(lost.join(starts, "user_id", "left")))
 
 
 def _affected_cohorts(moves: DataFrame) -> list[date]:
-    old, new = F.col("left_cohort"), F.col("cohort_date")
+    new = F.col("cohort_date")
     returned = F.exists("days", lambda day: F.datediff(day, new).between(0, retention.LAST_DAY))
-    changed = moves.where(returned | ~old.eqNullSafe(new))
-    return periods_of(changed, F.explode(F.array_compact(F.array(old, new))))
+    changed = moves.where(returned | (F.col("were_in") != _now_in()))
+    return periods_of(changed, F.explode(F.array_union("were_in", _now_in())))
 
 
-def _first_starts(viewer_days: DataFrame) -> DataFrame:
-    return viewer_days.where(F.col("started") > 0).groupBy("user_id").agg(_first_start())
+def _record(warehouse: Warehouse, moves: DataFrame, position: int) -> None:
+    """Log who joined a cohort, then who left one; a stop in between loses no user."""
+    changes = {
+        True: F.array_except(_now_in(), "were_in"), False: F.array_except("were_in", _now_in())
+    }
+    for member, cohorts in changes.items():
+        rows = moves.select("user_id", F.explode(cohorts).alias("cohort_date"))
+        warehouse.memberships.append(
+            rows.withColumns({"member": F.lit(member), "position": F.lit(position)})
+        )
 
 
-def _first_start() -> Column:
-    return F.min(F.when(F.col("started") > 0, F.col("event_date"))).alias("cohort_date")
+def _now_in() -> Column:
+    return F.array_compact(F.array("cohort_date"))
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS))
+def _first_start() -> Column:
+    return F.min(F.when(F.col("started") > 0, F.col("event_date"))).alias("cohort_date")

@@ -33,7 +33,7 @@ def publish_payloads(warehouse: Warehouse, payloads: DataFrame) -> PublishReport
     written again, though the report counts them.
     """
     with cached(intake.check_payloads(payloads)) as checked:
-        fresh = intake.continuing(intake.accepted(checked), warehouse.published.read())
+        fresh = intake.continuing(intake.accepted(checked), warehouse.published.with_replays())
         in_order = fresh.orderBy("user_id", "user_seq")
         records = topic.encode_records(in_order).withColumnRenamed("received_at", "record_ts")
         _store(warehouse, checked, warehouse.published, records)

@@ -107,6 +107,10 @@ class UniqueLogTable(LogTable):
     def read(self, partitions: Collection | None = None) -> DataFrame:
         return super().read(partitions).dropDuplicates(list(self.position or self.schema.names))
 
+    def with_replays(self) -> DataFrame:
+        """All rows as written, which spares a shuffle where copies do no harm."""
+        return super().read()
+
 
 class DerivedTable(Table):
     """Partitions are recomputed and replaced whole; a rerun repairs an interrupted write.

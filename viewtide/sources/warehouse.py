@@ -73,12 +73,11 @@ class Warehouse:
             record(event_date=DATE, user_id=STRING, movie_id=STRING),
             partition_by=("event_date",),
         )
-        self.first_views = DerivedTable(
+        self.memberships = LogTable(
             spark,
-            f"{root}/first_views",
-            record(user_id=STRING, cohort_date=DATE, bucket=LONG),
-            partition_by=("bucket",),
-            sort_by=("cohort_date",),
+            f"{root}/memberships",
+            record(user_id=STRING, member=BOOLEAN, position=LONG, cohort_date=DATE),
+            partition_by=("cohort_date",),
         )
         self.registry = LogTable(spark, f"{root}/user_registry", schemas.USER_REGISTRY)
 

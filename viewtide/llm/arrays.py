@@ -50,6 +50,11 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    """A column of one row that holds all ``values``."""
+    return lists([0, len(values)], values)
+
+
 def take(table: Table, rows: np.ndarray | slice) -> list[np.ndarray]:
     """Some rows of a table."""
     return [column[rows] for column in table]

@@ -16,9 +16,21 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from viewtide.llm import parcels
-from viewtide.llm.arrays import Table, changes, lists, offsets_of, sort_order, stack, take, tally
+from viewtide.llm.arrays import (
+    Table,
+    changes,
+    lists,
+    offsets_of,
+    one_list,
+    sort_order,
+    stack,
+    take,
+    tally,
+)
 from viewtide.llm.katz_shards import Layout, Shard, all_orders, good_turing, spectrum
 from viewtide.llm.parcels import Routing, each_row, pack, unpack
 from viewtide.llm.staging import staged, stored
@@ -152,7 +164,8 @@ def _score_wave(
 ) -> DataFrame:
     """Each text's ``score`` as far as its tokens belong to the shards of one wave."""
     layout, discounts, keys = model.layout, model.discounts, _context_keys(model.layout)
-    routing = Routing(layout.shards)
+    schema = f"{_longs(keys)}, seen boolean, row array<long>, score array<double>"
+    routing, fields = Routing(layout.shards), to_arrow_schema(StructType.fromDDL(schema))
 
     def send(batches: Batches) -> Batches:
         for block in each_row(batches):
@@ -165,7 +178,9 @@ def _score_wave(
 
     def evaluate(batches: Batches) -> Batches:
         for _, rows in groupby(each_row(batches), itemgetter("bucket", "copy")):
-            yield from _evaluate(layout, discounts, rows)
+            for columns in _evaluate(layout, discounts, rows):
+                nulls = dict.fromkeys(fields.names, pa.nulls(len(columns["row"])))
+                yield pa.record_batch(nulls | columns).cast(fields)
 
     copies = F.coalesce("copies", F.lit(1))
     tables = model.counts.select("bucket", "ngrams").unionByName(model.weights, True)
@@ -176,7 +191,6 @@ def _score_wave(
     asked = asked.withColumn("copy", F.pmod(F.xxhash64("payload"), copies))
     met = tables.unionByName(asked, True).repartition("bucket", "copy")
     met = met.sortWithinPartitions("bucket", "copy", F.isnotnull("payload"))
-    schema = f"{_longs(keys)}, seen boolean, row array<long>, score array<double>"
     with staged(met.mapInArrow(evaluate, schema)) as terms:
         local = terms.where("seen IS NULL").select(F.inline(F.arrays_zip("row", "score")))
         split = lookup_join(terms.where("seen IS NOT NULL"), model.split_weights, keys, "inner")
@@ -185,13 +199,13 @@ def _score_wave(
         return stored(local.union(split).groupBy("row").agg(F.sum("score").alias("score")))
 
 
-def _evaluate(layout: Layout, discounts: np.ndarray, rows: Iterator[dict]) -> Batches:
+def _evaluate(layout: Layout, discounts: np.ndarray, rows: Iterator[dict]) -> Iterator[dict]:
     """Score one shard's tokens; its tables, if it has any, come before them in ``rows``.
 
-    Yields sums by text, and for each split context the texts that still lack its weight.
+    Yields the columns of sums by text, and of the texts that still lack a split context's weight.
     """
-    shard, weights = Shard.empty(layout, discounts), [(np.ones(0), np.ones(0))] * (layout.order - 1)
-    names = [*_context_keys(layout), "seen", "row", "score"]
+    shard = Shard.empty(layout, discounts)
+    weights = list(shard.weights())
     for is_table, group in groupby(rows, lambda row: row["payload"] is None):
         if is_table:
             held = {name: value for row in group for name, value in row.items() if value}
@@ -200,25 +214,25 @@ def _evaluate(layout: Layout, discounts: np.ndarray, rows: Iterator[dict]) -> Ba
                 (*unpack(totals), np.frombuffer(zstandard.decompress(backoffs)))
                 for totals, backoffs in zip(held["totals"], held["backoffs"])
             ]
-            continue
-        for portion in parcels.portions(group):
-            *ngrams, texts = take(portion, sort_order(portion[:2]))
-            used = []
-            sums = tally([texts], shard.log_probabilities(ngrams, weights, used))
-            blank = [pa.nulls(1, pa.int64())] * (layout.order - 1) + [pa.nulls(1, pa.bool_())]
-            columns = blank + [lists([0, len(part)], part) for part in sums]
-            yield pa.record_batch(columns, names=names)
-            *context, _ = ngrams
-            for seen in used:
-                *waiting, text = take([*context, seen, texts], layout.is_split(context[0]))
-                *waiting, text = take([*waiting, text], sort_order(waiting))
-                starts = np.flatnonzero(changes(waiting))
-                *distinct, was_seen = take(waiting, starts)
-                users = lists(np.append(starts, len(text)), text)
-                no_scores = pa.nulls(len(starts), pa.list_(pa.float64()))
-                columns = [*_padded(distinct, layout), was_seen, users, no_scores]
-                yield pa.record_batch(columns, names=names)
-                *context, texts = take([*context[:-1], texts], ~seen)
+        else:
+            for portion in parcels.portions(group):
+                *ngrams, texts = take(portion, sort_order(portion[:2]))
+                logs, matched = shard.log_probabilities(ngrams, weights)
+                scored, sums = tally([texts], logs)
+                yield {"row": one_list(scored), "score": one_list(sums)}
+                waiting = take([*ngrams[:-1], matched, texts], layout.is_split(ngrams[0]))
+                yield from (_by_context(waiting, n, layout) for n in range(1, layout.order))
+
+
+def _by_context(waiting: Table, length: int, layout: Layout) -> dict:
+    """The texts whose recursion reached each context of a length, and if it was ``seen`` there."""
+    *context, matched, texts = waiting
+    *keys, texts = take([*context[:length], matched == length, texts], matched <= length)
+    *keys, texts = take([*keys, texts], sort_order(keys))
+    starts = np.flatnonzero(changes(keys))
+    *contexts, seen = take(keys, starts)
+    named = dict(zip(_context_keys(layout), _padded(contexts, layout)))
+    return {**named, "seen": seen, "row": lists(np.append(starts, len(texts)), texts)}
 
 
 def _text_figures(blocks: DataFrame, frequencies: Frequencies) -> DataFrame:

@@ -104,8 +104,11 @@ class Shard:
         return counts * self.discounts[length][np.minimum(counts, RELIABLE + 1)]
 
     def context_sums(self, length: int) -> tuple[Table, np.ndarray, np.ndarray, np.ndarray]:
-        """Each context, its count, the part of it that discounting frees, and the discounted
-        count that the words seen after it have after the next shorter context."""
+        """The contexts of a length, and three sums over the words seen after each.
+
+        They are the words' counts, the part of those that discounting frees, and the words'
+        discounted counts after the next shorter context.
+        """
         *context, word = self.ngrams[length]
         counts, starts = self.counts[length], self.starts[length]
         if length == 1:
@@ -128,26 +131,28 @@ class Shard:
             split = self.layout.is_split(contexts[0])
             yield np.where(split, 1, totals), np.where(split, 1, left / uncovered)
 
-    def log_probabilities(self, ngrams: Table, weights: list, used: list) -> np.ndarray:
-        """Katz's recursion: a seen n-gram's discounted share, or else its context's backoff
-        weight times the probability after the next shorter context.
+    def log_probabilities(self, ngrams: Table, weights: list) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's log10 probability, and the length of the context it was seen after.
 
-        ``used`` gets, for each length going down, which of the n-grams that reached it were seen.
+        This is Katz's recursion: a seen n-gram has its discounted share, and any other has its
+        context's backoff weight times its probability after the next shorter context.
         """
         *context, word = ngrams
-        if not (length := len(context)):
+        length = len(context)
+        logs, matched = np.empty(len(word)), np.full(len(word), length)
+        if not length:
             shares = self.discounted(0, self.layout.frequencies.of(word)) / self.unigram_total
-            return np.log10(np.where(word == UNKNOWN, self.unknown_share, shares))
+            return np.log10(np.where(word == UNKNOWN, self.unknown_share, shares)), matched
         totals, backoffs = weights[length - 1]
         *_, at_context, at_ngram = find_prefixes(self.ngrams[length], ngrams)
-        seen, result = at_ngram >= 0, np.empty(len(word))
-        used.append(seen)
+        seen = at_ngram >= 0
         counts = self.discounted(length, self.counts[length][at_ngram[seen]])
-        result[seen] = np.log10(counts / totals[at_context[seen]])
-        shorter = self.log_probabilities(take([*context[:-1], word], ~seen), weights, used)
+        logs[seen] = np.log10(counts / totals[at_context[seen]])
+        shorter = take([*context[:-1], word], ~seen)
+        logs[~seen], matched[~seen] = self.log_probabilities(shorter, weights)
         # A context that was never seen has place -1, and weight 1.
-        result[~seen] = np.log10(np.append(backoffs, 1)[at_context[~seen]]) + shorter
-        return result
+        logs[~seen] += np.log10(np.append(backoffs, 1)[at_context[~seen]])
+        return logs, matched
 
 
 def normalise(count, freed):

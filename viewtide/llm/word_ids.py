@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.arrays import offsets_of
+from viewtide.llm.arrays import offsets_of, one_list
 from viewtide.llm.parcels import each_row, pack, unpack
 from viewtide.llm.staging import staged, stored
 from viewtide.llm.texts import byte_map, split_words, text_slices, whole_text
@@ -101,12 +101,12 @@ def _local_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             slots = np.insert(coded.indices.to_numpy(), words.bounds[1:], len(spelled))
             trains = np.repeat(texts["training"].to_numpy(zero_copy_only=False), lengths)
             yield pa.record_batch({
-                **{name: _one_list(texts[name]) for name in ("rows", "doc_ids", "training")},
-                "lengths": _one_list(lengths),
+                **{name: one_list(texts[name]) for name in ("rows", "doc_ids", "training")},
+                "lengths": one_list(lengths),
                 "tokens": [pack([slots])],
                 "block": texts["rows"][:1],
-                "word": _one_list(pa.concat_arrays([spelled, pa.array([END_WORD])])),
-                "count": _one_list(np.bincount(slots[trains], minlength=len(spelled) + 1)),
+                "word": one_list(pa.concat_arrays([spelled, pa.array([END_WORD])])),
+                "count": one_list(np.bincount(slots[trains], minlength=len(spelled) + 1)),
             })
 
 
@@ -142,7 +142,3 @@ def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ids[batch["slots"][at].values.to_numpy()] = batch["ids"][at].values.to_numpy()
             texts = batch.slice(at, 1).select(["rows", "doc_ids", "training", "lengths"])
             yield texts.append_column("tokens", [pack([ids[slots]])])
-
-
-def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(values)], values)

@@ -6,13 +6,14 @@ ids to be unique or present, and each turns an empty table into an empty table.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide import build_session
 from viewtide.llm import decontamination, language_id, secret_scans, simhash
 from viewtide.llm.queries import encode_documents, learn_languages, read_table
-from viewtide.llm.staging import stored
+from viewtide.llm.staging import staged, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet and read back; all but the last are removed at the end.
+    """
+    *cleaning, encode = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as scratch:
+        for stage in cleaning:
+            docs = scratch.enter_context(staged(stage(spark, docs, sf_dir)))
+        return stored(encode(spark, docs, sf_dir))
 
 
 def main() -> None:

@@ -1,8 +1,8 @@
 """Language identification: the character model with the lowest cross-entropy wins.
 
-Spark draws a bounded sample of each language's labelled texts and counts its n-grams. A fifth of
-the sample is held back to calibrate when even the best model fits too badly to be believed.
-Predicting is a single scan without a shuffle.
+Spark draws a bounded sample of each language's labelled texts and counts its n-grams. All the
+other labelled texts calibrate when even the best model fits too badly to be believed. Predicting
+is a single scan without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from viewtide.llm.character_models import Level, Reader, cross_entropies
 from viewtide.llm.staging import stored
 from viewtide.llm.texts import code_points, per_text, text_slices, whole_text
+from viewtide.operators.skew import lookup_join
 
 UNDETERMINED = "und"
 ORDER = 4
 SAMPLE_ROWS = 2000
 SAMPLE_BYTES = 8 << 20
 MAX_NGRAMS = 20_000_000
-CALIBRATION_EVERY = 5
+# Every fifth text drawn is left out, so that even a rare language has some to calibrate with.
+LEAVE_OUT_EVERY = 5
 FALSE_REJECTIONS = 0.001
 
 
@@ -67,27 +69,18 @@ def fit(
     Of each language, at most ``sample_rows`` distinct whole texts are drawn by hash, and no more
     once ``sample_bytes`` are reached. The models go to every task, so a sample that yields over
     ``MAX_NGRAMS`` n-grams across all languages is refused.
+
+    The limits reject at most about ``false_rejections`` of each language's other labelled texts.
     """
-    reader, sample = Reader(order), stored(_sample(labelled, sample_rows, sample_bytes))
-    counts = _kneser_ney_counts(sample.where("NOT calibrates"), reader).toArrow()
+    texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    texts = texts.withColumn("draw", F.xxhash64("lang", "text"))
+    reader, drawn = Reader(order), stored(_draw(texts, sample_rows, sample_bytes))
+    counts = _kneser_ney_counts(lookup_join(texts, drawn, "draw", "left_semi").distinct(), reader)
     languages = sorted(counts["lang"].unique().to_pylist())
     models = [_levels(counts.filter(pc.field("lang") == lang), order) for lang in languages]
-
-    def measure(texts: pa.Array) -> list:
-        return [cross_entropies(reader, models, texts.to_pylist())[0].tolist()]
-
-    bits = per_text(F.col("text"), "bits array<double>", lambda: measure)["bits"].alias("bits")
-    held_back = sample.where("calibrates").select("lang", bits)
-    measured = held_back.select("lang", F.posexplode("bits").alias("model", "bits"))
-    is_own = F.col("lang") == F.lit(languages).cast("array<string>")[F.col("model")]
-    own, foreign = F.when(is_own, F.col("bits")), F.when(~is_own, F.col("bits"))
-    figures = measured.groupBy("model").agg(
-        F.median(own), F.percentile(own, 1 - false_rejections), F.median(foreign)
-    )
-    limits = np.full(len(languages), np.inf)
-    for model, *entropies in figures.collect():
-        limits[model] = _limit(models[model], *entropies)
-    return Identifier(reader, languages, models, limits)
+    lenient = Identifier(reader, languages, models, np.full(len(languages), np.inf))
+    return _calibrated(lenient, lookup_join(texts, drawn, "draw", "left_anti"), false_rejections)
 
 
 def identify(docs: DataFrame, identifier: Identifier) -> DataFrame:
@@ -108,21 +101,40 @@ def drop_rejected(docs: DataFrame, identifier: Identifier) -> DataFrame:
     return docs.where(~identifier.predict(whole_text())["rejected"])
 
 
-def _sample(labelled: DataFrame, rows: int, size: int) -> DataFrame:
-    texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    texts = texts.withColumn("draw", F.xxhash64("lang", "text"))
-    drawn = Window.partitionBy("lang").orderBy("draw")
-    # Only hashes are shuffled to make the draw, and each task passes on no more than ``rows``.
+def _draw(texts: DataFrame, rows: int, size: int) -> DataFrame:
+    """The hashes of each language's sample. Only hashes are shuffled to choose them."""
+    in_turn = Window.partitionBy("lang").orderBy("draw")
     draws = texts.select("lang", "draw", F.octet_length("text").alias("size")).distinct()
-    draws = draws.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= rows)
-    draws = draws.withColumn("before", F.sum("size").over(drawn) - F.col("size"))
-    calibrates = (F.col("place") % CALIBRATION_EVERY == 0).alias("calibrates")
-    chosen = stored(draws.where(F.col("before") < size).select("draw", calibrates))
-    return texts.join(chosen, "draw").select("lang", "text", "calibrates").distinct()
+    # Spark applies this limit in every task before the shuffle, so no task sees a whole language.
+    draws = draws.withColumn("place", F.row_number().over(in_turn)).where(F.col("place") <= rows)
+    draws = draws.where(F.col("place") % LEAVE_OUT_EVERY != 0)
+    draws = draws.withColumn("before", F.sum("size").over(in_turn) - F.col("size"))
+    return draws.where(F.col("before") < size).select("draw")
+
+
+def _calibrated(identifier: Identifier, texts: DataFrame, false_rejections: float) -> Identifier:
+    """The identifier with limits from how its models fit labelled texts that they never saw."""
+    reader, languages, models, _ = identifier
+
+    def measure(batch: pa.Array) -> list:
+        # Rounded, the entropies take few distinct values, which bounds the quantiles' memory.
+        return [cross_entropies(reader, models, batch.to_pylist())[0].round(2).tolist()]
+
+    bits = per_text(F.col("text"), "bits array<double>", lambda: measure)["bits"].alias("bits")
+    measured = texts.select("lang", bits)
+    measured = measured.select("lang", F.posexplode_outer("bits").alias("model", "bits"))
+    is_own = F.col("lang") == F.lit(languages).cast("array<string>")[F.col("model")]
+    own, foreign = F.when(is_own, F.col("bits")), F.when(~is_own, F.col("bits"))
+    figures = measured.groupBy("model").agg(
+        F.median(own), F.percentile(own, 1 - false_rejections), F.median(foreign)
+    )
+    limits = identifier.limits.copy()
+    for model, *entropies in figures.collect():
+        limits[model] = _limit(models[model], *entropies)
+    return identifier._replace(limits=limits)
 
 
-def _kneser_ney_counts(sample: DataFrame, reader: Reader) -> DataFrame:
+def _kneser_ney_counts(sample: DataFrame, reader: Reader) -> pa.Table:
     """Occurrences of the longest n-grams; for shorter ones, the distinct characters before them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +153,7 @@ def _kneser_ney_counts(sample: DataFrame, reader: Reader) -> DataFrame:
         raise ValueError("the models would be too large for a task; lower sample_bytes or order")
     while len(levels) < reader.order:
         levels.append(levels[-1].groupBy("lang", F.substr("gram", F.lit(2)).alias("gram")).count())
-    return reduce(DataFrame.union, levels)
+    return reduce(DataFrame.union, levels).toArrow()
 
 
 def _levels(counts: pa.Table, order: int) -> list[Level]:

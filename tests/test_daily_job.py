@@ -1,6 +1,7 @@
 """The daily job: what it publishes, and how it behaves on reruns and failures."""
 
 import json
+import shutil
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from tests.builders import amended, day, event, frame, mart_row
 from tests.compare import rows_of
+from viewtide import Warehouse
 from viewtide.operators import audits
 from viewtide.plans import aggregates, condensing, daily, publishing
 from viewtide.schemas import FINISHED, LIKED
@@ -136,6 +138,12 @@ def test_condensing_that_stops_midway_forgets_no_cohort(spark, seeded, monkeypat
     assert condensing.condense(seeded) == ({day(-20)}, {day(-20), day(5)})
 
 
+def test_a_fact_table_copied_in_without_its_journal_is_condensed_whole(spark, seeded, tmp_path):
+    copy = Warehouse(spark, str(tmp_path / "copy"))
+    shutil.copytree(seeded.events.path, copy.events.path)
+    assert daily.run_day(copy, day(5)).metrics["retention"][0]["cohort_size"] == 5
+
+
 def test_catching_up_also_reruns_the_cohorts_that_new_events_changed(spark, seeded):
     def caught_up():
         return [report.target_date for report in daily.catch_up(seeded)]

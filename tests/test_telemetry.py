@@ -119,9 +119,8 @@ def test_a_period_gives_that_slice_of_a_full_run(spark, warehouse, sample_dir, r
         if report == "dashboard":
             points = dashboards.refresh_service_dashboard(warehouse, stored, period)
             return points.select("panel", "labels", "ts", "value")
-        return (
-            service_levels.sli_checks if report == "checks" else monitoring.alert_states
-        )(stored, period)
+        job = service_levels.sli_checks if report == "checks" else monitoring.alert_states
+        return job(stored, period)
 
     end = latest_time(stored, "ts") - timedelta(seconds=40)
     period = Period(end - timedelta(seconds=100), end)

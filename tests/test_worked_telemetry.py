@@ -110,12 +110,9 @@ def test_a_run_counts_at_the_hour_by_which_it_has_ended(ask):
     ]
     found = ask(telemetry.aggregation_run_metrics, aggregation_runs=runs)
     chosen = found.where("detail IN ('success', 'failure', '1.0', '5.0', '10.0')")
-    assert [
-        dict(rows_of(at_tick(chosen, second), "detail", "value")) for second in (3600, 7200)
-    ] == [
-        {"success": 1, "1.0": 0, "5.0": 1, "10.0": 1},
-        {"success": 1, "failure": 1, "1.0": 0, "5.0": 1, "10.0": 2},
-    ]
+    first, second = (dict(rows_of(at_tick(chosen, end), "detail", "value")) for end in (3600, 7200))
+    assert first == {"success": 1, "1.0": 0, "5.0": 1, "10.0": 1}
+    assert second == {"success": 1, "failure": 1, "1.0": 0, "5.0": 1, "10.0": 2}
 
 
 def test_five_percent_errors_breach_nothing_and_the_objective_covers_only_the_producer(ask):

@@ -73,8 +73,10 @@ def recommend(views: DataFrame, top_n: int = RECOMMENDATIONS, groups: int = GROU
 
 def _fit_users(views: DataFrame, titles: DataFrame, groups: int) -> DataFrame:
     """Each user's number of ``titles``, and ``leanings``: each group's relative likelihood."""
-    fits = F.array_compact(_sums(F.transform("chances", lambda chance: F.log(chance)), groups))
-    users = lookup_join(views, titles, "movie_id", "inner").groupBy("user_id")
+    logs = titles.select("movie_id", F.transform("chances", lambda p: F.log(p)).alias("logs"))
+    # A catalogue of fewer titles than groups has only that many.
+    fits = F.array_compact(_sums(F.col("logs"), groups))
+    users = lookup_join(views, logs, "movie_id", "inner").groupBy("user_id")
     users = users.agg(F.count("*").alias("titles"), fits.alias("fits"))
     return users.withColumn(
         "leanings", F.transform("fits", lambda fit: F.exp(fit - F.array_max("fits")))

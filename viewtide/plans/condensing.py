@@ -105,14 +105,11 @@ def _affected_cohorts(moves: DataFrame) -> list[date]:
 
 def _record(warehouse: Warehouse, moves: DataFrame, position: int) -> None:
     """Log who joined a cohort, then who left one; a stop in between loses no user."""
-    changes = {
-        True: F.array_except(_now_in(), "were_in"), False: F.array_except("were_in", _now_in())
-    }
-    for member, cohorts in changes.items():
+    joined, left = F.array_except(_now_in(), "were_in"), F.array_except("were_in", _now_in())
+    for member, cohorts in (True, joined), (False, left):
+        flags = {"member": F.lit(member), "position": F.lit(position)}
         rows = moves.select("user_id", F.explode(cohorts).alias("cohort_date"))
-        warehouse.memberships.append(
-            rows.withColumns({"member": F.lit(member), "position": F.lit(position)})
-        )
+        warehouse.memberships.append(rows.withColumns(flags))
 
 
 def _now_in() -> Column:

@@ -19,9 +19,9 @@ def instrument_requests(
 ) -> None:
     """Add one delivery of the request log to the stored counter and histogram samples.
 
-    Requests have no id, so a delivery replaces whatever was stored under its name. By default
-    that is a checksum of its content, which makes a rerun harmless. Totals are carried into the
-    last hour before the delivery's first request, and only the ticks from there on are rewritten.
+    Requests have no id, so a repeated delivery is known by its name, by default a checksum of its
+    content. Totals are carried into the last stored hour before the delivery's first request, and
+    only the ticks from there on are rewritten.
     """
     hour = floor_div(F.col("tick"), HOUR)
     with cached(instruments.request_increments(requests).withColumn("hour", hour)) as added:

@@ -207,6 +207,10 @@ class JournaledTable(LogTable):
 
     def appended_since(self, position: int) -> Appended:
         """What was written after ``position``. Parquet statistics skip the files of other loads."""
+        if position == 0:
+            # The position is taken first, so that no write can slip in before it unseen.
+            position, days = self.position(), self.partitions()
+            return Appended(position, days, self.read(days))
         entries = {at: folder for at, folder in self._journal.versions().items() if at > position}
         if not entries:
             return Appended(position, [], self.read([]))

@@ -20,7 +20,7 @@ ACCESS, KEY = "AKIA" + "MADEUP" * 3, "Made/Up+1" * 4 + "Keys"
 FRAGMENTS = [
     "token", "PassWord", "api_key", "ſecret", "=", " : ", '"', "0123abcd", "0123abc", "AKIA",
     "XYZ1234", f" {ACCESS} ", f" {KEY} ", "user=bob", "https://db.example:5432", "\n\n", "\n", " ",
-    "😀", "~" * 60,
+    "😀", "~" * 60, " 192.0.2.7:22", " bob@mail.example.",
 ]
 
 
@@ -80,11 +80,13 @@ def test_a_weak_part_needs_its_complement_nearby(spark):
         f"{ACCESS}\n\n{KEY}",
         "user=bob at https://db.example",
         "user=bob password=hunter2 at https://db.example",
+        "bob@mail.example on 192.0.2.7",
+        "bob@mail.example passwd: hunter2 on 192.0.2.7",
     ]
     kinds = scan_secrets(documents(spark, enumerate(texts))).select("doc_id", "spans.kind")
     assert [row[1] for row in rows_of(kinds)] == [
         [], [], ["access", "bare_key"], ["access"], ["access"], [],
-        ["account", "short_secret", "endpoint"],
+        ["account", "short_secret", "endpoint"], [], ["email", "short_secret", "endpoint"],
     ]
 
 

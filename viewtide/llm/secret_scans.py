@@ -37,6 +37,8 @@ ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 SECRET_NAME = r"(?i)(password|passwd|secret|token|api_?key)"
 IDENTIFIER_NAME = r"(?i)(?:user(?:name)?|login|(?:account|client|key)_?id)"
 VALUE, BASE64 = "[A-Za-z0-9+/_.=-]", "[A-Za-z0-9+/]"
+MAILBOX, HOST = "[A-Za-z0-9_.+-]", "[A-Za-z0-9.-]*[A-Za-z0-9]"
+IPV4 = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])"
 
 # Spans that start together are listed in this order.
 KINDS = (
@@ -46,7 +48,8 @@ KINDS = (
     Kind("short_secret", SECRET, False, f"{SECRET_NAME}{ASSIGNED}{VALUE}{{4,11}}+(?!{VALUE})"),
     Kind("bare_key", SECRET, False, f"(?<!{BASE64})(?=[A-Za-z+/]*[0-9]){BASE64}{{40}}(?!{BASE64})"),
     Kind("account", IDENTIFIER, False, f"{IDENTIFIER_NAME}{ASSIGNED}[A-Za-z0-9_.@-]{{3,}}"),
-    Kind("endpoint", ENDPOINT, False, r"://[A-Za-z0-9.-]+(?::[0-9]+)?"),
+    Kind("email", IDENTIFIER, False, f"(?<!{MAILBOX}){MAILBOX}++@{HOST}"),
+    Kind("endpoint", ENDPOINT, False, f"(?:(?<=://){HOST}|{IPV4})(?::[0-9]+)?"),
 )
 STRONG_KINDS = tuple(kind.name for kind in KINDS if kind.strong)
 

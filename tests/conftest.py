@@ -14,6 +14,7 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session(cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

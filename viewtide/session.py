@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One batch of a stream uses more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts to a session, so streams can share generated classes with other jobs.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

@@ -93,6 +93,12 @@ def test_the_sample_is_bounded_for_each_language(spark, bound):
     assert [len(levels[0].grams) for levels in fitted.models] == [1 + 1, 3 + 1]
 
 
+def test_models_beyond_the_size_bound_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_NGRAMS", 10)
+    with pytest.raises(ValueError, match="too large"):
+        language_id.fit(table(spark, [("xx", string.ascii_lowercase)], LABELLED))
+
+
 def test_empty_tables(spark, identifier):
     untaught = language_id.fit(table(spark, [], LABELLED))
     found = language_id.identify(documents(spark, [(1, "words")]), untaught)

@@ -125,7 +125,8 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and the packed ``ids`` of each whole ``text``, without special tokens.
 
     Each match of the split pattern is encoded on its own. Every row gives one row, repeated rows
-    and null ids included. A null or empty text has no ids. Other columns are ignored.
+    and null ids included. A null or empty text has no ids. Other columns are ignored. No text is
+    cut short, and an empty table gives no rows.
     """
     vocabulary = read_vocabulary(ranks_path)
     encoded = per_text(whole_text(), "ids binary", lambda: Codec(vocabulary).encode)

@@ -26,7 +26,7 @@ def format_conversations(turns: DataFrame, turns_per_segment: int = TURNS_PER_SE
 
     A null text or role is empty. Null turn numbers come last, ties are ordered by role and text,
     and a repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation. Other
-    columns are ignored.
+    columns are ignored. No text is cut short, and an empty table gives no rows.
 
     A long conversation is sorted and formatted in segments by many tasks; only the finished
     segments meet, to become its one row.

@@ -40,10 +40,11 @@ def find_contamination(
     """Which words of each whole ``text`` lie in a window of a ``benchmark(item_id, text)`` item.
 
     Returns ``doc_id``, ``n_words``, the sorted positions ``hit_words`` and the ``items`` found, as
-    sorted strings. A-Z are lower-cased. An item shorter than ``window`` words is one window; a
-    null or wordless one has none. Items that share an id count as one, and an item without an id
-    marks words but is not listed. Every document row gives one row, repeated rows and null ids
-    included; a null text has no words. Other columns are ignored.
+    sorted strings. A-Z are lower-cased. An item shorter than ``window`` words is one window; a null
+    or wordless one has none. Items that share an id count as one, and an item without an id marks
+    words but is not listed. Every document row gives one row, repeated rows and null ids included;
+    a null text has no words. Other columns are ignored. No text is cut short. An empty benchmark
+    hits nothing, and an empty corpus gives no rows.
     """
     searched = _search(docs, ["doc_id"], benchmark, window, index_bytes)
     return searched.select("row.doc_id", "found.*")

@@ -78,9 +78,10 @@ def score(model: Model, corpus: Corpus) -> DataFrame:
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (the
     log10 probability under add-one word frequencies) and ``score`` (that under the model).
 
-    A null or empty text is just its end token. Every row gives one row, and a repeated training
-    row counts again; null ids are kept. With nothing learned, every token is unknown and certain,
-    so both scores are 0. Other columns are ignored.
+    A null or empty text is just its end token. Every row gives one row, and a repeated training row
+    counts again; null ids are kept. With nothing learned, every token is unknown and certain, so
+    both scores are 0. Other columns are ignored. No text is cut short, and an empty table gives no
+    rows.
     """
     waves = min(WAVES, model.layout.shards)
     # A shard swollen by one very common n-gram is scored by several tasks.

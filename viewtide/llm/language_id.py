@@ -88,9 +88,10 @@ def identify(docs: DataFrame, identifier: Identifier) -> DataFrame:
 
     Returns ``doc_id``, ``lang_pred``, its ``score`` (the posterior among the learned languages),
     its ``cross_entropy`` in bits per character, and whether that is so high that the text is
-    ``rejected`` as none of them. Ties go to the first language by name. A null text, one without
-    a letter, or any text if nothing was learned, is ``und`` with score 0, and rejected. Every row
-    gives one row, repeated rows and null ids included. Other columns are ignored.
+    ``rejected`` as none of them. Ties go to the first language by name. A null text, one without a
+    letter, or any text if nothing was learned, is ``und`` with score 0, and rejected. Every row
+    gives one row, repeated rows and null ids included. Other columns are ignored. No text is cut
+    short, and an empty table gives no rows.
     """
     predicted = docs.select("doc_id", identifier.predict(whole_text()).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")

@@ -60,7 +60,8 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     Positions are code points, the end exclusive; spans are ordered by start and then as in
     ``KINDS``. A weak part needs a complementary one that does not overlap it, at most ``reach``
     characters away. Every row gives one row, repeated rows and null ids included, and rows never
-    lend each other parts. A null or empty text has no spans. Other columns are ignored.
+    lend each other parts. A null or empty text has no spans. Other columns are ignored. No text is
+    cut short, and an empty table gives no rows.
     """
     names = F.lit([kind.name for kind in KINDS])
 

@@ -25,8 +25,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
 
     Fingerprints link at ``distance`` or fewer differing bits, by any chain of links. A text of
     fewer than ``shingle`` words is one shingle; a null or wordless one has fingerprint zero and
-    links like any other. Every row gives one row, and rows are linked by their texts alone, not
-    by a shared id. Null ids are never the smallest. Other columns are ignored.
+    links like any other. Every row gives one row, and rows are linked by their texts alone, not by
+    a shared id. Null ids are never the smallest. Other columns are ignored. No text is cut short,
+    and an empty table gives no rows.
     """
     prints = stored(docs.select("doc_id", fingerprint(whole_text(), shingle).alias("fingerprint")))
     firsts = _group_firsts(prints, F.col("doc_id"), distance)

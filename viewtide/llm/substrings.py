@@ -25,7 +25,8 @@ def remove_repeats(
     All occurrences go, those within one text too. Returns ``doc_id``, ``n_words``, ``n_removed``,
     the word positions ``kept_spans`` ``(start, end)``, and ``kept_text``, the kept words joined by
     one space. A null text has no words, and a text shorter than the window loses none. Every row
-    gives one row, null ids included; a repeated row is a repeat. Other columns are ignored.
+    gives one row, null ids included; a repeated row is a repeat. Other columns are ignored. No text
+    is cut short, and an empty table gives no rows.
 
     ``key_bits`` trades shuffle size for verification work and does not change the result.
     """

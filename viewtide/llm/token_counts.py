@@ -24,8 +24,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each whole ``text``.
 
     The counts are those of the ``tokenizers`` library for a byte-level BPE file: nothing is added,
-    and a special string inside a text is one token. Every row gives one row, repeated rows and
-    null ids included. A null or empty text has no tokens. Other columns are ignored.
+    and a special string inside a text is one token. Every row gives one row, repeated rows and null
+    ids included. A null or empty text has no tokens. Other columns are ignored. No text is cut
+    short, and an empty table gives no rows.
     """
     rules, text = read_rules(tokenizer_path), whole_text()
     counted = per_text(text, "n_tokens long", lambda: _counter(rules))

@@ -55,7 +55,7 @@ def search(
     Both inputs come from ``quantize``. Ties go to the smaller ``vec_id``. Every row is a candidate,
     repeated rows too, but for those with the query's own id. Of queries that share an id, the
     greatest vector is asked. Components that a shorter vector lacks are zero. Scores beyond 64
-    bits are clamped to that range.
+    bits are clamped to that range. Without queries or without candidates there are no rows.
     """
     queries = stored(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
     groups = ceil(max(queries.count(), 1) / group_size)

@@ -39,8 +39,12 @@ from viewtide.operators.skew import lookup_join
 
 ORDER = 3
 SHARD_TOKENS = 750_000
+# A smaller corpus gets smaller shards, so that none holds over this share of the tokens.
+SHARD_SHARE = 1 / 128
+SMALLEST_SHARD = 20_000
 # Scoring takes the shards in this many waves, so that only one wave's shuffle is on disk at a time.
 WAVES = 3
+SMALLEST_WAVE = 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -59,7 +63,8 @@ class Model(NamedTuple):
 def fit(corpus: Corpus, order: int = ORDER, shard_tokens: int = SHARD_TOKENS) -> Model:
     """The model of ``order`` 2 or more for all training texts of a tokenized corpus."""
     frequencies = corpus.vocabulary.frequencies
-    layout = Layout(order, shard_tokens, frequencies)
+    capacity = min(shard_tokens, max(SMALLEST_SHARD, int(frequencies.tokens * SHARD_SHARE)))
+    layout = Layout(order, capacity, frequencies)
     counts = stored(_count(corpus.blocks, layout))
     singles = spectrum(frequencies.counts, np.diff(frequencies.starts))
     spectra = np.zeros((order - 1) * len(singles))
@@ -83,7 +88,7 @@ def score(model: Model, corpus: Corpus) -> DataFrame:
     both scores are 0. Other columns are ignored. No text is cut short, and an empty table gives no
     rows.
     """
-    waves = min(WAVES, model.layout.shards)
+    waves = min(WAVES, model.layout.shards // SMALLEST_WAVE + 1)
     # A shard swollen by one very common n-gram is scored by several tasks.
     copies = F.ceil(F.col("tokens") / (4 * model.layout.capacity)).alias("copies")
     crowded = stored(model.counts.select("bucket", copies).where("copies > 1"))

@@ -21,8 +21,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def spread(values: np.ndarray, ways: int | np.ndarray) -> np.ndarray:
-    """Hash each value to a number below ``ways``."""
-    return (mix(values) >> np.uint64(1)).view(np.int64) % ways
+    """Hash each value to a number below ``ways``, by scaling, which is cheaper than a division."""
+    return (mix(values) >> np.uint64(32)).view(np.int64) * ways >> 32
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

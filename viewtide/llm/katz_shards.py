@@ -55,12 +55,14 @@ class Layout(NamedTuple):
         return (previous != UNKNOWN) & (previous <= self.last_split)
 
     def shard_of(self, ngrams: Table) -> np.ndarray:
-        previous, ways = ngrams[0], np.ones(len(ngrams[0]), np.int64)
-        split = self.is_split(previous)
-        ways[split] = self.frequencies.of(previous[split]) // self.capacity + 1
-        shards = (spread(previous, self.shards) + spread(ngrams[-1], ways)) % self.shards
+        previous, word, count = ngrams[0], ngrams[-1], self.shards
+        shards, split = spread(previous, count), np.flatnonzero(self.is_split(previous))
+        ways = self.frequencies.of(np.arange(self.last_split + 1)) // self.capacity + 1
+        shards[split] = (shards[split] + spread(word[split], ways[previous[split]])) % count
         # No shard knows a context that ends in an unknown word, so any of them will do.
-        return np.where(previous == UNKNOWN, np.arange(len(shards)) % self.shards, shards)
+        unknown = np.flatnonzero(previous == UNKNOWN)
+        shards[unknown] = unknown % count
+        return shards
 
     def ngrams(self, block: dict) -> Table:
         """The n-gram that ends at each token of a block. End tokens stand before a text too."""

@@ -9,10 +9,12 @@ from viewtide.session import new_folder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Some tables have rows of megabytes; small row groups keep their readers' batches small.
+# Some tables have rows of megabytes; small row groups keep their readers' batches small. Most
+# values are distinct, so dictionaries would be built only to be thrown away.
 PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }

@@ -81,8 +81,11 @@ def tokenize(
         if vocabulary is None:
             vocabulary = _vocabulary(local.select(F.inline(F.arrays_zip("word", "count"))))
         words = local.select("block", F.posexplode("word").alias("slot", "word"))
-        known = lookup_join(words, vocabulary.ids, "word", "inner").groupBy("block")
-        ids = known.agg(F.collect_list("slot").alias("slots"), F.collect_list("id").alias("ids"))
+        # Distinct words spread evenly, so each partition's share can be hashed instead of sorted.
+        known = lookup_join(words, vocabulary.ids.hint("shuffle_hash"), "word", "inner")
+        ids = known.groupBy("block").agg(
+            F.collect_list("slot").alias("slots"), F.collect_list("id").alias("ids")
+        )
         with staged(ids) as ids:
             paired = local.drop("word", "count").join(ids, "block", "left")
             blocks = stored(paired.mapInArrow(_renumber, f"{TEXTS}, tokens binary"))

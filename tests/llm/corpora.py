@@ -14,7 +14,7 @@ CLASHING = (
     "row", "rows", "number", "count", "found", "spans", "score", "n_tokens", "ids", "fingerprint",
     "identity", "copy", "rank", "segment", "vector", "draw", "start", "piece", "prediction",
 )
-ODD_TEXTS = [None, "", " \t\r\n", "x", "Ünï çødé 日本語 😀 end", "nul\x00byte", "﻿marked"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "Ünï çødé 日本語 😀 end", "nul\x00byte", "\ufeffmarked"]
 
 
 def table(spark: SparkSession, rows, schema: str) -> DataFrame:

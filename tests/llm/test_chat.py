@@ -14,7 +14,7 @@ from viewtide.llm import chat, queries
 TURNS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = [
     "<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<", "|", "\\", "<\\|", "\n", "$1", "ok", "😀",
-    "﻿",
+    "\ufeff",
 ]
 
 

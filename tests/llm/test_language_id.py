@@ -71,7 +71,7 @@ def test_foreign_and_letterless_texts_are_rejected(spark, sample_dir, identifier
     noise = "".join(random.Random(1).choices(string.ascii_lowercase + " ", k=500))
     kept = [(1, text), (1, text), (None, f"{text} " * 1000)]
     foreign = [(2, noise), (3, "совсем другой язык")]
-    blank = [(4, None), (5, ""), (6, "12 + 3 = 15 😀 ́")]
+    blank = [(4, None), (5, ""), (6, "12 + 3 = 15 😀 \u0301")]
     docs = documents(spark, kept + foreign + blank)
     found = {row.doc_id: row for row in language_id.identify(docs, identifier).collect()}
     assert found[1].lang_pred == found[None].lang_pred == lang

@@ -43,6 +43,18 @@ def test_records_reach_their_buckets_by_any_number_of_hops(spark, fan_out, first
     assert sorted(received) == [(bucket, list(range(bucket, 5000, 50))) for bucket in range(50)]
 
 
+@pytest.mark.parametrize("fan_out", [100, 8, 4])
+def test_a_rerun_delivers_the_same_parcels_whatever_order_they_arrive_in(spark, fan_out):
+    routing = parcels.Routing(50, fan_out)
+    sent = [routing.send(values % 50, [values]) for values in np.arange(5000).reshape(10, -1)]
+
+    def delivered(batches):
+        arrived = spark.createDataFrame(list(parcels.each_row(batches)), parcels.SCHEMA)
+        return sorted(routing.deliver(arrived).collect(), key=lambda parcel: parcel.bucket)
+
+    assert delivered(sent) == delivered(sent[::-1])
+
+
 def test_a_staged_table_is_gone_after_its_block(spark):
     with staged(spark.range(5)) as rows:
         folder = os.path.dirname(urlparse(rows.inputFiles()[0]).path)

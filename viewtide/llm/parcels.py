@@ -40,13 +40,13 @@ class Routing(NamedTuple):
         """Repack sent parcels until each is addressed to a single bucket."""
         for width, narrower in pairwise(self._widths()):
             share = F.pmod(F.xxhash64("payload"), F.lit(width))
-            dealt = parcels.repartition("bucket", share).sortWithinPartitions("bucket")
+            dealt = _in_fixed_order(parcels.repartition("bucket", share))
             parcels = dealt.mapInArrow(lambda rows, to=narrower: _readdress(rows, to), SCHEMA)
         return parcels
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """Bring each bucket's parcels together, ready for ``receive``."""
-        return self.relay(parcels).repartition("bucket").sortWithinPartitions("bucket")
+        return _in_fixed_order(self.relay(parcels).repartition("bucket"))
 
     def _widths(self) -> list[int]:
         widths = [1]
@@ -109,6 +109,16 @@ def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[l
         yield bucket, portions(parcels)
 
 
+def _in_fixed_order(parcels: DataFrame) -> DataFrame:
+    """Each task's parcels by bucket, and within a bucket by content instead of by arrival.
+
+    Repacked parcels are dealt out by their content. A task that is rerun after a lost executor
+    must therefore pack the very same ones, or some records would arrive twice and others never.
+    """
+    marked = parcels.withColumn("digest", F.xxhash64("payload"))
+    return marked.sortWithinPartitions("bucket", "digest").drop("digest")
+
+
 def _address(buckets: np.ndarray, records: Table, width: int) -> pa.RecordBatch:
     """One parcel for each range of ``width`` buckets; in wide ranges records carry their bucket."""
     ranges = buckets // width

@@ -43,6 +43,17 @@ def test_the_result_is_exact_even_if_most_hashes_collide(spark, window, key_bits
     assert_rows(cleaned, plain_removal(rows, window))
 
 
+@pytest.mark.parametrize("key_bits", [40, 9])
+def test_a_passage_in_every_partition_is_matched_a_portion_at_a_time(spark, monkeypatch, key_bits):
+    monkeypatch.setattr(de_bruijn, "BUCKET_BYTES", 10_000)
+    monkeypatch.setattr(de_bruijn, "EDGES_AT_ONCE", 1)
+    common = prose(0, 60)
+    texts = [f"{prose(n, 40)} {common} x{n} {prose(100 + n // 2, 36)}" for n in range(1, 60)]
+    rows = with_odd_rows(texts)
+    cleaned = remove_repeats(documents(spark, rows).repartition(12), key_bits=key_bits)
+    assert_rows(cleaned.drop("kept_spans"), plain_removal(rows, 35))
+
+
 def test_a_very_long_text(spark):
     words = prose(1, 1_100_000).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[900_000:900_035])), (3, " ".join(words[:34]))]

@@ -1,10 +1,10 @@
 """The repeated part of a corpus's de Bruijn graph, compacted into nonbranching paths.
 
 Every run of k words is an edge. An edge that occurs more than once is named by its home, the
-source coordinates (text and position) of its first occurrence. A text's consecutive edges whose
-homes are consecutive too form a walk. The graph branches exactly where some walk begins or ends,
-so the stretches between those junctions are the paths that all their occurrences run through
-from end to end.
+source coordinates (text and position) of one occurrence: the first of those at hand when the edge
+is found to repeat. A text's consecutive edges whose homes are consecutive too form a walk. The
+graph branches only where some walk begins or ends, so the stretches between those junctions are
+paths that all their occurrences run through from end to end.
 
 Edges are told apart by a short hash. Equal edges always meet, but unequal ones may be taken for
 one another, which the user of the paths has to check.
@@ -35,12 +35,15 @@ from viewtide.llm.texts import byte_map, split_words, text_slices
 from viewtide.operators.skew import lookup_join
 
 BUCKET_BYTES = 4 << 20
+# A word and its space take two bytes, so only a bucket swollen by a common edge holds more.
+EDGES_AT_ONCE = BUCKET_BYTES // 2
 # Bits of an edge's hash that tell it from the other edges in its bucket.
 KEY_BITS = 40
 # Walks and paths are joined within tiles of this many positions of their home text.
 TILE = 64
-# The first occurrence of an edge in a batch of texts is ALONE there, or it has a REPEAT.
-ALONE, REPEATED, REPEAT = range(3)
+# The first occurrence of an edge in a batch of texts is ALONE there, or it has a REPEAT. In its
+# bucket, one such occurrence of a repeated edge becomes the HOME.
+ALONE, REPEATED, REPEAT, HOME = range(4)
 WALK = ["row", "start", "edges", "home_row", "home_start"]
 
 Batches = Iterator[pa.RecordBatch]
@@ -57,9 +60,9 @@ def walks(texts: DataFrame, k: int, key_bits: int = KEY_BITS) -> DataFrame:
                 yield routing.send(*_edges(batch[part], k, routing.buckets, key_bits))
 
     def match(batches: Batches) -> Batches:
-        for _, portions in parcels.receive(batches):
-            origins, *occurrences = _repeated(stack(list(portions)))
-            yield routing.send(origins, occurrences)
+        for _, portions in parcels.receive(batches, EDGES_AT_ONCE):
+            for origins, *occurrences in _repeated(portions):
+                yield routing.send(origins, occurrences)
 
     def trace(batches: Batches) -> Batches:
         for _, portions in parcels.receive(batches):
@@ -118,18 +121,26 @@ def _edges(texts: pa.RecordBatch, k: int, buckets: int, key_bits: int) -> tuple[
     return np.where(is_first, spread(hashes, buckets), origin), records
 
 
-def _repeated(records: Table) -> Table:
-    """The origin, coordinates and home of those occurrences in a bucket whose edge is repeated."""
-    *repeats, rows_back, starts_back = take(records[2:], records[1] == REPEAT)
-    firsts = np.flatnonzero(records[1] != REPEAT)
-    _, edge, counts = np.unique(records[0][firsts], return_inverse=True, return_counts=True)
-    shared = take(records[:5], firsts[(counts[edge] > 1) | (records[1][firsts] == REPEATED)])
-    keys, _, origins, rows, starts = take(shared, sort_order(shared[3:]))
-    _, homes, edge = np.unique(keys, return_index=True, return_inverse=True)
-    return stack([
-        [origins, rows, starts, rows[homes[edge]], starts - starts[homes[edge]]],
-        [*repeats, repeats[1] - rows_back, starts_back],
-    ])
+def _repeated(portions: Iterator[Table]) -> Iterator[Table]:
+    """The origin, coordinates and home of those occurrences in a bucket whose edge is repeated.
+
+    Only one occurrence of each distinct edge is held from one portion to the next, so an edge that
+    every batch of a corpus sends takes no more memory than any other.
+    """
+    held = []
+    for records in portions:
+        *repeats, rows_back, starts_back = take(records[2:], records[1] == REPEAT)
+        firsts = stack([*held, take(records[:5], records[1] != REPEAT)])
+        _, edge, counts = np.unique(firsts[0], return_inverse=True, return_counts=True)
+        alone = (counts[edge] == 1) & (firsts[1] == ALONE)
+        shared = take(firsts, ~alone)
+        shared = take(shared, sort_order([np.where(shared[1] == HOME, 0, 1), *shared[3:]]))
+        keys, kinds, origins, rows, starts = shared
+        _, homes, edge = np.unique(keys, return_index=True, return_inverse=True)
+        placed = [origins, rows, starts, rows[homes[edge]], starts - starts[homes[edge]]]
+        yield stack([take(placed, kinds != HOME), [*repeats, repeats[1] - rows_back, starts_back]])
+        kinds[homes] = HOME
+        held = [take(firsts, alone), take(shared, homes)]
 
 
 def _trace(occurrences: Table) -> Table:

@@ -90,23 +90,25 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(at, 1).to_pylist()[0]
 
 
-def portions(parcels: Iterable[dict]) -> Iterator[list[np.ndarray]]:
-    """The records of any number of parcels, as tables of bounded size."""
+def portions(parcels: Iterable[dict], at_once: int = RECORDS_AT_ONCE) -> Iterator[list[np.ndarray]]:
+    """The records of any number of parcels, as tables of about ``at_once`` records."""
     tables, size = [], 0
     for parcel in parcels:
         tables.append(unpack(parcel["payload"]))
         size += len(tables[-1][0])
-        if size >= RECORDS_AT_ONCE:
+        if size >= at_once:
             full, tables, size = stack(tables), [], 0
             yield full
     if tables:
         yield stack(tables)
 
 
-def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[list[np.ndarray]]]]:
+def receive(
+    batches: Iterable[pa.RecordBatch], at_once: int = RECORDS_AT_ONCE
+) -> Iterator[tuple[int, Iterator[list[np.ndarray]]]]:
     """Each bucket delivered to a task, with its records in portions."""
     for bucket, parcels in groupby(each_row(batches), itemgetter("bucket")):
-        yield bucket, portions(parcels)
+        yield bucket, portions(parcels, at_once)
 
 
 def _in_fixed_order(parcels: DataFrame) -> DataFrame:

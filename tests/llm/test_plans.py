@@ -35,6 +35,21 @@ def test_chats_and_secret_scans_run_no_python(spark, sample_dir, plan, monkeypat
         assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", plan(rows))
 
 
+def test_addresses_enter_the_linking_join_only_from_texts_with_a_secret(spark, monkeypatch):
+    joined, link = [], secret_scans._confirmed
+
+    def watched(rows, reach):
+        joined.extend(row.doc_id for row in rows.select("row.doc_id").collect())
+        return link(rows, reach)
+
+    monkeypatch.setattr(secret_scans, "_confirmed", watched)
+    # Addresses and a password made up for the test.
+    addresses = "bob@mail.example at https://db.example"
+    texts = [addresses, f"{addresses} passwd: hunter2"]
+    secret_scans.scan_secrets(documents(spark, enumerate(texts)))
+    assert joined == [1]
+
+
 def test_a_word_that_is_half_of_the_corpus_is_spread_over_shards(spark):
     texts = [prose(seed, 200, 5000).replace(" ", " hot ") for seed in range(50)]
     model = katz.fit(word_ids.tokenize(documents(spark, enumerate(texts))), shard_tokens=500)

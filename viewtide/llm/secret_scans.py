@@ -93,23 +93,10 @@ def redact_secrets(
 
 def _scan(docs: DataFrame, carried: list[str], reach: int) -> DataFrame:
     """The ``carried`` columns as ``row``, and its reported ``spans``."""
-
-    def candidates(text: Column) -> Column:
-        def of(strong: bool) -> Column:
-            chosen = [(number, kind) for number, kind in enumerate(KINDS) if kind.strong == strong]
-            return F.sort_array(F.concat(*(_matches(text, *numbered) for numbered in chosen)))
-
-        def with_breaks(weak: Column) -> Column:
-            breaks = _matches(text, 0, Kind("break", "", False, PARAGRAPH_BREAK))["start"]
-            scopes = F.when(F.size(weak) > 0, breaks)
-            return F.struct(of(True).alias("strong"), weak.alias("weak"), scopes.alias("breaks"))
-
-        return let(of(False), with_breaks)
-
     rows = stored(docs.select(
         F.monotonically_increasing_id().alias("number"),
         F.struct(*carried).alias("row"),
-        let(whole_text(), candidates).alias("found"),
+        let(whole_text(), _candidates).alias("found"),
     )).select("number", "row", "found.*")
     certain, doubtful = rows.where(F.size("weak") == 0), rows.where(F.size("weak") > 0)
     linked = doubtful.join(_confirmed(doubtful, reach), "number", "left")
@@ -117,6 +104,35 @@ def _scan(docs: DataFrame, carried: list[str], reach: int) -> DataFrame:
     return certain.select("row", "strong").union(linked.select("row", spans)).toDF("row", "spans")
 
 
+def _candidates(text: Column) -> Column:
+    """A text's ``strong`` spans, the ``weak`` ones that might link, and its paragraph ``breaks``.
+
+    Only a secret completes an identifier or an endpoint. The addresses of a text without any
+    secret are therefore not even looked for, which also keeps such texts out of the join.
+    """
+
+    def of(strong: bool, *roles: str) -> Column:
+        return F.concat(*(
+            _matches(text, number, kind)
+            for number, kind in enumerate(KINDS)
+            if kind.strong == strong and kind.role in roles
+        ))
+
+    def completed(secrets: Column) -> Column:
+        def with_breaks(weak: Column) -> Column:
+            strong = F.sort_array(F.concat(secrets["strong"], of(True, IDENTIFIER, ENDPOINT)))
+            breaks = _matches(text, 0, Kind("break", "", False, PARAGRAPH_BREAK))["start"]
+            scopes = F.when(F.size(weak) > 0, breaks)
+            return F.struct(strong.alias("strong"), weak.alias("weak"), scopes.alias("breaks"))
+
+        has_secret = F.size(secrets["strong"]) + F.size(secrets["weak"]) > 0
+        all_weak = F.concat(secrets["weak"], of(False, IDENTIFIER, ENDPOINT))
+        return let(F.when(has_secret, all_weak).otherwise(secrets["weak"]), with_breaks)
+
+    secrets = F.struct(of(True, SECRET).alias("strong"), of(False, SECRET).alias("weak"))
+    return let(secrets, completed)
+
+
 def _matches(text: Column, number: int, kind: Kind) -> Column:
     """A kind's leftmost non-overlapping matches, placed by the lengths of what lies before them."""
 

@@ -1,10 +1,16 @@
 """More rows take more tasks, however few shuffle partitions the session has."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import frame, request
 from viewtide import session
-from viewtide.operators import series
+from viewtide.operators import instruments, series
+from viewtide.plans import monitoring
+from viewtide.sources import tables
 
 SHARE = 5000
 
@@ -13,12 +19,17 @@ SHARE = 5000
 def small_tasks(configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": "1"})
     monkeypatch.setattr(session, "ROWS_PER_TASK", SHARE, raising=False)
+    monkeypatch.setattr(tables, "ROWS_PER_WRITER", SHARE, raising=False)
 
 
 def rows_by_task(rows) -> list[int]:
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def rows_by_file(table) -> list[int]:
+    return [pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet")]
+
+
 @pytest.mark.parametrize("targets", [200, 1000])
 @pytest.mark.parametrize(
     ("operator", "ticks"),
@@ -35,3 +46,18 @@ def test_more_samples_make_no_task_larger(spark, operator, ticks, targets):
     sizes = rows_by_task(operator(samples))
     assert sum(sizes) == ticks * targets
     assert max(sizes) < 2 * SHARE
+
+
+def test_running_totals_take_tasks_by_the_samples_that_they_give(spark):
+    log = [request(second, instance=f"p{n}") for n in range(30) for second in (0, 3585)]
+    sizes = rows_by_task(instruments.request_samples(frame(spark, "request_log", log)))
+    assert sum(sizes) == 30 * 14 * 240
+    assert max(sizes) < 2 * SHARE
+
+
+def test_a_busy_hour_is_written_in_bounded_shares(spark, warehouse):
+    log = [request(second, instance=f"p{n}") for n in range(30) for second in range(0, 3600, 15)]
+    monitoring.instrument_requests(warehouse, frame(spark, "request_log", log))
+    for sizes in map(rows_by_file, (warehouse.increments, warehouse.samples)):
+        assert sum(sizes) == 30 * 14 * 240
+        assert max(sizes) < 2 * SHARE

@@ -16,6 +16,7 @@ from viewtide.functions.numbers import ceil_to, floor_to, steps
 from viewtide.functions.times import SECOND
 from viewtide.operators.requests import classify
 from viewtide.operators.series import SERIES, STEP_S, TICKS_PER_BLOCK
+from viewtide.session import tasks_for
 
 REQUEST_LABELS = ("job", "instance", "method", "endpoint")
 # The labels that tell apart the series of one metric on one target. A series has at most one.
@@ -63,16 +64,30 @@ def published_samples(accepted: DataFrame, step_s: int = STEP_S) -> DataFrame:
     return accumulate(_per_tick(observed, ["job"], ["event_type"], increments), step_s)
 
 
-def accumulate(increments: DataFrame, step_s: int = STEP_S) -> DataFrame:
+def accumulation_size(increments: DataFrame, step_s: int = STEP_S) -> int:
+    """The number of ``increments`` or of the samples that they give, whichever is greater."""
+    spans = increments.groupBy(*SERIES).agg(
+        F.count("*").alias("size"), F.min("tick").alias("first"), F.max("tick").alias("last")
+    )
+    mean_ticks = (F.max("last") - F.avg("first")) / (step_s * SECOND) + 1
+    samples = F.round(mean_ticks * F.count("*")).cast("long")
+    return spans.agg(F.greatest(F.sum("size"), samples)).first()[0] or 0
+
+
+def accumulate(increments: DataFrame, step_s: int = STEP_S, size: int | None = None) -> DataFrame:
     """Running totals of ``increments`` at every tick from a series' first to the last of all.
 
     Totals run within blocks of time, each of which opens with the sum of the blocks before it, so
-    a long series spreads over many tasks.
+    a long series spreads over many tasks. Their number follows the ``accumulation_size``, which is
+    measured here unless it is given as ``size``.
     """
+    size = accumulation_size(increments, step_s) if size is None else size
+    tasks = tasks_for(increments.sparkSession, size)
     step, tick, block = step_s * SECOND, F.col("tick"), F.col("block")
     length, end = step * TICKS_PER_BLOCK, increments.agg(F.max(tick)).scalar()
     in_block = Window.partitionBy(*SERIES, block).orderBy(tick)
     gains = increments.withColumn("block", floor_to(tick, length))
+    gains = gains.repartition(tasks, *SERIES, block)
     gains = gains.select(*SERIES, block, tick, F.sum("amount").over(in_block).alias("gain"))
 
     in_series = Window.partitionBy(*SERIES).orderBy(block)
@@ -83,7 +98,8 @@ def accumulate(increments: DataFrame, step_s: int = STEP_S) -> DataFrame:
     later = F.explode(steps(block + length, F.col("until"), length))
     openings = blocks.select(*SERIES, "carried", later.alias("block")).withColumn("tick", block)
 
-    totals = gains.unionByName(openings, allowMissingColumns=True).withColumns({
+    parts = gains.unionByName(openings, allowMissingColumns=True)
+    totals = parts.repartition(tasks, *SERIES, block).withColumns({
         "value": sum(F.zeroifnull(F.max(part).over(in_block)) for part in ("carried", "gain")),
         "until": F.least(F.lead(tick).over(in_block) - 1, block + length - 1, end),
     })

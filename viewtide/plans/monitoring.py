@@ -25,18 +25,21 @@ def instrument_requests(
     """
     hour = floor_div(F.col("tick"), HOUR)
     with cached(instruments.request_increments(requests).withColumn("hour", hour)) as added:
-        if (first_hour := added.agg(F.min("hour")).first()[0]) is None:
+        first_hour, size = added.agg(F.min("hour"), F.count("*")).first()
+        if first_hour is None:
             return
         name = F.lit(delivery or _checksum(requests))
-        warehouse.increments.replace(added.withColumn("delivery", name))
+        warehouse.increments.replace(added.withColumn("delivery", name), size=size)
     hours = warehouse.increments.partitions()
     start = max((hour for hour in hours if hour < first_hour), default=first_hour)
     next_tick = F.unix_micros("ts") + STEP_S * SECOND
     before = warehouse.samples.read([start - 1]).withColumn("tick", next_tick)
     carried = before.where(F.col("tick") == start * HOUR).select(*SERIES, "tick", "value")
     onward = warehouse.increments.read([hour for hour in hours if hour >= start])
-    samples = instruments.accumulate(onward.select(*SERIES, "tick", "amount").union(carried))
-    warehouse.samples.replace(samples.withColumn("hour", epoch_hour("ts")))
+    increments = onward.select(*SERIES, "tick", "amount").union(carried)
+    size = instruments.accumulation_size(increments)
+    samples = instruments.accumulate(increments, size=size)
+    warehouse.samples.replace(samples.withColumn("hour", epoch_hour("ts")), size=size)
 
 
 def evaluate_alerts(

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StructType
 
 from viewtide.schemas import DATE, LONG, record
-from viewtide.session import cached
+from viewtide.session import cached, tasks_for
 from viewtide.sources.literals import literal_frame, periods_of
 
 SMALL_TABLE_WRITERS = 8
+ROWS_PER_WRITER = 1_000_000
 JOURNAL = record(load_id=LONG, day=DATE)
 
 
@@ -44,6 +45,9 @@ class Table:
 
     ``small`` says that a partition always fits one file. Otherwise partitions are split or
     merged by their measured size, so a huge day is written by many tasks.
+
+    Rows that compress very well fill a task's memory long before they measure large. A table of
+    such rows names the columns to ``split_by``, and is dealt to its writers by number of rows.
     """
 
     spark: SparkSession
@@ -52,6 +56,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     small: bool = False
+    split_by: tuple[str, ...] = ()
 
     def partitions(self) -> list:
         """The stored values of the first partition column, in order."""
@@ -72,12 +77,15 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, size: int | None = None) -> DataFrameWriter:
         rows = _conform(rows, self.schema)
         if not self.partition_by:
             return rows.write
         if self.small:
             rows = rows.repartition(SMALL_TABLE_WRITERS, *self.partition_by)
+        elif self.split_by:
+            tasks = tasks_for(self.spark, rows.count() if size is None else size, ROWS_PER_WRITER)
+            rows = rows.repartitionByRange(tasks, *self.partition_by, F.xxhash64(*self.split_by))
         else:
             rows = rows.hint("rebalance", *self.partition_by)
         in_order = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
@@ -123,20 +131,25 @@ class DerivedTable(Table):
         required = next(name for name in self.schema.names if name not in self.partition_by)
         return super().read(partitions).where(F.col(required).isNotNull())
 
-    def replace(self, rows: DataFrame, partitions: Collection = ()) -> None:
-        """Replace the partitions that ``rows`` hold, and empty the rest of ``partitions``."""
+    def replace(
+        self, rows: DataFrame, partitions: Collection = (), size: int | None = None
+    ) -> None:
+        """Replace the partitions that ``rows`` hold, and empty the rest of ``partitions``.
+
+        ``size``, the rough number of ``rows``, spares a table with ``split_by`` counting them.
+        """
         stored = set(partitions).intersection(self.partitions()) if partitions else set()
         if not stored:
-            self._overwrite(rows)
+            self._overwrite(rows, size)
             return
         column = self.schema[self.partition_by[0]]
         with cached(_conform(rows, self.schema)) as kept:
             emptied = stored.difference(periods_of(kept, column.name))
             blanks = literal_frame(self.spark, zip(emptied), StructType([column]))
-            self._overwrite(kept.unionByName(blanks, allowMissingColumns=True))
+            self._overwrite(kept.unionByName(blanks, allowMissingColumns=True), size)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+    def _overwrite(self, rows: DataFrame, size: int | None) -> None:
+        writer = self._writer(rows, size).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
 

@@ -164,12 +164,14 @@ class Warehouse:
                 metric=STRING, labels=STRING, tick=LONG, amount=DOUBLE, hour=LONG, delivery=STRING
             ),
             partition_by=("hour", "delivery"),
+            split_by=("metric", "labels"),
         )
         self.samples = DerivedTable(
             spark,
             f"{root}/samples",
             record(schemas.METRIC_SAMPLES, hour=LONG),
             partition_by=("hour",),
+            split_by=("metric", "labels"),
         )
 
     @classmethod

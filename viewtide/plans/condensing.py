@@ -1,8 +1,9 @@
 """Per-user summaries of the fact table, kept current from its journal of appends.
 
-Only the users whom an append names have their versions merged again, and only on the days that it
-touches. It does not matter which job appended: a stream, a bulk load, or both in turn. Every step
-can be repeated, and the journal position moves last, so an interrupted run is simply run again.
+Versions are merged again only on the days that an append touches, and only for the users whom it
+names, unless those are most of a day's users. It does not matter which job appended: a stream, a
+bulk load, or both in turn. Every step can be repeated, and the journal position moves last, so an
+interrupted run is simply run again.
 """
 
 from collections.abc import Collection
@@ -13,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.functions.times import on_days
 from viewtide.operators import daily, retention
 from viewtide.operators.skew import lookup_join
 from viewtide.operators.versions import current_events
@@ -57,14 +59,20 @@ def mark_published(warehouse: Warehouse, days: Collection[date], cohorts: Collec
 
 
 def _update_summaries(warehouse: Warehouse, touched: DataFrame, days: list[date]) -> None:
-    """Replace the rows of the ``touched`` users. A day that has no summary yet is built whole."""
+    """Replace the rows of the ``touched`` users.
+
+    A day is built whole if it has no summary yet, or if most of its users are touched: picking
+    their events out could take a shuffle of the whole day, and would spare little of the merge.
+    """
     tables = {warehouse.viewer_days: daily.user_days, warehouse.viewer_titles: daily.user_titles}
     known = set(days).intersection(*(table.partitions() for table in tables))
-    theirs = lookup_join(warehouse.events.read(known), touched, USER_DAY, "left_semi")
-    stored = theirs.unionByName(warehouse.events.read(set(days) - known))
+    patched = _lightly_touched(warehouse, touched, known)
+    users = touched.where(on_days("event_date", patched))
+    theirs = lookup_join(warehouse.events.read(patched), users, USER_DAY, "left_semi")
+    stored = theirs.unionByName(warehouse.events.read(set(days) - patched))
 
     def update(table: DerivedTable, events: DataFrame) -> None:
-        kept = lookup_join(table.read(known), touched, USER_DAY, "left_anti")
+        kept = lookup_join(table.read(patched), users, USER_DAY, "left_anti")
         table.replace(kept.unionByName(tables[table](events)))
 
     merged = current_events(stored, *daily.METRIC_INPUTS)
@@ -72,6 +80,16 @@ def _update_summaries(warehouse: Warehouse, touched: DataFrame, days: list[date]
         run_together(warehouse.spark, *(partial(update, table, events) for table in tables))
 
 
+def _lightly_touched(warehouse: Warehouse, touched: DataFrame, days: set[date]) -> set[date]:
+    """Those of ``days`` whose summary has at least twice as many users as are ``touched``."""
+    if not days:
+        return set()
+    summarised = warehouse.viewer_days.read(days).select("event_date", F.lit(1).alias("weight"))
+    weights = summarised.union(touched.select("event_date", F.lit(-2)))
+    balances = weights.groupBy("event_date").agg(F.sum("weight").alias("balance"))
+    return set(periods_of(balances.where(F.col("balance") >= 0), "event_date"))
+
+
 def _moves(warehouse: Warehouse, touched: DataFrame, days: list[date]) -> DataFrame:
     """Each touched user's ``days``, their ``cohort_date`` now, and the cohorts they ``were_in``.
 

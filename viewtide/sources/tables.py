@@ -20,6 +20,9 @@ from viewtide.sources.literals import literal_frame, periods_of
 
 SMALL_TABLE_WRITERS = 8
 ROWS_PER_WRITER = 1_000_000
+# An append is not shuffled if its files get that many rows on average, and no task over that many.
+UNSHUFFLED_FILE_ROWS = 10_000
+UNSHUFFLED_TASK_ROWS = 4_000_000
 JOURNAL = record(load_id=LONG, day=DATE)
 
 
@@ -57,6 +60,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     small: bool = False
     split_by: tuple[str, ...] = ()
+    compression: str | None = None
 
     def partitions(self) -> list:
         """The stored values of the first partition column, in order."""
@@ -80,7 +84,7 @@ class Table:
     def _writer(self, rows: DataFrame, size: int | None = None) -> DataFrameWriter:
         rows = _conform(rows, self.schema)
         if not self.partition_by:
-            return rows.write
+            return self._unshuffled_writer(rows)
         if self.small:
             rows = rows.repartition(SMALL_TABLE_WRITERS, *self.partition_by)
         elif self.split_by:
@@ -88,8 +92,16 @@ class Table:
             rows = rows.repartitionByRange(tasks, *self.partition_by, F.xxhash64(*self.split_by))
         else:
             rows = rows.hint("rebalance", *self.partition_by)
-        in_order = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return in_order.write.partitionBy(*self.partition_by)
+        return self._unshuffled_writer(rows)
+
+    def _unshuffled_writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Every task writes its own ``rows``, which have the table's columns already."""
+        if self.partition_by:
+            in_order = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            writer = in_order.write.partitionBy(*self.partition_by)
+        else:
+            writer = rows.write
+        return writer.option("compression", self.compression) if self.compression else writer
 
 
 class LogTable(Table):
@@ -204,10 +216,25 @@ class JournaledTable(LogTable):
     """
 
     def append(self, rows: DataFrame) -> list[date]:
-        """Add ``rows``, and return their days."""
+        """Add ``rows``, and return their days.
+
+        They are shuffled by day only if files would otherwise be small, or a task too large.
+        """
         load_id = time.time_ns()
-        super().append(rows.withColumn("load_id", F.lit(load_id)))
-        return self._note(load_id, periods_of(rows, self.partition_by[0]))
+        tasks = rows.groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("size"), F.collect_set(self.partition_by[0]).alias("days")
+        )
+        days, fills_files, fits_tasks = tasks.agg(
+            F.array_distinct(F.flatten(F.collect_set("days"))),
+            F.sum("size") >= F.sum(F.size("days")) * UNSHUFFLED_FILE_ROWS,
+            F.max("size") <= UNSHUFFLED_TASK_ROWS,
+        ).first()
+        stamped = rows.withColumn("load_id", F.lit(load_id))
+        if fills_files and fits_tasks:
+            self._unshuffled_writer(_conform(stamped, self.schema)).parquet(self.path, "append")
+        else:
+            super().append(stamped)
+        return self._note(load_id, sorted(days))
 
     def create(self, rows: DataFrame) -> None:
         load_id = time.time_ns()

@@ -58,7 +58,10 @@ class Warehouse:
         self.root = root = root.rstrip("/")
         by_event_key = {"partition_by": ("event_date",), "sort_by": ("user_id", "event_id")}
 
-        self.events = JournaledTable(spark, f"{root}/events", FACTS, **by_event_key)
+        # Facts are mostly random ids as text, which Spark's default codec does not shrink.
+        self.events = JournaledTable(
+            spark, f"{root}/events", FACTS, compression="zstd", **by_event_key
+        )
         self.compacted_events = DerivedTable(
             spark, f"{root}/compacted_events", record(FACTS, versions=LONG), **by_event_key
         )

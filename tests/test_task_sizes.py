@@ -6,11 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, request
+from tests.builders import deliver, frame, request
+from tests.compare import assert_rows
 from viewtide import session
 from viewtide.operators import instruments, series
 from viewtide.plans import monitoring
 from viewtide.sources import tables
+from viewtide.sources.inputs import stream_input
+from viewtide.streaming import telemetry
 
 SHARE = 5000
 
@@ -61,3 +64,15 @@ def test_a_busy_hour_is_written_in_bounded_shares(spark, warehouse):
     for sizes in map(rows_by_file, (warehouse.increments, warehouse.samples)):
         assert sum(sizes) == 30 * 14 * 240
         assert max(sizes) < 2 * SHARE
+
+
+def test_one_late_request_corrects_a_busy_hour_in_bounded_shares(spark, warehouse, tmp_path):
+    log = [request(second, instance=f"p{n}") for n in range(20) for second in (0, 3585)]
+    late = [request(100)]
+    for rows in (log, late):
+        deliver(tmp_path, "request_log", rows)
+        requests = stream_input(spark, str(tmp_path), "request_log")
+        telemetry.stream_request_counters(warehouse, requests).awaitTermination()
+    assert max(rows_by_file(warehouse.samples)) < 2 * SHARE
+    at_once = instruments.request_samples(frame(spark, "request_log", log + late))
+    assert_rows(warehouse.samples.read().drop("hour"), at_once)

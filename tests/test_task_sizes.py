@@ -1,4 +1,4 @@
-"""More rows take more tasks, however few shuffle partitions the session has."""
+"""More rows or longer labels take more tasks, however few shuffle partitions the session has."""
 
 from pathlib import Path
 
@@ -16,6 +16,9 @@ from viewtide.sources.inputs import stream_input
 from viewtide.streaming import telemetry
 
 SHARE = 5000
+TEXT_SHARE = 1_000_000
+# A path made up for these tests.
+LONG_PATH = "/search/" + "é" * 1000
 
 
 @pytest.fixture(autouse=True)
@@ -25,6 +28,11 @@ def small_tasks(configure, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_WRITER", SHARE, raising=False)
 
 
+@pytest.fixture
+def little_text(monkeypatch):
+    monkeypatch.setattr(session, "TEXT_BYTES_PER_TASK", TEXT_SHARE, raising=False)
+
+
 def rows_by_task(rows) -> list[int]:
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -33,6 +41,11 @@ def rows_by_file(table) -> list[int]:
     return [pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet")]
 
 
+def label_bytes_by_file(table) -> list[int]:
+    files = map(pq.ParquetFile, Path(table.path).rglob("*.parquet"))
+    return [len("".join(file.read()["labels"].to_pylist()).encode()) for file in files]
+
+
 @pytest.mark.parametrize("targets", [200, 1000])
 @pytest.mark.parametrize(
     ("operator", "ticks"),
@@ -76,3 +89,43 @@ def test_one_late_request_corrects_a_busy_hour_in_bounded_shares(spark, warehous
     assert max(rows_by_file(warehouse.samples)) < 2 * SHARE
     at_once = instruments.request_samples(frame(spark, "request_log", log + late))
     assert_rows(warehouse.samples.read().drop("hour"), at_once)
+
+
+def test_running_totals_take_tasks_by_the_length_of_their_labels(spark, little_text):
+    log = [request(0, instance=f"p{n}", endpoint=LONG_PATH) for n in range(50)] + [request(300)]
+    samples = instruments.request_samples(frame(spark, "request_log", log))
+    tasks = samples.groupBy(F.spark_partition_id())
+    sizes = tasks.agg(F.count("*").alias("rows"), F.sum(F.octet_length("labels")).alias("text"))
+    rows, most_text = sizes.agg(F.sum("rows"), F.max("text")).first()
+    assert rows == 14 * (50 * 21 + 1)
+    assert most_text < 2 * TEXT_SHARE
+
+
+def test_streamed_long_paths_are_written_in_bounded_shares(spark, warehouse, tmp_path, little_text):
+    log = [
+        request(second, instance=f"p{n}", endpoint=LONG_PATH)
+        for n in range(50)
+        for second in range(0, 300, 15)
+    ]
+    late = [request(100, endpoint=LONG_PATH)]
+    for rows in (log, late):
+        deliver(tmp_path, "request_log", rows)
+        requests = stream_input(spark, str(tmp_path), "request_log")
+        telemetry.stream_request_counters(warehouse, requests).awaitTermination()
+    for table in (warehouse.increments, warehouse.samples):
+        assert max(label_bytes_by_file(table)) < 2 * TEXT_SHARE
+    at_once = instruments.request_samples(frame(spark, "request_log", log + late))
+    assert_rows(warehouse.samples.read().drop("hour"), at_once)
+
+
+@pytest.mark.parametrize("count", [0, 15_000])
+def test_a_table_measures_the_labels_if_no_size_is_given(spark, warehouse, little_text, count):
+    warehouse.samples.replace(spark.range(count).selectExpr(
+        "'c' AS metric",
+        f"to_json(named_struct('endpoint', '{LONG_PATH}' || id)) AS labels",
+        "timestamp_seconds(0) AS ts",
+        "double(id) AS value",
+        "0 AS hour",
+    ))
+    assert sum(rows_by_file(warehouse.samples)) == count
+    assert all(size < 2 * TEXT_SHARE for size in label_bytes_by_file(warehouse.samples))

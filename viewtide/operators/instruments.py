@@ -16,7 +16,7 @@ from viewtide.functions.numbers import ceil_to, floor_to, steps
 from viewtide.functions.times import SECOND
 from viewtide.operators.requests import classify
 from viewtide.operators.series import SERIES, STEP_S, TICKS_PER_BLOCK
-from viewtide.session import tasks_for
+from viewtide.session import Size, text_width
 
 REQUEST_LABELS = ("job", "instance", "method", "endpoint")
 # The labels that tell apart the series of one metric on one target. A series has at most one.
@@ -64,17 +64,22 @@ def published_samples(accepted: DataFrame, step_s: int = STEP_S) -> DataFrame:
     return accumulate(_per_tick(observed, ["job"], ["event_type"], increments), step_s)
 
 
-def accumulation_size(increments: DataFrame, step_s: int = STEP_S) -> int:
-    """The number of ``increments`` or of the samples that they give, whichever is greater."""
+def accumulation_size(increments: DataFrame, step_s: int = STEP_S) -> Size:
+    """The size of ``increments`` or of the samples that they give, whichever is greater."""
     spans = increments.groupBy(*SERIES).agg(
         F.count("*").alias("size"), F.min("tick").alias("first"), F.max("tick").alias("last")
     )
-    mean_ticks = (F.max("last") - F.avg("first")) / (step_s * SECOND) + 1
-    samples = F.round(mean_ticks * F.count("*")).cast("long")
-    return spans.agg(F.greatest(F.sum("size"), samples)).first()[0] or 0
 
+    def total(weight: Column) -> Column:
+        mean_first = F.try_divide(F.sum(weight * F.col("first").cast("double")), F.sum(weight))
+        mean_ticks = (F.max("last") - mean_first) / (step_s * SECOND) + 1
+        samples = F.round(mean_ticks * F.sum(weight)).cast("long")
+        return F.zeroifnull(F.greatest(F.sum(weight * F.col("size")), samples))
 
-def accumulate(increments: DataFrame, step_s: int = STEP_S, size: int | None = None) -> DataFrame:
+    return Size(*spans.agg(total(F.lit(1)), total(text_width(*SERIES))).first())
+
+
+def accumulate(increments: DataFrame, step_s: int = STEP_S, size: Size | None = None) -> DataFrame:
     """Running totals of ``increments`` at every tick from a series' first to the last of all.
 
     Totals run within blocks of time, each of which opens with the sum of the blocks before it, so
@@ -82,7 +87,7 @@ def accumulate(increments: DataFrame, step_s: int = STEP_S, size: int | None = N
     measured here unless it is given as ``size``.
     """
     size = accumulation_size(increments, step_s) if size is None else size
-    tasks = tasks_for(increments.sparkSession, size)
+    tasks = size.tasks(increments.sparkSession)
     step, tick, block = step_s * SECOND, F.col("tick"), F.col("block")
     length, end = step * TICKS_PER_BLOCK, increments.agg(F.max(tick)).scalar()
     in_block = Window.partitionBy(*SERIES, block).orderBy(tick)

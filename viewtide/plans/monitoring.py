@@ -8,7 +8,7 @@ from viewtide.functions.times import HOUR, SECOND, epoch_hour
 from viewtide.operators import alerts, instruments, service_levels
 from viewtide.operators.requests import load_summary
 from viewtide.operators.series import ALL_TIME, SERIES, STEP_S, Period
-from viewtide.session import cached, checkpointed
+from viewtide.session import Size, cached, checkpointed, size_columns
 from viewtide.sources.warehouse import Warehouse
 
 ALERT_HISTORY_S = 3600
@@ -25,11 +25,11 @@ def instrument_requests(
     """
     hour = floor_div(F.col("tick"), HOUR)
     with cached(instruments.request_increments(requests).withColumn("hour", hour)) as added:
-        first_hour, size = added.agg(F.min("hour"), F.count("*")).first()
+        first_hour, *measured = added.agg(F.min("hour"), *size_columns(*SERIES)).first()
         if first_hour is None:
             return
         name = F.lit(delivery or _checksum(requests))
-        warehouse.increments.replace(added.withColumn("delivery", name), size=size)
+        warehouse.increments.replace(added.withColumn("delivery", name), size=Size(*measured))
     hours = warehouse.increments.partitions()
     start = max((hour for hour in hours if hour < first_hour), default=first_hour)
     next_tick = F.unix_micros("ts") + STEP_S * SECOND

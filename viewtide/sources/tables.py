@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StructType
 
 from viewtide.schemas import DATE, LONG, record
-from viewtide.session import cached, tasks_for
+from viewtide.session import Size, cached, size_columns
 from viewtide.sources.literals import literal_frame, periods_of
 
 SMALL_TABLE_WRITERS = 8
@@ -50,7 +50,8 @@ class Table:
     merged by their measured size, so a huge day is written by many tasks.
 
     Rows that compress very well fill a task's memory long before they measure large. A table of
-    such rows names the columns to ``split_by``, and is dealt to its writers by number of rows.
+    such rows names the text columns to ``split_by``, and takes as many writers as the number of
+    its rows and the length of those texts need.
     """
 
     spark: SparkSession
@@ -81,14 +82,15 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame, size: int | None = None) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, size: Size | None = None) -> DataFrameWriter:
         rows = _conform(rows, self.schema)
         if not self.partition_by:
             return self._unshuffled_writer(rows)
         if self.small:
             rows = rows.repartition(SMALL_TABLE_WRITERS, *self.partition_by)
         elif self.split_by:
-            tasks = tasks_for(self.spark, rows.count() if size is None else size, ROWS_PER_WRITER)
+            size = size or Size(*rows.agg(*size_columns(*self.split_by)).first())
+            tasks = size.tasks(self.spark, ROWS_PER_WRITER)
             rows = rows.repartitionByRange(tasks, *self.partition_by, F.xxhash64(*self.split_by))
         else:
             rows = rows.hint("rebalance", *self.partition_by)
@@ -144,11 +146,11 @@ class DerivedTable(Table):
         return super().read(partitions).where(F.col(required).isNotNull())
 
     def replace(
-        self, rows: DataFrame, partitions: Collection = (), size: int | None = None
+        self, rows: DataFrame, partitions: Collection = (), size: Size | None = None
     ) -> None:
         """Replace the partitions that ``rows`` hold, and empty the rest of ``partitions``.
 
-        ``size``, the rough number of ``rows``, spares a table with ``split_by`` counting them.
+        The rough ``size`` of ``rows`` spares a table with ``split_by`` measuring them.
         """
         stored = set(partitions).intersection(self.partitions()) if partitions else set()
         if not stored:
@@ -160,7 +162,7 @@ class DerivedTable(Table):
             blanks = literal_frame(self.spark, zip(emptied), StructType([column]))
             self._overwrite(kept.unionByName(blanks, allowMissingColumns=True), size)
 
-    def _overwrite(self, rows: DataFrame, size: int | None) -> None:
+    def _overwrite(self, rows: DataFrame, size: Size | None) -> None:
         writer = self._writer(rows, size).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 

@@ -1,4 +1,5 @@
 import os
+from typing import NamedTuple
 
 import pytest
 
@@ -7,6 +8,11 @@ from tests.builders import deliver
 from viewtide import Warehouse, build_session
 
 
+class Work(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+
+
 @pytest.fixture(scope="session")
 def spark():
     """One session for all tests. Its time zone is far from UTC, to expose any reliance on it."""
@@ -57,6 +63,26 @@ def ask(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def work_of(spark):
+    """Run an action, and return what its tasks read and shuffled."""
+    context = spark.sparkContext
+
+    def run(action) -> Work:
+        scheduler, store = context._jsc.sc().dagScheduler(), context._jsc.sc().statusStore()
+        first_job = scheduler.numTotalJobs()
+        action()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, range(first_job, scheduler.numTotalJobs()))
+        stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+        return Work(
+            sum(stage.inputRecords() for stage in stages),
+            sum(stage.shuffleWriteRecords() for stage in stages),
+        )
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for the rest of one test."""

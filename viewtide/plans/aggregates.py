@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.times import on_days
 from viewtide.operators import daily, retention
 from viewtide.operators.skew import lookup_join
-from viewtide.operators.summary import daily_summary, with_retention
+from viewtide.operators.summary import LIST_METRICS, daily_summary, with_retention
 from viewtide.operators.versions import current_events
 from viewtide.schemas import DATE, STARTED, record
 from viewtide.session import checkpointed, materialize, run_together
@@ -75,17 +75,27 @@ def refresh_aggregates(
         calendar, figures.totals, figures.top_movies, figures.retention, figures.devices
     ))
     day = F.col("metric_date")
-    contents = [
-        (warehouse.active_users, summary),
-        (warehouse.conversion, summary),
-        (warehouse.watch_time, summary.selectExpr(
+    # Every day has its totals, so only an empty list can leave a table without rows for a day.
+    lengths = summary.select(day, *(F.size(name).alias(name) for name in LIST_METRICS)).collect()
+
+    def write(table: DerivedTable, rows: DataFrame, empty: Collection[date] = ()) -> partial:
+        return partial(replace_days, table, rows, days, computed_at, empty)
+
+    def write_list(table: DerivedTable, name: str) -> partial:
+        rows = summary.select(day.alias(table.partition_by[0]), F.inline(name))
+        return write(table, rows, [row.metric_date for row in lengths if not row[name]])
+
+    run_together(
+        spark,
+        write(warehouse.active_users, summary),
+        write(warehouse.conversion, summary),
+        write(warehouse.watch_time, summary.selectExpr(
             "metric_date", "avg_watch_seconds AS avg_seconds", "total_finished_views AS total_views"
         )),
-        (warehouse.top_movies, summary.select(day, F.inline("top_movies"))),
-        (warehouse.devices, summary.select(day, F.inline("device_distribution"))),
-        (warehouse.retention, summary.select(day.alias("cohort_date"), F.inline("retention"))),
-    ]
-    run_together(spark, *(partial(replace_days, *pair, days, computed_at) for pair in contents))
+        write_list(warehouse.top_movies, "top_movies"),
+        write_list(warehouse.devices, "device_distribution"),
+        write_list(warehouse.retention, "retention"),
+    )
     return summary
 
 
@@ -99,11 +109,19 @@ def refresh_cohorts(
 
 
 def replace_days(
-    table: DerivedTable, rows: DataFrame, days: Collection[date], computed_at: datetime
+    table: DerivedTable,
+    rows: DataFrame,
+    days: Collection[date],
+    computed_at: datetime,
+    empty: Collection[date] | None = None,
 ) -> None:
-    """Make ``rows`` the whole content of ``days``; rows of other days are not written."""
+    """Make ``rows`` the whole content of ``days``; rows of other days are not written.
+
+    If the days without rows are known as ``empty``, only those are looked for before the write.
+    """
     of_days = rows.where(on_days(table.partition_by[0], days))
-    table.replace(of_days.withColumn("computed_at", F.lit(computed_at)), days)
+    stamped = of_days.withColumn("computed_at", F.lit(computed_at))
+    table.replace(stamped, days if empty is None else empty)
 
 
 def _stored_cohorts(warehouse: Warehouse, cohorts: Collection[date]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Per-user summaries of the fact table, kept current from its journal of appends.
 
 Versions are merged again only on the days that an append touches, and only for the users whom it
-names, unless those are most of a day's users. It does not matter which job appended: a stream, a
-bulk load, or both in turn. Every step can be repeated, and the journal position moves last, so an
+names, unless it changes much of a day. It does not matter which job appended: a stream, a bulk
+load, or both in turn. Every step can be repeated, and the journal position moves last, so an
 interrupted run is simply run again.
 """
 
@@ -20,7 +20,7 @@ from viewtide.operators.skew import lookup_join
 from viewtide.operators.versions import current_events
 from viewtide.session import cached, materialize, run_together
 from viewtide.sources.literals import periods_of
-from viewtide.sources.tables import DerivedTable
+from viewtide.sources.tables import Appended, DerivedTable
 from viewtide.sources.warehouse import Warehouse
 
 USER_DAY = ["event_date", "user_id"]
@@ -33,14 +33,23 @@ class Outdated(NamedTuple):
     cohorts: set[date]
 
 
+class Touched(NamedTuple):
+    """The days that are ``rebuilt`` whole, and those ``patched`` for some of their ``users``."""
+
+    rebuilt: set[date]
+    patched: set[date]
+    users: DataFrame
+
+
 def condense(warehouse: Warehouse) -> Outdated:
     """Take in the appends since the last call, and return all that is left to publish."""
     position, days, cohorts = warehouse.condensed.read()
     appended = warehouse.events.appended_since(position)
     if appended.days:
-        touched = materialize(appended.rows.select(*USER_DAY).distinct())
-        _update_summaries(warehouse, touched, appended.days)
-        moves = _moves(warehouse, touched, appended.days)
+        patched, users = _lightly_touched(warehouse, appended)
+        touched = Touched(set(appended.days) - patched, patched, users)
+        _update_summaries(warehouse, touched)
+        moves = _moves(warehouse, touched)
         days.update(appended.days)
         cohorts.update(_affected_cohorts(moves))
         # The cohorts that users left are noted first, as a rerun would no longer see them leave.
@@ -58,18 +67,12 @@ def mark_published(warehouse: Warehouse, days: Collection[date], cohorts: Collec
         warehouse.condensed.save(position, *remaining)
 
 
-def _update_summaries(warehouse: Warehouse, touched: DataFrame, days: list[date]) -> None:
-    """Replace the rows of the ``touched`` users.
-
-    A day is built whole if it has no summary yet, or if most of its users are touched: picking
-    their events out could take a shuffle of the whole day, and would spare little of the merge.
-    """
+def _update_summaries(warehouse: Warehouse, touched: Touched) -> None:
+    """Replace the rows of the ``touched`` days and users."""
     tables = {warehouse.viewer_days: daily.user_days, warehouse.viewer_titles: daily.user_titles}
-    known = set(days).intersection(*(table.partitions() for table in tables))
-    patched = _lightly_touched(warehouse, touched, known)
-    users = touched.where(on_days("event_date", patched))
+    rebuilt, patched, users = touched
     theirs = lookup_join(warehouse.events.read(patched), users, USER_DAY, "left_semi")
-    stored = theirs.unionByName(warehouse.events.read(set(days) - patched))
+    stored = theirs.unionByName(warehouse.events.read(rebuilt))
 
     def update(table: DerivedTable, events: DataFrame) -> None:
         kept = lookup_join(table.read(patched), users, USER_DAY, "left_anti")
@@ -80,38 +83,64 @@ def _update_summaries(warehouse: Warehouse, touched: DataFrame, days: list[date]
         run_together(warehouse.spark, *(partial(update, table, events) for table in tables))
 
 
-def _lightly_touched(warehouse: Warehouse, touched: DataFrame, days: set[date]) -> set[date]:
-    """Those of ``days`` whose summary has at least twice as many users as are ``touched``."""
-    if not days:
-        return set()
-    summarised = warehouse.viewer_days.read(days).select("event_date", F.lit(1).alias("weight"))
-    weights = summarised.union(touched.select("event_date", F.lit(-2)))
-    balances = weights.groupBy("event_date").agg(F.sum("weight").alias("balance"))
-    return set(periods_of(balances.where(F.col("balance") >= 0), "event_date"))
-
+def _lightly_touched(warehouse: Warehouse, appended: Appended) -> tuple[set[date], DataFrame]:
+    """The days that are worth patching, and the users whom the ``appended`` rows name on them.
 
-def _moves(warehouse: Warehouse, touched: DataFrame, days: list[date]) -> DataFrame:
+    A day is built whole unless its summary has at least twice as many events and users as the new
+    rows: picking their events out could take a shuffle of the whole day, and would spare little of
+    the merge. New rows are read only for the days that the journal's counts do not settle.
+    """
+    known = set(appended.days).intersection(warehouse.viewer_titles.partitions())
+    events = F.aggregate("devices.event_count", F.lit(0).cast("long"), lambda total, n: total + n)
+    summarised = warehouse.viewer_days.read(known).groupBy("event_date").agg(
+        F.count("*").alias("users"), F.sum(events).alias("events")
+    )
+    audiences = {
+        row.event_date: row.users
+        for row in summarised.collect()
+        if row.events >= 2 * appended.sizes[row.event_date]
+    }
+    users = appended.rows.where(on_days("event_date", audiences)).select(*USER_DAY)
+    if not audiences:
+        return set(), users
+    users = materialize(users.distinct())
+    named = dict(users.groupBy("event_date").count().collect())
+    patched = {day for day, audience in audiences.items() if audience >= 2 * named.get(day, 0)}
+    return patched, users.where(on_days("event_date", patched))
+
+
+def _moves(warehouse: Warehouse, touched: Touched) -> DataFrame:
     """Each touched user's ``days``, their ``cohort_date`` now, and the cohorts they ``were_in``.
 
-    The touched days settle that for everyone but a user whose first start was amended away; only
-    then are the days after it searched.
+    All users of a rebuilt day count as touched. The touched days settle the cohort of everyone but
+    a user whose first start was amended away; only then are the other days after it searched.
     """
-    fresh = warehouse.viewer_days.read(days).join(touched, USER_DAY, "left_semi").groupBy("user_id")
+    others = set(warehouse.viewer_days.partitions()) - touched.rebuilt
+    rebuilt = warehouse.viewer_days.read(touched.rebuilt)
+    patched = warehouse.viewer_days.read(touched.patched).join(touched.users, USER_DAY, "left_semi")
+    fresh = rebuilt.unionByName(patched).groupBy("user_id")
     fresh = fresh.agg(_first_start(), F.collect_list("event_date").alias("days"))
-    known = retention.members(warehouse.memberships.read().join(touched, "user_id", "left_semi"))
+    log = warehouse.memberships.read()
+    if others:
+        named = rebuilt.select("user_id").union(touched.users.select("user_id"))
+        log = log.join(named, "user_id", "left_semi")
+    known = retention.members(log)
     known = known.groupBy("user_id").agg(F.collect_list("cohort_date").alias("were_in"))
     users = fresh.join(known, "user_id", "left")
     users = materialize(users.withColumn("were_in", F.coalesce("were_in", F.array())))
 
     old, new = F.array_min("were_in"), F.col("cohort_date")
     lost_start = F.array_contains("days", old).eqNullSafe(True) & (new.isNull() | (new > old))
-    moves = users.where(~lost_start).withColumn("cohort_date", F.least(old, new))
-    lost = users.where(lost_start).drop("cohort_date")
+    moves = users.withColumn("cohort_date", F.when(lost_start, new).otherwise(F.least(old, new)))
+    if not others or max(others) <= min(touched.rebuilt | touched.patched):
+        return moves
+    lost = moves.where(lost_start).withColumnRenamed("cohort_date", "seen")
     if (earliest := lost.agg(F.min(old)).first()[0]) is None:
         return moves
-    later = warehouse.viewer_days.read().where(F.col("event_date") > earliest)
+    later = warehouse.viewer_days.read([day for day in others if day > earliest])
     starts = later.join(lost, "user_id", "left_semi").groupBy("user_id").agg(_first_start())
-    return moves.unionByName(materialize(lost.join(starts, "user_id", "left")))
+    found = lost.join(starts, "user_id", "left").withColumn("cohort_date", F.least(new, "seen"))
+    return moves.where(~lost_start).unionByName(materialize(found.drop("seen")))
 
 
 def _affected_cohorts(moves: DataFrame) -> list[date]:

@@ -23,7 +23,9 @@ ROWS_PER_WRITER = 1_000_000
 # An append is not shuffled if its files get that many rows on average, and no task over that many.
 UNSHUFFLED_FILE_ROWS = 10_000
 UNSHUFFLED_TASK_ROWS = 4_000_000
-JOURNAL = record(load_id=LONG, day=DATE)
+# Spark's monotonically increasing ids number the rows of each task within a range of this length.
+IDS_PER_TASK = 2**33
+JOURNAL = record(load_id=LONG, day=DATE, size=LONG)
 
 
 def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -204,15 +206,19 @@ class SnapshotTable:
 
 
 class Appended(NamedTuple):
-    """The ``rows`` that a table has gained up to a ``position`` of its journal, and their days."""
+    """The ``rows`` that a table has gained up to a ``position`` of its journal, and their days.
+
+    ``sizes`` holds each day's number of those rows, as far as the journal has counted them.
+    """
 
     position: int
     days: list[date]
     rows: DataFrame
+    sizes: dict[date, int]
 
 
 class JournaledTable(LogTable):
-    """A log by day that stamps each write with a ``load_id`` and notes the days that it touched.
+    """A log by day that stamps each write with a ``load_id`` and notes its rows per day.
 
     The note follows the rows, so a write that failed has to be repeated before it is noticed.
     """
@@ -223,25 +229,31 @@ class JournaledTable(LogTable):
         They are shuffled by day only if files would otherwise be small, or a task too large.
         """
         load_id = time.time_ns()
-        tasks = rows.groupBy(F.spark_partition_id()).agg(
-            F.count("*").alias("size"), F.collect_set(self.partition_by[0]).alias("days")
+        placed = rows.select(
+            F.col(self.partition_by[0]).alias("day"),
+            F.spark_partition_id().alias("task"),
+            (F.monotonically_increasing_id() % IDS_PER_TASK).alias("place"),
         )
-        days, fills_files, fits_tasks = tasks.agg(
-            F.array_distinct(F.flatten(F.collect_set("days"))),
-            F.sum("size") >= F.sum(F.size("days")) * UNSHUFFLED_FILE_ROWS,
-            F.max("size") <= UNSHUFFLED_TASK_ROWS,
-        ).first()
+        days = placed.groupBy("day").agg(
+            F.count("*").alias("size"),
+            F.count_distinct("task").alias("files"),
+            F.max("place").alias("last_place"),
+        ).collect()
+        dated = [row for row in days if row.day is not None]
+        files = sum(row.files for row in dated)
+        fills_files = sum(row.size for row in days) >= files * UNSHUFFLED_FILE_ROWS
+        fits_tasks = all(row.last_place < UNSHUFFLED_TASK_ROWS for row in days)
         stamped = rows.withColumn("load_id", F.lit(load_id))
         if fills_files and fits_tasks:
             self._unshuffled_writer(_conform(stamped, self.schema)).parquet(self.path, "append")
         else:
             super().append(stamped)
-        return self._note(load_id, sorted(days))
+        return self._note(load_id, {row.day: row.size for row in dated})
 
     def create(self, rows: DataFrame) -> None:
         load_id = time.time_ns()
         super().create(rows.withColumn("load_id", F.lit(load_id)))
-        self._note(load_id, self.partitions())
+        self._note(load_id, dict.fromkeys(self.partitions()))
 
     def position(self) -> int:
         """The number of the journal's last entry; 0 before the first."""
@@ -252,24 +264,26 @@ class JournaledTable(LogTable):
         if position == 0:
             # The position is taken first, so that no write can slip in before it unseen.
             position, days = self.position(), self.partitions()
-            return Appended(position, days, self.read(days))
+            return Appended(position, days, self.read(days), dict.fromkeys(days, 0))
         entries = {at: folder for at, folder in self._journal.versions().items() if at > position}
         if not entries:
-            return Appended(position, [], self.read([]))
-        notes = self._journal.read(list(entries.values()))
-        days, first_load = notes.agg(F.collect_set("day"), F.min("load_id")).first()
-        rows = self.read(days).where(F.col("load_id") >= first_load)
-        return Appended(max(entries), sorted(days), rows)
+            return Appended(position, [], self.read([]), {})
+        notes = self._journal.read(list(entries.values())).groupBy("day").agg(
+            F.zeroifnull(F.sum("size")).alias("size"), F.min("load_id").alias("first_load")
+        ).collect()
+        sizes = {note.day: note.size for note in notes}
+        rows = self.read(sizes).where(F.col("load_id") >= min(note.first_load for note in notes))
+        return Appended(max(entries), sorted(sizes), rows, sizes)
 
     @property
     def _journal(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.path}_journal", JOURNAL)
 
-    def _note(self, load_id: int, days: list[date]) -> list[date]:
-        if days:
-            notes = literal_frame(self.spark, [(load_id, day) for day in days], JOURNAL)
-            self._journal.publish(notes.coalesce(1))
-        return days
+    def _note(self, load_id: int, sizes: dict[date, int | None]) -> list[date]:
+        if sizes:
+            notes = [(load_id, day, size) for day, size in sizes.items()]
+            self._journal.publish(literal_frame(self.spark, notes, JOURNAL).coalesce(1))
+        return sorted(sizes)
 
 
 class Progress:

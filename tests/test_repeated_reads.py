@@ -5,12 +5,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import amended, day, event, frame
-from tests.compare import rows_of
-from viewtide.operators import retention
-from viewtide.plans import condensing, daily
+from tests.builders import amended, day, event, frame, request
+from tests.compare import assert_rows, rows_of
+from viewtide.operators import instruments, retention
+from viewtide.plans import condensing, daily, monitoring
 from viewtide.schemas import LIKED
 from viewtide.sources import tables
+from viewtide.sources.literals import EPOCH
 
 EVENTS = 2000
 
@@ -83,3 +84,35 @@ def test_only_aggregates_with_an_empty_list_are_searched_for_emptied_days(wareho
         daily.raise_on_failure(daily.publish_outdated(warehouse))
     assert sorted(searched) == ["day_number", "rank"]
     assert warehouse.top_movies.read().isEmpty() and warehouse.retention.read().isEmpty()
+
+
+def test_increments_are_read_twice_and_shuffled_once_to_be_totalled(spark, warehouse, work_of):
+    log = [request(second, instance=f"p{n}") for n in range(5) for second in range(0, 7200, 15)]
+    requests, increments = frame(spark, "request_log", log), 14 * len(log)
+    work = work_of(lambda: monitoring.instrument_requests(warehouse, requests))
+    assert work.rows_read < 2.1 * increments
+    # The writers of the increments and of the samples take a shuffle each.
+    assert work.rows_shuffled < 3.2 * increments
+
+
+def test_samples_are_counted_beforehand_and_written_unsampled(spark, warehouse, monkeypatch):
+    log = [request(second, instance=f"p{second}") for second in (-100, 30, 3600, 15_000)]
+    requests = frame(spark, "request_log", log)
+    monkeypatch.setattr(type(requests), "repartitionByRange", None)
+    monitoring.instrument_requests(warehouse, requests)
+    extent = instruments.accumulation_size(warehouse.increments.read())
+    samples = warehouse.samples.read()
+    assert extent.samples_by_hour == dict(rows_of(samples.groupBy("hour").count()))
+    assert [extent.size] == rows_of(samples.selectExpr("count(*)", "sum(len(metric || labels))"))
+
+
+def test_running_totals_keep_null_labels_count_copies_and_skip_null_ticks(spark):
+    rows = [("c", None, 0, 1.0)] * 2 + [("c", "{}", 15_000_000, None), ("d", "{}", None, 1.0)]
+    schema = "metric string, labels string, tick long, amount double"
+    increments, later = spark.createDataFrame(rows, schema), EPOCH.replace(second=15)
+    assert_rows(
+        instruments.accumulate(increments),
+        [("c", None, EPOCH, 2.0), ("c", None, later, 2.0), ("c", "{}", later, 0.0)],
+    )
+    assert instruments.accumulate(increments.where("tick IS NULL")).isEmpty()
+    assert instruments.accumulate(increments.limit(0)).isEmpty()

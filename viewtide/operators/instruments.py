@@ -5,6 +5,7 @@ grows with the number of series and ticks but not with the size of the log.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from viewtide import metric_names as names
 from viewtide.functions.histograms import INFINITY, REQUEST_BOUNDS, RUN_BOUNDS, bound_label
 from viewtide.functions.labels import label_set
-from viewtide.functions.numbers import ceil_to, floor_to, steps
-from viewtide.functions.times import SECOND
+from viewtide.functions.numbers import ceil_to, floor_div, floor_to, steps
+from viewtide.functions.times import HOUR, SECOND
 from viewtide.operators.requests import classify
 from viewtide.operators.series import SERIES, STEP_S, TICKS_PER_BLOCK
 from viewtide.session import Size, text_width
@@ -23,6 +24,14 @@ REQUEST_LABELS = ("job", "instance", "method", "endpoint")
 DETAIL_LABELS = ("status", "error_type", "event_type", "le")
 
 
+class Extent(NamedTuple):
+    """The ``size`` of some running totals, their ``last_tick``, and their samples in each hour."""
+
+    size: Size
+    last_tick: int | None
+    samples_by_hour: dict[int, int]
+
+
 def request_samples(requests: DataFrame, step_s: int = STEP_S) -> DataFrame:
     """Request counters, error counters and duration histograms for every target and endpoint."""
     return accumulate(request_increments(requests, step_s), step_s)
@@ -64,36 +73,62 @@ def published_samples(accepted: DataFrame, step_s: int = STEP_S) -> DataFrame:
     return accumulate(_per_tick(observed, ["job"], ["event_type"], increments), step_s)
 
 
-def accumulation_size(increments: DataFrame, step_s: int = STEP_S) -> Size:
-    """The size of ``increments`` or of the samples that they give, whichever is greater."""
+def accumulation_size(increments: DataFrame, step_s: int = STEP_S) -> Extent:
+    """All that running totals need to know of ``increments`` beforehand, from one pass.
+
+    The size is that of the increments or of the samples that they give, whichever is greater.
+    """
     spans = increments.groupBy(*SERIES).agg(
         F.count("*").alias("size"), F.min("tick").alias("first"), F.max("tick").alias("last")
     )
-
-    def total(weight: Column) -> Column:
-        mean_first = F.try_divide(F.sum(weight * F.col("first").cast("double")), F.sum(weight))
-        mean_ticks = (F.max("last") - mean_first) / (step_s * SECOND) + 1
-        samples = F.round(mean_ticks * F.sum(weight)).cast("long")
-        return F.zeroifnull(F.greatest(F.sum(weight * F.col("size")), samples))
-
-    return Size(*spans.agg(total(F.lit(1)), total(text_width(*SERIES))).first())
-
-
-def accumulate(increments: DataFrame, step_s: int = STEP_S, size: Size | None = None) -> DataFrame:
+    step, first, width = step_s * SECOND, F.col("first"), text_width(*SERIES)
+    by_start = spans.groupBy(floor_div(first, HOUR).alias("hour")).agg(
+        F.count("*").alias("series"),
+        F.sum("size").alias("rows"),
+        F.avg(first).alias("mean_first"),
+        F.sum(width).alias("width"),
+        F.sum(width * F.col("size")).alias("text"),
+        F.sum(width * first.cast("double")).alias("weighted_first"),
+        F.max("last").alias("last"),
+    )
+    starts = {row.hour: row for row in by_start.collect() if row.hour is not None}
+    if not starts:
+        return Extent(Size(0, 0), None, {})
+    last = max(row.last for row in starts.values())
+
+    samples, running = {}, 0
+    for hour in range(min(starts), last // HOUR + 1):
+        until = min((hour + 1) * HOUR, last + step)
+        covered = running * (until - hour * HOUR)
+        if begun := starts.get(hour):
+            covered += begun.series * (until - begun.mean_first)
+            running += begun.series
+        samples[hour] = round(covered / step)
+
+    sampled_text = sum(row.width * (last + step) - row.weighted_first for row in starts.values())
+    rows = max(sum(row.rows for row in starts.values()), sum(samples.values()))
+    text = max(sum(row.text for row in starts.values()), round(sampled_text / step))
+    return Extent(Size(rows, text), last, samples)
+
+
+def accumulate(
+    increments: DataFrame, step_s: int = STEP_S, extent: Extent | None = None
+) -> DataFrame:
     """Running totals of ``increments`` at every tick from a series' first to the last of all.
 
     Totals run within blocks of time, each of which opens with the sum of the blocks before it, so
     a long series spreads over many tasks. Their number follows the ``accumulation_size``, which is
-    measured here unless it is given as ``size``.
+    measured here unless it is given as ``extent``.
     """
-    size = accumulation_size(increments, step_s) if size is None else size
-    tasks = size.tasks(increments.sparkSession)
+    extent = extent or accumulation_size(increments, step_s)
+    tasks = extent.size.tasks(increments.sparkSession)
     step, tick, block = step_s * SECOND, F.col("tick"), F.col("block")
-    length, end = step * TICKS_PER_BLOCK, increments.agg(F.max(tick)).scalar()
+    length, end = step * TICKS_PER_BLOCK, F.lit(extent.last_tick).cast("long")
     in_block = Window.partitionBy(*SERIES, block).orderBy(tick)
-    gains = increments.withColumn("block", floor_to(tick, length))
-    gains = gains.repartition(tasks, *SERIES, block)
-    gains = gains.select(*SERIES, block, tick, F.sum("amount").over(in_block).alias("gain"))
+    gain = F.sum("amount").over(in_block)
+    dealt = increments.select(*SERIES, floor_to(tick, length).alias("block"), tick, "amount")
+    dealt = dealt.repartition(tasks, *SERIES, block)
+    gains = dealt.withColumn("gain", gain)
 
     in_series = Window.partitionBy(*SERIES).orderBy(block)
     blocks = gains.groupBy(*SERIES, block).agg(F.max("gain").alias("gain")).withColumns({
@@ -103,8 +138,9 @@ def accumulate(increments: DataFrame, step_s: int = STEP_S, size: Size | None =
     later = F.explode(steps(block + length, F.col("until"), length))
     openings = blocks.select(*SERIES, "carried", later.alias("block")).withColumn("tick", block)
 
-    parts = gains.unionByName(openings, allowMissingColumns=True)
-    totals = parts.repartition(tasks, *SERIES, block).withColumns({
+    # Both sides are dealt alike, so their union needs no second shuffle of the increments.
+    parts = dealt.unionByName(openings.repartition(tasks, *SERIES, block), allowMissingColumns=True)
+    totals = parts.withColumn("gain", gain).withColumns({
         "value": sum(F.zeroifnull(F.max(part).over(in_block)) for part in ("carried", "gain")),
         "until": F.least(F.lead(tick).over(in_block) - 1, block + length - 1, end),
     })

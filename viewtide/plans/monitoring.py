@@ -25,11 +25,14 @@ def instrument_requests(
     """
     hour = floor_div(F.col("tick"), HOUR)
     with cached(instruments.request_increments(requests).withColumn("hour", hour)) as added:
-        first_hour, *measured = added.agg(F.min("hour"), *size_columns(*SERIES)).first()
-        if first_hour is None:
+        measured = added.groupBy("hour").agg(*size_columns(*SERIES)).collect()
+        by_hour = {hour: rows for hour, rows, _ in measured if hour is not None}
+        if not by_hour:
             return
-        name = F.lit(delivery or _checksum(requests))
-        warehouse.increments.replace(added.withColumn("delivery", name), size=Size(*measured))
+        size = Size(sum(by_hour.values()), sum(text for *_, text in measured))
+        named = added.withColumn("delivery", F.lit(delivery or _checksum(requests)))
+        warehouse.increments.replace(named, size=size, counts=by_hour)
+    first_hour = min(by_hour)
     hours = warehouse.increments.partitions()
     start = max((hour for hour in hours if hour < first_hour), default=first_hour)
     next_tick = F.unix_micros("ts") + STEP_S * SECOND
@@ -37,9 +40,9 @@ def instrument_requests(
     carried = before.where(F.col("tick") == start * HOUR).select(*SERIES, "tick", "value")
     onward = warehouse.increments.read([hour for hour in hours if hour >= start])
     increments = onward.select(*SERIES, "tick", "amount").union(carried)
-    size = instruments.accumulation_size(increments)
-    samples = instruments.accumulate(increments, size=size)
-    warehouse.samples.replace(samples.withColumn("hour", epoch_hour("ts")), size=size)
+    extent = instruments.accumulation_size(increments)
+    samples = instruments.accumulate(increments, extent=extent).withColumn("hour", epoch_hour("ts"))
+    warehouse.samples.replace(samples, size=extent.size, counts=extent.samples_by_hour)
 
 
 def evaluate_alerts(

@@ -5,12 +5,13 @@ to Spark's overwrite of the very partitions that a job recomputed.
 """
 
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StructType
 
@@ -84,7 +85,9 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame, size: Size | None = None) -> DataFrameWriter:
+    def _writer(
+        self, rows: DataFrame, size: Size | None = None, counts: Mapping[int, int] | None = None
+    ) -> DataFrameWriter:
         rows = _conform(rows, self.schema)
         if not self.partition_by:
             return self._unshuffled_writer(rows)
@@ -93,11 +96,31 @@ class Table:
         elif self.split_by:
             size = size or Size(*rows.agg(*size_columns(*self.split_by)).first())
             tasks = size.tasks(self.spark, ROWS_PER_WRITER)
-            rows = rows.repartitionByRange(tasks, *self.partition_by, F.xxhash64(*self.split_by))
+            spread = F.xxhash64(*self.split_by)
+            if counts:
+                rows = rows.repartitionById(tasks, self._writer_number(tasks, counts, spread))
+            else:
+                rows = rows.repartitionByRange(tasks, *self.partition_by, spread)
         else:
             rows = rows.hint("rebalance", *self.partition_by)
         return self._unshuffled_writer(rows)
 
+    def _writer_number(self, tasks: int, counts: Mapping[int, int], spread: Column) -> Column:
+        """Cut rows into equal ranges by partition, and within one by the hash ``spread``.
+
+        This is range partitioning from known ``counts``. Spark's own would compute all rows once
+        more, to draw a sample of them.
+        """
+        first = min(counts)
+        sizes = [counts.get(value, 0) for value in range(first, max(counts) + 1)]
+
+        def of_partition(values: Iterable[int]) -> Column:
+            listed = F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+            return F.get(listed, (F.col(self.partition_by[0]) - first).cast("int"))
+
+        place = of_partition(accumulate(sizes, initial=0)) + F.pmod(spread, of_partition(sizes))
+        return (place * tasks / sum(sizes)).cast("int")
+
     def _unshuffled_writer(self, rows: DataFrame) -> DataFrameWriter:
         """Every task writes its own ``rows``, which have the table's columns already."""
         if self.partition_by:
@@ -148,15 +171,20 @@ class DerivedTable(Table):
         return super().read(partitions).where(F.col(required).isNotNull())
 
     def replace(
-        self, rows: DataFrame, partitions: Collection = (), size: Size | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection = (),
+        size: Size | None = None,
+        counts: Mapping[int, int] | None = None,
     ) -> None:
         """Replace the partitions that ``rows`` hold, and empty the rest of ``partitions``.
 
-        The rough ``size`` of ``rows`` spares a table with ``split_by`` measuring them.
+        The rough ``size`` of ``rows`` spares a table with ``split_by`` measuring them, and their
+        ``counts`` for every value of the first partition column spare it sampling them.
         """
         stored = set(partitions).intersection(self.partitions()) if partitions else set()
         if not stored:
-            self._overwrite(rows, size)
+            self._overwrite(rows, size, counts)
             return
         column = self.schema[self.partition_by[0]]
         with cached(_conform(rows, self.schema)) as kept:
@@ -164,8 +192,10 @@ class DerivedTable(Table):
             blanks = literal_frame(self.spark, zip(emptied), StructType([column]))
             self._overwrite(kept.unionByName(blanks, allowMissingColumns=True), size)
 
-    def _overwrite(self, rows: DataFrame, size: Size | None) -> None:
-        writer = self._writer(rows, size).option("partitionOverwriteMode", "dynamic")
+    def _overwrite(
+        self, rows: DataFrame, size: Size | None, counts: Mapping[int, int] | None = None
+    ) -> None:
+        writer = self._writer(rows, size, counts).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
 

@@ -86,6 +86,27 @@ def test_only_aggregates_with_an_empty_list_are_searched_for_emptied_days(wareho
     assert warehouse.top_movies.read().isEmpty() and warehouse.retention.read().isEmpty()
 
 
+def test_a_published_day_is_sized_without_reading_its_users(warehouse, work_of):
+    odd = [event(None), event("no id", event_id=None), event("bare", LIKED, device_type=None)]
+    append(warehouse, [event(f"u{n}") for n in range(EVENTS)] + odd)
+    daily.raise_on_failure(daily.publish_outdated(warehouse))
+    late, lightly_touched, reads = event("late"), condensing._lightly_touched, []
+    append(warehouse, [late, late, *odd])
+
+    def watched(*arguments):
+        reads.append(work_of(lambda: lightly_touched(*arguments)).rows_read)
+        patched, users = lightly_touched(*arguments)
+        assert patched == {day(0)}
+        return patched, users
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(condensing, "_lightly_touched", watched)
+        condensing.condense(warehouse)
+    assert reads[0] < EVENTS / 10
+    totals = warehouse.viewer_days.read().selectExpr("count(*)", "sum(started)")
+    assert rows_of(totals) == [(EVENTS + 2, EVENTS + 1)]
+
+
 def test_increments_are_read_twice_and_shuffled_once_to_be_totalled(spark, warehouse, work_of):
     log = [request(second, instance=f"p{n}") for n in range(5) for second in range(0, 7200, 15)]
     requests, increments = frame(spark, "request_log", log), 14 * len(log)

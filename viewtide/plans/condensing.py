@@ -46,7 +46,7 @@ def condense(warehouse: Warehouse) -> Outdated:
     position, days, cohorts = warehouse.condensed.read()
     appended = warehouse.events.appended_since(position)
     if appended.days:
-        patched, users = _lightly_touched(warehouse, appended)
+        patched, users = _lightly_touched(warehouse, appended, days)
         touched = Touched(set(appended.days) - patched, patched, users)
         _update_summaries(warehouse, touched)
         moves = _moves(warehouse, touched)
@@ -83,16 +83,21 @@ def _update_summaries(warehouse: Warehouse, touched: Touched) -> None:
         run_together(warehouse.spark, *(partial(update, table, events) for table in tables))
 
 
-def _lightly_touched(warehouse: Warehouse, appended: Appended) -> tuple[set[date], DataFrame]:
+def _lightly_touched(
+    warehouse: Warehouse, appended: Appended, unpublished: set[date]
+) -> tuple[set[date], DataFrame]:
     """The days that are worth patching, and the users whom the ``appended`` rows name on them.
 
     A day is built whole unless its summary has at least twice as many events and users as the new
     rows: picking their events out could take a shuffle of the whole day, and would spare little of
-    the merge. New rows are read only for the days that the journal's counts do not settle.
+    the merge. New rows are read only for the days that the journal's counts do not settle, and
+    summaries only for ``unpublished`` days, whose sizes the aggregate tables do not hold yet.
     """
-    known = set(appended.days).intersection(warehouse.viewer_titles.partitions())
+    known = set(appended.days).intersection(
+        warehouse.viewer_days.partitions(), warehouse.viewer_titles.partitions()
+    )
     events = F.aggregate("devices.event_count", F.lit(0).cast("long"), lambda total, n: total + n)
-    summarised = warehouse.viewer_days.read(known).groupBy("event_date").agg(
+    summarised = warehouse.viewer_days.read(known & unpublished).groupBy("event_date").agg(
         F.count("*").alias("users"), F.sum(events).alias("events")
     )
     audiences = {
@@ -100,6 +105,7 @@ def _lightly_touched(warehouse: Warehouse, appended: Appended) -> tuple[set[date
         for row in summarised.collect()
         if row.events >= 2 * appended.sizes[row.event_date]
     }
+    audiences |= _published_audiences(warehouse, appended, known - unpublished)
     users = appended.rows.where(on_days("event_date", audiences)).select(*USER_DAY)
     if not audiences:
         return set(), users
@@ -109,6 +115,15 @@ def _lightly_touched(warehouse: Warehouse, appended: Appended) -> tuple[set[date
     return patched, users.where(on_days("event_date", patched))
 
 
+def _published_audiences(
+    warehouse: Warehouse, appended: Appended, days: set[date]
+) -> dict[date, int]:
+    """The active users of those ``days`` that have at least twice the ``appended`` events."""
+    events = warehouse.devices.read(days).groupBy("metric_date").sum("event_count")
+    large = [day for day, count in events.collect() if count >= 2 * appended.sizes[day]]
+    return dict(warehouse.active_users.read(large).select("metric_date", "dau").collect())
+
+
 def _moves(warehouse: Warehouse, touched: Touched) -> DataFrame:
     """Each touched user's ``days``, their ``cohort_date`` now, and the cohorts they ``were_in``.
 

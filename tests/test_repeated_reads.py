@@ -107,6 +107,26 @@ def test_a_published_day_is_sized_without_reading_its_users(warehouse, work_of):
     assert rows_of(totals) == [(EVENTS + 2, EVENTS + 1)]
 
 
+def test_joins_and_leaves_are_written_only_if_there_are_any(warehouse, monkeypatch):
+    written, log = [], tables.LogTable.append
+
+    def watched(table, rows):
+        if table is warehouse.memberships:
+            written.append(rows_of(rows, "user_id", "member"))
+        log(table, rows)
+
+    monkeypatch.setattr(tables.LogTable, "append", watched)
+    start = event()
+    for rows in (
+        [start, start, event(None)],
+        [event(event_type=LIKED, on=1)],
+        [amended(start, event_type=LIKED)],
+    ):
+        append(warehouse, rows)
+        condensing.condense(warehouse)
+    assert written == [[("u", True)], [("u", False)]]
+
+
 def test_increments_are_read_twice_and_shuffled_once_to_be_totalled(spark, warehouse, work_of):
     log = [request(second, instance=f"p{n}") for n in range(5) for second in range(0, 7200, 15)]
     requests, increments = frame(spark, "request_log", log), 14 * len(log)

@@ -11,7 +11,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewtide.functions.times import on_days
@@ -50,11 +50,12 @@ def condense(warehouse: Warehouse) -> Outdated:
         touched = Touched(set(appended.days) - patched, patched, users)
         _update_summaries(warehouse, touched)
         moves = _moves(warehouse, touched)
+        affected = _affected_cohorts(moves)
         days.update(appended.days)
-        cohorts.update(_affected_cohorts(moves))
+        cohorts.update(row.cohort for row in affected)
         # The cohorts that users left are noted first, as a rerun would no longer see them leave.
         warehouse.condensed.save(position, days, cohorts)
-        _record(warehouse, moves, appended.position)
+        _record(warehouse, moves, affected, appended.position)
         warehouse.condensed.save(appended.position, days, cohorts)
     return Outdated(days, cohorts)
 
@@ -158,21 +159,32 @@ def _moves(warehouse: Warehouse, touched: Touched) -> DataFrame:
     return moves.where(~lost_start).unionByName(materialize(found.drop("seen")))
 
 
-def _affected_cohorts(moves: DataFrame) -> list[date]:
+def _affected_cohorts(moves: DataFrame) -> list[Row]:
+    """Each ``cohort``, once for each way it changed: users ``joined``, ``left`` or returned."""
     new = F.col("cohort_date")
+
+    def change(cohort: Column) -> Column:
+        joined, left = ~F.array_contains("were_in", cohort), ~cohort.eqNullSafe(new)
+        return F.struct(cohort.alias("cohort"), joined.alias("joined"), left.alias("left"))
+
     returned = F.exists("days", lambda day: F.datediff(day, new).between(0, retention.LAST_DAY))
     changed = moves.where(returned | (F.col("were_in") != _now_in()))
-    return periods_of(changed, F.explode(F.array_union("were_in", _now_in())))
+    return periods_of(changed, F.explode(F.transform(F.array_union("were_in", _now_in()), change)))
 
 
-def _record(warehouse: Warehouse, moves: DataFrame, position: int) -> None:
+def _record(warehouse: Warehouse, moves: DataFrame, affected: list[Row], position: int) -> None:
     """Log who joined a cohort, then who left one; a stop in between loses no user."""
-    joined, left = F.array_except(_now_in(), "were_in"), F.array_except("were_in", _now_in())
-    for member, cohorts in (True, joined), (False, left):
+
+    def log(cohorts: Column, member: bool) -> None:
         flags = {"member": F.lit(member), "position": F.lit(position)}
         rows = moves.select("user_id", F.explode(cohorts).alias("cohort_date"))
         warehouse.memberships.append(rows.withColumns(flags))
 
+    if any(row.joined for row in affected):
+        log(F.array_except(_now_in(), "were_in"), member=True)
+    if any(row.left for row in affected):
+        log(F.array_except("were_in", _now_in()), member=False)
+
 
 def _now_in() -> Column:
     return F.array_compact(F.array("cohort_date"))

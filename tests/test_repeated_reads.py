@@ -8,7 +8,7 @@ import pytest
 from tests.builders import amended, day, event, frame, request
 from tests.compare import assert_rows, rows_of
 from viewtide.operators import instruments, retention
-from viewtide.plans import condensing, daily, monitoring
+from viewtide.plans import condensing, daily, monitoring, publishing
 from viewtide.schemas import LIKED
 from viewtide.sources import tables
 from viewtide.sources.literals import EPOCH
@@ -127,6 +127,25 @@ def test_joins_and_leaves_are_written_only_if_there_are_any(warehouse, monkeypat
     assert written == [[("u", True)], [("u", False)]]
 
 
+def test_only_new_viewers_are_offered_to_a_registry_that_has_caught_up(warehouse, monkeypatch):
+    offered, register_viewers = [], publishing.register_viewers
+
+    def watched(target, starts, computed_at):
+        offered.append(rows_of(starts, "user_id"))
+        register_viewers(target, starts, computed_at)
+
+    monkeypatch.setattr(publishing, "register_viewers", watched)
+    append(warehouse, [event("early"), event("early", on=1), event("regular", on=1)])
+    daily.raise_on_failure([daily.run_day(warehouse, day(1))])
+    new, odd = event("new", on=2), [event(None, on=2), event("idle", LIKED, on=2)]
+    append(warehouse, [event("regular", on=2), new, new, *odd])
+    daily.raise_on_failure(daily.publish_outdated(warehouse))
+    assert offered == [[("early",), ("regular",)], [("early",), ("new",)]]
+    assert rows_of(warehouse.registry.read(), "user_id", "first_date") == [
+        ("early", day(1)), ("new", day(2)), ("regular", day(1))
+    ]
+
+
 def test_increments_are_read_twice_and_shuffled_once_to_be_totalled(spark, warehouse, work_of):
     log = [request(second, instance=f"p{n}") for n in range(5) for second in range(0, 7200, 15)]
     requests, increments = frame(spark, "request_log", log), 14 * len(log)

@@ -32,15 +32,22 @@ class Figures(NamedTuple):
     starts: DataFrame
 
 
-def figures_from_summaries(warehouse: Warehouse, days: Collection[date]) -> Figures:
-    """From the warehouse's condensed tables. Only ``days`` and the week after each are read."""
-    user_days = warehouse.viewer_days.read(days)
+def figures_from_summaries(
+    warehouse: Warehouse, days: Collection[date], others_published: bool = False
+) -> Figures:
+    """From the warehouse's condensed tables. Only ``days`` and the week after each are read.
+
+    Publishing a day registers its viewers. So with all ``others_published``, only the members of
+    these days' cohorts can be new to the registry, and ``starts`` holds just their first starts.
+    """
+    user_days, members = warehouse.viewer_days.read(days), _members(warehouse, days)
+    first_starts = members.withColumnRenamed("cohort_date", "event_date")
     return Figures(
         daily.totals_of_user_days(user_days),
         daily.top_of_user_titles(warehouse.viewer_titles.read(days)),
-        _stored_cohorts(warehouse, days),
+        _stored_cohorts(warehouse, days, members),
         daily.devices_of_user_days(user_days),
-        user_days.where(F.col("started") > 0),
+        first_starts if others_published else user_days.where(F.col("started") > 0),
     )
 
 
@@ -103,7 +110,7 @@ def refresh_cohorts(
     warehouse: Warehouse, cohorts: Collection[date], computed_at: datetime
 ) -> DataFrame:
     """Replace just the retention of ``cohorts``, and return that part of their days' summary."""
-    rates = checkpointed(_stored_cohorts(warehouse, cohorts))
+    rates = checkpointed(_stored_cohorts(warehouse, cohorts, _members(warehouse, cohorts)))
     replace_days(warehouse.retention, rates, cohorts, computed_at)
     return with_retention(literal_frame(warehouse.spark, zip(cohorts), CALENDAR), rates)
 
@@ -124,6 +131,11 @@ def replace_days(
     table.replace(stamped, days if empty is None else empty)
 
 
-def _stored_cohorts(warehouse: Warehouse, cohorts: Collection[date]) -> DataFrame:
-    members = retention.members(warehouse.memberships.read(cohorts))
+def _members(warehouse: Warehouse, cohorts: Collection[date]) -> DataFrame:
+    return retention.members(warehouse.memberships.read(cohorts))
+
+
+def _stored_cohorts(
+    warehouse: Warehouse, cohorts: Collection[date], members: DataFrame
+) -> DataFrame:
     return retention.of_members(members, warehouse.viewer_days.read(retention.return_days(cohorts)))

@@ -99,8 +99,8 @@ def run_days(
 
     def publish(some_days: list[date]) -> None:
         if stored is None:
-            condensing.condense(warehouse)
-            figures = aggregates.figures_from_summaries(warehouse, some_days)
+            others_published = condensing.condense(warehouse).days.issubset(some_days)
+            figures = aggregates.figures_from_summaries(warehouse, some_days, others_published)
         else:
             figures = aggregates.figures_from_events(stored, some_days)
         summary = aggregates.refresh_aggregates(warehouse, figures, some_days, started_at)
